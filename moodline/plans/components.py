@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodline.plans.workspace import checkpointed
+from moodline.plans.workspace import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -12,12 +12,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     In each pass every node points at its least neighbour, and each tree of pointers shrinks to its root.
     A node is merged within two passes, so passes grow with the logarithm of the number of nodes, however
     long the chains are. Neighbours are only ever aggregated, never gathered in a list.
+
+    Steps are written as tables. A checkpoint would keep its plan's size estimate, which every self-join
+    squares until planning alone takes minutes.
     """
     edges = _between_roots(links.select("a", "b"))
     components = None
     while True:
         roots = _tree_roots(edges)
-        components = roots if components is None else checkpointed(_relabel(components, "root", roots))
+        components = roots if components is None else materialize(_relabel(components, "root", roots))
         edges = _between_roots(_relabel(_relabel(edges, "a", roots), "b", roots))
         if edges.isEmpty():
             return components.withColumnRenamed("root", "component")
@@ -26,15 +29,15 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _between_roots(edges: DataFrame) -> DataFrame:
     """Each edge once, with `a` below `b`; edges inside one tree are gone."""
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return checkpointed(ordered.where(F.col("a") < F.col("b")).distinct())
+    return materialize(ordered.where(F.col("a") < F.col("b")).distinct())
 
 
 def _tree_roots(edges: DataFrame) -> DataFrame:
     """Point each node at the least of itself and its neighbours, then double the pointers to the root."""
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), "a")
-    pointers = checkpointed(ends.groupBy("node").agg(F.min("a").alias("root")))
+    pointers = materialize(ends.groupBy("node").agg(F.min("a").alias("root")))
     while True:
-        jumped = checkpointed(_relabel(pointers.withColumn("before", F.col("root")), "root", pointers))
+        jumped = materialize(_relabel(pointers.withColumn("before", F.col("root")), "root", pointers))
         pointers = jumped.drop("before")
         if jumped.where(F.col("root") != F.col("before")).isEmpty():
             return pointers

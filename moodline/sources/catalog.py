@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from moodline.functions import sql_string
 from moodline.functions.times import TIME_PATTERN
 from moodline.schemas import RAW, SCORED, WINDOWS
+from moodline.session import session_settings
 from moodline.sources.files import FilePath
 
 RAW_TABLE = "raw_posts"
@@ -49,8 +50,7 @@ def database_for(root: str) -> str:
 def register_tables(spark: SparkSession, database: str, root: str) -> None:
     """Declare the database and its raw, scored and window tables over the JSON folders under `root`.
 
-    Call it before a stream first writes there, so that the tables keep their declared types. Calling it
-    again changes no data and makes newly written files visible.
+    Calling it again changes no data and makes newly written files visible.
     """
     layout = Layout(root)
     create_database(spark, database, f"{root}/warehouse")
@@ -90,11 +90,13 @@ def declare_table(
     else:
         folder.make_folder()
         settings = {**options, "path": folder.absolute()}
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING {file_format}"
-            f" OPTIONS ({', '.join(f'{key} {sql_string(value)}' for key, value in settings.items())})"
-            + (f" PARTITIONED BY ({_identifier(partition_by)})" if partition_by else "")
-        )
+        # If Spark finds a streaming sink's log here, it discards the declared schema and infers one.
+        with session_settings(spark, {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}):
+            spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING {file_format}"
+                f" OPTIONS ({', '.join(f'{key} {sql_string(value)}' for key, value in settings.items())})"
+                + (f" PARTITIONED BY ({_identifier(partition_by)})" if partition_by else "")
+            )
     # A streaming sink lists its files in its own log, and readers take the partitions from there.
     if partition_by and not (folder / "_spark_metadata").exists():
         spark.catalog.recoverPartitions(name)
