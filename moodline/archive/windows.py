@@ -4,9 +4,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodline.functions.times import HOUR, format_bound, parse_time, utc_day
-from moodline.operators.windows import WINDOW_SECONDS, flatten_window, timed, timed_scores, window_avg_sentiment
+from moodline.operators.windows import (
+    WINDOW_SECONDS,
+    flatten_window,
+    timed,
+    timed_scores,
+    window_avg_sentiment,
+)
 from moodline.plans.ranking import greatest_per_group
 from moodline.plans.workspace import materialize
+from moodline.sources.catalog import data_folder, rejected_folder
+from moodline.sources.mutable import MutableTable
 from moodline.sources.tables import (
     by_date,
     replace_partitions,
@@ -16,6 +24,8 @@ from moodline.sources.tables import (
 )
 
 _BOUNDS = ["window_start", "window_end"]
+# The bounds as instants, by which windows are matched however their text is spelled.
+_INSTANTS = ["start", "end"]
 
 
 def batch_windows(scored: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
@@ -30,8 +40,9 @@ def append_batch_windows(scored: DataFrame, path: str, seconds: int = WINDOW_SEC
 
 def creation_time_windows(scored: DataFrame, seconds: int = HOUR) -> DataFrame:
     """Window averages by when posts were written, with each id counted once at its latest finite score."""
-    scorings = timed_scores(scored.where(F.col("id").isNotNull())).withColumnRenamed("event_time", "scored_at")
-    posts = greatest_per_group(timed(scorings, "timestamp"), ["id"], ["scored_at", "sentiment", "event_time"])
+    identified = scored.where(F.col("id").isNotNull())
+    scorings = timed(timed_scores(identified).withColumnRenamed("event_time", "scored_at"), "timestamp")
+    posts = greatest_per_group(scorings, ["id"], ["scored_at", "sentiment", "event_time"])
     return flatten_window(window_avg_sentiment(posts, seconds, F.count("*").alias("post_count")))
 
 
@@ -47,19 +58,20 @@ def merge_windows(recomputed: DataFrame, path: str) -> DataFrame:
     in, or is "inserted". Other rows are "kept". Only folders that gain or lose a row are rewritten.
     """
     spark = recomputed.sparkSession
-    instants = {"start": parse_time("window_start"), "end": parse_time("window_end")}
-    stored = scan_stored_windows(spark, path).withColumns(instants)
-    matches = stored.groupBy(*instants).agg(F.collect_set(F.struct("date")).alias("found_in"))
-    fresh = materialize(recomputed.withColumns(instants).join(matches, list(instants), "left"))
+    table = MutableTable(spark, path, "line string, date string", partition="date", file_format="text")
+    table.complete_rewrite()
+    stored = _with_instants(scan_stored_windows(spark, path))
+    # A struct around the date keeps the folder of rows without one in the set.
+    folders_by_window = stored.groupBy(*_INSTANTS).agg(F.collect_set(F.struct("date")).alias("found_in"))
+    fresh = materialize(_with_instants(recomputed).join(folders_by_window, _INSTANTS, "left"))
 
     touched = fresh.select("date").union(fresh.select(F.inline("found_in"))).distinct()
-    folders = touched.withColumnRenamed("date", "folder")
-    kept = stored.join(folders, F.col("date").eqNullSafe(F.col("folder")), "left_semi")
-    rows = kept.join(fresh, list(instants), "left_anti").unionByName(fresh.drop("found_in"))
-    _rewrite_folders(rows, touched, path)
+    is_touched = F.col("date").eqNullSafe(F.col("folder"))
+    kept = stored.join(touched.toDF("folder"), is_touched, "left_semi").join(fresh, _INSTANTS, "left_anti")
+    table.rewrite(_folder_lines(kept.unionByName(fresh.drop("found_in")), touched))
 
     action = F.when(F.col("found_in").isNull(), "inserted").otherwise("replaced")
-    actions = fresh.select(*instants, action).toDF(*_BOUNDS, "action")
+    actions = fresh.select(*_INSTANTS, action).toDF(*_BOUNDS, "action")
     return scan_window_aggregates(spark, path).join(actions, _BOUNDS, "left").fillna({"action": "kept"})
 
 
@@ -68,7 +80,7 @@ def compacted(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     `copies` counts a version's rows, and `conflict` marks windows stored with more than one mean.
     """
-    typed = stored.withColumns({"start": parse_time("window_start"), "end": parse_time("window_end")})
+    typed = _with_instants(stored)
     readable = F.col("start").isNotNull() & F.col("end").isNotNull()
     versions = (
         typed.where(readable)
@@ -84,18 +96,24 @@ def compact(stored: DataFrame, folder: str) -> None:
     """Write the compacted table to `data/` with one file per date, and unreadable rows to `rejected/`."""
     versions, unreadable = compacted(stored)
     as_text = versions.withColumns({bound: format_bound(bound) for bound in _BOUNDS})
-    by_date(as_text).write.partitionBy("date").json(f"{folder}/data")
-    unreadable.write.json(f"{folder}/rejected")
+    by_date(as_text).write.partitionBy("date").json(data_folder(folder))
+    unreadable.write.json(rejected_folder(folder))
+
 
+def _with_instants(windows: DataFrame) -> DataFrame:
+    return windows.withColumns({name: parse_time(bound) for name, bound in zip(_INSTANTS, _BOUNDS)})
 
-def _rewrite_folders(rows: DataFrame, dates: DataFrame, path: str) -> None:
-    """Make `rows` the whole content of the given date folders.
+
+def _folder_lines(windows: DataFrame, dates: DataFrame) -> DataFrame:
+    """The JSON lines that the given date folders are to hold.
 
     Spark replaces only folders that it writes to, so one that loses its last row gets a blank line, which
-    JSON readers skip. The new content is stored in full before any folder is touched.
+    JSON readers skip.
     """
-    lines = rows.select("date", F.to_json(F.struct("avg_sentiment", *_BOUNDS)).alias("line"))
-    padded = by_date(lines.union(dates.withColumn("line", F.lit(""))))
-    counted = padded.withColumn("lines", F.count("*").over(Window.partitionBy("date")))
-    content = counted.where((F.col("line") != "") | (F.col("lines") == 1)).drop("lines")
-    replace_partitions(materialize(content), path, ["date"], "text")
+    lines = windows.select("date", F.to_json(F.struct("avg_sentiment", *_BOUNDS)).alias("line"))
+    return (
+        lines.union(dates.withColumn("line", F.lit("")))
+        .withColumn("lines", F.count("*").over(Window.partitionBy("date")))
+        .where((F.col("line") != "") | (F.col("lines") == 1))
+        .drop("lines")
+    )

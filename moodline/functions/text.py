@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from moodline.functions import ColumnOrName, as_column
 
 # A word is a maximal run of letters, decimal digits and underscores.
-WORD = r"[\p{L}\p{Nd}_]+"
+_WORD_CHARACTERS = r"\p{L}\p{Nd}_"
+WORD = f"[{_WORD_CHARACTERS}]+"
 
 # Every character with the Unicode property White_Space.
 WHITE_SPACE = (
@@ -29,6 +30,17 @@ def words(text: ColumnOrName) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(WORD), 0), lambda word: F.lower(word))
 
 
+def phrase(text: ColumnOrName) -> Column:
+    """The lower-cased words of a text, joined by single spaces."""
+    return F.lower(F.array_join(F.regexp_extract_all(text, F.lit(WORD), 0), " "))
+
+
+def opening(text: ColumnOrName, length: int) -> Column:
+    """The phrase of a text's first `length` words; empty if it has fewer."""
+    leading_words = rf"^(?:[^{_WORD_CHARACTERS}]*+[{_WORD_CHARACTERS}]++){{{length}}}"
+    return phrase(F.regexp_extract(text, leading_words, 0))
+
+
 def hashtags(text: ColumnOrName) -> Column:
     """The distinct lower-cased words that directly follow a "#"."""
     tags = F.regexp_extract_all(text, F.lit(f"#({WORD})"), 1)

@@ -5,9 +5,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moodline.functions.payloads import field_types, utf8_text
-from moodline.functions.scores import HIGHEST_SCORE, LOWEST_SCORE, is_finite, is_on_scale, is_trusted, polarity
-from moodline.functions.text import fingerprint, words
-from moodline.functions.times import MINUTE, format_day, parse_time, period_number, period_start, shift, utc_day
+from moodline.functions.scores import (
+    HIGHEST_SCORE,
+    LOWEST_SCORE,
+    is_finite,
+    is_on_scale,
+    is_trusted,
+    polarity,
+)
+from moodline.functions.text import fingerprint, opening
+from moodline.functions.times import (
+    MINUTE,
+    format_day,
+    parse_time,
+    period_number,
+    period_start,
+    shift,
+    utc_day,
+)
 from moodline.operators.inference import FALLBACK_TEXT
 from moodline.operators.records import is_scorable
 from moodline.operators.windows import timed, timed_scores
@@ -115,10 +130,10 @@ def writer_outages(raw: DataFrame, seconds: int = 10 * MINUTE, fallback: str = F
 
 def common_openings(raw: DataFrame, length: int = 3, fallback: str = FALLBACK_TEXT) -> DataFrame:
     """The first `length` words that written posts share, with their share of all posts that long."""
-    opened = with_once(raw.where(F.col("text") != fallback), "first", F.slice(words("text"), 1, length))
+    opened = with_once(raw.where(F.col("text") != fallback), "opening", opening("text", length))
     openings = (
-        opened.where(F.size("first") == length)
-        .groupBy(F.array_join("first", " ").alias("opening"), fingerprint("text"))
+        opened.where(F.col("opening") != "")
+        .groupBy("opening", fingerprint("text"))
         .count()
         .groupBy("opening")
         .agg(F.sum("count").alias("post_count"), F.count("*").alias("text_count"))

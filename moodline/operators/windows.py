@@ -35,6 +35,11 @@ def timed_records(envelopes: DataFrame, *fields: str) -> DataFrame:
     return timed(decode_records(envelopes, only(SCORED, *fields, "processed_timestamp")))
 
 
+def finite_records(envelopes: DataFrame, *fields: str) -> DataFrame:
+    """Scored-stream records with a finite `sentiment` and a readable `event_time`."""
+    return timed_records(envelopes, *fields, "sentiment").where(is_finite("sentiment"))
+
+
 def score_totals(scored: DataFrame, seconds: int, start: str) -> DataFrame:
     """The `post_count` and `score_sum` of finite scores per period, whose first instant is named `start`.
 
@@ -75,6 +80,15 @@ def stream_window_avg(
     return window_avg_sentiment(limit_lateness(stream, delay), seconds, *more)
 
 
+def with_bounds(windows: DataFrame) -> DataFrame:
+    """Replace the `window` struct with leading timestamp columns `window_start` and `window_end`."""
+    return windows.select(
+        F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"),
+        *(name for name in windows.columns if name != "window"),
+    )
+
+
 def flatten_window(windows: DataFrame) -> DataFrame:
     """Replace the `window` struct with the stored text columns `date`, `window_start` and `window_end`."""
     return windows.withColumns(

@@ -9,16 +9,27 @@ from pyspark.sql import functions as F
 HOT_SHARE = 0.01
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows to a table with one row per key. Either side may be huge, and keys of `rows` may be hot.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A test that holds for every key with at least `HOT_SHARE` of the rows, and for a few others.
 
-    One pass without a shuffle finds the frequent keys, so `rows` should be cheap to read. Their rows stay
-    spread the way the input was, and their one table row is copied to each of those places. The salt is the
-    input partition, which a retried task computes alike. Milder skew is left to adaptive execution.
+    Finding them takes one pass over the key columns and no shuffle.
     """
     key_hash = F.xxhash64(*keys)
-    hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
-    is_hot = key_hash.isin(hot_hashes)
+    (frequent_hashes,) = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()
+    return key_hash.isin(frequent_hashes)
+
+
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", is_hot: Column | None = None
+) -> DataFrame:
+    """Join rows to a table with one row per key. Either side may be huge, and keys of `rows` may be hot.
+
+    The rows of a hot key stay spread the way the input was, and their one table row is copied to each of
+    those places. The salt is the input partition, which a retried task computes alike. Milder skew is left
+    to adaptive execution. Unless `is_hot` is given, `rows` is read twice and should be cheap to read.
+    """
+    if is_hot is None:
+        is_hot = hot_keys(rows, keys)
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)

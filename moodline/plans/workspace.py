@@ -8,7 +8,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from moodline.session import is_local
-from moodline.sources.files import FilePath
+from moodline.sources.files import SUCCESS_MARKER, FilePath
+
+_RELEASED = "_RELEASED"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,7 +44,8 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = path or run_folder(spark)
-    rows.write.parquet(path)
+    # Some clusters turn the success marker off, but it is how a resumed job knows a finished table.
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -68,9 +71,12 @@ class Journal:
         self._written: dict[int, str] = {}
 
     def finished(self) -> dict[int, str]:
-        """The steps that this run or an earlier one finished, with the path of each result."""
-        tries = FilePath(self._spark, self._folder).children()
-        return {int(path.name.split("-")[0]): str(path) for path in tries if path.is_complete()}
+        """The steps that this run or an earlier one finished and has not released, with each one's path."""
+        return {
+            int(path.name.split("-")[0]): str(path)
+            for path in FilePath(self._spark, self._folder).children()
+            if path.is_complete() and not (path / _RELEASED).exists()
+        }
 
     def keep(self, step: int, rows: DataFrame) -> DataFrame:
         """The step's stored result. `rows` is computed only if there is none yet."""
@@ -80,6 +86,11 @@ class Journal:
         return materialize(rows, self._written[step])
 
     def release(self, step: int) -> None:
-        """Free a step's files if this very object wrote them. Those of earlier runs are left alone."""
+        """Forget a step. Its files are removed if this very object wrote them, and otherwise only marked."""
         if step in self._written:
-            FilePath(self._spark, self._written.pop(step)).remove()
+            own = FilePath(self._spark, self._written.pop(step))
+            # The marker goes first, so that a half-removed result cannot pass for a finished one.
+            (own / SUCCESS_MARKER).remove()
+            own.remove()
+        elif inherited := self.finished().get(step):
+            (FilePath(self._spark, inherited) / _RELEASED).make_folder()

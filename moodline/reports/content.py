@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodline.functions.scores import is_finite, is_on_scale, polarity
-from moodline.functions.text import hashtags, words
+from moodline.functions.text import hashtags, phrase, words
 from moodline.functions.times import utc_day
 from moodline.operators.windows import timed, timed_scores
 from moodline.plans.columns import with_once
@@ -31,15 +31,16 @@ def extreme_texts(scored: DataFrame, k: int = 5) -> DataFrame:
 
 def keyword_trend(scored: DataFrame, keywords: Sequence[str]) -> DataFrame:
     """Daily volume, sentiment and share of all posts for words and phrases, matched as whole words."""
-    posts = with_once(timed_scores(scored), "phrase", _spaced(F.col("text")))
-    watched = F.transform(
-        F.lit(list(dict.fromkeys(keywords))).cast("array<string>"),
-        lambda keyword: F.struct(keyword.alias("keyword"), _spaced(keyword).alias("phrase")),
+    posts = with_once(timed_scores(scored), "phrase", _padded_phrase(F.col("text")))
+    found = F.array(
+        *(
+            F.when(F.col("phrase").contains(_padded_phrase(F.lit(keyword))), keyword)
+            for keyword in dict.fromkeys(keywords)
+        )
     )
-    found = F.filter(watched, lambda entry: F.col("phrase").contains(entry["phrase"]))["keyword"]
     # Every post also counts under the null keyword, which gives the day's total in the same pass.
     counts = (
-        posts.withColumn("keyword", F.explode(F.array_append(found, F.lit(None).cast("string"))))
+        posts.withColumn("keyword", F.explode(_and_null(F.array_compact(found))))
         .groupBy("keyword", utc_day("event_time").alias("day"))
         .agg(*_volume_and_mean())
     )
@@ -50,16 +51,16 @@ def keyword_trend(scored: DataFrame, keywords: Sequence[str]) -> DataFrame:
 def word_lift(scored: DataFrame, min_posts: int = 5) -> DataFrame:
     """For each word in at least `min_posts` posts, the mean score of the posts with and without it."""
     # Every post also counts under the null word, which gives the overall totals in the same pass.
-    listed = F.array_append(F.array_distinct(words("text")), F.lit(None).cast("string"))
     counts = checkpointed(
         scored.where(F.col("text").isNotNull() & is_on_scale("sentiment"))
-        .withColumn("word", F.explode(listed))
+        .withColumn("word", F.explode(_and_null(F.array_distinct(words("text")))))
         .groupBy("word")
         .agg(F.count("*").alias("post_count"), F.sum("sentiment").alias("score_sum"))
         .where(F.col("post_count") >= min_posts)
     )
     overall = counts.where(F.col("word").isNull())
-    other_sum, other_count = (total_of(overall, F.sum(name)) - F.col(name) for name in ("score_sum", "post_count"))
+    other_sum = total_of(overall, F.sum("score_sum")) - F.col("score_sum")
+    other_count = total_of(overall, F.sum("post_count")) - F.col("post_count")
     return (
         counts.where(F.col("word").isNotNull())
         .select(
@@ -106,6 +107,10 @@ def _volume_and_mean() -> tuple[Column, Column]:
     return F.count("*").alias("post_count"), F.avg("sentiment").alias("avg_sentiment")
 
 
-def _spaced(text: Column) -> Column:
+def _and_null(strings: Column) -> Column:
+    return F.array_append(strings.cast("array<string>"), F.lit(None).cast("string"))
+
+
+def _padded_phrase(text: Column) -> Column:
     """A text's words with one space around each, so that a substring match is a whole-word match."""
-    return F.concat(F.lit(" "), F.array_join(words(text), " "), F.lit(" "))
+    return F.concat(F.lit(" "), phrase(text), F.lit(" "))

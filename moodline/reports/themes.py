@@ -1,8 +1,11 @@
 """Themes: hashtags that are used together so often that they stand for one subject.
 
-Finding the links is an exact set-similarity join of hashtags over the posts that hold them. It uses the
-size and prefix filters of Bayardo, Ma and Srikant (2007), so that a post stuffed with hashtags does not
-pair them all.
+Finding the links is an exact set-similarity join of hashtags over the posts that hold them. Two measures
+keep a post that is stuffed with hashtags from pairing them all:
+
+- A hashtag that is mostly used in short lists proposes no partners from long ones. This is the prefix
+  filter of Bayardo, Ma and Srikant (2007), with posts ordered by their number of hashtags.
+- Hashtags that the copies of one list already bind together are linked to one of their number only.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,7 +14,7 @@ from pyspark.sql import functions as F
 from moodline.functions.scores import is_finite
 from moodline.functions.text import hashtags
 from moodline.plans.components import connected_components
-from moodline.plans.joins import lookup_join
+from moodline.plans.joins import hot_keys, lookup_join
 from moodline.plans.workspace import materialize
 
 # Two hashtags are linked if they share at least two posts, and one in five of the posts that hold either.
@@ -22,16 +25,19 @@ ONE_IN = 5
 NARROW = 8
 
 
-def hashtag_themes(scored: DataFrame) -> DataFrame:
+def hashtag_themes(scored: DataFrame, narrow: int = NARROW) -> DataFrame:
     """Each linked hashtag with its theme, and that theme's size, posts and average sentiment.
 
-    A theme is a connected set of linked hashtags and is named by the smallest of them.
+    A theme is a connected set of linked hashtags and is named by the smallest of them. `narrow` tunes the
+    work and never changes the result.
     """
-    sets = hashtag_sets(scored)
-    members = materialize(connected_components(linked_hashtags(sets)).toDF("hashtag", "theme"))
-    themed_sets = lookup_join(_postings(sets), members, ["hashtag"], "inner")
+    postings = hashtag_postings(scored)
+    is_hot = hot_keys(postings, ["hashtag"])
+    links = hashtag_links(postings, narrow, is_hot)
+    members = connected_components(links).toDF("hashtag", "theme")
     totals = (
-        themed_sets.select("theme", "set_id", "posts", "score_sum")
+        lookup_join(postings, members, ["hashtag"], "inner", is_hot)
+        .select("theme", "set_id", "posts", "score_sum")
         .distinct()
         .groupBy("theme")
         .agg(F.sum("posts").alias("post_count"), (F.sum("score_sum") / F.sum("posts")).alias("avg_sentiment"))
@@ -40,42 +46,45 @@ def hashtag_themes(scored: DataFrame) -> DataFrame:
     return lookup_join(members, themes, ["theme"]).select("hashtag", *themes.columns)
 
 
-def hashtag_sets(scored: DataFrame) -> DataFrame:
-    """A stored table with one row per distinct set of `tags`, however many `posts` carry that set."""
-    return materialize(
+def hashtag_postings(scored: DataFrame) -> DataFrame:
+    """One row per `hashtag` and distinct set of hashtags that it appears in, read from a stored table.
+
+    A set has a `set_id`, a `width`, and the `posts` and `score_sum` of all posts that carry exactly that set.
+    """
+    sets = materialize(
         scored.where(is_finite("sentiment") & F.col("text").contains("#"))
         .groupBy(F.sort_array(hashtags("text")).alias("tags"))
         .agg(F.count("*").alias("posts"), F.sum("sentiment").alias("score_sum"))
         .withColumns({"set_id": F.monotonically_increasing_id(), "width": F.size("tags")})
     )
+    return sets.withColumn("hashtag", F.explode("tags")).drop("tags")
 
 
-def linked_hashtags(sets: DataFrame, narrow: int = NARROW) -> DataFrame:
-    """The linked hashtags `a` and `b`. The result is the same for any value of `narrow`."""
-    postings = _postings(sets)
-    candidates = materialize(_candidates(postings, _reaches(postings, narrow)))
-    shared = F.col("shared")
-    undecided = candidates.where(~_is_link(shared) & _is_link(shared + F.col("beyond_reach")))
+def hashtag_links(postings: DataFrame, narrow: int = NARROW, is_hot: Column | None = None) -> DataFrame:
+    """Linked hashtags `a` and `b`. A link is left out only if others connect its ends anyway."""
+    in_company = postings.where(F.col("width") > 1)
+    known = lookup_join(in_company, _reaches(postings, narrow), ["hashtag"], "inner", is_hot)
+    candidates = materialize(_candidates(known.where(F.col("width") <= F.col("reach"))))
+    shared, uses = F.col("shared"), F.col("uses")
+    certain = candidates.where(_is_link(shared, uses))
+    undecided = candidates.where(~_is_link(shared, uses) & _is_link(shared + F.col("beyond_reach"), uses))
 
     # For the few pairs that sets beyond their reach could tip over, count exactly those sets.
     wide = postings.where(F.col("width") > narrow)
-    with_a = undecided.join(wide.withColumnRenamed("hashtag", "a"), "a").where(F.col("width") > F.col("reach"))
-    with_both = with_a.join(wide.select("set_id", F.col("hashtag").alias("b")), ["set_id", "b"])
     tipped = (
-        with_both.groupBy("a", "b", "uses", "shared")
+        undecided.join(wide.withColumnRenamed("hashtag", "a"), "a")
+        .where(F.col("width") > F.col("reach"))
+        .join(wide.select("set_id", F.col("hashtag").alias("b")), ["set_id", "b"])
+        .groupBy("a", "b", "uses", "shared")
         .agg(F.sum("posts").alias("more"))
-        .where(_is_link(shared + F.col("more")))
+        .where(_is_link(shared + F.col("more"), uses))
     )
-    return candidates.where(_is_link(shared)).select("a", "b").union(tipped.select("a", "b"))
-
-
-def _postings(sets: DataFrame) -> DataFrame:
-    return sets.withColumn("hashtag", F.explode("tags")).drop("tags")
+    return certain.select("a", "b").union(tipped.select("a", "b"))
 
 
-def _is_link(shared: Column) -> Column:
+def _is_link(shared: Column, uses: Column) -> Column:
     """`uses` adds up both hashtags' posts, so those that hold either are `uses - shared`."""
-    return (shared >= MIN_SHARED) & (shared * ONE_IN >= F.col("uses") - shared)
+    return (shared >= MIN_SHARED) & (shared * ONE_IN >= uses - shared)
 
 
 def _reaches(postings: DataFrame, narrow: int) -> DataFrame:
@@ -101,20 +110,21 @@ def _reaches(postings: DataFrame, narrow: int) -> DataFrame:
     )
 
 
-def _candidates(postings: DataFrame, reaches: DataFrame) -> DataFrame:
+def _candidates(proposers: DataFrame) -> DataFrame:
     """Pairs of similar popularity that meet in a set within reach of both, with the posts `shared` there."""
-    known = lookup_join(postings.where(F.col("width") > 1), reaches, ["hashtag"], "inner")
-    # The list is part of a single post's hashtags, the rarest first.
-    proposers = (
-        known.where(F.col("width") <= F.col("reach"))
-        .groupBy("set_id", "posts")
-        .agg(F.sort_array(F.collect_list(F.struct("uses", "hashtag", "reach", "beyond_reach"))).alias("tags"))
-        .select("*", F.posexplode("tags").alias("place", "a"))
-    )
-    later = F.slice("tags", F.col("place") + 2, F.size("tags"))
-    partners = F.filter(later, lambda other: other["uses"] <= F.col("a.uses") * ONE_IN)
+    # Each list is part of a single post's hashtags, the rarest first.
+    listed = F.sort_array(F.collect_list(F.struct("uses", "hashtag", "reach", "beyond_reach")))
+    rarest_uses = F.col("tags")[0]["uses"]
+    bound_to_rarest = F.filter("tags", lambda tag: _is_link(F.col("posts"), rarest_uses + tag["uses"]))
+    place = F.col("place")
+    skipped = F.when(place == 0, 1).otherwise(F.greatest(place + 1, "bound"))
     return (
-        proposers.select("posts", "a", F.explode(partners).alias("b"))
+        proposers.groupBy("set_id", "posts")
+        .agg(listed.alias("tags"))
+        .withColumn("bound", F.size(bound_to_rarest))
+        .select("*", F.posexplode("tags").alias("place", "a"))
+        .select("posts", "a", F.explode(F.slice("tags", skipped + 1, F.size("tags"))).alias("b"))
+        .where(F.col("b.uses") <= F.col("a.uses") * ONE_IN)
         .groupBy(
             F.col("a.hashtag").alias("a"),
             F.col("b.hashtag").alias("b"),

@@ -9,10 +9,10 @@ from moodline.models.interface import SCORE_TEMPLATE, SCORING, Settings, Templat
 from moodline.operators.inference import build_score_prompt
 from moodline.operators.records import is_scorable
 from moodline.operators.replies import latest_scores, with_scores
-from moodline.plans.joins import lookup_join
+from moodline.plans.joins import hot_keys, lookup_join
 from moodline.plans.workspace import materialize
 from moodline.schemas import SCORED, schema_of
-from moodline.sources.tables import in_partitions_of, open_table, replace_partitions
+from moodline.sources.mutable import MutableTable
 
 # The scored table in a form that can be updated in place. A new score never changes a row's partition.
 UPDATABLE = schema_of(*SCORED, updated=BooleanType(), created_on=DateType())
@@ -22,8 +22,9 @@ def score_requests(
     posts: DataFrame, template: Template = SCORE_TEMPLATE, settings: Settings = SCORING
 ) -> DataFrame:
     """One request per post with an id and a text: the id, the prompt and the sampling parameters."""
-    parameters = (F.lit(value).alias(name) for name, value in settings.sampling().items())
-    return build_score_prompt(posts.where(is_scorable()), template=template).select("id", "prompt", *parameters)
+    parameters = [F.lit(value).alias(name) for name, value in settings.sampling().items()]
+    prompted = build_score_prompt(posts.where(is_scorable()), template=template)
+    return prompted.select("id", "prompt", *parameters)
 
 
 def store_updatable(scored: DataFrame, path: str) -> None:
@@ -35,25 +36,29 @@ def store_updatable(scored: DataFrame, path: str) -> None:
 def apply_replies(replies: DataFrame, model_name: str, path: str) -> DataFrame:
     """Give every stored row of a post that model's latest usable score; returns the updated table.
 
-    Only days that hold an answered post are rewritten, and their new content is stored in full before any
-    is replaced. Applying the same replies again changes nothing.
+    A pass over the ids alone finds the days that hold an answered post, and only those are rewritten.
+    Applying the same replies again changes nothing.
     """
-    spark = replies.sparkSession
-    updates = materialize(
-        latest_scores(with_scores(replies.where(F.col("model_name") == model_name))).select(
-            F.col("post_id").alias("id"), "score", F.coalesce("completed_at", "requested_at").alias("scored_at")
-        )
-    )
-    table = open_table(spark, path, UPDATABLE)
-    answered = lookup_join(table.select("id", "created_on"), updates.select("id"), ["id"], "left_semi")
-    matched = F.col("score").isNotNull()
-    rewritten = lookup_join(table.where(in_partitions_of(answered, "created_on")), updates, ["id"]).withColumns(
+    table = MutableTable(replies.sparkSession, path, UPDATABLE, partition="created_on")
+    updates = materialize(_updates(replies, model_name))
+    ids = table.read().select("id", "created_on")
+    is_hot = hot_keys(ids, ["id"])
+    answered = lookup_join(ids, updates.select("id"), ["id"], "left_semi", is_hot)
+    rewritten = lookup_join(table.read_partitions_of(answered), updates, ["id"], "left", is_hot).withColumns(
         {
             "sentiment": F.coalesce("score", "sentiment"),
-            "processed_timestamp": F.coalesce(format_processed("scored_at"), "processed_timestamp"),
-            "updated": matched | F.col("updated"),
+            "processed_timestamp": F.coalesce("scored_at", "processed_timestamp"),
+            "updated": F.col("updated") | F.col("score").isNotNull(),
         }
     )
-    staged = materialize(rewritten.select(*UPDATABLE.names).hint("rebalance", "created_on"))
-    replace_partitions(staged, path, ["created_on"])
-    return open_table(spark, path, UPDATABLE)
+    table.rewrite(rewritten.select(*UPDATABLE.names))
+    return table.read()
+
+
+def _updates(replies: DataFrame, model_name: str) -> DataFrame:
+    calls = with_scores(replies.where(F.col("model_name") == model_name))
+    return latest_scores(calls).select(
+        F.col("post_id").alias("id"),
+        "score",
+        format_processed(F.coalesce("completed_at", "requested_at")).alias("scored_at"),
+    )

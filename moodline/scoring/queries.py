@@ -17,7 +17,7 @@ from moodline.plans.workspace import run_folder
 from moodline.schemas import RAW, only
 from moodline.scoring import bulk, rescoring, savings
 from moodline.session import configured_model
-from moodline.sources.dataset import load_table
+from moodline.sources.dataset import load_table, table_path
 from moodline.sources.tables import write_json_lines
 
 
@@ -38,12 +38,13 @@ def apply_model_replies(spark: SparkSession, data_dir: str, model_name: str = "s
     """A copy of the scored table with one model's bulk answers merged in."""
     path = run_folder(spark)
     bulk.store_updatable(load_table(spark, data_dir, "scored_posts"), path)
-    return bulk.apply_replies(load_table(spark, data_dir, "model_replies"), model_name, path).drop("created_on")
+    updated = bulk.apply_replies(load_table(spark, data_dir, "model_replies"), model_name, path)
+    return updated.drop("created_on")
 
 
 def rescore_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole scored archive scored again, with each old score beside the new one."""
-    return rescoring.rescore(load_table(spark, data_dir, "scored_posts"), StandInScorer(), run_folder(spark))
+    return rescoring.rescore(spark, table_path(data_dir, "scored_posts"), StandInScorer(), run_folder(spark))
 
 
 def score_missed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +71,8 @@ def score_with_text_cache(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_sentiment_estimate(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Each day's average sentiment, estimated from 200 randomly drawn posts."""
-    return savings.estimate_daily_sentiment(load_table(spark, data_dir, "raw_posts"), StandInScorer(), seed=seed)
+    raw = load_table(spark, data_dir, "raw_posts")
+    return savings.estimate_daily_sentiment(raw, StandInScorer(), seed=seed)
 
 
 def score_with_hosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,5 +92,5 @@ def score_with_hosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
             threads=1,
             transport=stand_in_service,
         )
-    scored = rescoring.score_archive(load_table(spark, data_dir, "raw_posts"), model, run_folder(spark))
+    scored = rescoring.score_archive(spark, table_path(data_dir, "raw_posts"), model, run_folder(spark))
     return scored.withColumn("model_name", F.lit(model.name))

@@ -2,8 +2,9 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from moodline.functions.scores import is_trusted
 from moodline.functions.times import format_processed, parse_time
@@ -11,38 +12,62 @@ from moodline.models.interface import Model
 from moodline.operators.inference import enrich_posts, score_texts
 from moodline.operators.records import is_scorable, split_valid_records
 from moodline.plans.workspace import Journal, materialize
-from moodline.schemas import SCORED
+from moodline.schemas import RAW, SCORED
 from moodline.sources.catalog import data_folder
 from moodline.sources.files import FilePath
+from moodline.sources.streams import follow_files
 from moodline.sources.tables import open_table
+from moodline.streaming.runner import append_files, await_all, checkpoint_folder, quarantine
 
+# How much of an archive, in bytes on disk, each task sends to the model before its scores are committed.
+TASK_BYTES = 32 * 2**20
 
-def score_archive(posts: DataFrame, model: Model, folder: str) -> DataFrame:
-    """Score raw posts into a new table in `folder`, and set those without id or text aside in `rejected/`.
 
-    A failed call keeps its `error` and gets a null sentiment, as does an answer that is no number, so
-    that neither passes for neutral and `retry_scores` can pick them up.
+def score_archive(
+    spark: SparkSession, raw_path: str, model: Model, folder: str, task_bytes: int = TASK_BYTES
+) -> DataFrame:
+    """Score a Parquet table of raw posts into `data/`; those without id or text go to `rejected/`.
+
+    At a model's pace this can take days, so the table's files are worked off in batches, and a stopped job
+    resumes after the last finished one. A failed call keeps its `error` and gets a null sentiment, as does
+    an answer that is no number, so that neither passes for neutral and `retry_scores` can pick them up.
     """
-    scored = score_texts(_quarantine_unscorable(posts, folder), model, fallback=None)
-    stamped = scored.withColumn("processed_timestamp", format_processed("reply.completed_at"))
-    return materialize(stamped.select(*SCORED.names, "reply.error"), data_folder(folder))
+    posts, rejected = split_valid_records(_in_batches(spark, raw_path, RAW, model, task_bytes))
+    scored = (
+        score_texts(posts, model, fallback=None)
+        .withColumn("processed_timestamp", format_processed("reply.completed_at"))
+        .select(*SCORED.names, "reply.error")
+    )
+    return _drain(scored, rejected, folder)
 
 
-def rescore(scored: DataFrame, model: Model, folder: str) -> DataFrame:
-    """Score posts again into a new table in `folder`, keeping each old score as `previous_sentiment`."""
-    posts = _quarantine_unscorable(scored, folder).withColumn("previous_sentiment", F.col("sentiment"))
-    return materialize(enrich_posts(posts, model), data_folder(folder))
+def rescore(
+    spark: SparkSession, scored_path: str, model: Model, folder: str, task_bytes: int = TASK_BYTES
+) -> DataFrame:
+    """Score a scored table again into a new one, keeping each old score as `previous_sentiment`.
+
+    Folders and resuming work as in `score_archive`. Failures score 0.0, as they do on the live stream.
+    """
+    posts, rejected = split_valid_records(_in_batches(spark, scored_path, SCORED, model, task_bytes))
+    rescored = enrich_posts(posts.withColumn("previous_sentiment", F.col("sentiment")), model)
+    return _drain(rescored, rejected, folder)
 
 
 def missed_posts(raw: DataFrame, scored: DataFrame) -> DataFrame:
-    """The latest version of each raw post whose id was never scored; ties go to the smallest text."""
+    """The latest version of each raw post whose id was never scored; ties go to the smallest text.
+
+    Both sides are reduced to one row per id before they meet, so a much repeated id cannot skew the join.
+    """
     written = F.unix_micros(parse_time("timestamp"))
     version = F.struct(written.isNull().alias("undated"), (-written).alias("age"), "text", "timestamp")
-    latest = raw.where(is_scorable()).select("id", version.alias("version")).groupBy("id").agg(
-        F.min("version").alias("version")
+    return (
+        raw.where(is_scorable())
+        .select("id", version.alias("version"))
+        .groupBy("id")
+        .agg(F.min("version").alias("version"))
+        .join(scored.select("id").distinct(), "id", "left_anti")
+        .select("id", "version.timestamp", "version.text")
     )
-    unscored = latest.join(scored.select("id").distinct(), "id", "left_anti")
-    return unscored.select("id", "version.timestamp", "version.text")
 
 
 def add_missed_posts(raw: DataFrame, model: Model, scored_path: str) -> DataFrame:
@@ -56,7 +81,8 @@ def add_missed_posts(raw: DataFrame, model: Model, scored_path: str) -> DataFram
 def suspect_texts(scored: DataFrame) -> DataFrame:
     """Each text that has a missing, zero or impossible score, with the `row_count` of such rows."""
     suspect = F.col("sentiment").isNull() | ~is_trusted("sentiment")
-    return scored.where(F.col("text").isNotNull() & suspect).groupBy("text").agg(F.count("*").alias("row_count"))
+    rows = scored.where(F.col("text").isNotNull() & suspect)
+    return rows.groupBy("text").agg(F.count("*").alias("row_count"))
 
 
 def retry_scores(texts: DataFrame, model: Model, folder: str, max_attempts: int = 3) -> DataFrame:
@@ -65,20 +91,33 @@ def retry_scores(texts: DataFrame, model: Model, folder: str, max_attempts: int
     Each pass over the open texts is stored in `folder`, so a stopped job resumes with the next pass. Texts
     that never got a number also go to `unresolved/`.
     """
-    spark = texts.sparkSession
-    journal = Journal(spark, f"{folder}/attempts")
+    journal = Journal(texts.sparkSession, f"{folder}/attempts")
+    has_number = F.col("sentiment").isNotNull()
     resolved, unresolved = [], texts
     for attempt in range(1, max_attempts + 1):
         scored = score_texts(unresolved.select(*texts.columns), model, fallback=None, attempt=attempt)
-        tried = journal.keep(attempt, scored.select(*texts.columns, F.lit(attempt).alias("attempts"), "sentiment"))
-        resolved.append(tried.where(F.col("sentiment").isNotNull()))
-        unresolved = tried.where(F.col("sentiment").isNull())
-    if not FilePath(spark, f"{folder}/unresolved").is_complete():
-        unresolved.write.parquet(f"{folder}/unresolved")
-    return reduce(DataFrame.union, resolved, unresolved).withColumn("resolved", F.col("sentiment").isNotNull())
-
-
-def _quarantine_unscorable(posts: DataFrame, folder: str) -> DataFrame:
-    valid, rejected = split_valid_records(posts)
-    rejected.write.parquet(f"{folder}/rejected")
-    return valid
+        outcomes = scored.select(*texts.columns, F.lit(attempt).alias("attempts"), "sentiment")
+        tried = journal.keep(attempt, outcomes)
+        resolved.append(tried.where(has_number))
+        unresolved = tried.where(~has_number)
+    side_table = f"{folder}/unresolved"
+    if not FilePath(texts.sparkSession, side_table).is_complete():
+        # Appending also works where a stopped run left the folder without any committed file.
+        unresolved.write.parquet(side_table, mode="append")
+    return reduce(DataFrame.union, resolved, unresolved).withColumn("resolved", has_number)
+
+
+def _in_batches(
+    spark: SparkSession, path: str, schema: StructType, model: Model, task_bytes: int
+) -> DataFrame:
+    """A table as a stream whose batches keep all of a model's tasks busy. A file is never split up."""
+    tasks = model.tasks or spark.sparkContext.defaultParallelism
+    return follow_files(spark, path, schema, options={"maxBytesPerTrigger": str(tasks * task_bytes)})
+
+
+def _drain(scored: DataFrame, rejected: DataFrame, folder: str) -> DataFrame:
+    await_all(
+        append_files(scored, data_folder(folder), checkpoint_folder(folder, "data")),
+        quarantine(rejected, folder),
+    )
+    return open_table(scored.sparkSession, data_folder(folder), scored.schema)

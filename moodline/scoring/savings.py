@@ -26,13 +26,19 @@ def score_cache(scored: DataFrame) -> DataFrame:
 
 
 def score_with_cache(posts: DataFrame, scored: DataFrame, model: Model) -> DataFrame:
-    """Add `sentiment` and `from_cache` to posts. The model sees each text that the archive lacks once."""
+    """Add `sentiment` and `from_cache` to posts. The model sees each text that the archive lacks once.
+
+    The answers are stored before they are handed out, so using the result twice buys nothing twice.
+    """
     keyed = materialize(posts.withColumn("text_key", fingerprint("text")))
-    texts = keyed.groupBy("text_key").agg(F.any_value("text").alias("text"))
-    is_new = F.col("cached").isNull()
-    answered = score_texts(texts.join(score_cache(scored), "text_key", "left"), model, F.when(is_new, F.col("text")))
-    scores = answered.select(
-        "text_key", F.coalesce("cached", "sentiment").alias("sentiment"), (~is_new).alias("from_cache")
+    texts = (
+        keyed.groupBy("text_key")
+        .agg(F.any_value("text").alias("text"))
+        .join(score_cache(scored), "text_key", "left")
+    )
+    from_cache = F.col("cached").isNotNull()
+    scores = score_texts(texts, model, text=F.when(~from_cache, F.col("text"))).select(
+        "text_key", F.coalesce("cached", "sentiment").alias("sentiment"), from_cache.alias("from_cache")
     )
     return lookup_join(keyed, materialize(scores), ["text_key"]).drop("text_key")
 
@@ -43,16 +49,21 @@ def daily_sample(posts: DataFrame, size: int, seed: int) -> DataFrame:
     Every row draws a lot and the lowest lots win. Lots are hashes, so the sample depends on the seed and
     the data but not on their layout. Only hashes are shuffled; the winners' texts come from a second scan.
     """
-    rows = timed(posts.where(is_scorable()), "timestamp").select(
-        utc_day("event_time").alias("day"), F.xxhash64("id", "timestamp", "text").alias("row_key"), "id", "text"
+    key = ["day", "row_key"]
+    rows = timed(posts.where(is_scorable()), "timestamp").withColumns(
+        {"day": utc_day("event_time"), "row_key": F.xxhash64("id", "timestamp", "text")}
+    )
+    distinct_rows = materialize(rows.groupBy(*key).agg(F.count("*").alias("copies")))
+    lots = distinct_rows.withColumn("lot", F.explode(_lowest_lots(size, seed)))
+    winners = top_per_group(lots, ["day"], ["lot", "row_key"], size)
+    day_sizes = distinct_rows.groupBy("day").agg(F.sum("copies").alias("post_count"))
+    drawn = materialize(winners.groupBy(*key).agg(F.count("*").alias("draws")).join(day_sizes, "day"))
+    return (
+        rows.join(drawn, key)
+        .dropDuplicates(key)
+        .withColumn("draw", F.explode(F.sequence(F.lit(1), "draws")))
+        .select("day", "post_count", "id", "text")
     )
-    kinds = materialize(rows.groupBy("day", "row_key").agg(F.count("*").alias("copies")))
-    lots = kinds.withColumn("lot", F.explode(_lowest_lots(size, seed)))
-    winners = top_per_group(lots, ["day"], ["lot", "row_key"], size).select("day", "row_key")
-    totals = kinds.groupBy("day").agg(F.sum("copies").alias("post_count"))
-    drawn = materialize(winners.groupBy("day", "row_key").agg(F.count("*").alias("draws")).join(totals, "day"))
-    found = rows.join(drawn, ["day", "row_key"]).dropDuplicates(["day", "row_key"])
-    return found.withColumn("draw", F.explode(F.sequence(F.lit(1), "draws"))).select("day", "post_count", "id", "text")
 
 
 def estimate_daily_sentiment(posts: DataFrame, model: Model, budget: int = 200, seed: int = 0) -> DataFrame:

@@ -11,7 +11,7 @@ from moodline.functions import sql_string
 from moodline.functions.times import TIME_PATTERN
 from moodline.schemas import RAW, SCORED, WINDOWS
 from moodline.session import session_settings
-from moodline.sources.files import FilePath
+from moodline.sources.files import SINK_LOG, FilePath
 
 RAW_TABLE = "raw_posts"
 SCORED_TABLE = "scored_posts"
@@ -42,6 +42,11 @@ def data_folder(stage: str) -> str:
     return f"{stage}/data"
 
 
+def rejected_folder(stage: str) -> str:
+    """Where a job that was given the folder `stage` sets aside the input that it cannot use."""
+    return f"{stage}/rejected"
+
+
 def database_for(root: str) -> str:
     """A database name that belongs to this root alone, for runs that share one catalog."""
     return f"moodline_{uuid.uuid5(uuid.NAMESPACE_URL, root).hex}"
@@ -98,7 +103,7 @@ def declare_table(
                 + (f" PARTITIONED BY ({_identifier(partition_by)})" if partition_by else "")
             )
     # A streaming sink lists its files in its own log, and readers take the partitions from there.
-    if partition_by and not (folder / "_spark_metadata").exists():
+    if partition_by and not (folder / SINK_LOG).exists():
         spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
 

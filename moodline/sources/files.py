@@ -2,6 +2,10 @@
 
 from pyspark.sql import SparkSession
 
+# What Spark leaves in a folder after a finished batch write, and where a streaming sink lists its files.
+SUCCESS_MARKER = "_SUCCESS"
+SINK_LOG = "_spark_metadata"
+
 
 class FilePath:
     """A local, HDFS or object-store path."""
@@ -34,7 +38,7 @@ class FilePath:
 
     def is_complete(self) -> bool:
         """Whether a Spark write to this folder ran to its end."""
-        return (self / "_SUCCESS").exists()
+        return (self / SUCCESS_MARKER).exists()
 
     def children(self) -> list["FilePath"]:
         """The visible entries of this folder in name order; none if it does not exist."""

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,7 +10,7 @@ from moodline.functions.payloads import JSON_SPACE, leading_object, object_field
 from moodline.operators.windows import parse_windows
 from moodline.plans.columns import with_once
 from moodline.schemas import RAW, SCORED, STORED_WINDOWS
-from moodline.sources.files import FilePath
+from moodline.sources.files import SINK_LOG, FilePath
 
 
 def scan_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -45,11 +45,13 @@ def scan_window_aggregates(spark: SparkSession, path: str) -> DataFrame:
     return parse_windows(scan_stored_windows(spark, path))
 
 
-def open_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """A Parquet table that a job keeps; it is empty until the job first writes to it."""
+def open_table(
+    spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet"
+) -> DataFrame:
+    """A table that a job keeps; it is empty until the job first writes to it."""
     if not FilePath(spark, path).exists():
         return spark.createDataFrame([], schema).limit(0)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).format(file_format).load(path)
 
 
 def write_json_lines(rows: DataFrame, path: str) -> None:
@@ -83,16 +85,6 @@ def replace_partitions(
     writer.option("partitionOverwriteMode", "dynamic").save(path, mode="overwrite")
 
 
-def in_partitions_of(changes: DataFrame, partition: str) -> Column:
-    """A filter for the partitions that `changes` touch, as literals so that a scan skips the others.
-
-    It collects one value per folder: no more than Spark lists to plan any scan of the table.
-    """
-    values = [row[0] for row in changes.select(partition).distinct().collect()]
-    named = F.col(partition).isin([value for value in values if value is not None])
-    return named | F.col(partition).isNull() if None in values else named
-
-
 def _refuse_streaming_output(spark: SparkSession, path: str) -> None:
-    if (FilePath(spark, path) / "_spark_metadata").exists():
+    if (FilePath(spark, path) / SINK_LOG).exists():
         raise ValueError(f"{path} belongs to a streaming query; readers would not see batch writes to it.")

@@ -4,13 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from moodline.operators.windows import ALLOWED_LATENESS, WINDOW_SECONDS, stream_window_avg
+from moodline.operators.windows import (
+    ALLOWED_LATENESS,
+    WINDOW_SECONDS,
+    finite_records,
+    stream_window_avg,
+    with_bounds,
+)
 from moodline.plans.prefix import with_earlier_in_series
 from moodline.sources.catalog import data_folder
 from moodline.sources.streams import Stream, read_stream_earliest
 from moodline.sources.tables import open_table, replace_partitions
 from moodline.streaming.runner import checkpoint_folder, write_nonempty_batches
-from moodline.streaming.signals import finite_records, with_bounds
 
 _LOG = "window_start timestamp, event string, record_count bigint, avg_sentiment double, batch_id bigint"
 
@@ -52,7 +57,8 @@ def alert_changes(windows: DataFrame, raise_at: float, clear_at: float, active:
     mean = F.col("avg_sentiment")
     event = F.when(mean <= raise_at, "raised").when(mean >= clear_at, "cleared")
     decisive = windows.withColumn("event", event).where(F.col("event").isNotNull())
-    scanned = with_earlier_in_series(decisive, "last", F.max, F.struct("window_start", "event"), "window_start")
+    timed_event = F.struct("window_start", "event")
+    scanned = with_earlier_in_series(decisive, "last", F.max, timed_event, "window_start")
     state_before = F.coalesce("last.event", F.lit("raised" if active else "cleared"))
     changes = scanned.where(F.col("event") != state_before)
     return changes.select("window_start", "event", "record_count", "avg_sentiment")

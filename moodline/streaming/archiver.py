@@ -14,12 +14,21 @@ from moodline.streaming.runner import append_files, checkpoint_folder, quarantin
 def archive_stream(envelopes: DataFrame, folder: str, interval: str | None = None) -> list[StreamingQuery]:
     """Land each payload that is one JSON object as a line in `data/`, and all others in `rejected/`.
 
-    Payloads are checked but not rewritten, so unknown fields and the sender's spelling survive.
+    Payloads are checked but not rewritten, so unknown fields and the sender's spelling survive. Each folder
+    has its own query, because Spark's file sink commits exactly once without renaming or caching anything.
     """
+    objects, others = split_objects(envelopes)
+    return [land_objects(objects, folder, interval), quarantine(others, folder, interval)]
+
+
+def split_objects(envelopes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The envelopes that hold one JSON object, and all others with their `reject_reason`."""
     checked = decode_records(envelopes, StructType())
-    lines = checked.where(~F.col("malformed")).select(on_one_line(F.col("data").cast("string")))
-    rejected = checked.where("malformed").drop("malformed").withColumn("reject_reason", F.lit("malformed"))
-    return [
-        append_files(lines, data_folder(folder), checkpoint_folder(folder, "data"), interval, "text"),
-        quarantine(rejected, folder, interval),
-    ]
+    others = checked.where("malformed").withColumn("reject_reason", F.lit("malformed"))
+    return checked.where(~F.col("malformed")).drop("malformed"), others.drop("malformed")
+
+
+def land_objects(objects: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+    """Append payloads that are known to be JSON objects to `data/`, one per line, without parsing them."""
+    lines = objects.select(on_one_line(F.col("data").cast("string")).alias("line"))
+    return append_files(lines, data_folder(folder), checkpoint_folder(folder, "data"), interval, "text")

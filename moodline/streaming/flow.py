@@ -9,7 +9,7 @@ from moodline.operators.windows import WINDOW_SECONDS
 from moodline.sources.catalog import Layout, register_tables
 from moodline.sources.streams import Stream, read_stream_earliest
 from moodline.streaming.aggregator import start_aggregator
-from moodline.streaming.archiver import archive_stream
+from moodline.streaming.archiver import land_objects, split_objects
 from moodline.streaming.runner import await_all
 from moodline.streaming.scorer import start_scorer
 
@@ -28,13 +28,17 @@ def sentiment_pipeline(
 
     Scores are published once, to a stream under `root`, and both the scored archive and the windows read
     that, so no post is paid for twice. Each stage has its own checkpoint and resumes on its own.
+
+    The scorer's quarantine in `scorer/rejected` is the only one needed: it holds every payload that the raw
+    archive leaves out, and the scored stream carries nothing but the scorer's own JSON.
     """
     layout = Layout(root)
     scored = Stream(f"{root}/scored_stream")
     register_tables(spark, database, root)
+    raw_objects, _ = split_objects(read_stream_earliest(spark, source))
     upstream = [
         *start_scorer(spark, model, source, scored, f"{root}/scorer", clock=clock, interval=interval),
-        *archive_stream(read_stream_earliest(spark, source), layout.raw, interval),
+        land_objects(raw_objects, layout.raw, interval),
     ]
     if interval is None:
         # A query that works off a backlog fixes its input when it starts, so the scores must be there.
@@ -42,5 +46,5 @@ def sentiment_pipeline(
     return [
         *upstream,
         start_aggregator(spark, scored, layout.aggregated, seconds, interval=interval),
-        *archive_stream(read_stream_earliest(spark, scored), layout.scored, interval),
+        land_objects(read_stream_earliest(spark, scored), layout.scored, interval),
     ]

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from moodline.plans.workspace import cached
 from moodline.session import is_local, session_settings
-from moodline.sources.catalog import data_folder
-from moodline.sources.files import FilePath
+from moodline.sources.catalog import data_folder, rejected_folder
+from moodline.sources.files import SINK_LOG, FilePath
 from moodline.sources.streams import Stream, to_kafka
 from moodline.sources.tables import by_date
 
@@ -64,7 +64,7 @@ def append_by_date(
 
 def quarantine(rejected: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Append the records that a job turns away to `rejected/`, so that none vanishes unseen."""
-    return append_files(rejected, f"{folder}/rejected", checkpoint_folder(folder, "rejected"), interval)
+    return append_files(rejected, rejected_folder(folder), checkpoint_folder(folder, "rejected"), interval)
 
 
 def publish_stream(
@@ -135,6 +135,6 @@ def _query_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
 
 def _require_own_checkpoint(spark: SparkSession, path: str, checkpoint: str) -> None:
     """A new query would take the folder's batch numbers for its own and silently skip as many batches."""
-    has_batches = (FilePath(spark, path) / "_spark_metadata").children()
+    has_batches = (FilePath(spark, path) / SINK_LOG).children()
     if has_batches and not (FilePath(spark, checkpoint) / "offsets").exists():
         raise ValueError(f"{path} was written by a query with another checkpoint than {checkpoint}.")

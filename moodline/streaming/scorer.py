@@ -1,9 +1,12 @@
 """The scorer: raw stream in, scored stream out."""
 
+from collections.abc import Callable
 from datetime import UTC, datetime
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from moodline.functions import ColumnOrName
 from moodline.functions.scores import FALLBACK_SCORE
@@ -29,20 +32,36 @@ def start_scorer(
     since: datetime | str | None = None,
     clock: ColumnOrName | None = None,
     fallback: float | None = FALLBACK_SCORE,
+    schema: StructType = RAW,
     interval: str | None = None,
 ) -> list[StreamingQuery]:
     """Score every valid record of all shards and publish it keyed by id; quarantine the others.
 
     The first start reads from the oldest record, or from `since`: pass the present time to start at the
-    tip. Later starts ignore `since` and resume, so nothing that arrives during a stop is lost. A published
-    envelope keeps the shard and sequence number of its raw record.
+    tip. Later starts ignore `since` and resume, so nothing that arrives during a stop is lost.
+
+    A published envelope keeps the shard and sequence number of its raw record. To pass further fields of a
+    post along, add them to `schema`.
     """
     since = _first_start(spark, folder, since)
     envelopes = read_stream_latest(spark, source, since) if since else read_stream_earliest(spark, source)
-    valid, rejected = split_valid_records(decode_records(envelopes, RAW))
+    score = partial(enrich_posts, model=model, clock=clock, fallback=fallback)
+    return score_and_publish(envelopes, score, sink, folder, schema, interval)
+
+
+def score_and_publish(
+    envelopes: DataFrame,
+    score: Callable[[DataFrame], DataFrame],
+    sink: Stream,
+    folder: str,
+    schema: StructType = RAW,
+    interval: str | None = None,
+) -> list[StreamingQuery]:
+    """Run valid records through `score`, which adds `sentiment` and `processed_timestamp`, into `sink`."""
+    valid, rejected = split_valid_records(decode_records(envelopes, schema))
     origin = ["sequence_number", "shard_id"]
-    scored = enrich_posts(valid, model, clock, fallback).select(*origin, *SCORED.names)
-    outgoing = encode_records(scored, headers=origin)
+    fields = dict.fromkeys([*schema.names, *SCORED.names])
+    outgoing = encode_records(score(valid).select(*origin, *fields), headers=origin)
     return [
         publish_stream(outgoing, sink, checkpoint_folder(folder, "publish"), interval),
         quarantine(rejected.select(*ENVELOPE.names, "reject_reason"), folder, interval),

@@ -1,55 +1,75 @@
 """Tables that a stream keeps current in place: provisional window averages and each post's latest score.
 
-A batch rewrites only the partitions it changes. Their new content is journaled before any folder is
-replaced, so a job that stops halfway through the swap completes it on restart.
+A batch rewrites only the partitions it changes, and applying it a second time changes nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructType, TimestampType
+from pyspark.sql.types import DateType, DoubleType, LongType, StringType, TimestampType
 
 from moodline.functions.times import DAY, period_number, utc_day
-from moodline.operators.windows import WINDOW_SECONDS, timed, timed_records, window_avg_sentiment
+from moodline.operators.windows import (
+    WINDOW_SECONDS,
+    finite_records,
+    timed,
+    timed_records,
+    window_avg_sentiment,
+    with_bounds,
+)
 from moodline.plans.ranking import greatest_per_group
-from moodline.plans.workspace import Journal, cached
+from moodline.plans.workspace import cached
 from moodline.schemas import SCORED, schema_of
 from moodline.sources.catalog import data_folder
 from moodline.sources.files import FilePath
+from moodline.sources.mutable import MutableTable
 from moodline.sources.streams import Stream, read_stream_earliest
-from moodline.sources.tables import in_partitions_of, open_table, replace_partitions
+from moodline.sources.tables import open_table, replace_partitions
 from moodline.streaming.runner import checkpoint_folder, write_nonempty_batches
-from moodline.streaming.signals import finite_records, with_bounds
 
-_LIVE_WINDOWS = (
-    "window_start timestamp, window_end timestamp, record_count bigint, avg_sentiment double,"
-    " last_arrival_ts timestamp, date date"
+LIVE_WINDOWS = schema_of(
+    window_start=TimestampType(),
+    window_end=TimestampType(),
+    record_count=LongType(),
+    avg_sentiment=DoubleType(),
+    last_arrival_ts=TimestampType(),
+    date=DateType(),
 )
-_CURRENT_SCORES = schema_of(
+CURRENT_SCORES = schema_of(
     *SCORED, processed_at=TimestampType(), source=StringType(), sequence_number=LongType(), home=LongType()
 )
+
 # Of two scorings of a post the greater one in this order wins; "stream" sorts after "archive".
 _PRECEDENCE = ["processed_at", "source", "sequence_number", "sentiment"]
 
 
 def start_live_windows(
-    spark: SparkSession, source: Stream, folder: str, seconds: int = WINDOW_SECONDS, interval: str | None = None
+    spark: SparkSession,
+    source: Stream,
+    folder: str,
+    seconds: int = WINDOW_SECONDS,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Keep a table of all windows, the newest included, and correct a window whenever a record joins it.
 
     No record is too late. The state is one small row per window, about half a million a year by the minute.
     """
     records = finite_records(read_stream_earliest(spark, source))
-    extras = F.count("*").alias("record_count"), F.max("arrival_ts").alias("last_arrival_ts")
-    windows = with_bounds(window_avg_sentiment(records, seconds, *extras))
-    table = _ServingTable(spark, folder, _LIVE_WINDOWS, key="window_start", partition="date")
-    dated = windows.withColumn("date", utc_day("window_start"))
-    return write_nonempty_batches(dated, table.upsert, checkpoint_folder(folder), interval, "update")
+    windows = window_avg_sentiment(
+        records, seconds, F.count("*").alias("record_count"), F.max("arrival_ts").alias("last_arrival_ts")
+    )
+    dated = with_bounds(windows).withColumn("date", utc_day("window_start"))
+    table = MutableTable(spark, data_folder(folder), LIVE_WINDOWS, partition="date")
+
+    def upsert(changed_windows: DataFrame, batch_id: int) -> None:
+        table.upsert(changed_windows, key="window_start")
+
+    return write_nonempty_batches(dated, upsert, checkpoint_folder(folder), interval, output_mode="update")
 
 
 def read_live_windows(spark: SparkSession, folder: str) -> DataFrame:
     """The table that `start_live_windows` keeps in `folder`."""
-    return open_table(spark, data_folder(folder), _LIVE_WINDOWS)
+    return open_table(spark, data_folder(folder), LIVE_WINDOWS)
 
 
 def start_current_scores(
@@ -62,7 +82,7 @@ def start_current_scores(
     Choose `home_seconds` so that a partition is cheap to rewrite.
     """
     spark = archive.sparkSession
-    table = _ServingTable(spark, folder, _CURRENT_SCORES, key="id", partition="home")
+    table = MutableTable(spark, data_folder(folder), CURRENT_SCORES, partition="home")
     first_home = period_number("processed_at", home_seconds)
     if not FilePath(spark, checkpoint_folder(folder)).exists():
         archived = timed(archive).withColumn("sequence_number", F.lit(None).cast("long"))
@@ -70,14 +90,9 @@ def start_current_scores(
         replace_partitions(seed.hint("rebalance", "home"), data_folder(folder), ["home"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        standing = table.read(batch.sparkSession).select("id", "home", F.struct(*_PRECEDENCE).alias("held"))
-        newer = (
-            _latest_per_post(batch)
-            .join(standing, "id", "left")
-            .where(F.col("held").isNull() | (F.struct(*_PRECEDENCE) > F.col("held")))
-        )
-        with cached(newer.withColumn("home", F.coalesce("home", first_home)).drop("held")) as changes:
-            table.upsert(changes, batch_id)
+        winners = _newer_than_stored(batch, table.read()).withColumn("home", F.coalesce("home", first_home))
+        with cached(winners) as changes:
+            table.upsert(changes, key="id")
 
     records = timed_records(read_stream_earliest(spark, source), "id", "timestamp", "text", "sentiment")
     return write_nonempty_batches(_candidates(records, "stream"), merge, checkpoint_folder(folder), interval)
@@ -85,7 +100,7 @@ def start_current_scores(
 
 def read_current_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The table that `start_current_scores` keeps in `folder`: one whole post per id."""
-    return open_table(spark, data_folder(folder), _CURRENT_SCORES)
+    return open_table(spark, data_folder(folder), CURRENT_SCORES)
 
 
 def _candidates(scorings: DataFrame, source: str) -> DataFrame:
@@ -101,20 +116,17 @@ def _latest_per_post(candidates: DataFrame) -> DataFrame:
     return greatest_per_group(candidates, ["id"], [*_PRECEDENCE, "timestamp", "text", "processed_timestamp"])
 
 
-class _ServingTable:
-    """A partitioned Parquet table with one row per key, in which a key never changes its partition."""
+def _newer_than_stored(batch: DataFrame, table: DataFrame) -> DataFrame:
+    """Each id's best scoring in a batch if it beats the stored one, with that one's `home`.
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, key: str, partition: str):
-        self._path = data_folder(folder)
-        self._journal = Journal(spark, f"{folder}/journal")
-        self._schema, self._key, self._partition = schema, key, partition
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        return open_table(spark, self._path, self._schema)
-
-    def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        touched = self.read(changes.sparkSession).where(in_partitions_of(changes, self._partition))
-        merged = touched.join(changes.select(self._key), self._key, "left_anti").unionByName(changes)
-        journaled = self._journal.keep(batch_id, merged.hint("rebalance", self._partition))
-        replace_partitions(journaled, self._path, [self._partition])
-        self._journal.release(batch_id)
+    The table is first cut down to the batch's ids. The batch is cached, so Spark knows its size: a small
+    one is sent to the scan of the table's key columns, and the table itself is never shuffled.
+    """
+    precedence = F.struct(*_PRECEDENCE)
+    stored = table.join(batch.select("id").distinct(), "id", "left_semi")
+    return (
+        _latest_per_post(batch)
+        .join(stored.select("id", "home", precedence.alias("stored")), "id", "left")
+        .where(F.col("stored").isNull() | (precedence > F.col("stored")))
+        .drop("stored")
+    )

@@ -9,24 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from moodline.functions.scores import is_finite
 from moodline.functions.text import hashtags
 from moodline.functions.times import MINUTE, utc_day
-from moodline.operators.windows import ALLOWED_LATENESS, WINDOW_SECONDS, limit_lateness, timed_records
+from moodline.operators.windows import (
+    ALLOWED_LATENESS,
+    WINDOW_SECONDS,
+    finite_records,
+    limit_lateness,
+    with_bounds,
+)
 from moodline.streaming.runner import append_by_date
 
 
-def finite_records(envelopes: DataFrame, *fields: str) -> DataFrame:
-    """Scored-stream records with a finite `sentiment` and a readable `event_time`."""
-    return timed_records(envelopes, *fields, "sentiment").where(is_finite("sentiment"))
-
-
-def with_bounds(windows: DataFrame) -> DataFrame:
-    """Replace the `window` struct with leading timestamp columns `window_start` and `window_end`."""
-    bounds = F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")
-    return windows.select(*bounds, *windows.drop("window").columns)
-
-
 def deduplicated_windows(
     envelopes: DataFrame, seconds: int = WINDOW_SECONDS, delay: str = ALLOWED_LATENESS
 ) -> DataFrame:

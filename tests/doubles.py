@@ -3,11 +3,12 @@
 import json
 import sys
 import uuid
+from collections.abc import Callable
 from pathlib import Path
 
 from pyspark import cloudpickle
 
-from moodline.models.interface import Client, Model, Request
+from moodline.models.interface import Client, Model, ModelUnusable, Request
 from moodline.models.standin import StandInScorer
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -34,7 +35,8 @@ class Recorded(Model):
         return len(list(self.folder.glob("*.calls")))
 
     def requests(self) -> list[dict]:
-        return [json.loads(line) for log in self.folder.glob("*.calls") for line in log.read_text().splitlines()]
+        logs = self.folder.glob("*.calls")
+        return [json.loads(line) for log in logs for line in log.read_text().splitlines()]
 
     def texts(self) -> list[str]:
         """The posts inside the scoring prompts, sorted."""
@@ -50,3 +52,20 @@ class Scripted(Model):
 
     def connect(self) -> Client:
         return self.client
+
+
+class RevokedAt(Model):
+    """Answers like the given model until it meets a request that `is_fatal`, which stops the job."""
+
+    def __init__(self, is_fatal: Callable[[Request], bool], model: Model | None = None):
+        self.is_fatal, self.model = is_fatal, model or StandInScorer()
+
+    def connect(self) -> Client:
+        client = self.model.connect()
+
+        def call(request: Request):
+            if self.is_fatal(request):
+                raise ModelUnusable("key revoked")
+            return client(request)
+
+        return call

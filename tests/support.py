@@ -1,8 +1,12 @@
 """Builders for small made-up inputs, and comparisons that understand NaN and float noise."""
 
+import io
 import json
 import math
+import statistics
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -16,6 +20,14 @@ from moodline.schemas import ENVELOPE, SCORED
 from moodline.sources.streams import Stream
 
 ORIGIN = datetime(2024, 1, 1)
+HOUR = 3600
+DAY = 24 * HOUR
+
+# Settings under which small inputs are planned as large ones would be: shuffled, and over many tasks.
+MANY_TASKS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 
 def at(seconds: float) -> datetime:
@@ -98,6 +110,18 @@ def data_files(folder: str | Path) -> list[Path]:
     return sorted(Path(folder).rglob("part-*"))
 
 
+def stored_lines(folder: str | Path) -> list[str]:
+    """The lines of the text files under a folder, sorted."""
+    return sorted(line for file in data_files(folder) for line in file.read_text().split("\n")[:-1])
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The formatted plan of a DataFrame."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def stand_in_score(text: str) -> float:
     """What scoring a text with the stand-in model must come to, worked out independently."""
     cues = {"great rally": 8.5, "good start": 4.0, "awful crash": -9.25, "flat day": 0.0, "not bad": 0.0}
@@ -112,6 +136,15 @@ def read_time(text: str | None) -> datetime | None:
         return None
 
 
+def hourly_means(data_dir: str) -> dict[datetime, float]:
+    """The mean finite score of each hour of a data set's scored archive, worked out without Spark."""
+    scores = defaultdict(list)
+    for score, time in stored_rows(data_dir, "scored_posts", "sentiment", "processed_timestamp"):
+        if read_time(time) and score is not None and math.isfinite(score):
+            scores[read_time(time).replace(minute=0, second=0, microsecond=0)].append(score)
+    return {hour: statistics.fmean(values) for hour, values in scores.items()}
+
+
 def _plain(value: object) -> object:
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)

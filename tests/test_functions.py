@@ -62,6 +62,16 @@ def test_words_are_runs_of_letters_digits_and_underscores(spark):
     assert apply(spark, text.words, texts) == expected
 
 
+def test_a_phrase_is_the_words_with_single_spaces(spark):
+    assert apply(spark, text.phrase, ["“Hash-RATE”\tΟΔΟΣ.Β", "...", None]) == ["hash rate οδος β", "", None]
+
+
+def test_an_opening_needs_all_its_words(spark):
+    texts = ["... One, TWO—three four", "one two three", "onetwo three", "!" * 20_000, None]
+    openings = apply(spark, lambda column: text.opening(column, 3), texts)
+    assert openings == ["one two three", "one two three", "", "", None]
+
+
 def test_hashtags_follow_any_hash_and_count_once(spark):
     assert apply(spark, text.hashtags, ["a#B ##c #b! # #", "none"]) == [["b", "c"], []]
 

@@ -15,12 +15,7 @@ from moodline.plans.prefix import with_earlier, with_earlier_in_series
 from moodline.plans.ranking import exact_percentiles, greatest_per_group
 from moodline.plans.workspace import Journal, run_folder
 from moodline.session import session_settings
-from tests.support import assert_same_rows, at, data_files, frame, rows
-
-MANY_TASKS = {
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-}
+from tests.support import MANY_TASKS, assert_same_rows, at, data_files, frame, rows
 
 
 def test_a_running_sum_carries_across_days(spark):
@@ -105,6 +100,7 @@ def test_a_journal_frees_only_what_it_wrote_itself(spark, folder):
         journal.keep(step, spark.range(5))
         journal.release(step)
     assert data_files(folder) == inherited
+    assert journal.finished() == {}
 
 
 def test_work_goes_to_the_folder_that_the_session_names(spark):

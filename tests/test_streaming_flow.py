@@ -10,11 +10,12 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from moodline.models.standin import StandInScorer, StandInWriter
 from moodline.operators.inference import FALLBACK_TEXT
 from moodline.operators.records import decode_records
-from moodline.schemas import PROMPTS, RAW, SCORED
+from moodline.schemas import PROMPTS, RAW, SCORED, schema_of
 from moodline.sources.catalog import database_for, register_tables
 from moodline.sources.streams import Stream, follow_files, from_kafka, read_retained, read_stream_earliest, to_kafka
 from moodline.sources.tables import scan_window_aggregates
@@ -146,6 +147,15 @@ def test_the_starting_point_applies_to_the_first_start_only(spark, feed, sink, f
     assert sorted(id for (id,) in published(spark, sink, "id")) == ids
 
 
+def test_further_fields_travel_with_a_post_if_the_schema_names_them(spark, feed, sink, folder):
+    feed.send({"id": "a", "text": "good start", "lang": "en", "client": "dropped"})
+    schema = schema_of(*RAW, lang=StringType())
+    await_all(*start_scorer(spark, StandInScorer(), feed.stream, sink, folder, schema=schema))
+    ((data,),) = published(spark, sink, "data")
+    assert json.loads(data).keys() == {*SCORED.names, "lang"}
+    assert json.loads(data)["lang"] == "en"
+
+
 def test_a_second_producer_is_refused_rather_than_silently_skipped(spark, feed, sink, folder):
     feed.send({})
     await_all(publish_stream(read_stream_earliest(spark, feed.stream), sink, f"{folder}/one"))
@@ -234,6 +244,8 @@ def test_the_whole_flow_fills_three_tables_and_resumes(spark, tmp_path, feed, fo
         (at(60), at(120), -9.25, date(2024, 1, 1)),
     ]
     assert model.texts() == ["awful crash", "good start", "great rally"]
+    reasons = rows(spark.read.parquet(f"{folder}/scorer/rejected"), "reject_reason")
+    assert sorted(reasons) == [("malformed",)] * 3 + [("missing_id",)] * 3
 
 
 def test_a_new_catalog_reads_what_an_earlier_run_of_the_flow_wrote(spark, feed, folder):

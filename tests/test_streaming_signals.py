@@ -9,15 +9,14 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from moodline.sources import mutable
 from moodline.sources.streams import read_stream_earliest
 from moodline.sources.tables import replace_partitions
 from moodline.streaming import serving, signals
 from moodline.streaming.alerts import read_alerts, start_alerts
 from moodline.streaming.runner import await_all
 from moodline.streaming.watchdog import read_overdue_posts, start_watchdog, unanswered
-from tests.support import Feed, assert_same_rows, at, data_files, frame, rows, scored_frame, scoring
-
-DAY = 86_400
+from tests.support import DAY, Feed, assert_same_rows, at, data_files, frame, rows, scored_frame, scoring
 
 
 @pytest.fixture
@@ -135,13 +134,13 @@ def test_live_windows_are_corrected_by_late_records_and_other_days_stay_untouche
 def test_a_crash_between_dropping_a_folder_and_filling_it_loses_nothing(spark, feed, folder, monkeypatch):
     def crash_in_the_swap(changed, path, partition_by):
         shutil.rmtree(f"{path}/date=2024-01-01")
-        monkeypatch.setattr(serving, "replace_partitions", replace_partitions)
+        monkeypatch.setattr(mutable, "replace_partitions", replace_partitions)
         raise OSError("crashed")
 
     feed.send(scoring(0, 1))
     await_all(serving.start_live_windows(spark, feed.stream, folder))
     feed.send(scoring(60, 2))
-    monkeypatch.setattr(serving, "replace_partitions", crash_in_the_swap)
+    monkeypatch.setattr(mutable, "replace_partitions", crash_in_the_swap)
     with pytest.raises(StreamingQueryException, match="crashed"):
         await_all(serving.start_live_windows(spark, feed.stream, folder))
     await_all(serving.start_live_windows(spark, feed.stream, folder))
