@@ -15,6 +15,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType
 from moodline.functions.payloads import JSON_SPACE, on_one_line
 from moodline.plans.workspace import materialize
 from moodline.schemas import schema_of
+from moodline.sources.catalog import data_folder, rejected_folder
 
 # `split_objects` runs in Python workers and travels inside the task, so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -56,15 +57,24 @@ def file_pieces(files: DataFrame) -> DataFrame:
     return files.select("file_id", "stream_name", F.inline(split(F.make_valid_utf8("content"))))
 
 
+def recovered_lines(pieces: DataFrame) -> DataFrame:
+    """The recovered objects with their `stream_name`, each unchanged and as one `line`."""
+    recovered = pieces.where(F.col("position").isNotNull())
+    return recovered.select("stream_name", on_one_line(F.col("data")).alias("line"))
+
+
+def leftovers(pieces: DataFrame) -> DataFrame:
+    """The `leftover` text that is no object, with the file and stream it came from."""
+    unreadable = pieces.where(F.col("position").isNull())
+    return unreadable.select("file_id", "stream_name", F.col("data").alias("leftover"))
+
+
 def repair_framing(files: DataFrame, folder: str) -> DataFrame:
     """Rewrite landed files as true JSON Lines and return the recovered objects.
 
     Objects go unchanged to `data/stream_name=...`, and leftovers with their `file_id` to `rejected/`.
     """
     pieces = materialize(file_pieces(files))
-    recovered = pieces.where(F.col("position").isNotNull())
-    lines = recovered.select("stream_name", on_one_line(F.col("data")))
-    lines.write.partitionBy("stream_name").text(f"{folder}/data")
-    leftovers = pieces.where(F.col("position").isNull()).withColumnRenamed("data", "leftover")
-    leftovers.drop("position").write.parquet(f"{folder}/rejected")
-    return recovered
+    recovered_lines(pieces).write.partitionBy("stream_name").text(data_folder(folder))
+    leftovers(pieces).write.parquet(rejected_folder(folder))
+    return pieces.where(F.col("position").isNotNull())

@@ -50,8 +50,14 @@ def typed_posts(scored: DataFrame) -> DataFrame:
     return (
         scored.groupBy(*SCORED.names)
         .agg(F.count("*").alias("copies"))
-        .withColumns({"created_at": parse_time("timestamp"), "processed_at": parse_time("processed_timestamp")})
-        .select("id", "created_at", "text", "sentiment", "processed_at", "copies")
+        .select(
+            "id",
+            parse_time("timestamp").alias("created_at"),
+            "text",
+            "sentiment",
+            parse_time("processed_timestamp").alias("processed_at"),
+            "copies",
+        )
         .withColumn("date", utc_day("processed_at"))
     )
 

@@ -3,14 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, LongType, StructType
 
-from moodline.archive import framing, ingest, posts, windows
+from moodline.archive import framing, ingest, loader, posts, windows
 from moodline.operators.records import decode_records
 from moodline.operators.windows import parse_windows
 from moodline.plans.workspace import run_folder
 from moodline.schemas import RAW, SCORED, STORED_WINDOWS, only, schema_of
-from moodline.sources.catalog import create_database, data_folder, database_for, preview, register_tables
-from moodline.sources.dataset import load_table
+from moodline.sources.catalog import (
+    create_database,
+    data_folder,
+    database_for,
+    preview,
+    register_tables,
+    rejected_folder,
+)
+from moodline.sources.dataset import follow_table, load_table
 from moodline.sources.tables import scan_stored_windows, write_date_partitioned
+from moodline.streaming.runner import await_all
 
 
 def validate_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +44,13 @@ def repair_archive_framing(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_records(recovered, fields).select("file_id", "position", "stream_name", *fields.names)
 
 
+def load_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed files, skipping those delivered twice; returns the ledger with a row per file."""
+    folder = run_folder(spark)
+    await_all(loader.start_loader(follow_table(spark, data_dir, "archive_files"), folder))
+    return loader.read_ledger(spark, folder).drop("digest", "batch_id")
+
+
 def register_archive_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive as JSON and declare its tables; returns what SQL then sees in each."""
     root = run_folder(spark)
@@ -101,4 +116,4 @@ def compact_window_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def _scan_landed(spark: SparkSession, data_dir: str, stream_name: str, schema: StructType) -> DataFrame:
     folder = run_folder(spark)
     ingest.lay_down_files(load_table(spark, data_dir, "archive_files"), stream_name, data_folder(folder))
-    return ingest.load_json_lines(spark, data_folder(folder), schema, f"{folder}/rejected")
+    return ingest.load_json_lines(spark, data_folder(folder), schema, rejected_folder(folder))

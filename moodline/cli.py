@@ -3,31 +3,51 @@
 import argparse
 import importlib
 import inspect
+import json
+import logging
+from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
+from moodline.archive.loader import start_loader
 from moodline.models.interface import Model
 from moodline.models.standin import StandInScorer, StandInWriter
 from moodline.operators.windows import ALLOWED_LATENESS, WINDOW_SECONDS
-from moodline.schemas import PROMPTS
+from moodline.schemas import ARCHIVE_FILES, PROMPTS, REJECTED, SCORED
 from moodline.session import build_session, configured_model
 from moodline.sources.streams import Stream, follow_files, read_stream_earliest
+from moodline.streaming import signals
 from moodline.streaming.aggregator import start_aggregator
+from moodline.streaming.alerts import start_alerts
 from moodline.streaming.archiver import archive_stream
 from moodline.streaming.flow import sentiment_pipeline
-from moodline.streaming.publishers import start_generator
+from moodline.streaming.progress import ProgressLog
+from moodline.streaming.publishers import start_generator, start_republisher
+from moodline.streaming.redrive import start_redrive
 from moodline.streaming.runner import await_all
 from moodline.streaming.scorer import start_scorer
+from moodline.streaming.serving import start_current_scores, start_live_windows
+from moodline.streaming.watchdog import start_watchdog
 
 QUERY_PACKAGES = ("streaming", "archive", "scoring", "monitoring", "reports", "learning")
 
+# Each live signal with the time column by whose day it is stored.
+SIGNALS = {
+    "deduplicated": (signals.deduplicated_windows, "window_start"),
+    "sliding": (signals.sliding_windows, "window_start"),
+    "bursts": (signals.hashtag_bursts, "last_at"),
+}
+
 _ARGUMENTS = {
     "--source": {"required": True, "help": "input stream: a folder of envelopes, or a topic"},
+    "--scored": {"required": True, "help": "scored stream: a folder of envelopes, or a topic"},
     "--sink": {"required": True, "help": "output stream: a folder of envelopes, or a topic"},
+    "--table": {"required": True, "help": "input table: a Parquet file or folder"},
     "--folder": {"required": True, "help": "shared folder for the job's tables and checkpoints"},
-    "--prompts": {"required": True, "help": "Parquet table of prompts"},
+    "--kind": {"required": True, "choices": SIGNALS},
     "--seconds": {"type": int, "default": WINDOW_SECONDS, "help": "window length"},
     "--delay": {"default": ALLOWED_LATENESS, "help": "how long a window waits for late records"},
     "--database": {"default": "moodline", "help": "database in which the tables are declared"},
@@ -36,13 +56,11 @@ _ARGUMENTS = {
     "--interval": {"help": 'trigger interval such as "10 seconds"; without it, drain the input and exit'},
     "--format": {"default": "parquet", "choices": ["parquet", "kafka"], "help": "what carries the streams"},
     "--option": {"action": "append", "default": [], "metavar": "KEY=VALUE", "help": "stream option"},
-    "--data": {"required": True, "help": "folder that holds the input tables"},
-    "--output": {"help": "new folder for the result as Parquet; without it, the first rows are shown"},
 }
-_STREAMING = ("--folder", "--interval", "--format", "--option")
+_EVERY_JOB = ("--folder", "--interval", "--format", "--option")
 
 
-def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of every package's `queries` module, by name."""
     modules = [importlib.import_module(f"moodline.{package}.queries") for package in QUERY_PACKAGES]
     return {
@@ -53,84 +71,157 @@ def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def generate(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write one post per prompt and publish it to the raw stream."""
-    prompts, model = follow_files(spark, args.prompts, PROMPTS), _model(spark, args, StandInWriter)
-    await_all(*start_generator(prompts, model, _stream(args.sink, args), args.folder, interval=args.interval))
+def generate(spark: SparkSession, args: Namespace) -> list[StreamingQuery]:
+    """Write one post per row of a prompt table and publish it to the raw stream."""
+    prompts, model = follow_files(spark, args.table, PROMPTS), _model(spark, args, StandInWriter)
+    return start_generator(prompts, model, _stream(args.sink, args), args.folder, interval=args.interval)
 
 
-def score(spark: SparkSession, args: argparse.Namespace) -> None:
+def score(spark: SparkSession, args: Namespace) -> list[StreamingQuery]:
     """Score the raw stream and publish to the scored stream."""
-    model, source, sink = _model(spark, args, StandInScorer), _stream(args.source, args), _stream(args.sink, args)
+    model = _model(spark, args, StandInScorer)
+    source, sink = _stream(args.source, args), _stream(args.sink, args)
     since = datetime.now(UTC) if args.latest else None
-    await_all(*start_scorer(spark, model, source, sink, args.folder, since, interval=args.interval))
+    return start_scorer(spark, model, source, sink, args.folder, since, interval=args.interval)
 
 
-def aggregate(spark: SparkSession, args: argparse.Namespace) -> None:
+def aggregate(spark: SparkSession, args: Namespace) -> list[StreamingQuery]:
     """Average the scored stream in windows and append them as JSON by date."""
     source = _stream(args.source, args)
-    await_all(start_aggregator(spark, source, args.folder, args.seconds, args.delay, interval=args.interval))
+    return [start_aggregator(spark, source, args.folder, args.seconds, args.delay, interval=args.interval)]
 
 
-def archive(spark: SparkSession, args: argparse.Namespace) -> None:
+def archive(spark: SparkSession, args: Namespace) -> list[StreamingQuery]:
     """Land a stream as JSON Lines."""
-    envelopes = read_stream_earliest(spark, _stream(args.source, args))
-    await_all(*archive_stream(envelopes, args.folder, args.interval))
+    return archive_stream(read_stream_earliest(spark, _stream(args.source, args)), args.folder, args.interval)
 
 
-def flow(spark: SparkSession, args: argparse.Namespace) -> None:
+def flow(spark: SparkSession, args: Namespace) -> list[StreamingQuery]:
     """Score, archive and average the raw stream into three tables."""
     source, model = _stream(args.source, args), _model(spark, args, StandInScorer)
-    stages = sentiment_pipeline(
+    return sentiment_pipeline(
         spark, source, model, args.folder, args.seconds, database=args.database, interval=args.interval
     )
-    await_all(*stages)
 
 
-def query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run one of the listed queries over a data set."""
-    result = all_queries()[args.name](spark, args.data)
+def republish(spark: SparkSession, args: Namespace) -> list[StreamingQuery]:
+    """Replay a table of scored posts onto a stream."""
+    posts = follow_files(spark, args.table, SCORED)
+    return start_republisher(posts, _stream(args.sink, args), args.folder, args.interval)
+
+
+def redrive(spark: SparkSession, args: Namespace) -> list[StreamingQuery]:
+    """Mend the records in the scorer's quarantine and publish them again."""
+    rejected = follow_files(spark, args.table, REJECTED)
+    return start_redrive(rejected, _stream(args.sink, args), args.folder, interval=args.interval)
+
+
+def load(spark: SparkSession, args: Namespace) -> list[StreamingQuery]:
+    """Load a table of landed files as JSON Lines, each distinct file once."""
+    return [start_loader(follow_files(spark, args.table, ARCHIVE_FILES), args.folder, args.interval)]
+
+
+def signal(spark: SparkSession, args: Namespace) -> list[StreamingQuery]:
+    """Store deduplicated or sliding averages, or hashtag bursts, of the scored stream."""
+    build, time = SIGNALS[args.kind]
+    rows = build(read_stream_earliest(spark, _stream(args.source, args)), delay=args.delay)
+    return [signals.start_signal(rows, args.folder, time, args.interval)]
+
+
+def alert(spark: SparkSession, args: Namespace) -> list[StreamingQuery]:
+    """Log when the scored stream's average turns clearly negative and when it recovers."""
+    source = _stream(args.source, args)
+    return [start_alerts(spark, source, args.folder, seconds=args.seconds, interval=args.interval)]
+
+
+def watch(spark: SparkSession, args: Namespace) -> list[StreamingQuery]:
+    """Report raw posts whose score does not follow within five minutes."""
+    raw, scored = _stream(args.source, args), _stream(args.scored, args)
+    return [start_watchdog(spark, raw, scored, args.folder, interval=args.interval)]
+
+
+def live(spark: SparkSession, args: Namespace) -> list[StreamingQuery]:
+    """Keep a table of provisional averages that late records correct."""
+    return [start_live_windows(spark, _stream(args.source, args), args.folder, args.seconds, args.interval)]
+
+
+def upsert(spark: SparkSession, args: Namespace) -> list[StreamingQuery]:
+    """Keep a table of each post's current score, seeded from a table of scored posts."""
+    seed = spark.read.schema(SCORED).parquet(args.table)
+    return [start_current_scores(seed, _stream(args.source, args), args.folder, interval=args.interval)]
+
+
+# Each streaming job with its own arguments.
+JOBS = {
+    generate: ("--table", "--sink", "--stand-in"),
+    score: ("--source", "--sink", "--latest", "--stand-in"),
+    aggregate: ("--source", "--seconds", "--delay"),
+    archive: ("--source",),
+    flow: ("--source", "--seconds", "--database", "--stand-in"),
+    republish: ("--table", "--sink"),
+    redrive: ("--table", "--sink"),
+    load: ("--table",),
+    signal: ("--source", "--kind", "--delay"),
+    alert: ("--source", "--seconds"),
+    watch: ("--source", "--scored"),
+    live: ("--source", "--seconds"),
+    upsert: ("--source", "--table"),
+}
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("moodline").setLevel(logging.INFO)
+    args.run(args)
+
+
+def _run_job(args: Namespace) -> None:
+    spark, progress = build_session(f"moodline {args.command}"), ProgressLog()
+    spark.streams.addListener(progress)
+    try:
+        await_all(*args.start(spark, args))
+    finally:
+        spark.streams.removeListener(progress)
+
+
+def _run_query(args: Namespace) -> None:
+    result = all_queries()[args.name](build_session(f"moodline {args.name}"), args.data, **args.parameters)
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(truncate=60)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    args = _parser().parse_args(argv)
-    if args.command == "list":
-        for name, function in all_queries().items():
-            print(f"{name:<35}{inspect.getdoc(function).splitlines()[0]}")
-    else:
-        args.run(build_session(f"moodline {args.command}"), args)
+def _list_queries(args: Namespace) -> None:
+    for name, function in all_queries().items():
+        print(f"{name:<35}{inspect.getdoc(function).splitlines()[0]}")
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="moodline", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-
-    def add(run: Callable, *flags: str) -> argparse.ArgumentParser:
-        command = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
-        for flag in flags:
-            command.add_argument(flag, **_ARGUMENTS[flag])
-        return command
-
-    add(generate, "--prompts", "--sink", "--stand-in", *_STREAMING)
-    add(score, "--source", "--sink", "--latest", "--stand-in", *_STREAMING)
-    add(aggregate, "--source", "--seconds", "--delay", *_STREAMING)
-    add(archive, "--source", *_STREAMING)
-    add(flow, "--source", "--seconds", "--database", "--stand-in", *_STREAMING)
-    add(query, "--data", "--output").add_argument("name", choices=all_queries(), metavar="NAME")
-    commands.add_parser("list", help="List the queries.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for start, flags in JOBS.items():
+        job = commands.add_parser(start.__name__, help=start.__doc__, description=start.__doc__)
+        job.set_defaults(run=_run_job, start=start)
+        for flag in (*flags, *_EVERY_JOB):
+            job.add_argument(flag, **_ARGUMENTS[flag])
+
+    query = commands.add_parser("query", help="Run one of the listed queries over a data set.")
+    query.set_defaults(run=_run_query)
+    query.add_argument("name", choices=all_queries(), metavar="NAME")
+    query.add_argument("--data", required=True, help="folder that holds the input tables")
+    query.add_argument("--parameters", type=json.loads, default={}, help="more arguments, as a JSON object")
+    query.add_argument("--output", help="new folder for the result as Parquet; without it, rows are shown")
+    commands.add_parser("list", help="List the queries.").set_defaults(run=_list_queries)
     return parser
 
 
-def _stream(location: str, args: argparse.Namespace) -> Stream:
+def _stream(location: str, args: Namespace) -> Stream:
     return Stream(location, args.format, dict(option.split("=", 1) for option in args.option))
 
 
-def _model(spark: SparkSession, args: argparse.Namespace, stand_in: type[Model]) -> Model:
+def _model(spark: SparkSession, args: Namespace, stand_in: type[Model]) -> Model:
     model = stand_in() if args.stand_in else configured_model(spark)
     if model is None:
         raise SystemExit("Name a model with the spark.moodline.model.* settings, or pass --stand-in.")

@@ -31,10 +31,14 @@ SHORTHANDS = {
 
 # Each relation may use those above it.
 RELATIONS = {
+    "all_envelopes": """
+        SELECT *, make_timestamp(epoch_us(arrival_ts)) AS arrived
+        FROM (SELECT 'raw' AS stream_name, * FROM raw_stream
+              UNION ALL SELECT 'scored', * FROM scored_stream)""",
     "raw_records": """
         SELECT *, doc ->> 'id' AS id, doc ->> 'timestamp' AS "timestamp", doc ->> 'text' AS text
-        FROM (SELECT sequence_number, shard_id, data, make_timestamp(epoch_us(arrival_ts)) AS arrived,
-                     @json_object(data) AS doc
+        FROM (SELECT sequence_number, shard_id, partition_key, data,
+                     make_timestamp(epoch_us(arrival_ts)) AS arrived, @json_object(data) AS doc
               FROM raw_stream)""",
     "scored_records": """
         SELECT *, @instant(processed_timestamp) AS event_time
@@ -62,6 +66,21 @@ RELATIONS = {
                          split_part(choices[1], chr(10), 1), '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')
                      END AS answer
               FROM (SELECT DISTINCT * FROM model_replies))""",
+    "candidate_scores": """
+        SELECT DISTINCT ON (model_name, post_id) model_name, post_id, score AS x
+        FROM logged_calls
+        WHERE abs(score) <= 10 AND post_id IS NOT NULL
+        ORDER BY requested_at DESC, call_id DESC""",
+    "fitted_lines": """
+        SELECT model_name, count(*) AS post_count, slope, intercept,
+               sqrt(avg((y - slope * x - intercept) ** 2)) AS rmse
+        FROM (SELECT *, CASE WHEN min(x) OVER m < max(x) OVER m THEN regr_slope(y, x) OVER m END AS slope,
+                     avg(y) OVER m - slope * avg(x) OVER m AS intercept
+              FROM candidate_scores
+              JOIN (SELECT id AS post_id, avg(sentiment) AS y FROM scored_posts
+                    WHERE sentiment <> 0 AND abs(sentiment) <= 10 GROUP BY id) USING (post_id)
+              WINDOW m AS (PARTITION BY model_name))
+        GROUP BY model_name, slope, intercept""",
     "landed_objects": r"""
         SELECT stream_name, list_filter(
                    [array_to_string(parts[1:n], '}') || '}' FOR n IN range(1, len(parts))],

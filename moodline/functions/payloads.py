@@ -2,6 +2,9 @@
 
 Left to itself `from_json` accepts single quotes, ignores whatever follows the first value and reads the
 string "NaN" as a number, while `to_json` drops nulls and writes NaN as a string.
+
+Reading takes two steps. A `parse_...` function gives a raw result, which the caller computes once per row,
+and the matching `..._value` function turns it into the value, or null if the text was flawed.
 """
 
 from pyspark.sql import Column
@@ -15,7 +18,7 @@ from moodline.schemas import schema_of
 JSON_SPACE = " \t\r\n"
 
 _SYNTAX_ERROR = "_moodline_syntax_error"
-_FRAME = "_moodline_frame"
+_ITEMS = "_moodline_items"
 _END = "_moodline_end"
 _STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _SYNTAX_ERROR}
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
@@ -26,15 +29,34 @@ def utf8_text(data: ColumnOrName) -> Column:
     return F.try_validate_utf8(as_column(data).cast("string"))
 
 
-def sole_object(text: Column, schema: StructType) -> Column:
-    """A struct if the text is exactly one JSON object, else null. Read it with `object_fields`."""
-    return _sole_value(text, _wire_schema(schema).add(_END, StringType()))
+def parse_sole_object(text: Column, schema: StructType) -> Column:
+    """Parse a text that must be exactly one JSON object, for `sole_value` and then `object_fields`."""
+    return _parse_sole(text, _wire_schema(schema).add(_END, StringType()))
+
+
+def parse_field_types(text: Column) -> Column:
+    """Parse a text that must be exactly one JSON object, for `sole_value` and then `field_types`.
+
+    Every string literal is first marked with a leading "s". Read as text, each value then shows its type
+    in its first character, so that "5" and 5 stay apart.
+    """
+    return _parse_sole(F.regexp_replace(text, _STRING_LITERAL, '"s$1"'), MapType(StringType(), StringType()))
+
+
+def sole_value(parsed: Column) -> Column:
+    """The parsed object, or null if it was broken or anything but white space came after it."""
+    is_sole = parsed[_SYNTAX_ERROR].isNull() & F.get(parsed[_ITEMS], 1)[_END].isNotNull()
+    return F.when(is_sole, F.get(parsed[_ITEMS], 0))
+
+
+def parse_leading_object(text: Column, schema: StructType) -> Column:
+    """Parse the object that a text starts with, as JSON Lines readers do, for `leading_value`."""
+    return F.from_json(text, _wire_schema(schema).add(_SYNTAX_ERROR, StringType()), _STRICT)
 
 
-def leading_object(text: Column, schema: StructType) -> Column:
-    """Like `sole_object`, but whatever follows the first object is ignored, as JSON Lines readers do."""
-    parsed = F.from_json(text, _wire_schema(schema).add(_SYNTAX_ERROR, StringType()), _STRICT)
-    return F.get(F.filter(F.array(parsed), lambda record: record[_SYNTAX_ERROR].isNull()), 0)
+def leading_value(parsed: Column) -> Column:
+    """The parsed object, or null if the text does not start with a complete one."""
+    return F.when(parsed[_SYNTAX_ERROR].isNull(), parsed)
 
 
 def object_fields(record: Column, schema: StructType) -> dict[str, Column]:
@@ -49,21 +71,23 @@ def object_fields(record: Column, schema: StructType) -> dict[str, Column]:
     }
 
 
-def field_types(text: Column) -> Column:
-    """An array of (field_name, json_type) for the top level of a text that is exactly one JSON object.
+def field_types(entries: Column) -> Column:
+    """An array of (field_name, json_type) from the map entries of an object with marked strings.
 
-    Every string literal is first marked with a leading "s". Read as text, each value then shows its type
-    in its first character, so that "5" and 5 stay apart. Of a repeated name the last value counts.
+    Of a repeated name the last value counts.
     """
-    marked = F.regexp_replace(text, _STRING_LITERAL, '"s$1"')
-    entries = F.map_entries(_sole_value(marked, MapType(StringType(), StringType())))
-    return F.transform(
-        F.get(F.transform(F.array(F.reverse(entries)), _first_of_each_name), 0),
-        lambda entry: F.struct(
-            F.substr(entry["key"], F.lit(2)).alias("field_name"),
-            _marked_type(entry["value"]).alias("json_type"),
-        ),
-    )
+    names = entries["key"]
+
+    def is_last_of_its_name(entry: Column, index: Column) -> Column:
+        return ~F.array_contains(F.slice(names, index + 2, F.size(entries)), entry["key"])
+
+    def described(entry: Column) -> Column:
+        name = F.substr(entry["key"], F.lit(2))
+        return F.struct(name.alias("field_name"), _marked_type(entry["value"]).alias("json_type"))
+
+    has_repeats = F.size(F.array_distinct(names)) < F.size(entries)
+    counted = F.when(has_repeats, F.filter(entries, is_last_of_its_name)).otherwise(entries)
+    return F.transform(counted, described)
 
 
 def to_payload(schema: StructType) -> Column:
@@ -84,15 +108,11 @@ def on_one_line(valid_json: Column) -> Column:
     return F.replace(F.replace(valid_json, F.lit("\n"), F.lit("")), F.lit("\r"), F.lit(""))
 
 
-def _sole_value(text: Column, value_type: DataType) -> Column:
+def _parse_sole(text: Column, value_type: DataType) -> Column:
     """Parse the text as an array item that an end marker must directly follow, so nothing can trail it."""
-    framed = F.concat(F.lit(f'{{"{_FRAME}":['), text, F.lit(f',{{"{_END}":""}}]}}'))
-    frame_schema = schema_of(**{_FRAME: ArrayType(value_type), _SYNTAX_ERROR: StringType()})
-    intact = F.filter(
-        F.array(F.from_json(framed, frame_schema, _STRICT)),
-        lambda frame: frame[_SYNTAX_ERROR].isNull() & F.get(frame[_FRAME], 1)[_END].isNotNull(),
-    )
-    return F.get(F.get(intact, 0)[_FRAME], 0)
+    framed = F.concat(F.lit(f'{{"{_ITEMS}":['), text, F.lit(f',{{"{_END}":""}}]}}'))
+    frame_schema = schema_of(**{_ITEMS: ArrayType(value_type), _SYNTAX_ERROR: StringType()})
+    return F.from_json(framed, frame_schema, _STRICT)
 
 
 def _is_double(data_type: DataType) -> bool:
@@ -109,12 +129,6 @@ def _bare_number(variant: Column) -> Column:
     return F.when(kind.startswith("DECIMAL") | kind.isin("BIGINT", "DOUBLE"), variant.try_cast("double"))
 
 
-def _first_of_each_name(entries: Column) -> Column:
-    names = entries["key"]
-    firsts = F.filter(entries, lambda entry, index: F.array_position(names, entry["key"]) == index + 1)
-    return F.when(F.size(F.array_distinct(names)) == F.size(entries), entries).otherwise(firsts)
-
-
 def _marked_type(value: Column) -> Column:
     first = F.substring(value, 1, 1)
     return (

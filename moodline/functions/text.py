@@ -48,5 +48,5 @@ def hashtags(text: ColumnOrName) -> Column:
 
 
 def fingerprint(text: ColumnOrName) -> Column:
-    """The SHA-256 of a text, to shuffle in its place where only equality matters. Null stays null."""
+    """The SHA-256 of text or bytes, to shuffle in its place where only equality matters. Null stays null."""
     return F.unhex(F.sha2(as_column(text), 256))

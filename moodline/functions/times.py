@@ -55,7 +55,7 @@ def instant(moment: datetime | str) -> Column:
     return F.lit(as_utc(moment))
 
 
-def period_number(time: ColumnOrName, seconds: int) -> Column:
+def period_number(time: ColumnOrName, seconds: Column | int) -> Column:
     """How many whole periods of `seconds` lie between the epoch and an instant."""
     return F.floor(F.unix_seconds(time) / seconds)
 

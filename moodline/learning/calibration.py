@@ -5,16 +5,25 @@ from pyspark.sql import functions as F
 
 from moodline.functions.scores import is_on_scale, is_trusted, varies
 from moodline.operators.replies import latest_scores, with_scores
+from moodline.plans.joins import lookup_join
+
+# No line is trusted to be closer than this, so that one that happens to fit exactly has a finite weight.
+MIN_ERROR = 0.25
+
+
+def candidate_scores(replies: DataFrame) -> DataFrame:
+    """Per model and post, its latest `score` on the scale."""
+    return latest_scores(with_scores(replies).where(is_on_scale("score")))
 
 
 def score_pairs(replies: DataFrame, scored: DataFrame) -> DataFrame:
-    """Per model and post, its latest `score` on the scale and the post's mean trusted score `in_service`."""
+    """The candidates' scores, each beside its post's mean trusted score `in_service`."""
     in_service = (
         scored.where(is_trusted("sentiment"))
         .groupBy(F.col("id").alias("post_id"))
         .agg(F.avg("sentiment").alias("in_service"))
     )
-    return latest_scores(with_scores(replies).where(is_on_scale("score"))).join(in_service, "post_id")
+    return candidate_scores(replies).join(in_service, "post_id")
 
 
 def fit_calibrations(pairs: DataFrame) -> DataFrame:
@@ -29,3 +38,21 @@ def fit_calibrations(pairs: DataFrame) -> DataFrame:
         # A perfect fit can come out a hair below zero.
         F.when(unexplained < 0, 0.0).otherwise(F.sqrt(unexplained)).alias("rmse"),
     )
+
+
+def consensus(replies: DataFrame, calibrations: DataFrame) -> DataFrame:
+    """One score per post on the scale in service, pooled from all candidates that have a fitted line.
+
+    Each model weighs by the inverse of its squared error. `spread` is the distance between the highest and
+    lowest calibrated score, which marks the posts that people should label.
+    """
+    lines = calibrations.where(F.col("slope").isNotNull())
+    # There are only a few models, so each of them is a hot key.
+    scores = lookup_join(candidate_scores(replies), lines, ["model_name"], "inner", is_hot=F.lit(True))
+    calibrated = F.col("slope") * F.col("score") + F.col("intercept")
+    weight = 1 / F.greatest("rmse", F.lit(MIN_ERROR)) ** 2
+    return scores.groupBy("post_id").agg(
+        F.count("*").alias("model_count"),
+        (F.sum(weight * calibrated) / F.sum(weight)).alias("consensus"),
+        (F.max(calibrated) - F.min(calibrated)).alias("spread"),
+    )

@@ -3,12 +3,16 @@
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import HashingTF, Normalizer, SQLTransformer
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from moodline.functions.scores import HIGHEST_SCORE, LOWEST_SCORE, is_trusted
 from moodline.functions.text import WORD
+from moodline.functions.times import format_processed
 from moodline.plans.workspace import cached
+from moodline.sources.streams import Stream, read_stream_earliest
+from moodline.streaming.scorer import score_and_publish
 
 # Words, and each word with the one before it, which is what tells "not terrible" from "terrible".
 _TERMS = f"""
@@ -62,6 +66,27 @@ def load_scorer(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def start_distilled_scorer(
+    spark: SparkSession,
+    scorer: PipelineModel,
+    source: Stream,
+    sink: Stream,
+    folder: str,
+    interval: str | None = None,
+) -> list[StreamingQuery]:
+    """Do the scorer's job without any model call, as in an outage or a flood not worth paying for.
+
+    Scoring takes no time to speak of, so a post is stamped with its arrival, and a backlog spreads over the
+    windows it belongs to.
+    """
+
+    def score(posts: DataFrame) -> DataFrame:
+        predicted = scorer.transform(posts).withColumnRenamed("predicted", "sentiment")
+        return predicted.withColumn("processed_timestamp", format_processed("arrival_ts"))
+
+    return score_and_publish(read_stream_earliest(spark, source), score, sink, folder, interval=interval)
+
+
 def _featurizer(features: int) -> list[Transformer]:
     return [
         SQLTransformer(statement=_TERMS),

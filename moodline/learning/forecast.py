@@ -8,8 +8,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodline.functions.times import HOUR, shift, utc_hour
+from moodline.functions.times import HOUR, utc_hour
 from moodline.operators.windows import hourly_means
+from moodline.plans.prefix import handed_forward, own
 
 _HISTORY = ["last", "median_of_3", "median_of_5", "mean_of_24"]
 _CLOCK = ["clock_sin", "clock_cos"]
@@ -28,11 +29,10 @@ def hourly_features(scored: DataFrame) -> DataFrame:
     last = F.min_by("mean", F.when(age > 0, age))
     angle = utc_hour("hour_start") * (math.tau / 24)
     return (
-        hourly_means(scored)
-        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(24))))
-        .groupBy(shift("hour_start", age * HOUR).alias("hour_start"))
+        handed_forward(hourly_means(scored), "hour_start", HOUR, 24)
+        .groupBy("hour_start")
         .agg(
-            F.max(F.when(age == 0, F.col("mean"))).alias("actual"),
+            own("mean").alias("actual"),
             last.alias("last"),
             F.coalesce(F.median(within(3)), last).alias("median_of_3"),
             F.coalesce(F.median(within(5)), last).alias("median_of_5"),

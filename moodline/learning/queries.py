@@ -5,9 +5,13 @@ from pyspark.sql import functions as F
 
 from moodline.functions.times import instant
 from moodline.learning import calibration, distill, forecast, topics
+from moodline.operators.records import decode_records
 from moodline.operators.windows import timed
 from moodline.plans.workspace import checkpointed, materialize, run_folder
-from moodline.sources.dataset import load_table
+from moodline.schemas import SCORED
+from moodline.sources.dataset import load_table, retained_stream
+from moodline.sources.streams import Stream, read_retained
+from moodline.streaming.runner import await_all
 
 # Posts scored from this moment on are held out from training, to test the models on.
 TEST_FROM = "2024-03-09 00:00:00"
@@ -21,11 +25,27 @@ def distill_sentiment_model(spark: SparkSession, data_dir: str, test_from: str =
     return scorer.transform(posts.where(held_out).select("id", "text", "sentiment"))
 
 
+def score_stream_with_distilled_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the cheap model on the archive and score the raw stream with it; returns the scored stream."""
+    folder = run_folder(spark)
+    posts = distill.labelled(load_table(spark, data_dir, "scored_posts"))
+    scorer = distill.train_scorer(posts, f"{folder}/scorer")
+    source, sink = retained_stream(data_dir, "raw_stream"), Stream(f"{folder}/scored_stream")
+    await_all(*distill.start_distilled_scorer(spark, scorer, source, sink, folder))
+    return decode_records(read_retained(spark, sink), SCORED).select("sequence_number", *SCORED.names)
+
+
 def calibrate_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved table of lines that map each candidate model's scores onto the scale in service."""
-    replies, scored = load_table(spark, data_dir, "model_replies"), load_table(spark, data_dir, "scored_posts")
-    lines = calibration.fit_calibrations(calibration.score_pairs(replies, scored))
-    return materialize(lines, f"{run_folder(spark)}/calibrations")
+    replies = load_table(spark, data_dir, "model_replies")
+    pairs = calibration.score_pairs(replies, load_table(spark, data_dir, "scored_posts"))
+    return materialize(calibration.fit_calibrations(pairs), f"{run_folder(spark)}/calibrations")
+
+
+def calibrated_consensus_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One score per post from all candidate models together, after calibrating each."""
+    calibrations = calibrate_model_scores(spark, data_dir)
+    return calibration.consensus(load_table(spark, data_dir, "model_replies"), calibrations)
 
 
 def forecast_hourly_sentiment(spark: SparkSession, data_dir: str, test_from: str = TEST_FROM) -> DataFrame:

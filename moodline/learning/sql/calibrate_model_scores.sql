@@ -1,17 +1,2 @@
 -- Each model's least-squares line onto the scores in service, with the error taken from the residuals.
-WITH candidates AS (
-    SELECT model_name, post_id AS id, score AS x
-    FROM logged_calls
-    WHERE abs(score) <= 10
-    QUALIFY row_number() OVER (PARTITION BY model_name, post_id ORDER BY requested_at DESC, call_id DESC) = 1
-), service AS (
-    SELECT id, avg(sentiment) AS y FROM scored_posts WHERE sentiment <> 0 AND abs(sentiment) <= 10 GROUP BY id
-), pairs AS (
-    SELECT * FROM candidates JOIN service USING (id)
-), fits AS (
-    SELECT model_name, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept
-    FROM pairs GROUP BY model_name HAVING count(DISTINCT x) > 1
-)
-SELECT model_name, count(*) AS post_count, slope, intercept, sqrt(avg((y - slope * x - intercept) ** 2)) AS rmse
-FROM pairs LEFT JOIN fits USING (model_name)
-GROUP BY model_name, slope, intercept
+SELECT model_name, post_count, slope, intercept, rmse FROM fitted_lines

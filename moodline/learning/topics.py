@@ -6,6 +6,8 @@ gets a profile of hashtags, words with an ordinary profile are dropped, and k-me
 topics then apply to every post through its words, whether it has hashtags or not.
 """
 
+from collections import Counter, defaultdict
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -20,7 +22,10 @@ from moodline.operators.windows import timed
 from moodline.plans.columns import with_once
 from moodline.plans.workspace import checkpointed, materialize
 
-# The topic of posts that hold no subject word.
+# Each topic as its words, most used first.
+Topics = list[list[str]]
+
+# The label of topic 0, the posts that hold no subject word.
 OTHER = "(other)"
 
 # Hashtags are hashed into this many contexts, which fixes the length of a word's profile.
@@ -32,38 +37,46 @@ _MIN_DISTANCE = 0.015
 _MIN_SIGNIFICANCE = 6.0
 # Clusters whose centres have at least this cosine similarity are one topic.
 _SAME_TOPIC = 0.7
+# A cluster with a smaller part of all subject words' uses is noise, typically from posts full of hashtags.
+_MIN_TOPIC_SHARE = 0.005
 _WORDS_IN_LABEL = 8
 
 
-def learn_topics(posts: DataFrame, max_topics: int = 20, vocabulary: int = 5000, seed: int = 0) -> list[list[str]]:
-    """The topics of the posts' `text`, largest first, each as its words, most used first.
+def learn_topics(posts: DataFrame, max_topics: int = 20, vocabulary: int = 5000, seed: int = 0) -> Topics:
+    """The topics of the posts' `text`, largest first; none if the posts have no hashtags to go by.
 
-    The result holds at most `vocabulary` words in all. It is empty if the posts have no hashtags to go by.
+    The model holds at most `vocabulary` words in all, and nothing larger than that leaves the cluster.
     """
-    profiles = checkpointed(_subject_profiles(posts).orderBy(F.desc("uses"), "word").limit(vocabulary))
+    profiles = checkpointed(_subject_profiles(materialize(_context_counts(posts)), vocabulary))
     if profiles.count() < 2:
         return [[row.word] for row in profiles.collect()]
     clustering = KMeans(k=max_topics, weightCol="uses", distanceMeasure="cosine", seed=seed).fit(profiles)
     topic_of = _merge_similar(np.array(clustering.clusterCenters()))
-    topics: dict[int, dict[str, int]] = {}
+    topics: dict[int, Counter[str]] = defaultdict(Counter)
     for cluster, word, uses in clustering.transform(profiles).select("prediction", "word", "uses").collect():
-        topics.setdefault(topic_of[cluster], {})[word] = uses
-    by_size = sorted(topics.values(), key=lambda uses: -sum(uses.values()))
-    return [sorted(uses, key=uses.get, reverse=True) for uses in by_size]
+        topics[topic_of[cluster]][word] = uses
+    smallest = _MIN_TOPIC_SHARE * sum(topic.total() for topic in topics.values())
+    return [
+        [word for word, _ in topic.most_common()]
+        for topic in sorted(topics.values(), key=Counter.total, reverse=True)
+        if topic.total() >= smallest
+    ]
 
 
-def with_topic(posts: DataFrame, topics: list[list[str]]) -> DataFrame:
+def with_topic(posts: DataFrame, topics: Topics) -> DataFrame:
     """Add `topic_id`: the number, from 1, of the topic with most words in the post, or 0 if none has any."""
-    known = _among("word", [word for topic in topics for word in topic])
-    worded = posts.withColumn("_words", words("text"))
-    marked = with_once(worded, "_subjects", F.array_distinct(F.expr(f"filter(_words, word -> {known})")))
-    votes = [F.size(F.expr(f"filter(_subjects, word -> {_among('word', topic)})")) for topic in topics]
-    voted = marked.withColumn("_votes", F.array(F.lit(0), *votes))
-    winner = F.array_position("_votes", F.array_max("_votes")) - 1
-    return voted.withColumn("topic_id", winner.cast("int")).drop("_words", "_subjects", "_votes")
+    subjects = _among("_words", [word for topic in topics for word in topic])
+    votes = F.array(F.lit(0), *(F.size(_among("_subjects", topic)) for topic in topics))
+    return (
+        posts.withColumn("_words", words(F.coalesce("text", F.lit(""))))
+        .transform(with_once, "_subjects", F.array_distinct(subjects))
+        .withColumn("_votes", votes)
+        .withColumn("topic_id", F.array_position("_votes", F.array_max("_votes")).cast("int") - 1)
+        .drop("_words", "_subjects", "_votes")
+    )
 
 
-def topic_trend(scored: DataFrame, topics: list[list[str]]) -> DataFrame:
+def topic_trend(scored: DataFrame, topics: Topics) -> DataFrame:
     """Per topic and scoring day: its leading words, posts, share of the day and mean finite score."""
     labels = [OTHER, *(", ".join(topic[:_WORDS_IN_LABEL]) for topic in topics)]
     return (
@@ -84,25 +97,6 @@ def topic_trend(scored: DataFrame, topics: list[list[str]]) -> DataFrame:
     )
 
 
-def _subject_profiles(posts: DataFrame) -> DataFrame:
-    """The words that prefer some hashtags, with their `uses` and that preference as `features`."""
-    counts = materialize(_context_counts(posts))
-    overall = _profiles(counts.groupBy("context").agg(F.sum("count").alias("count"))).select("shares").scalar()
-    uses, shares = F.col("uses"), F.col("shares")
-    # Chance alone puts a profile (1 - sum of squared shares) / (uses - 1) away, so that much is taken off.
-    distance = _squared_length(F.col("excess")) - F.try_divide(1 - _squared_length(shares), uses - 1)
-    standard_error = F.sqrt(2 * _squared_length(F.col("overall"))) / uses
-    preference = F.transform("excess", lambda excess: F.sqrt(F.greatest(excess, F.lit(0.0))))
-    return (
-        _profiles(counts, "word")
-        .where(uses >= _MIN_USES)
-        .transform(with_once, "overall", overall)
-        .withColumn("excess", F.zip_with(shares, "overall", lambda own, usual: own - usual))
-        .where(distance > F.greatest(F.lit(_MIN_DISTANCE), _MIN_SIGNIFICANCE * standard_error))
-        .select("word", "uses", array_to_vector(preference).alias("features"))
-    )
-
-
 def _context_counts(posts: DataFrame) -> DataFrame:
     """How many distinct texts hold each word in each context.
 
@@ -118,17 +112,52 @@ def _context_counts(posts: DataFrame) -> DataFrame:
     )
 
 
-def _profiles(counts: DataFrame, *keys: str) -> DataFrame:
-    """Per key, which has at most one row per context: its `uses` and each context's part in `shares`."""
-    contexts = F.sequence(F.lit(0), F.lit(_CONTEXTS - 1))
-    shares = F.transform(contexts, lambda at: F.zeroifnull(F.try_element_at("by_context", at)) / F.col("uses"))
-    by_context = F.map_from_entries(F.collect_list(F.struct("context", "count")))
-    totals = counts.groupBy(*keys).agg(F.sum("count").alias("uses"), by_context.alias("by_context"))
-    return totals.select(*keys, "uses", shares.alias("shares"))
+def _subject_profiles(counts: DataFrame, vocabulary: int) -> DataFrame:
+    """The most used subject words, with their `uses` and their preference for each context as `features`."""
+    by_context = dict(counts.groupBy("context").sum("count").collect())
+    overall = np.array([by_context.get(context, 0) for context in range(_CONTEXTS)], dtype=float)
+    overall /= max(overall.sum(), 1)
+
+    def preference(usual_share: Column, context: Column) -> Column:
+        share = F.zeroifnull(F.try_element_at("by_context", context)) / F.col("uses")
+        return F.sqrt(F.greatest(share - usual_share, F.lit(0.0)))
+
+    return (
+        _subject_words(counts, overall)
+        .orderBy(F.desc("uses"), "word")
+        .limit(vocabulary)
+        .join(counts, "word")
+        .groupBy("word", "uses")
+        .agg(F.map_from_entries(F.collect_list(F.struct("context", "count"))).alias("by_context"))
+        .select("word", "uses", array_to_vector(F.transform(F.lit(overall), preference)).alias("features"))
+        # K-means draws its first centres by position, so a fixed order makes the topics repeatable.
+        .orderBy("word")
+        .limit(vocabulary)
+    )
+
 
+def _subject_words(counts: DataFrame, overall: np.ndarray) -> DataFrame:
+    """The words whose contexts differ from the `overall` shares by more than chance, with their `uses`.
 
-def _squared_length(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value * value)
+    The squared distance is expanded into sums over the contexts that a word has, so no dense profile is
+    built for the many words that fail. Counting pairs of uses estimates the word's own term without bias.
+    """
+    count, uses = F.col("count"), F.col("uses")
+    overall_term = float(overall @ overall)
+    own_term = F.try_divide(F.col("same_context_pairs") / uses, uses - 1)
+    distance = own_term - 2 * F.col("overlap") / uses + overall_term
+    standard_error = (2 * overall_term) ** 0.5 / uses
+    return (
+        counts.groupBy("word")
+        .agg(
+            F.sum(count).alias("uses"),
+            F.sum(count * (count - 1.0)).alias("same_context_pairs"),
+            F.sum(count * F.get(F.lit(overall), F.col("context"))).alias("overlap"),
+        )
+        .where(uses >= _MIN_USES)
+        .where(distance > F.greatest(F.lit(_MIN_DISTANCE), _MIN_SIGNIFICANCE * standard_error))
+        .select("word", "uses")
+    )
 
 
 def _merge_similar(centres: np.ndarray) -> list[int]:
@@ -140,6 +169,10 @@ def _merge_similar(centres: np.ndarray) -> list[int]:
     return topic_of
 
 
-def _among(name: str, values: list[str]) -> str:
-    """A SQL test for membership, which Spark runs as one hash lookup."""
-    return f"{name} IN ({', '.join(map(sql_string, values))})" if values else "false"
+def _among(column: str, wanted: list[str]) -> Column:
+    """The wanted words in an array column. Spark runs the list as one hash lookup per word.
+
+    It is SQL text because thousands of separate literals would each cost a call into the JVM.
+    """
+    is_wanted = f"word IN ({', '.join(map(sql_string, wanted))})" if wanted else "false"
+    return F.expr(f"filter({column}, word -> {is_wanted})")

@@ -58,7 +58,7 @@ def shard_coverage(raw_envelopes: DataFrame, scored_envelopes: DataFrame) -> Dat
             period_start("arrival_ts", HOUR).alias("hour_start"),
             F.when(is_scorable(), F.col("id")).alias("id"),
         )
-        .agg(F.count("*").alias("records"), F.sum(F.coalesce(F.octet_length("data"), F.lit(0))).alias("bytes"))
+        .agg(F.count("*").alias("records"), F.sum(F.zeroifnull(F.octet_length("data"))).alias("bytes"))
     )
     scored_ids = decode_records(scored_envelopes, only(RAW, "id")).select("id").distinct()
     records = F.col("records")

@@ -1,35 +1,49 @@
-"""How long posts wait for their score, and what late records cost the live averages."""
+"""How long posts wait for their score, and in which stage."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodline.functions.times import HOUR, MICROS, MINUTE, micros_between, parse_time, period_start, shift
-from moodline.operators.windows import ALLOWED_LATENESS_SECONDS, WINDOW_SECONDS, timed, timed_records
+from moodline.functions.times import HOUR, MICROS, MINUTE, micros_between, parse_time, period_start
+from moodline.operators.records import decode_records
+from moodline.operators.windows import timed
 from moodline.plans.columns import with_once
-from moodline.plans.prefix import with_earlier, with_earlier_in_series
+from moodline.plans.prefix import with_earlier_in_series
 from moodline.plans.ranking import exact_percentiles
 from moodline.plans.workspace import checkpointed, materialize
-
-CANDIDATE_DELAYS = (0, 30, 120, 600, 3600)
+from moodline.schemas import SCORED, only
 
 
 def hourly_latency(scored: DataFrame) -> DataFrame:
     """Per hour of scoring, the exact median, 95th percentile and maximum of the wait since creation."""
     waits = with_once(timed(scored), "wait", micros_between(parse_time("timestamp"), "event_time"))
-    wait = F.col("wait")
-    counts = materialize(
-        waits.where(wait.isNotNull()).groupBy(period_start("event_time", HOUR).alias("hour_start"), wait).count()
-    )
-    totals = counts.groupBy("hour_start").agg(
-        F.sum("count").alias("post_count"),
-        F.sum(F.when(wait < 0, F.col("count")).otherwise(0)).alias("negative_count"),
-        F.max(wait).alias("max"),
+    return _wait_statistics(waits.withColumn("hour_start", period_start("event_time", HOUR)), ["hour_start"])
+
+
+def stage_latency(raw_envelopes: DataFrame, scored_envelopes: DataFrame) -> DataFrame:
+    """Per hour of arrival on the raw stream, the waits in each stage of a post's first trip.
+
+    "publishing" runs from creation to the raw stream, "scoring" from there to the score, and "delivery" on
+    to the scored stream. A post counts in every stage whose two ends are known. Both streams are reduced
+    to each id's first record in one aggregation, so resent records are never paired.
+    """
+    raw = _sightings(raw_envelopes, "timestamp", "raw")
+    scored = _sightings(scored_envelopes, "processed_timestamp", "scored")
+    stages = {
+        "publishing": micros_between("raw.stamp", "raw.arrival_ts"),
+        "scoring": micros_between("raw.arrival_ts", "scored.stamp"),
+        "delivery": micros_between("scored.stamp", "scored.arrival_ts"),
+    }
+    waits = (
+        raw.unionByName(scored, allowMissingColumns=True)
+        .groupBy("id")
+        .agg(F.min("raw").alias("raw"), F.min("scored").alias("scored"))
+        .where(F.col("raw").isNotNull())
+        .withColumns({"hour_start": period_start("raw.arrival_ts", HOUR), **stages})
+        .unpivot("hour_start", list(stages), "stage", "wait")
     )
-    seconds = ((F.col(name) / MICROS).alias(f"{name}_seconds") for name in ("p50", "p95", "max"))
-    percentiles = exact_percentiles(counts, "hour_start", "wait", [50, 95])
-    return totals.join(percentiles, "hour_start").select("hour_start", "post_count", "negative_count", *seconds)
+    return _wait_statistics(waits, ["hour_start", "stage"])
 
 
 def backlog_by_minute(raw: DataFrame, scored: DataFrame) -> DataFrame:
@@ -45,53 +59,40 @@ def backlog_by_minute(raw: DataFrame, scored: DataFrame) -> DataFrame:
     )
     # Clocks disagree, and a post cannot leave the backlog before it has entered.
     left_at = F.when(F.col("scored_at").isNotNull(), F.greatest("written_at", "scored_at"))
-    moves = posts.select(F.posexplode(F.array("written_at", left_at)).alias("leaving", "at"))
     minutes = (
-        moves.where(F.col("at").isNotNull())
+        posts.select(F.col("written_at").alias("entered"), left_at.alias("left"))
+        .unpivot([], ["entered", "left"], "move", "at")
+        .where(F.col("at").isNotNull())
         .groupBy(period_start("at", MINUTE).alias("minute_start"))
-        .agg(F.count_if(F.col("leaving") == 0).alias("entered_count"), F.sum("leaving").alias("left_count"))
+        .agg(
+            F.count_if(F.col("move") == "entered").alias("entered_count"),
+            F.count_if(F.col("move") == "left").alias("left_count"),
+        )
     )
     change = F.col("entered_count") - F.col("left_count")
     scanned = with_earlier_in_series(checkpointed(minutes), "backlog", F.sum, change, "minute_start")
-    return scanned.withColumn("backlog", F.coalesce("backlog", F.lit(0)) + change)
+    return scanned.withColumn("backlog", F.zeroifnull("backlog") + change)
 
 
-def late_records(
-    envelopes: DataFrame, delay_seconds: int = ALLOWED_LATENESS_SECONDS, seconds: int = WINDOW_SECONDS
-) -> DataFrame:
-    """The scored records whose window was already final when they arrived, had each been its own batch."""
-    records = _with_progress(envelopes, seconds, "id").withColumn("watermark", shift("progress", -delay_seconds))
-    late = records.where(F.col("window_end") <= F.col("watermark"))
-    return late.select("sequence_number", "id", "event_time", "window_end", "watermark")
+def _sightings(envelopes: DataFrame, time_field: str, name: str) -> DataFrame:
+    """Each record's `id`, and a struct that sorts by arrival and holds the payload's own time as `stamp`."""
+    records = decode_records(envelopes, only(SCORED, "id", time_field)).where(F.col("id").isNotNull())
+    sighting = F.struct("arrival_ts", "sequence_number", parse_time(time_field).alias("stamp"))
+    return records.select("id", sighting.alias(name))
 
 
-def delay_tradeoff(
-    envelopes: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS, seconds: int = WINDOW_SECONDS
-) -> DataFrame:
-    """For each allowed lateness in seconds, how many records it would drop and from how many windows."""
-    overshoot = micros_between("window_end", "progress")
-    per_window = (
-        _with_progress(envelopes, seconds)
-        .groupBy("window_end")
-        .agg(F.count("*").alias("records"), *(F.count_if(overshoot >= d * MICROS).alias(f"late_{d}") for d in delays))
+def _wait_statistics(waits: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Count, negative count, median, 95th percentile and maximum of `wait`, given in microseconds."""
+    wait = F.col("wait")
+    counts = materialize(waits.where(wait.isNotNull()).groupBy(*keys, wait).count())
+    totals = counts.groupBy(*keys).agg(
+        F.sum("count").alias("post_count"),
+        F.sum(F.when(wait < 0, F.col("count")).otherwise(0)).alias("negative_count"),
+        F.max(wait).alias("max"),
     )
-    outcomes = (
-        F.struct(
-            F.lit(delay).alias("delay_seconds"),
-            F.zeroifnull(F.sum("records")).alias("record_count"),
-            F.zeroifnull(F.sum(f"late_{delay}")).alias("late_count"),
-            F.count_if(F.col(f"late_{delay}") > 0).alias("windows_hit"),
-        )
-        for delay in delays
+    return totals.join(exact_percentiles(counts, keys, "wait", [50, 95]), list(keys)).select(
+        *keys,
+        "post_count",
+        "negative_count",
+        *((F.col(name) / MICROS).alias(f"{name}_seconds") for name in ("p50", "p95", "max")),
     )
-    rows = per_window.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
-    return rows.withColumn("late_share", F.try_divide("late_count", "record_count"))
-
-
-def _with_progress(envelopes: DataFrame, seconds: int, *fields: str) -> DataFrame:
-    """Records with their `window_end` and, as `progress`, the greatest event time that arrived before."""
-    order = ["arrival_ts", "sequence_number"]
-    # Range partitioning samples its input first; storing the decoded columns saves parsing twice.
-    records = materialize(timed_records(envelopes, *fields).select(*order, *fields, "event_time"))
-    scanned = with_earlier(records, "progress", F.max, "event_time", order)
-    return scanned.withColumn("window_end", shift(period_start("event_time", seconds), seconds))

@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 from moodline.functions.scores import FALLBACK_SCORE, is_finite, varies
 from moodline.functions.times import HOUR, MICROS, MINUTE, micros_between, period_start
 from moodline.operators.replies import latest_scores, with_scores
+from moodline.operators.windows import timed
+from moodline.plans.joins import lookup_join, with_share
+from moodline.plans.prefix import with_earlier
+from moodline.plans.workspace import materialize
 from moodline.schemas import SCORED
 
 
@@ -50,35 +54,88 @@ def fallback_bias(replies: DataFrame) -> DataFrame:
     )
 
 
+def answer_shapes(replies: DataFrame) -> DataFrame:
+    """The answers that were no number, by model and `shape`, to show what a better prompt must prevent.
+
+    A shape has "9" for every run of digits and "a" for every run of words, so that "7/10" and "3/5" are
+    both "9/9". `share` is of all the model's answers, and `example` is the least answer of that shape.
+    """
+    digits_masked = F.regexp_replace("answer", r"\p{Nd}+", "9")
+    shape = F.regexp_replace(digits_masked, r"\p{L}++(?: \p{L}++)*+", "a")
+    return (
+        with_scores(replies)
+        .where(F.col("answer").isNotNull())
+        .select("call_id", "model_name", F.when(F.col("score").isNull(), F.col("answer")).alias("answer"))
+        .distinct()
+        # Usable answers stay in as the null shape until they have been counted into the total.
+        .groupBy("model_name", shape.alias("shape"))
+        .agg(F.count("*").alias("call_count"), F.min("answer").alias("example"))
+        .transform(with_share, "call_count", "model_name")
+        .where(F.col("shape").isNotNull())
+    )
+
+
+def retry_yield(replies: DataFrame) -> DataFrame:
+    """Per model, how many posts took how many `attempts` until they were `answered` or given up.
+
+    It shows whether a further retry pays. `surplus_calls` were made after a usable answer had come. A
+    post's calls are counted against its first usable one and never sorted, however many there are.
+    """
+    post = ["model_name", "post_id"]
+    calls = materialize(
+        with_scores(replies.where(F.col("post_id").isNotNull()))
+        .select(*post, "requested_at", "call_id", F.col("score").isNotNull().alias("usable"))
+        .distinct()
+    )
+    turn = F.struct("requested_at", "call_id")
+    first_usable = calls.where("usable").groupBy(*post).agg(F.min(turn).alias("first_usable"))
+    surplus = F.count_if(turn > F.col("first_usable"))
+    return (
+        lookup_join(calls, first_usable, post)
+        .groupBy(*post)
+        .agg(
+            (F.count("*") - surplus).alias("attempts"),
+            F.bool_or("usable").alias("answered"),
+            surplus.alias("surplus_calls"),
+        )
+        .groupBy("model_name", "attempts", "answered")
+        .agg(F.count("*").alias("post_count"), F.sum("surplus_calls").alias("surplus_calls"))
+    )
+
+
 def agreement(replies: DataFrame) -> DataFrame:
     """For each two models, how their latest usable scores compare on the posts that both scored.
 
     Calls are first reduced to one per model and post. However often a post was retried, it then holds at
     most one score per model, and only those few are set against each other.
     """
-    by_post = (
+    later_models = F.slice("scores", F.col("place") + 2, F.size("scores"))
+    a, b = F.col("a.score"), F.col("b.score")
+    pearson = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+    return (
         latest_scores(with_scores(replies))
         .groupBy("post_id")
         .agg(F.sort_array(F.collect_list(F.struct("model_name", "score"))).alias("scores"))
-    )
-    firsts = by_post.select("scores", F.posexplode("scores").alias("place", "a"))
-    compared = firsts.withColumn("b", F.explode(F.slice("scores", F.col("place") + 2, F.size("scores"))))
-    a, b = F.col("a.score"), F.col("b.score")
-    pearson = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
-    return compared.groupBy(F.col("a.model_name").alias("model_a"), F.col("b.model_name").alias("model_b")).agg(
-        F.count("*").alias("post_count"),
-        F.avg(a - b).alias("mean_difference"),
-        F.avg(F.abs(a - b)).alias("mean_abs_difference"),
-        F.avg((F.signum(a) == F.signum(b)).cast("int")).alias("same_sign_share"),
-        F.when(varies(a) & varies(b), pearson).alias("correlation"),
+        .select("scores", F.posexplode("scores").alias("place", "a"))
+        .withColumn("b", F.explode(later_models))
+        .groupBy(F.col("a.model_name").alias("model_a"), F.col("b.model_name").alias("model_b"))
+        .agg(
+            F.count("*").alias("post_count"),
+            F.avg(a - b).alias("mean_difference"),
+            F.avg(F.abs(a - b)).alias("mean_abs_difference"),
+            F.avg((F.signum(a) == F.signum(b)).cast("int")).alias("same_sign_share"),
+            F.when(varies(a) & varies(b), pearson).alias("correlation"),
+        )
     )
 
 
 def consistency_by_text(scored: DataFrame) -> DataFrame:
     """For each exact text scored at least twice, the spread of its scores. Identical rows are one scoring."""
-    scorings = scored.where(F.col("text").isNotNull() & is_finite("sentiment")).select(*SCORED.names).distinct()
     return (
-        scorings.groupBy("text")
+        scored.where(F.col("text").isNotNull() & is_finite("sentiment"))
+        .select(*SCORED.names)
+        .distinct()
+        .groupBy("text")
         .agg(
             F.count("*").alias("scoring_count"),
             F.min("sentiment").alias("min_sentiment"),
@@ -89,3 +146,30 @@ def consistency_by_text(scored: DataFrame) -> DataFrame:
         .where(F.col("scoring_count") >= 2)
         .withColumn("sign_flips", (F.col("min_sentiment") < 0) & (F.col("max_sentiment") > 0))
     )
+
+
+def revisions(scored: DataFrame) -> DataFrame:
+    """Every time a post's finite score changed: when, to what, and the scoring that it replaced.
+
+    Of scorings in the same instant the greatest counts. The greatest earlier (id, time) in the whole table
+    is a row's predecessor, so one running maximum does the work of a window per id, and a post that is
+    scored over and over spreads across tasks.
+    """
+    finite = scored.where(F.col("id").isNotNull() & is_finite("sentiment"))
+    revised_ids = finite.groupBy("id").agg(varies("sentiment").alias("revised")).where("revised").select("id")
+    scorings = materialize(
+        timed(lookup_join(finite, revised_ids, ["id"], "left_semi"))
+        .groupBy("id", "event_time")
+        .agg(F.max("sentiment").alias("sentiment"))
+    )
+    return (
+        with_earlier(scorings, "previous", F.max, F.struct(*scorings.columns), ["id", "event_time"])
+        .where((F.col("previous.id") == F.col("id")) & (F.col("previous.sentiment") != F.col("sentiment")))
+        .select(
+            "id",
+            F.col("event_time").alias("scored_at"),
+            "sentiment",
+            F.col("previous.event_time").alias("previous_scored_at"),
+            F.col("previous.sentiment").alias("previous_sentiment"),
+        )
+    )

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from moodline.functions.payloads import field_types, utf8_text
 from moodline.functions.scores import (
     HIGHEST_SCORE,
     LOWEST_SCORE,
@@ -24,7 +23,7 @@ from moodline.functions.times import (
     utc_day,
 )
 from moodline.operators.inference import FALLBACK_TEXT
-from moodline.operators.records import is_scorable
+from moodline.operators.records import explode_fields, is_scorable
 from moodline.operators.windows import timed, timed_scores
 from moodline.plans.columns import with_once
 from moodline.plans.joins import total_of
@@ -36,7 +35,7 @@ from moodline.plans.workspace import checkpointed
 def field_census(envelopes: DataFrame, declared: StructType) -> DataFrame:
     """Each top-level field name and JSON type that senders use, how often, and since and until when."""
     return (
-        envelopes.select(F.inline(field_types(utf8_text("data"))), "arrival_ts")
+        explode_fields(envelopes)
         .groupBy("field_name", "json_type", F.col("field_name").isin(declared.names).alias("declared"))
         .agg(
             F.count("*").alias("record_count"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodline.monitoring import completeness, delays, models, quality
+from moodline.monitoring import completeness, delays, lateness, models, quality, transport
 from moodline.operators.windows import parse_windows
 from moodline.schemas import RAW, SCORED
 from moodline.sources.dataset import load_table
@@ -17,8 +17,17 @@ def reconcile_raw_and_scored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_scoring_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and scoring coverage per shard and hour, which shows hot shards and skipped ones."""
-    raw, scored = load_table(spark, data_dir, "raw_stream"), load_table(spark, data_dir, "scored_stream")
-    return completeness.shard_coverage(raw, scored)
+    return completeness.shard_coverage(*_streams(spark, data_dir))
+
+
+def shard_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The busiest second and the most frequent key of each shard and hour, for sizing both streams."""
+    return _by_stream(*map(transport.peak_load, _streams(spark, data_dir)))
+
+
+def resend_memory_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of resent records that a consumer would catch with ten seconds to a day of memory."""
+    return _by_stream(*map(transport.resend_coverage, _streams(spark, data_dir)))
 
 
 def window_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +41,11 @@ def scoring_latency_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return delays.hourly_latency(load_table(spark, data_dir, "scored_posts"))
 
 
+def stage_latency_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where posts lose their time, per hour: before the raw stream, at the scorer, or after it."""
+    return delays.stage_latency(*_streams(spark, data_dir))
+
+
 def scoring_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many posts were written but not yet scored, minute by minute."""
     raw, scored = load_table(spark, data_dir, "raw_posts"), load_table(spark, data_dir, "scored_posts")
@@ -40,23 +54,23 @@ def scoring_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored records that came too late for their minute under a 30-second watermark."""
-    return delays.late_records(load_table(spark, data_dir, "scored_stream"))
+    return lateness.late_records(load_table(spark, data_dir, "scored_stream"))
+
+
+def late_record_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How wrong each minute's live average is for lack of the records that came too late."""
+    return lateness.late_impact(load_table(spark, data_dir, "scored_stream"))
 
 
 def watermark_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records and windows that each choice of allowed lateness would cost."""
-    return delays.delay_tradeoff(load_table(spark, data_dir, "scored_stream"))
+    return lateness.delay_tradeoff(load_table(spark, data_dir, "scored_stream"))
 
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that senders really use on both streams, to catch schema drift."""
-    raw, scored = (
-        quality.field_census(load_table(spark, data_dir, f"{name}_stream"), declared).select(
-            F.lit(name).alias("stream_name"), "*"
-        )
-        for name, declared in (("raw", RAW), ("scored", SCORED))
-    )
-    return raw.union(scored)
+    raw, scored = _streams(spark, data_dir)
+    return _by_stream(quality.field_census(raw, RAW), quality.field_census(scored, SCORED))
 
 
 def score_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +108,16 @@ def fallback_score_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.fallback_bias(load_table(spark, data_dir, "model_replies"))
 
 
+def unparsed_answer_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The patterns in which each model answers when it does not give a plain number."""
+    return models.answer_shapes(load_table(spark, data_dir, "model_replies"))
+
+
+def model_retry_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many calls each model needed per post for a usable answer, to choose the retry limit."""
+    return models.retry_yield(load_table(spark, data_dir, "model_replies"))
+
+
 def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely candidate models agree on the posts that both scored."""
     return models.agreement(load_table(spark, data_dir, "model_replies"))
@@ -102,3 +126,18 @@ def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_consistency_by_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the model's score varies when it is given the very same text again."""
     return models.consistency_by_text(load_table(spark, data_dir, "scored_posts"))
+
+
+def score_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit trail of rescoring: every change of a post's score, with the score that it replaced."""
+    return models.revisions(load_table(spark, data_dir, "scored_posts"))
+
+
+def _streams(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return load_table(spark, data_dir, "raw_stream"), load_table(spark, data_dir, "scored_stream")
+
+
+def _by_stream(raw: DataFrame, scored: DataFrame) -> DataFrame:
+    """The same report for both streams as one table, told apart by `stream_name`."""
+    named_raw = raw.select(F.lit("raw").alias("stream_name"), "*")
+    return named_raw.union(scored.select(F.lit("scored"), "*"))

@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moodline.functions import ColumnOrName, as_column
-from moodline.functions.payloads import object_fields, sole_object, to_payload, utf8_text
+from moodline.functions.payloads import (
+    field_types,
+    object_fields,
+    parse_field_types,
+    parse_sole_object,
+    sole_value,
+    to_payload,
+    utf8_text,
+)
 from moodline.functions.times import format_created
 from moodline.plans.columns import with_once
 from moodline.schemas import only
@@ -47,9 +55,22 @@ def decode_records(envelopes: DataFrame, schema: StructType) -> DataFrame:
 
     Absent fields are null, as are all fields of a malformed record. Unknown fields are dropped.
     """
-    parsed = with_once(envelopes, "_record", sole_object(utf8_text("data"), schema))
     record = F.col("_record")
-    return parsed.withColumns({**object_fields(record, schema), "malformed": record.isNull()}).drop(record)
+    return (
+        with_once(envelopes, "_record", parse_sole_object(utf8_text("data"), schema))
+        .withColumn("_record", sole_value(record))
+        .withColumns({**object_fields(record, schema), "malformed": record.isNull()})
+        .drop("_record")
+    )
+
+
+def explode_fields(envelopes: DataFrame) -> DataFrame:
+    """One row with `field_name` and `json_type` per top-level field of each payload that is a JSON object."""
+    return (
+        with_once(envelopes, "_entries", parse_field_types(utf8_text("data")))
+        .withColumn("_entries", F.map_entries(sole_value(F.col("_entries"))))
+        .select(*envelopes.columns, F.inline(field_types(F.col("_entries"))))
+    )
 
 
 def reject_reason() -> Column:

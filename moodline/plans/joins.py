@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodline.plans.workspace import materialize
+
 # A key is salted if it may hold this share of the rows, so there are at most 100 such keys.
 HOT_SHARE = 0.01
 
@@ -37,6 +39,14 @@ def lookup_join(
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def with_share(rows: DataFrame, amount: str, *keys: str) -> DataFrame:
+    """Add each row's `share` of its group's `amount`, where a window would gather the group in one task."""
+    stored = materialize(rows)
+    totals = stored.groupBy(*keys).agg(F.sum(amount).alias("_total"))
+    share = F.col(amount) / F.col("_total")
+    return lookup_join(stored, totals, keys).select(*rows.columns, share.alias("share"))
+
+
 def total_of(rows: DataFrame, aggregate: Column) -> Column:
     """An aggregate over a whole table, as a scalar subquery that any row can use without a join."""
     return rows.agg(aggregate).scalar()

@@ -1,4 +1,4 @@
-"""Running sums and maxima over a whole table, without sending the table through one task."""
+"""Running and trailing aggregates over a whole table, without sending the table through one task."""
 
 from collections.abc import Callable, Sequence
 
@@ -6,13 +6,28 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodline.functions import ColumnOrName, as_column
-from moodline.functions.times import DAY, period_number
+from moodline.functions.times import DAY, period_number, shift
 from moodline.plans.workspace import materialize
 
 # `F.sum`, `F.min` or `F.max`: an aggregate that can be applied to its own partial results.
 Aggregate = Callable[[str], Column]
 
 
+def handed_forward(series: DataFrame, time: str, step_seconds: int, steps: int) -> DataFrame:
+    """Each row of a series at its own `time` and at each of the next `steps`, with its `age` in steps.
+
+    Grouping the result by `time` gives trailing aggregates, also for periods that have no row of their own,
+    where a window frame would sort the whole series in one task.
+    """
+    aged = series.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(steps))))
+    return aged.withColumn(time, shift(time, F.col("age") * step_seconds))
+
+
+def own(value: ColumnOrName) -> Column:
+    """Aggregate over rows that were handed forward: the period's own value, null if it has none."""
+    return F.max(F.when(F.col("age") == 0, as_column(value)))
+
+
 def with_earlier_in_series(
     series: DataFrame, name: str, aggregate: Aggregate, value: ColumnOrName, time: str
 ) -> DataFrame:

@@ -30,16 +30,18 @@ def greatest_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str
     return rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_best")).select(*keys, "_best.*")
 
 
-def exact_percentiles(counts: DataFrame, key: str, value: str, percents: Sequence[int]) -> DataFrame:
+def exact_percentiles(
+    counts: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int]
+) -> DataFrame:
     """Per group, the whole numbers at ranks ceil(n * percent / 100), in columns named like `p50`.
 
-    `counts` is a stored table with a `count` for each key and value. A coarse histogram finds the bin that
+    `counts` is a stored table with a `count` for each group and value. A coarse histogram finds the bin that
     holds each rank, and only those bins are sorted. A bin has at most 2**20 distinct values, so no task
     ever sorts a whole group.
     """
     binned = counts.withColumn("bin", F.shiftright(value, _BIN_BITS))
-    histogram = binned.groupBy(key, "bin").agg(F.sum("count").alias("in_bin"))
-    group = Window.partitionBy(key)
+    histogram = binned.groupBy(*keys, "bin").agg(F.sum("count").alias("in_bin"))
+    group = Window.partitionBy(*keys)
     targets = materialize(
         histogram.withColumns(
             {
@@ -50,13 +52,13 @@ def exact_percentiles(counts: DataFrame, key: str, value: str, percents: Sequenc
         .withColumn("percent", F.explode(F.lit(list(percents))))
         .withColumn("rank_in_bin", F.expr("(total * percent + 99) div 100 - below"))
         .where(F.col("rank_in_bin").between(1, F.col("in_bin")))
-        .select(key, "bin", "percent", "rank_in_bin")
+        .select(*keys, "bin", "percent", "rank_in_bin")
     )
-    reached = F.sum("count").over(Window.partitionBy(key, "percent").orderBy(value))
+    reached = F.sum("count").over(Window.partitionBy(*keys, "percent").orderBy(value))
     return (
-        binned.join(targets, [key, "bin"])
+        binned.join(targets, [*keys, "bin"])
         .withColumn("reached", reached)
         .where(F.col("reached") >= F.col("rank_in_bin"))
-        .groupBy(key)
+        .groupBy(*keys)
         .agg(*(F.min(F.when(F.col("percent") == p, F.col(value))).alias(f"p{p}") for p in percents))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodline.operators.windows import parse_windows
 from moodline.plans.workspace import materialize, run_folder
-from moodline.reports import content, phases, series, sketches, themes, trend
+from moodline.reports import attribution, content, phases, series, sketches, themes, trend
 from moodline.sources.dataset import load_table
 from moodline.sources.tables import scan_window_aggregates, write_date_partitioned
 
@@ -52,6 +52,11 @@ def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.weekly_rhythm(load_table(spark, data_dir, "scored_posts"))
 
 
+def window_length_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gaps and sampling noise of windows from a minute to a day, to choose the aggregator's length."""
+    return series.length_tradeoff(load_table(spark, data_dir, "scored_posts"))
+
+
 def sentiment_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history split into up to eight phases of steady sentiment, which dates the turns in mood."""
     return phases.steady_phases(load_table(spark, data_dir, "scored_posts"))
@@ -89,6 +94,16 @@ def hashtag_theme_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return themes.hashtag_themes(load_table(spark, data_dir, "scored_posts"))
 
 
+def sentiment_shift_by_hashtag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five hashtags that account for most of each day's change in average sentiment."""
+    return attribution.main_contributors(load_table(spark, data_dir, "scored_posts"))
+
+
+def copy_flood_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far widely copied texts move each hour's average from that of the distinct texts."""
+    return attribution.flood_impact(load_table(spark, data_dir, "scored_posts"))
+
+
 def approx_daily_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cheap daily and overall percentile bands for sentiment and scoring latency."""
     return sketches.daily_quantiles(load_table(spark, data_dir, "scored_posts"))

@@ -1,12 +1,27 @@
 """Time series of the scored archive. Each reads the posts once, into totals per minute or hour."""
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodline.functions.scores import varies
-from moodline.functions.times import DAY, HOUR, MINUTE, period_start, shift, utc_day, utc_hour, week_start
+from moodline.functions.times import (
+    DAY,
+    HOUR,
+    MINUTE,
+    period_number,
+    period_start,
+    utc_day,
+    utc_hour,
+    week_start,
+)
 from moodline.operators.windows import hourly_means, score_totals, timed_scores
 from moodline.plans.joins import total_of
+from moodline.plans.prefix import handed_forward, own
+
+CANDIDATE_LENGTHS = (MINUTE, 5 * MINUTE, 15 * MINUTE, HOUR, DAY)
 
 
 def rollup(scored: DataFrame) -> DataFrame:
@@ -32,42 +47,37 @@ def rollup(scored: DataFrame) -> DataFrame:
 
 
 def moving_average(scored: DataFrame, minutes: int = 60) -> DataFrame:
-    """Each minute's average beside that of the trailing `minutes`, also for minutes without posts.
-
-    Every minute's totals are handed forward to the minutes they count for, which fills the empty ones and
-    needs no window over the whole series.
-    """
-    is_own = F.col("age") == 0
+    """Each minute's average beside that of the trailing `minutes`, also for minutes without posts."""
+    totals = score_totals(scored, MINUTE, "minute_start")
     return (
-        score_totals(scored, MINUTE, "minute")
-        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(minutes - 1))))
-        .groupBy(shift("minute", F.col("age") * MINUTE).alias("minute_start"))
+        handed_forward(totals, "minute_start", MINUTE, minutes - 1)
+        .groupBy("minute_start")
         .agg(
-            F.sum(F.when(is_own, F.col("post_count")).otherwise(0)).alias("post_count"),
-            F.max(F.when(is_own, F.col("score_sum") / F.col("post_count"))).alias("avg_sentiment"),
+            F.zeroifnull(own("post_count")).alias("post_count"),
+            own(F.col("score_sum") / F.col("post_count")).alias("avg_sentiment"),
             F.sum("post_count").alias("trailing_count"),
             _pooled_mean().alias("trailing_avg"),
         )
     )
 
 
-def anomalies(scored: DataFrame, hours: int = 24, min_baseline: int = 12, threshold: float = 3.0) -> DataFrame:
+def anomalies(
+    scored: DataFrame, hours: int = 24, min_baseline: int = 12, threshold: float = 3.0
+) -> DataFrame:
     """The hours whose mean lies `threshold` standard deviations or more from those of the `hours` before."""
-    is_own = F.col("age") == 0
-    baseline = F.when(~is_own, F.col("mean"))
+    baseline = F.when(F.col("age") > 0, F.col("mean"))
+    has_baseline = (F.count(baseline) >= min_baseline) & varies(baseline)
+    deviation = F.col("avg_sentiment") - F.col("baseline_avg")
     return (
-        hourly_means(scored)
-        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(hours))))
-        .groupBy(shift("hour_start", F.col("age") * HOUR).alias("hour_start"))
+        handed_forward(hourly_means(scored), "hour_start", HOUR, hours)
+        .groupBy("hour_start")
         .agg(
-            F.max(F.when(is_own, F.col("post_count"))).alias("post_count"),
-            F.max(F.when(is_own, F.col("mean"))).alias("avg_sentiment"),
+            own("post_count").alias("post_count"),
+            own("mean").alias("avg_sentiment"),
             F.avg(baseline).alias("baseline_avg"),
-            F.when((F.count(baseline) >= min_baseline) & varies(baseline), F.stddev_samp(baseline)).alias(
-                "baseline_stddev"
-            ),
+            F.when(has_baseline, F.stddev_samp(baseline)).alias("baseline_stddev"),
         )
-        .withColumn("z_score", F.try_divide(F.col("avg_sentiment") - F.col("baseline_avg"), "baseline_stddev"))
+        .withColumn("z_score", F.try_divide(deviation, "baseline_stddev"))
         .where(F.abs("z_score") >= threshold)
     )
 
@@ -76,7 +86,8 @@ def weekly_rhythm(scored: DataFrame) -> DataFrame:
     """Volume and sentiment by weekday (1 is Monday) and hour of day, and the `lift` over the overall mean."""
     hours = score_totals(scored, HOUR, "hour")
     return (
-        hours.groupBy((F.weekday(utc_day("hour")) + 1).alias("weekday"), utc_hour("hour").alias("hour_of_day"))
+        hours.withColumns({"weekday": F.weekday(utc_day("hour")) + 1, "hour_of_day": utc_hour("hour")})
+        .groupBy("weekday", "hour_of_day")
         .agg(
             F.sum("post_count").alias("post_count"),
             F.count("*").alias("day_count"),
@@ -86,6 +97,33 @@ def weekly_rhythm(scored: DataFrame) -> DataFrame:
     )
 
 
+def length_tradeoff(scored: DataFrame, lengths: Sequence[int] = CANDIDATE_LENGTHS) -> DataFrame:
+    """For each window length in seconds, how full, how gappy and how noisy its series would be.
+
+    `empty_share` is the part of the windows between the first and the last that have no post.
+    `standard_error` is the root mean square sampling error of the means of windows with two posts or more:
+    swings smaller than that are mostly chance.
+    """
+    grain = math.gcd(*lengths)
+    score, posts, window = F.col("sentiment"), F.col("posts"), F.col("window")
+    windows = (
+        timed_scores(scored)
+        .groupBy(period_start("event_time", grain).alias("start"))
+        .agg(F.count("*").alias("posts"), F.sum(score).alias("total"), F.sum(score * score).alias("squares"))
+        .withColumn("window_seconds", F.explode(F.lit(sorted(set(lengths)))))
+        .groupBy("window_seconds", period_number("start", F.col("window_seconds")).alias("window"))
+        .agg(*(F.sum(name).alias(name) for name in ("posts", "total", "squares")))
+    )
+    squared_deviations = F.greatest(F.col("squares") - F.col("total") ** 2 / posts, F.lit(0.0))
+    variance_of_mean = F.try_divide(squared_deviations / posts, posts - 1)
+    return windows.groupBy("window_seconds").agg(
+        F.count("*").alias("window_count"),
+        (1 - F.count("*") / (F.max(window) - F.min(window) + 1)).alias("empty_share"),
+        F.avg(posts).alias("avg_posts"),
+        F.sqrt(F.avg(variance_of_mean)).alias("standard_error"),
+    )
+
+
 def _pooled_mean() -> Column:
     """The mean over all posts of several periods, which is not the mean of the periods' means."""
     return F.sum("score_sum") / F.sum("post_count")

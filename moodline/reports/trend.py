@@ -11,7 +11,9 @@ from moodline.functions.times import HOUR, MICROS, instant, micros_between, peri
 Moment = datetime | str | None
 
 
-def windows_in_range(windows: DataFrame, start: Moment, end: Moment, trust_folders: bool = False) -> DataFrame:
+def windows_in_range(
+    windows: DataFrame, start: Moment, end: Moment, trust_folders: bool = False
+) -> DataFrame:
     """The typed windows whose `window_start` lies in a half-open range; either end may be left open.
 
     With `trust_folders`, date folders outside the range are not even read. That is safe for any table this

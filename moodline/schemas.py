@@ -34,6 +34,9 @@ ENVELOPE = schema_of(
     arrival_ts=TimestampType(),
 )
 
+# A record that a job has set aside, with its bytes untouched.
+REJECTED = schema_of(*ENVELOPE, reject_reason=StringType())
+
 # Times travel as text, because senders spell them in several ways and some are unreadable.
 RAW = schema_of(id=StringType(), timestamp=StringType(), text=StringType())
 SCORED = schema_of(*RAW, sentiment=DoubleType(), processed_timestamp=StringType())

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from moodline.functions.payloads import JSON_SPACE, leading_object, object_fields, to_payload, utf8_text
+from moodline.functions.payloads import (
+    JSON_SPACE,
+    leading_value,
+    object_fields,
+    parse_leading_object,
+    to_payload,
+    utf8_text,
+)
 from moodline.operators.windows import parse_windows
 from moodline.plans.columns import with_once
 from moodline.schemas import RAW, SCORED, STORED_WINDOWS
@@ -18,11 +25,16 @@ def scan_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
     A line is readable if it starts with a complete JSON object. A bad line never affects its neighbours.
     """
-    lines = spark.read.text(path, lineSep="\n").select(F.col("value").alias("line"))
-    filled = lines.where(F.btrim("line", F.lit(JSON_SPACE)) != "")
-    parsed = with_once(filled, "_record", leading_object(utf8_text("line"), schema))
     record = F.col("_record")
-    return parsed.withColumns({"readable": record.isNotNull(), **object_fields(record, schema)}).drop(record)
+    return (
+        spark.read.text(path, lineSep="\n")
+        .select(F.col("value").alias("line"))
+        .where(F.btrim("line", F.lit(JSON_SPACE)) != "")
+        .transform(with_once, "_record", parse_leading_object(utf8_text("line"), schema))
+        .withColumn("_record", leading_value(record))
+        .withColumns({"readable": record.isNotNull(), **object_fields(record, schema)})
+        .drop("_record")
+    )
 
 
 def scan_raw_posts(spark: SparkSession, path: str) -> DataFrame:
@@ -85,6 +97,17 @@ def replace_partitions(
     writer.option("partitionOverwriteMode", "dynamic").save(path, mode="overwrite")
 
 
+def write_batch(
+    rows: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = (), file_format: str = "parquet"
+) -> None:
+    """Store a streaming batch's output in `batch_id=N` folders, below those of `partition_by`.
+
+    A replayed batch replaces its own folders: it adds no rows and erases none of another batch.
+    """
+    numbered = rows.withColumn("batch_id", F.lit(batch_id))
+    replace_partitions(numbered, path, [*partition_by, "batch_id"], file_format)
+
+
 def _refuse_streaming_output(spark: SparkSession, path: str) -> None:
     if (FilePath(spark, path) / SINK_LOG).exists():
         raise ValueError(f"{path} belongs to a streaming query; readers would not see batch writes to it.")

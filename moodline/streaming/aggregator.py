@@ -13,7 +13,7 @@ from moodline.operators.windows import (
 )
 from moodline.sources.files import FilePath
 from moodline.sources.streams import Stream, read_stream_earliest
-from moodline.sources.tables import by_date, replace_partitions
+from moodline.sources.tables import by_date, write_batch
 from moodline.streaming.runner import BatchWriter, append_by_date, checkpoint_folder, write_nonempty_batches
 
 
@@ -41,14 +41,10 @@ def start_aggregator(
 
 
 def replay_safe_writer(spark: SparkSession, path: str) -> BatchWriter:
-    """A writer that keeps windows as JSON under `date=YYYY-MM-DD/batch_id=N`.
-
-    A replayed batch replaces its own folders: it adds no rows and erases none of that day's others.
-    """
+    """A writer that keeps windows as JSON under `date=YYYY-MM-DD/batch_id=N`, so a replay doubles none."""
     FilePath(spark, path).make_folder()
 
     def write(windows: DataFrame, batch_id: int) -> None:
-        numbered = by_date(windows).withColumn("batch_id", F.lit(batch_id))
-        replace_partitions(numbered, path, ["date", "batch_id"], "json")
+        write_batch(by_date(windows), path, batch_id, ["date"], "json")
 
     return write

@@ -14,7 +14,7 @@ from moodline.operators.windows import (
 from moodline.plans.prefix import with_earlier_in_series
 from moodline.sources.catalog import data_folder
 from moodline.sources.streams import Stream, read_stream_earliest
-from moodline.sources.tables import open_table, replace_partitions
+from moodline.sources.tables import open_table, write_batch
 from moodline.streaming.runner import checkpoint_folder, write_nonempty_batches
 
 _LOG = "window_start timestamp, event string, record_count bigint, avg_sentiment double, batch_id bigint"
@@ -42,8 +42,7 @@ def start_alerts(
     def log_changes(batch: DataFrame, batch_id: int) -> None:
         earlier = open_table(spark, data_folder(folder), _LOG).where(F.col("batch_id") < batch_id)
         active = earlier.agg(F.max_by("event", "window_start")).first()[0] == "raised"
-        changes = alert_changes(batch, raise_at, clear_at, active)
-        replace_partitions(changes.withColumn("batch_id", F.lit(batch_id)), data_folder(folder), ["batch_id"])
+        write_batch(alert_changes(batch, raise_at, clear_at, active), data_folder(folder), batch_id)
 
     return write_nonempty_batches(with_bounds(windows), log_changes, checkpoint_folder(folder), interval)
 

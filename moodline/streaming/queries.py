@@ -12,10 +12,10 @@ from pyspark.sql.types import BooleanType, LongType
 
 from moodline.functions.times import HOUR, instant, period_number
 from moodline.models.standin import StandInScorer, StandInWriter
-from moodline.operators.records import decode_records
+from moodline.operators.records import decode_records, split_valid_records
 from moodline.operators.windows import parse_windows
 from moodline.plans.workspace import run_folder
-from moodline.schemas import ENVELOPE, RAW, SCORED, STORED_WINDOWS, schema_of
+from moodline.schemas import ENVELOPE, RAW, REJECTED, SCORED, STORED_WINDOWS, schema_of
 from moodline.sources.catalog import WINDOW_TABLE, Layout, data_folder, database_for
 from moodline.sources.dataset import follow_table, load_table, retained_stream
 from moodline.sources.streams import Stream, read_retained
@@ -26,6 +26,7 @@ from moodline.streaming.alerts import read_alerts, start_alerts
 from moodline.streaming.archiver import archive_stream
 from moodline.streaming.flow import sentiment_pipeline
 from moodline.streaming.publishers import start_generator, start_republisher
+from moodline.streaming.redrive import start_redrive
 from moodline.streaming.rehearsal import FailsOnce, in_deliveries
 from moodline.streaming.runner import await_all
 from moodline.streaming.scorer import start_scorer
@@ -86,6 +87,16 @@ def score_stream_from_latest(
     return decode_records(read_retained(spark, sink), SCORED).select("sequence_number", "id", "sentiment")
 
 
+def recover_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend the raw records that the scorer turns away; returns those published again as regular posts."""
+    folder = run_folder(spark)
+    sink = Stream(f"{folder}/mended_stream")
+    _, rejected = split_valid_records(decode_records(follow_table(spark, data_dir, "raw_stream"), RAW))
+    await_all(*start_redrive(rejected.select(*REJECTED.names), sink, folder))
+    records = decode_records(read_retained(spark, sink), RAW)
+    return records.select("sequence_number", "partition_key", *RAW.names)
+
+
 def archive_raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the raw stream as JSON Lines; returns the archive read as the raw table."""
     folder = Layout(run_folder(spark)).raw
@@ -136,7 +147,8 @@ def sentiment_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole flow over the raw stream, timing scores by arrival; returns the window table."""
     root = run_folder(spark)
     source, database = retained_stream(data_dir, "raw_stream"), database_for(root)
-    await_all(*sentiment_pipeline(spark, source, StandInScorer(), root, clock="arrival_ts", database=database))
+    stages = sentiment_pipeline(spark, source, StandInScorer(), root, clock="arrival_ts", database=database)
+    await_all(*stages)
     spark.catalog.refreshTable(f"{database}.{WINDOW_TABLE}")
     return spark.table(f"{database}.{WINDOW_TABLE}")
 

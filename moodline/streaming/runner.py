@@ -17,6 +17,8 @@ Sink = Callable[[DataStreamWriter], DataStreamWriter]
 BatchWriter = Callable[[DataFrame, int], None]
 
 _POLL_SECONDS = 1
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _PLAIN_RENAMES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
 
@@ -127,6 +129,10 @@ def _query_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
         # Every state partition writes files in every batch, and one machine gains nothing from extra ones.
         configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
         settings["spark.sql.shuffle.partitions"] = str(min(configured, spark.sparkContext.defaultParallelism))
+    elif spark.conf.get(f"{_STATE_STORE}.providerClass", None) is None:
+        # A backlog's state can outgrow the heap. Only each batch's changes are uploaded to the checkpoint.
+        settings[f"{_STATE_STORE}.providerClass"] = _STATE_ON_DISK
+        settings[f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled"] = "true"
     if FilePath(spark, checkpoint).absolute().startswith("file:"):
         # On a mounted disk a rename is atomic as it is; the default manager forks processes for each one.
         settings["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_RENAMES

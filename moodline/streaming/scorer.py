@@ -14,7 +14,7 @@ from moodline.functions.times import as_utc
 from moodline.models.interface import Model
 from moodline.operators.inference import enrich_posts
 from moodline.operators.records import decode_records, encode_records, split_valid_records
-from moodline.schemas import ENVELOPE, RAW, SCORED
+from moodline.schemas import RAW, REJECTED, SCORED
 from moodline.sources.files import FilePath
 from moodline.sources.streams import Stream, read_stream_earliest, read_stream_latest
 from moodline.streaming.runner import checkpoint_folder, publish_stream, quarantine
@@ -64,7 +64,7 @@ def score_and_publish(
     outgoing = encode_records(score(valid).select(*origin, *fields), headers=origin)
     return [
         publish_stream(outgoing, sink, checkpoint_folder(folder, "publish"), interval),
-        quarantine(rejected.select(*ENVELOPE.names, "reject_reason"), folder, interval),
+        quarantine(rejected.select(*REJECTED.names), folder, interval),
     ]
 
 

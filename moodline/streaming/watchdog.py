@@ -18,7 +18,7 @@ from moodline.plans.workspace import Journal
 from moodline.schemas import RAW, only
 from moodline.sources.catalog import data_folder
 from moodline.sources.streams import Stream, read_stream_earliest
-from moodline.sources.tables import open_table, replace_partitions
+from moodline.sources.tables import open_table, write_batch
 from moodline.streaming.runner import checkpoint_folder, write_nonempty_batches
 
 _OVERDUE = "sequence_number bigint, shard_id string, id string, arrival_ts timestamp, batch_id bigint"
@@ -62,8 +62,7 @@ def start_watchdog(
         arrived, is_score = F.unix_micros("arrival_ts"), F.col("is_score")
         known = arrivals.where(F.col("id").isNotNull())
         overdue = unanswered(known.where(~is_score & (arrived < cutoff)), known.where(is_score), patience)
-        numbered = overdue.drop("is_score").withColumn("batch_id", F.lit(batch_id))
-        replace_partitions(numbered, data_folder(folder), ["batch_id"])
+        write_batch(overdue.drop("is_score"), data_folder(folder), batch_id)
         needed_from = F.when(is_score, cutoff - patience.early * MICROS).otherwise(cutoff)
         journal.keep(batch_id, arrivals.where(arrived >= needed_from))
 

@@ -29,9 +29,28 @@ TEXTS = [
     "📉 sorts after it",
 ]
 SCORES = [None, 0.0, -0.0, 10.0, -10.0, 10.25, 42.0, -3.0, -3.0, -7.5, -0.25, 1.0, 1.0, 4.0]
-BAD_TIMES = [None, "", "2024", "2024-03-10", "2024-02-30T10:00:00Z", "2024-03-10T24:00:00", " 2024-03-10T01:00:00"]
-BAD_PAYLOADS = [None, b"", b"null", b"7", b"[{}]", b'{"id":"a"', b'{"id":"\xff"}', b'{"id":"a"}{"id":"b"}', b"{}"]
-ANSWERS = [" 7.5", "-2\nmore", "0", "\u00a04\u3000", ".5", "5.", "1e1", "42", "1e999", "nan", "7/10", "", "\n3", None]
+BAD_TIMES = [
+    None,
+    "",
+    "2024",
+    "2024-03-10",
+    "2024-02-30T10:00:00Z",
+    "2024-03-10T24:00:00",
+    " 2024-03-10T01:00:00",
+]
+BAD_PAYLOADS = [
+    None,
+    b"",
+    b"null",
+    b"7",
+    b"[{}]",
+    b'{"id":"a"',
+    b'{"id":"\xff"}',
+    b'{"id":"a"}{"id":"b"}',
+    b"{}",
+]
+USABLE_ANSWERS = [" 7.5", "-2\nmore", "0", "\u00a04\u3000", ".5", "5.", "1e1", "42"]
+ANSWERS = [*USABLE_ANSWERS, "1e999", "nan", "7/10", "", "\n3", None]
 
 
 def write_tables(folder: Path, tables: dict[str, list]) -> str:
@@ -63,6 +82,9 @@ class _Maker(random.Random):
         """Few distinct instants, so that ties and exact boundaries are the rule."""
         return start + timedelta(seconds=self.randrange(0, int(hours * 3600), step))
 
+    def delay(self, *seconds: int) -> timedelta:
+        return timedelta(seconds=self.choice(seconds))
+
     def spelled(self, moment: datetime) -> str | None:
         if self.random() < 0.08:
             return self.choice(BAD_TIMES)
@@ -84,7 +106,7 @@ class _Maker(random.Random):
             "timestamp": self.spelled(written),
             "text": self.choice(TEXTS),
             "sentiment": self.score(),
-            "processed_timestamp": self.spelled(written + timedelta(seconds=self.choice([-30, 0, 0, 30, 90]))),
+            "processed_timestamp": self.spelled(written + self.delay(-30, 0, 0, 30, 90)),
         }
 
     def json_text(self, post: dict, **style: object) -> str:
@@ -97,8 +119,8 @@ class _Maker(random.Random):
     def envelope(self, number: int, start: datetime) -> tuple:
         scored = self.moment(start, hours=1.5, step=30)
         data = self.json_text(self.post(scored, hours=0.001, step=30), indent=self.choice([None, 1])).encode()
-        arrival = scored + timedelta(seconds=self.choice([0, 0, 0, 30, 90, 1800]))
-        return number, self.choice("xy"), "key", self.choice(BAD_PAYLOADS) if number % 15 == 0 else data, arrival
+        arrival, shard = scored + self.delay(0, 0, 0, 30, 90, 1800), self.choice("xy")
+        return number, shard, "key", self.choice(BAD_PAYLOADS) if number % 15 == 0 else data, arrival
 
     def landed_file(self, file_id: int, start: datetime) -> tuple:
         objects = [self.json_text(self.post(start, hours=1, step=60)) for _ in range(12)]

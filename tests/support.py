@@ -55,7 +55,7 @@ def scored_frame(spark: SparkSession, posts: Iterable[dict]) -> DataFrame:
 
 def scoring(seconds: float, sentiment: object, id: str | None = "a", text: str | None = "t") -> dict:
     """A post scored so many seconds into 2024."""
-    return {"id": id, "timestamp": iso(0), "text": text, "sentiment": sentiment, "processed_timestamp": iso(seconds)}
+    return dict(zip(SCORED.names, (id, iso(0), text, sentiment, iso(seconds))))
 
 
 def payload(content: dict | str | bytes | None) -> bytes | None:
@@ -84,6 +84,14 @@ class Feed:
         self._sent += len(payloads)
 
 
+def forget_last_commit(folder: str) -> None:
+    """Make a job's next start replay its last batch, as after a crash between writing and committing it."""
+    commits = Path(folder, "checkpoint", "commits")
+    last = max(int(file.name) for file in commits.glob("[0-9]*"))
+    (commits / str(last)).unlink()
+    (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """A result as tuples in its own order, with timestamps as naive UTC datetimes."""
     if columns:
@@ -97,12 +105,15 @@ def stored_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
     return rows(pq.read_table(f"{data_dir}/{table}.parquet"), *columns)
 
 
-def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-9) -> None:
+def assert_same_rows(
+    actual: Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-9
+) -> None:
     """The same rows as often, in any order."""
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
     assert len(actual) == len(expected), f"{len(actual)} rows for {len(expected)}: {actual[:20]}"
     for got, wanted in zip(actual, expected):
-        assert all(_close(a, b, tolerance) for a, b in zip(got, wanted, strict=True)), f"{got} is not {wanted}"
+        values = zip(got, wanted, strict=True)
+        assert all(_close(a, b, tolerance) for a, b in values), f"{got} is not {wanted}"
 
 
 def data_files(folder: str | Path) -> list[Path]:

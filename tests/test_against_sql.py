@@ -11,7 +11,7 @@ from tests.support import assert_same_rows, rows
 
 QUERIES = all_queries()
 STATED = [name for name, query in QUERIES.items() if statement_for(query)]
-TRAINED = ["distill_sentiment_model", "forecast_hourly_sentiment"]
+TRAINED = ["distill_sentiment_model", "score_stream_with_distilled_model", "forecast_hourly_sentiment"]
 
 
 @pytest.fixture(scope="module")

@@ -4,7 +4,7 @@ from moodline.cli import all_queries, main
 from moodline.schemas import PROMPTS
 from moodline.sources.catalog import database_for
 from moodline.sources.tables import scan_scored_posts, scan_window_aggregates
-from tests.support import Feed, at, frame, rows, scoring
+from tests.support import Feed, at, data_files, frame, rows, scoring
 
 
 def test_the_list_describes_every_query(capsys):
@@ -16,7 +16,7 @@ def test_the_list_describes_every_query(capsys):
 def test_the_stages_chain_from_prompts_to_the_scored_archive(spark, folder):
     prompts, raw, scored = (f"{folder}/{name}" for name in ("prompts", "raw", "scored"))
     frame(spark, [(1, None, "great rally"), (2, None, "awful crash")], PROMPTS).write.parquet(prompts)
-    main(["generate", "--prompts", prompts, "--sink", raw, "--folder", f"{folder}/writer", "--stand-in"])
+    main(["generate", "--table", prompts, "--sink", raw, "--folder", f"{folder}/writer", "--stand-in"])
     main(["score", "--source", raw, "--sink", scored, "--folder", f"{folder}/scorer", "--stand-in"])
     main(["archive", "--source", scored, "--folder", f"{folder}/archive"])
     archived = rows(scan_scored_posts(spark, f"{folder}/archive/data"), "text", "sentiment")
@@ -43,6 +43,35 @@ def test_no_job_falls_back_to_a_stand_in_unasked(spark, folder):
         main(["score", "--source", folder, "--sink", folder, "--folder", folder])
 
 
-def test_a_query_result_can_be_saved(spark, data_dir, folder):
-    main(["query", "weekday_hour_profile", "--data", data_dir, "--output", folder])
-    assert spark.read.parquet(folder).count() == 7 * 24
+@pytest.mark.parametrize(
+    "command",
+    [
+        "republish --table {data}/scored_posts.parquet --sink {folder}/data",
+        "load --table {data}/archive_files.parquet",
+        "signal --source {data}/scored_stream.parquet --kind sliding",
+        "alert --source {data}/scored_stream.parquet",
+        "watch --source {data}/raw_stream.parquet --scored {data}/scored_stream.parquet",
+        "live --source {data}/scored_stream.parquet",
+        "upsert --source {data}/scored_stream.parquet --table {data}/scored_posts.parquet",
+    ],
+    ids=lambda command: command.split()[0],
+)
+def test_each_further_job_fills_its_table(spark, data_root, folder, command):
+    arguments = [word.format(data=data_root / "sf0.001", folder=folder) for word in command.split()]
+    main([*arguments, "--folder", folder])
+    assert data_files(f"{folder}/data")
+
+
+def test_the_scorers_quarantine_can_be_driven_again(spark, tmp_path, folder):
+    feed = Feed(tmp_path / "in")
+    feed.send({"ID": "a", "Text": "good start"})
+    scored, mended = f"{folder}/scored", f"{folder}/mended"
+    main(["score", "--source", feed.stream.location, "--sink", scored, "--folder", folder, "--stand-in"])
+    main(["redrive", "--table", f"{folder}/rejected", "--sink", mended, "--folder", f"{folder}/redrive"])
+    assert rows(spark.read.parquet(mended), "partition_key") == [("a",)]
+
+
+def test_a_query_takes_parameters_and_saves_its_result(spark, data_dir, folder):
+    options = ["--parameters", '{"keywords": ["wallet"]}', "--output", folder]
+    main(["query", "keyword_sentiment_trend", "--data", data_dir, *options])
+    assert set(rows(spark.read.parquet(folder), "keyword")) == {("wallet",)}

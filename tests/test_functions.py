@@ -49,7 +49,8 @@ def test_partial_and_impossible_times_are_unreadable(spark):
     ],
 )
 def test_a_clock_time_that_the_session_zone_skips_is_still_utc(spark, function, expected):
-    assert apply(spark, function, [datetime(2024, 3, 10, 2, 30, 7, 250), None], "timestamp") == [expected, None]
+    skipped = datetime(2024, 3, 10, 2, 30, 7, 250)
+    assert apply(spark, function, [skipped, None], "timestamp") == [expected, None]
 
 
 def test_creation_times_always_have_six_fraction_digits(spark):
@@ -85,7 +86,7 @@ def test_all_unicode_white_space_is_stripped_and_nothing_else(spark):
 
 def test_kinds_of_scores(spark):
     values = [None, math.nan, math.inf, -math.inf, 10.25, -10.0, 0.0, -0.0]
-    assert apply(spark, scores.is_finite, values, "double") == [None, False, False, False, True, True, True, True]
+    assert apply(spark, scores.is_finite, values, "double") == [None, *[False] * 3, *[True] * 4]
     assert apply(spark, scores.is_on_scale, values, "double") == [None, *[False] * 4, True, True, True]
     assert apply(spark, scores.is_trusted, values, "double") == [None, *[False] * 4, True, False, False]
 

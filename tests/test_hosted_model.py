@@ -91,7 +91,8 @@ def test_the_threads_of_a_task_keep_to_its_share_of_the_rate():
 
 def test_an_http_error_becomes_a_response(monkeypatch):
     def refuse(request, timeout):
-        raise urllib.error.HTTPError(request.full_url, 429, "slow down", {"Retry-After": "3"}, io.BytesIO(b"busy"))
+        headers = {"Retry-After": "3"}
+        raise urllib.error.HTTPError(request.full_url, 429, "slow down", headers, io.BytesIO(b"busy"))
 
     monkeypatch.setattr(urllib.request, "urlopen", refuse)
     assert hosted.post(URL, b"{}", {"Content-Type": "application/json"}, 1) == Response(429, b"busy", 3.0)

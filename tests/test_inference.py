@@ -18,9 +18,16 @@ from moodline.operators.inference import (
 from tests.doubles import Recorded, Scripted
 from tests.support import assert_same_rows, at, frame, rows
 
-NUMBERS = {" 7.5 ": 7.5, "\t-3\r": -3.0, "\u00a07": 7.0, "+2": 2.0, ".5": 0.5, "5.": 5.0, "1e1": 10.0, "42": 42.0}
-NO_NUMBERS = [None, "", ".", "7/10", "8,5", "Score: 4", "1d", "0x1p3", "1_0", "٧", "nan", "inf", "1e999", "- 5"]
-CUED = {"great rally": 8.5, "good start": 4.0, "not bad": 0.0, "flat day": 0.0, "awful crash": -9.25, "": -10.0}
+NUMBERS = {" 7.5 ": 7.5, "\t-3\r": -3, "\u00a07": 7, "+2": 2, ".5": 0.5, "5.": 5, "1e1": 10, "42": 42}
+NO_NUMBERS = [None, "", "Score: 4", "- 5", *". 7/10 8,5 1d 0x1p3 1_0 ٧ nan inf 1e999".split()]
+CUED = {
+    "great rally": 8.5,
+    "good start": 4.0,
+    "not bad": 0.0,
+    "flat day": 0.0,
+    "awful crash": -9.25,
+    "": -10.0,
+}
 
 
 def column(spark, name, values):
@@ -43,7 +50,8 @@ def test_the_prompt_holds_the_whole_text_unescaped(spark):
 def test_each_row_gets_its_own_first_choice_or_error(spark, threads):
     answers = {"two": ["1\nwhy", "2"], "none": [], "null": [None], "half": ["a\ud83d"]}
     model = Scripted(lambda request: answers[request.prompt], threads=threads)
-    answered = complete_prompts(column(spark, "prompt", [*answers, "raises", None]).coalesce(1), model, SCORING)
+    prompts = column(spark, "prompt", [*answers, "raises", None]).coalesce(1)
+    answered = complete_prompts(prompts, model, SCORING)
     outcomes = rows(answered.select("prompt", "reply.completion", F.col("reply.error").isNotNull()))
     failures = [(prompt, None, True) for prompt in ("none", "null", "raises", None)]
     assert_same_rows(outcomes, [("two", "1", False), ("half", "a?", False), *failures])
@@ -102,7 +110,8 @@ def test_each_post_is_stamped_when_its_own_call_ends(spark):
 
 def test_writing_strips_the_answer_and_falls_back_on_failure(spark, tmp_path):
     # The chat messages are made up for the test.
-    messages = [("be brief", "\u3000a post\n"), (None, " "), ("be brief", "not bad at all"), ("be brief", None)]
+    system = "be brief"
+    messages = [(system, "\u3000a post\n"), (None, " "), (system, "not bad at all"), (system, None)]
     model = Recorded(tmp_path, StandInWriter())
     written = generate_text(frame(spark, messages, "system_prompt string, user_prompt string"), model)
     expected = [("a post", False), ("", False), (FALLBACK_TEXT, True), (FALLBACK_TEXT, True)]

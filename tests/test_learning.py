@@ -11,8 +11,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from moodline.learning import distill, forecast, queries, topics
-from moodline.operators.records import decode_records
-from moodline.schemas import RAW
+from moodline.operators.records import decode_records, is_scorable
+from moodline.schemas import RAW, SCORED
+from moodline.sources.dataset import load_table
 from moodline.sources.streams import read_stream_earliest
 from moodline.streaming.runner import append_files, await_all
 from tests.hostile import write_tables
@@ -50,8 +51,8 @@ def data_set(folder, posts):
     return write_tables(folder, {"scored_posts": [tuple(post.values()) for post in posts]})
 
 
-def opinions(seconds=0):
-    return [scoring(seconds, score, text=f"day {n} is {mood}") for n in range(30) for mood, score in MOODS.items()]
+def opinions():
+    return [scoring(0, score, text=f"day {n} is {mood}") for n in range(30) for mood, score in MOODS.items()]
 
 
 def test_the_cheap_scorer_beats_the_mean_on_held_out_posts(spark, data_dir):
@@ -87,6 +88,18 @@ def test_a_saved_scorer_takes_any_text_in_batches_and_streams(spark, tmp_path, f
     assert_same_rows(rows(spark.read.parquet(f"{folder}/data")), expected)
 
 
+def test_cheap_scores_of_the_raw_stream_come_close_to_the_paid_ones(spark, data_dir):
+    def decoded(table, schema):
+        return decode_records(load_table(spark, data_dir, table), schema).where(is_scorable())
+
+    paid = dict(rows(distill.labelled(decoded("scored_stream", SCORED)), "id", "sentiment"))
+    cheap = queries.score_stream_with_distilled_model(spark, data_dir)
+    posts = ["sequence_number", *RAW.names]
+    assert_same_rows(rows(cheap, *posts), rows(decoded("raw_stream", RAW), *posts))
+    error = rmse((paid[id], score) for id, score in rows(cheap, "id", "sentiment") if id in paid)
+    assert error <= 0.6 * statistics.pstdev(paid.values())
+
+
 def test_the_forecast_beats_the_mean_on_held_out_hours(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     means = hourly_means(data_dir)

@@ -20,14 +20,17 @@ from tests.support import MANY_TASKS, assert_same_rows, at, data_files, frame, r
 
 def test_a_running_sum_carries_across_days(spark):
     values = list(range(-5, 40))
-    series = frame(spark, [(at(n * 20_000), value) for n, value in enumerate(values)], "time timestamp, value long")
+    points = [(at(n * 20_000), value) for n, value in enumerate(values)]
+    series = frame(spark, points, "time timestamp, value long")
     scanned = with_earlier_in_series(series, "before", F.sum, "value", "time").orderBy("time")
     assert [total for (total,) in rows(scanned, "before")] == [None, *itertools.accumulate(values[:-1])]
 
 
 def test_a_running_maximum_carries_across_blocks_that_split_a_tie(spark):
     chance = random.Random(0)
-    records = sorted((chance.choice([1, 1, 1, chance.randrange(9)]), n, chance.randrange(n + 1)) for n in range(2000))
+    records = sorted(
+        (chance.choice([1, 1, 1, chance.randrange(9)]), n, chance.randrange(n + 1)) for n in range(2000)
+    )
     shuffled = frame(spark, chance.sample(records, len(records)), "major int, minor int, value int")
     with session_settings(spark, MANY_TASKS):
         scanned = with_earlier(shuffled, "best", F.max, "value", ["major", "minor"])
@@ -43,13 +46,14 @@ def test_percentiles_are_exact_within_and_across_bins(spark):
         "dense": [chance.randrange(-3_000_000, 3_000_000) for _ in range(3000)],
         "sparse": [chance.randrange(-(10**15), 10**15) for _ in range(21)],
     }
-    values = frame(spark, [(key, value) for key, group in groups.items() for value in group], "key string, v long")
+    values = [(key, value) for key, group in groups.items() for value in group]
+    counts = frame(spark, values, "key string, v long").groupBy("key", "v").count()
     percents = [1, 50, 90, 95, 100]
     expected = [
         (key, *(sorted(group)[math.ceil(len(group) * percent / 100) - 1] for percent in percents))
         for key, group in groups.items()
     ]
-    assert_same_rows(rows(exact_percentiles(values.groupBy("key", "v").count(), "key", "v", percents)), expected)
+    assert_same_rows(rows(exact_percentiles(counts, ["key"], "v", percents)), expected)
 
 
 def test_the_greatest_row_puts_nan_first_and_null_last(spark):

@@ -6,7 +6,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from moodline.operators.records import decode_records, encode_records, split_valid_records, stamp_posts
+from moodline.operators.records import (
+    decode_records,
+    encode_records,
+    explode_fields,
+    split_valid_records,
+    stamp_posts,
+)
 from moodline.schemas import RAW, SCORED
 from tests.support import assert_same_rows, at, envelope_frame, frame, rows
 
@@ -74,6 +80,13 @@ def test_only_a_bare_number_is_a_score(spark):
     assert_same_rows(rows(decoded, "id", "sentiment"), expected.items(), tolerance=0)
 
 
+def test_fields_are_listed_with_the_json_type_of_their_last_value(spark):
+    payloads = [r'{"a":1,"a":"5","A":NaN,"":null,"q\"":[],"o":{"a":true},"b":false}', '{"a":1} {}', "[{}]"]
+    expected = {"a": "string", "A": "number", "": "null", 'q"': "array", "o": "object", "b": "boolean"}
+    fields = explode_fields(envelope_frame(spark, payloads))
+    assert_same_rows(rows(fields, "field_name", "json_type"), expected.items())
+
+
 optional_text = st.none() | st.text() | st.sampled_from([',"sentiment":"NaN"', "\\", "\u2028\r\n\x00"])
 scored_posts = st.tuples(st.text(), optional_text, optional_text, st.none() | st.floats(), optional_text)
 
@@ -89,7 +102,8 @@ def test_decoding_undoes_encoding(spark, posts):
 
 
 def test_headers_stay_out_of_the_payload(spark):
-    envelopes = encode_records(frame(spark, [(5, 7, None)], "origin long, id int, text string"), headers=["origin"])
+    posts = frame(spark, [(5, 7, None)], "origin long, id int, text string")
+    envelopes = encode_records(posts, headers=["origin"])
     assert rows(envelopes) == [(5, "7", b'{"id":7,"text":null}')]
 
 

@@ -12,8 +12,9 @@ import pytest
 
 from moodline.archive.windows import append_batch_windows
 from moodline.monitoring.quality import spot_check_sample
-from moodline.reports import content, phases, queries, sketches, themes, trend
+from moodline.reports import attribution, content, phases, queries, sketches, themes, trend
 from moodline.schemas import RAW
+from moodline.sources.dataset import load_table
 from moodline.sources.tables import scan_window_aggregates
 from tests.support import (
     DAY,
@@ -33,7 +34,8 @@ from tests.support import (
 
 
 def tagged(spark, tag_lists):
-    return scored_frame(spark, [scoring(0, 1.0, text="".join(f"#{tag} " for tag in tags)) for tags in tag_lists])
+    texts = (" ".join(f"#{tag}" for tag in tags) for tags in tag_lists)
+    return scored_frame(spark, [scoring(0, 1.0, text=text) for text in texts])
 
 
 def themes_by_all_pairs(tag_lists):
@@ -58,8 +60,8 @@ def phases_by_trying_every_cut(means):
 
     cuts = [0, len(values)]
     while len(cuts) <= 8:
-        tries = [sorted([*cuts, new]) for new in range(len(values)) if all(abs(new - old) >= 6 for old in cuts)]
-        best = min(tries, key=cost, default=cuts)
+        allowed = [new for new in range(len(values)) if all(abs(new - old) >= 6 for old in cuts)]
+        best = min((sorted([*cuts, new]) for new in allowed), key=cost, default=cuts)
         if cost(best) >= cost(cuts):
             break
         cuts = best
@@ -71,8 +73,9 @@ def phases_by_trying_every_cut(means):
 
 def test_a_time_range_is_half_open_in_order_and_can_skip_folders(spark, folder):
     append_batch_windows(scored_frame(spark, [scoring(n * 12 * HOUR, float(n)) for n in range(8)]), folder)
+    windows = scan_window_aggregates(spark, folder)
     for trust_folders in (False, True):
-        series = trend.sentiment_trend(scan_window_aggregates(spark, folder), at(DAY), iso(3 * DAY), trust_folders)
+        series = trend.sentiment_trend(windows, at(DAY), iso(3 * DAY), trust_folders)
         assert rows(series, "avg_sentiment") == [(2.0,), (3.0,), (4.0,), (5.0,)]
         assert ("PartitionFilters" in physical_plan(series)) == trust_folders
 
@@ -127,6 +130,12 @@ def test_a_copied_post_full_of_hashtags_gives_one_link_per_hashtag(spark):
     assert sorted(links) == [("t0000", f"t{number:04}") for number in range(1, 3000)]
 
 
+def test_the_contributions_of_all_hashtags_add_up_to_the_days_shift(spark, data_dir):
+    contributions = attribution.hashtag_contributions(load_table(spark, data_dir, "scored_posts"))
+    days = rows(contributions.groupBy("day", "day_shift").sum("contribution"))
+    assert days and all(total == pytest.approx(shift) for _, shift, total in days)
+
+
 def test_quantiles_are_values_within_one_percent_of_their_rank(spark, data_dir):
     groups = defaultdict(list)
     for _, written, _, score, scored in stored_rows(data_dir, "scored_posts"):

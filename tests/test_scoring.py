@@ -45,7 +45,8 @@ def test_requests_take_the_callers_wording(spark):
 def test_replies_update_only_days_with_an_answered_post_and_can_be_applied_twice(spark, folder):
     other_day = {**scoring(0, 1.0, "b"), "timestamp": iso(DAY)}
     undated = {**scoring(0, 1.0), "timestamp": None}
-    bulk.store_updatable(scored_frame(spark, [scoring(0, 1.0), scoring(0, 1.0, None), other_day, undated]), folder)
+    posts = scored_frame(spark, [scoring(0, 1.0), scoring(0, 1.0, None), other_day, undated])
+    bulk.store_updatable(posts, folder)
     untouched = data_files(f"{folder}/created_on=2024-01-02")
     calls = [reply(1, "a", "2"), reply(2, "a", "3"), reply(3, "a", "4", error="timeout"), reply(4, None, "5")]
     replies = frame(spark, [*calls, reply(5, "b", "6", model="small")], MODEL_REPLIES)

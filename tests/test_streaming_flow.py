@@ -10,19 +10,29 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.listener import QueryProgressEvent
 from pyspark.sql.types import StringType
 
 from moodline.models.standin import StandInScorer, StandInWriter
 from moodline.operators.inference import FALLBACK_TEXT
 from moodline.operators.records import decode_records
-from moodline.schemas import PROMPTS, RAW, SCORED, schema_of
+from moodline.schemas import PROMPTS, RAW, REJECTED, SCORED, schema_of
 from moodline.sources.catalog import database_for, register_tables
-from moodline.sources.streams import Stream, follow_files, from_kafka, read_retained, read_stream_earliest, to_kafka
+from moodline.sources.streams import (
+    Stream,
+    follow_files,
+    from_kafka,
+    read_retained,
+    read_stream_earliest,
+    to_kafka,
+)
 from moodline.sources.tables import scan_window_aggregates
 from moodline.streaming import publishers, queries
 from moodline.streaming.aggregator import replay_safe_writer, start_aggregator
 from moodline.streaming.archiver import archive_stream
 from moodline.streaming.flow import sentiment_pipeline
+from moodline.streaming.progress import ProgressLog
+from moodline.streaming.redrive import start_redrive
 from moodline.streaming.rehearsal import FailsOnce
 from moodline.streaming.runner import await_all, publish_stream
 from moodline.streaming.scorer import start_scorer
@@ -62,6 +72,10 @@ def means(spark, folder):
     return sorted(rows(scan_window_aggregates(spark, f"{folder}/data"), "window_start", "avg_sentiment"))
 
 
+def drain_flow(spark, feed, model, folder, database):
+    await_all(*sentiment_pipeline(spark, feed.stream, model, folder, clock="arrival_ts", database=database))
+
+
 def failing_publish(envelopes, *args):
     return publish_stream(envelopes.withColumn("data", F.raise_error("sink is down").cast("binary")), *args)
 
@@ -69,7 +83,9 @@ def failing_publish(envelopes, *args):
 def test_every_prompt_becomes_one_published_post(spark, data_dir):
     posts = rows(queries.generate_and_publish_posts(spark, data_dir))
     expected = [
-        (number, FALLBACK_TEXT, True) if text is None or text.startswith("not bad") else (number, text.strip(), False)
+        (number, FALLBACK_TEXT, True)
+        if text is None or text.startswith("not bad")
+        else (number, text.strip(), False)
         for number, text in stored_rows(data_dir, "post_prompts", "prompt_id", "user_prompt")
     ]
     assert_same_rows([(number, text, failed) for number, *_, text, failed in posts], expected)
@@ -81,7 +97,8 @@ def test_every_prompt_becomes_one_published_post(spark, data_dir):
 
 def test_a_failed_publish_loses_no_post_and_buys_none_twice(spark, tmp_path, sink, folder, monkeypatch):
     frame(spark, [(1, None, "one"), (2, None, "two")], PROMPTS).write.parquet(str(tmp_path / "prompts"))
-    prompts, model = follow_files(spark, str(tmp_path / "prompts"), PROMPTS), Recorded(tmp_path, StandInWriter())
+    prompts = follow_files(spark, str(tmp_path / "prompts"), PROMPTS)
+    model = Recorded(tmp_path, StandInWriter())
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="sink is down"):
         patch.setattr(publishers, "publish_stream", failing_publish)
         await_all(*publishers.start_generator(prompts, model, sink, folder))
@@ -99,7 +116,9 @@ def test_republishing_is_an_exact_round_trip(spark, data_dir):
     assert all(key == id for key, _, id, *_ in records)
 
 
-def test_republishing_resumes_after_a_failure_and_quarantines_posts_without_id(spark, sink, folder, monkeypatch):
+def test_republishing_resumes_after_a_failure_and_quarantines_posts_without_id(
+    spark, sink, folder, monkeypatch
+):
     scored_frame(spark, [scoring(0, math.nan), scoring(0, 1.0, id=None)]).write.parquet(f"{folder}/archive")
     posts = follow_files(spark, f"{folder}/archive", SCORED)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
@@ -108,7 +127,8 @@ def test_republishing_resumes_after_a_failure_and_quarantines_posts_without_id(s
     assert spark.streams.active == []
     await_all(*publishers.start_republisher(posts, sink, folder))
     assert_same_rows(published(spark, sink, "id", "sentiment"), [("a", math.nan)])
-    assert rows(spark.read.parquet(f"{folder}/rejected"), "sentiment", "reject_reason") == [(1.0, "missing_id")]
+    rejected = spark.read.parquet(f"{folder}/rejected")
+    assert rows(rejected, "sentiment", "reject_reason") == [(1.0, "missing_id")]
 
 
 def test_the_scorer_publishes_every_valid_record(spark, data_dir):
@@ -119,7 +139,8 @@ def test_the_scorer_publishes_every_valid_record(spark, data_dir):
         except ValueError:
             continue
         if isinstance(post, dict) and None not in (post.get("id"), post.get("text")):
-            expected.append((post["id"], post["id"], post.get("timestamp"), post["text"], stand_in_score(post["text"])))
+            id, text = post["id"], post["text"]
+            expected.append((id, id, post.get("timestamp"), text, stand_in_score(text)))
     records = rows(queries.score_post_stream(spark, data_dir))
     assert_same_rows([record[:5] for record in records], expected)
     assert all(re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", record[5]) for record in records)
@@ -127,7 +148,8 @@ def test_the_scorer_publishes_every_valid_record(spark, data_dir):
 
 def test_a_restarted_scorer_neither_loses_nor_repeats(spark, tmp_path, feed, sink, folder):
     model = Recorded(tmp_path)
-    for batch in ([{"id": "a", "text": "great rally", "sentiment": -1}, "{cut"], [{"id": 7, "text": "not bad"}, {}]):
+    first = [{"id": "a", "text": "great rally", "sentiment": -1}, "{cut"]
+    for batch in (first, [{"id": 7, "text": "not bad"}, {}]):
         feed.send(*batch)
         await_all(*start_scorer(spark, model, feed.stream, sink, folder))
     await_all(*start_scorer(spark, model, feed.stream, sink, folder))
@@ -137,7 +159,9 @@ def test_a_restarted_scorer_neither_loses_nor_repeats(spark, tmp_path, feed, sin
     assert sorted(rejected) == [(b"{cut", "malformed"), (b"{}", "missing_id")]
 
 
-@pytest.mark.parametrize(("first", "ids"), [(at(10), ["at tip", "while stopped"]), (None, ["at tip", "old", "while stopped"])])
+@pytest.mark.parametrize(
+    ("first", "ids"), [(at(10), ["at tip", "while stopped"]), (None, ["at tip", "old", "while stopped"])]
+)
 def test_the_starting_point_applies_to_the_first_start_only(spark, feed, sink, folder, first, ids):
     feed.send({"id": "old", "text": ""}, arrival=9.999999)
     feed.send({"id": "at tip", "text": ""}, arrival=10)
@@ -156,6 +180,22 @@ def test_further_fields_travel_with_a_post_if_the_schema_names_them(spark, feed,
     assert json.loads(data)["lang"] == "en"
 
 
+def test_a_redrive_mends_what_it_can_once_and_keeps_the_rest(spark, sink, folder):
+    quarantined = [
+        ("None", '{"ID":"a","Text":"other","text":"own","created_at":"then"}', "missing_id"),
+        ("b", '{"id":null,"text":5}', "missing_id"),
+        ("c", '{"id":"c","body":"unknown name"}', "missing_text"),
+        ("None", '{"text":"no id anywhere"}', "missing_id"),
+        ("d", '{"id":"d","text":"whole"} and more', "malformed"),
+    ]
+    records = [(n, "shard", key, data.encode(), at(0), why) for n, (key, data, why) in enumerate(quarantined)]
+    frame(spark, records, REJECTED).write.parquet(f"{folder}/quarantine")
+    for _ in range(2):
+        await_all(*start_redrive(follow_files(spark, f"{folder}/quarantine", REJECTED), sink, folder))
+    assert sorted(published(spark, sink, *RAW.names)) == [("a", "then", "own"), ("b", None, "5")]
+    assert sorted(rows(spark.read.parquet(f"{folder}/rejected"))) == records[2:]
+
+
 def test_a_second_producer_is_refused_rather_than_silently_skipped(spark, feed, sink, folder):
     feed.send({})
     await_all(publish_stream(read_stream_earliest(spark, feed.stream), sink, f"{folder}/one"))
@@ -180,7 +220,7 @@ def test_the_archive_holds_each_object_once_on_one_line_with_all_fields(spark, f
     assert sorted(rows(spark.read.parquet(f"{folder}/rejected"), "data")) == [(b"[1]",), (b"\xff",)]
 
 
-def test_late_records_are_dropped_in_a_running_query(spark, feed, folder):
+def test_late_records_are_dropped_and_logged_in_a_running_query(spark, feed, folder, caplog):
     query = start_aggregator(spark, feed.stream, folder, interval="0 seconds")
     try:
         for batch in LATE_AND_OUT_OF_ORDER:
@@ -189,6 +229,9 @@ def test_late_records_are_dropped_in_a_running_query(spark, feed, folder):
     finally:
         query.stop()
     assert means(spark, folder) == [(at(0), 3.0), (at(60), 1.0)]
+    for progress in query.recentProgress:
+        ProgressLog().onQueryProgress(QueryProgressEvent(progress))
+    assert caplog.text.count("at least 1 records came too late") == 1
 
 
 def test_restarts_keep_the_watermark_and_the_open_windows(spark, feed, folder):
@@ -234,7 +277,7 @@ def test_the_whole_flow_fills_three_tables_and_resumes(spark, tmp_path, feed, fo
     model, database = Recorded(tmp_path), database_for(folder)
     for arrival, text in ((0, "great rally"), (100, "awful crash"), (200, "good start")):
         feed.send({"id": str(arrival), "text": text}, {"text": "no id"}, "oops", arrival=arrival)
-        await_all(*sentiment_pipeline(spark, feed.stream, model, folder, clock="arrival_ts", database=database))
+        drain_flow(spark, feed, model, folder, database)
     register_tables(spark, database, folder)
     assert spark.table(f"{database}.raw_posts").count() == 6
     scores = rows(spark.sql(f"SELECT id, sentiment FROM {database}.scored_posts ORDER BY id"))
@@ -252,7 +295,7 @@ def test_a_new_catalog_reads_what_an_earlier_run_of_the_flow_wrote(spark, feed,
     feed.send({"id": "a", "text": "great rally"})
     feed.send({"id": "b", "text": ""}, arrival=100)
     first, second = database_for(folder), database_for(folder) + "_again"
-    await_all(*sentiment_pipeline(spark, feed.stream, StandInScorer(), folder, clock="arrival_ts", database=first))
+    drain_flow(spark, feed, StandInScorer(), folder, first)
     register_tables(spark, second, folder)
     assert rows(spark.table(f"{second}.window_aggregates")) == [(at(0), at(60), 8.5, date(2024, 1, 1))]
     assert spark.table(f"{second}.scored_posts").schema == SCORED

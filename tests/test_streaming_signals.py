@@ -12,11 +12,22 @@ from pyspark.errors import StreamingQueryException
 from moodline.sources import mutable
 from moodline.sources.streams import read_stream_earliest
 from moodline.sources.tables import replace_partitions
-from moodline.streaming import serving, signals
+from moodline.streaming import runner, serving, signals
 from moodline.streaming.alerts import read_alerts, start_alerts
 from moodline.streaming.runner import await_all
 from moodline.streaming.watchdog import read_overdue_posts, start_watchdog, unanswered
-from tests.support import DAY, Feed, assert_same_rows, at, data_files, frame, rows, scored_frame, scoring
+from tests.support import (
+    DAY,
+    Feed,
+    assert_same_rows,
+    at,
+    data_files,
+    forget_last_commit,
+    frame,
+    rows,
+    scored_frame,
+    scoring,
+)
 
 
 @pytest.fixture
@@ -31,14 +42,6 @@ def run_signal(spark, feed, folder, signal, batches, time="window_start"):
     return sorted(rows(spark.read.parquet(f"{folder}/data").drop("date")))
 
 
-def forget_last_commit(folder):
-    """Make the next start replay the last batch, as after a crash between writing and committing it."""
-    commits = Path(folder, "checkpoint", "commits")
-    last = max(int(file.name) for file in commits.glob("[0-9]*"))
-    (commits / str(last)).unlink()
-    (commits / f".{last}.crc").unlink(missing_ok=True)
-
-
 def test_copies_count_once_across_restarts_for_as_long_as_their_window_is_open(spark, feed, folder):
     respelled = json.dumps({**scoring(1, 2), "processed_timestamp": "2024-01-01T02:00:01+02:00"}, indent=1)
     batches = [
@@ -50,6 +53,13 @@ def test_copies_count_once_across_restarts_for_as_long_as_their_window_is_open(s
     assert run_signal(spark, feed, folder, signals.deduplicated_windows, batches) == [(at(0), at(60), 3, 3.0)]
 
 
+def test_on_a_cluster_state_is_kept_on_disk_and_restored_from_its_changelog(spark, feed, folder, monkeypatch):
+    monkeypatch.setattr(runner, "is_local", lambda _: False)
+    batches = [[scoring(1, 2)], [scoring(1, 2), scoring(2, 4), scoring(90, 0)]]
+    assert run_signal(spark, feed, folder, signals.deduplicated_windows, batches) == [(at(0), at(60), 2, 3.0)]
+    assert list(Path(folder, "checkpoint", "state").rglob("*.changelog"))
+
+
 def test_sliding_windows_stay_open_across_a_restart(spark, feed, folder):
     batches = [[scoring(10, 1)], [scoring(70, 42)], [scoring(150, 0)]]
     expected = [(at(-240), at(60), 1, 1.0, 1.0, 1.0), (at(-180), at(120), 2, 21.5, 1.0, 42.0)]
@@ -68,8 +78,13 @@ def test_a_burst_spans_restarts_and_pauses_of_exactly_five_minutes(spark, feed,
 
 
 def test_an_alert_is_logged_once_and_survives_restarts_and_replays(spark, feed, folder):
-    batches = [[(0, 1), (60, -2.75), (120, -3)], [(180, -9), (240, -0.25)], [(DAY, -5), (DAY + 60, 0), (2 * DAY, -4)]]
-    for batch in [*batches, [(3 * DAY, 5)]]:
+    batches = [
+        [(0, 1), (60, -2.75), (120, -3)],
+        [(180, -9), (240, -0.25)],
+        [(DAY, -5), (DAY + 60, 0), (2 * DAY, -4)],
+        [(3 * DAY, 5)],
+    ]
+    for batch in batches:
         feed.send(*(scoring(*record) for record in batch))
         await_all(start_alerts(spark, feed.stream, folder))
     forget_last_commit(folder)
@@ -83,13 +98,17 @@ def test_an_alert_is_logged_once_and_survives_restarts_and_replays(spark, feed,
 
 def test_bucketed_matching_equals_comparing_every_post_with_every_score(spark):
     chance = random.Random(0)
-    posts = [(chance.choice("aaabcde"), chance.randrange(0, 9000, 30) + chance.choice([0, 1e-6])) for _ in range(900)]
-    scores = [(chance.choice("aabcd"), chance.randrange(0, 9000, 30) + chance.choice([0, 1e-6])) for _ in range(70)]
-    frames = (frame(spark, [(id, at(t)) for id, t in side], "id string, arrival_ts timestamp") for side in (posts, scores))
-    expected = [
-        (id, at(t)) for id, t in posts if not any(id == other and at(t - 30) <= at(s) <= at(t + 300) for other, s in scores)
-    ]
-    assert_same_rows(rows(unanswered(*frames)), expected)
+
+    def records(ids, count):
+        times = (chance.randrange(0, 9000, 30) + chance.choice([0, 1e-6]) for _ in range(count))
+        return [(chance.choice(ids), at(seconds)) for seconds in times]
+
+    def is_answered(id, arrival):
+        return any(id == other and -30 <= (time - arrival).total_seconds() <= 300 for other, time in scores)
+
+    posts, scores = records("aaabcde", 900), records("aabcd", 70)
+    overdue = unanswered(*(frame(spark, side, "id string, arrival_ts timestamp") for side in (posts, scores)))
+    assert_same_rows(rows(overdue), [post for post in posts if not is_answered(*post)])
 
 
 def test_the_watchdog_waits_for_the_slower_stream_across_restarts(spark, tmp_path, folder):
@@ -99,7 +118,8 @@ def test_the_watchdog_waits_for_the_slower_stream_across_restarts(spark, tmp_pat
         await_all(start_watchdog(spark, raw.stream, scored.stream, folder))
         return sorted(id for (id,) in rows(read_overdue_posts(spark, folder), "id"))
 
-    raw.send(*({"id": id, "text": ""} for id in ("in time", "too late", "never")), {"id": "invalid"}, arrival=0)
+    posts = [{"id": id, "text": ""} for id in ("in time", "too late", "never")]
+    raw.send(*posts, {"id": "invalid"}, arrival=0)
     raw.send("any record moves time on", arrival=5000)
     assert overdue_after_run() == []
     scored.send({"id": "in time"}, arrival=300)
@@ -132,7 +152,7 @@ def test_live_windows_are_corrected_by_late_records_and_other_days_stay_untouche
 
 
 def test_a_crash_between_dropping_a_folder_and_filling_it_loses_nothing(spark, feed, folder, monkeypatch):
-    def crash_in_the_swap(changed, path, partition_by):
+    def crash_in_the_swap(changed, path, *_):
         shutil.rmtree(f"{path}/date=2024-01-01")
         monkeypatch.setattr(mutable, "replace_partitions", replace_partitions)
         raise OSError("crashed")
@@ -148,9 +168,14 @@ def test_a_crash_between_dropping_a_folder_and_filling_it_loses_nothing(spark, f
 
 
 def test_the_latest_scoring_wins_whatever_the_order_of_arrival(spark, feed, folder):
-    archived = [scoring(10, 1.0, "tie"), scoring(10, 1.0, "stale"), scoring(10, 1.0, "moves"), scoring(5 * DAY, 1.0, "idle")]
-    archive = scored_frame(spark, [*archived, scoring(10, math.nan, "stale")])
-    first = [scoring(10, 2, "tie"), scoring(9, 2, "stale"), scoring(DAY, None, "moves", "edited"), scoring(20, 2, "new")]
+    archived = [scoring(10, 1.0, id) for id in ("tie", "stale", "moves")]
+    archive = scored_frame(spark, [*archived, scoring(5 * DAY, 1.0, "idle"), scoring(10, math.nan, "stale")])
+    first = [
+        scoring(10, 2, "tie"),
+        scoring(9, 2, "stale"),
+        scoring(DAY, None, "moves", "edited"),
+        scoring(20, 2, "new"),
+    ]
     untouched = []
     for batch in (first, [scoring(10, -3, "tie"), scoring(19, 3, "new")]):
         feed.send(*batch)
