@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from moodline.plans.workspace import materialize
 
-# A key is salted if it may hold this share of the rows, so there are at most 100 such keys.
-HOT_SHARE = 0.01
+# A join salts at most this many keys, which covers every key that holds one row in so many.
+MAX_HOT_KEYS = 100
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A test that holds for every key with at least `HOT_SHARE` of the rows, and for a few others.
+    """A test that holds for every key with one row in `MAX_HOT_KEYS` or more, and for a few others.
 
     Finding them takes one pass over the key columns and no shuffle.
     """
     key_hash = F.xxhash64(*keys)
-    (frequent_hashes,) = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()
+    (frequent_hashes,) = rows.select(key_hash.alias("key")).freqItems(["key"], 1 / MAX_HOT_KEYS).first()
     return key_hash.isin(frequent_hashes)
 
 

@@ -10,7 +10,7 @@ from moodline.models.interface import Model
 from moodline.operators.inference import score_texts
 from moodline.operators.records import is_scorable
 from moodline.operators.windows import timed
-from moodline.plans.joins import lookup_join
+from moodline.plans.joins import MAX_HOT_KEYS, lookup_join
 from moodline.plans.ranking import greatest_per_group, top_per_group
 from moodline.plans.workspace import materialize
 
@@ -57,9 +57,11 @@ def daily_sample(posts: DataFrame, size: int, seed: int) -> DataFrame:
     lots = distinct_rows.withColumn("lot", F.explode(_lowest_lots(size, seed)))
     winners = top_per_group(lots, ["day"], ["lot", "row_key"], size)
     day_sizes = distinct_rows.groupBy("day").agg(F.sum("copies").alias("post_count"))
-    drawn = materialize(winners.groupBy(*key).agg(F.count("*").alias("draws")).join(day_sizes, "day"))
+    draws = winners.groupBy(*key, "copies").agg(F.count("*").alias("draws"))
+    drawn = materialize(draws.join(day_sizes, "day"))
+    most_copied = [row.row_key for row in drawn.orderBy(F.desc("copies")).take(MAX_HOT_KEYS)]
     return (
-        rows.join(drawn, key)
+        lookup_join(rows, drawn, key, "inner", is_hot=F.col("row_key").isin(most_copied))
         .dropDuplicates(key)
         .withColumn("draw", F.explode(F.sequence(F.lit(1), "draws")))
         .select("day", "post_count", "id", "text")

@@ -36,6 +36,11 @@ class Layout:
     def aggregated(self) -> str:
         return f"{self.root}/aggregated"
 
+    @property
+    def scored_stream(self) -> str:
+        """Not a stage, but the stream that feeds the last two."""
+        return f"{self.root}/scored_stream"
+
 
 def data_folder(stage: str) -> str:
     """Where a job that was given the folder `stage` keeps its table, beside `checkpoint/`."""

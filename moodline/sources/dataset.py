@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from moodline import schemas
-from moodline.sources.streams import Stream, follow_files
+from moodline.sources.catalog import Layout, data_folder
+from moodline.sources.files import FilePath
+from moodline.sources.streams import Stream, follow_files, read_retained
+from moodline.sources.tables import scan_raw_posts, scan_scored_posts, scan_stored_windows
 
 TABLES = {
     "raw_stream": schemas.ENVELOPE,
@@ -15,6 +18,12 @@ TABLES = {
     "model_replies": schemas.MODEL_REPLIES,
     "post_prompts": schemas.PROMPTS,
 }
+_IN_FLOW = {
+    "raw_posts": lambda spark, layout: scan_raw_posts(spark, data_folder(layout.raw)),
+    "scored_posts": lambda spark, layout: scan_scored_posts(spark, data_folder(layout.scored)),
+    "stored_windows": lambda spark, layout: scan_stored_windows(spark, data_folder(layout.aggregated)),
+    "scored_stream": lambda spark, layout: read_retained(spark, Stream(layout.scored_stream)),
+}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -22,8 +31,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    """A table with its declared schema. The root folder of the whole flow serves for the four it holds."""
+    path = table_path(data_dir, name)
+    if name in _IN_FLOW and not FilePath(spark, path).exists():
+        layout = Layout(str(data_dir))
+        if FilePath(spark, layout.scored).exists():
+            return _IN_FLOW[name](spark, layout)
+    return spark.read.schema(TABLES[name]).parquet(path)
 
 
 def follow_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

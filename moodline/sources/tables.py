@@ -19,6 +19,8 @@ from moodline.plans.columns import with_once
 from moodline.schemas import RAW, SCORED, STORED_WINDOWS
 from moodline.sources.files import SINK_LOG, FilePath
 
+_DATE_WRITERS = 8
+
 
 def scan_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Each non-blank `line` under a folder, whether it is `readable`, and the schema's fields.
@@ -80,9 +82,10 @@ def write_date_partitioned(windows: DataFrame, path: str) -> None:
 def by_date(windows: DataFrame) -> DataFrame:
     """Bring each date's windows together, so that a folder gets one file.
 
-    The clock bounds a date's windows whatever the number of posts, so no date can be hot.
+    The clock bounds a date's windows whatever the number of posts, so no date can be hot and a few tasks
+    can write years of them.
     """
-    return windows.repartition(windows.sparkSession.sparkContext.defaultParallelism, "date")
+    return windows.repartition(_DATE_WRITERS, "date")
 
 
 def replace_partitions(

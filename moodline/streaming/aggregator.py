@@ -14,7 +14,13 @@ from moodline.operators.windows import (
 from moodline.sources.files import FilePath
 from moodline.sources.streams import Stream, read_stream_earliest
 from moodline.sources.tables import by_date, write_batch
-from moodline.streaming.runner import BatchWriter, append_by_date, checkpoint_folder, write_nonempty_batches
+from moodline.streaming.runner import (
+    BatchWriter,
+    append_by_date,
+    checkpoint_folder,
+    few_state_partitions,
+    write_nonempty_batches,
+)
 
 
 def start_aggregator(
@@ -35,9 +41,10 @@ def start_aggregator(
     records = timed_records(read_stream_earliest(spark, source), "sentiment")
     counts = [F.count("*").alias("record_count")] if with_counts else []
     windows = flatten_window(stream_window_avg(records, seconds, delay, *counts))
-    if writer is None:
-        return append_by_date(windows, folder, interval)
-    return write_nonempty_batches(windows, writer, checkpoint_folder(folder), interval)
+    with few_state_partitions(spark):
+        if writer is None:
+            return append_by_date(windows, folder, interval)
+        return write_nonempty_batches(windows, writer, checkpoint_folder(folder), interval)
 
 
 def replay_safe_writer(spark: SparkSession, path: str) -> BatchWriter:

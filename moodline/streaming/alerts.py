@@ -15,7 +15,7 @@ from moodline.plans.prefix import with_earlier_in_series
 from moodline.sources.catalog import data_folder
 from moodline.sources.streams import Stream, read_stream_earliest
 from moodline.sources.tables import open_table, write_batch
-from moodline.streaming.runner import checkpoint_folder, write_nonempty_batches
+from moodline.streaming.runner import checkpoint_folder, few_state_partitions, write_nonempty_batches
 
 _LOG = "window_start timestamp, event string, record_count bigint, avg_sentiment double, batch_id bigint"
 
@@ -44,7 +44,8 @@ def start_alerts(
         active = earlier.agg(F.max_by("event", "window_start")).first()[0] == "raised"
         write_batch(alert_changes(batch, raise_at, clear_at, active), data_folder(folder), batch_id)
 
-    return write_nonempty_batches(with_bounds(windows), log_changes, checkpoint_folder(folder), interval)
+    with few_state_partitions(spark):
+        return write_nonempty_batches(with_bounds(windows), log_changes, checkpoint_folder(folder), interval)
 
 
 def alert_changes(windows: DataFrame, raise_at: float, clear_at: float, active: bool = False) -> DataFrame:

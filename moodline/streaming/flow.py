@@ -33,7 +33,7 @@ def sentiment_pipeline(
     archive leaves out, and the scored stream carries nothing but the scorer's own JSON.
     """
     layout = Layout(root)
-    scored = Stream(f"{root}/scored_stream")
+    scored = Stream(layout.scored_stream)
     register_tables(spark, database, root)
     raw_objects, _ = split_objects(read_stream_earliest(spark, source))
     upstream = [

@@ -1,6 +1,7 @@
 """Starting checkpointed streaming queries, the sinks they write to, and waiting for them."""
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ Sink = Callable[[DataStreamWriter], DataStreamWriter]
 BatchWriter = Callable[[DataFrame, int], None]
 
 _POLL_SECONDS = 1
+_CORES_PER_STATE_PARTITION = 64
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _PLAIN_RENAMES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
@@ -107,6 +109,16 @@ def write_nonempty_batches(
     )
 
 
+def few_state_partitions(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which to start a query whose only state is one row per window.
+
+    Every state partition writes files in every batch. Such a query has a handful of open windows, which
+    reach it already aggregated, so the session's shuffle width would mean thousands of empty files.
+    """
+    partitions = max(2, spark.sparkContext.defaultParallelism // _CORES_PER_STATE_PARTITION)
+    return session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)})
+
+
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
     running = list(queries)

@@ -25,7 +25,7 @@ from moodline.sources.files import FilePath
 from moodline.sources.mutable import MutableTable
 from moodline.sources.streams import Stream, read_stream_earliest
 from moodline.sources.tables import open_table, replace_partitions
-from moodline.streaming.runner import checkpoint_folder, write_nonempty_batches
+from moodline.streaming.runner import checkpoint_folder, few_state_partitions, write_nonempty_batches
 
 LIVE_WINDOWS = schema_of(
     window_start=TimestampType(),
@@ -64,7 +64,8 @@ def start_live_windows(
     def upsert(changed_windows: DataFrame, batch_id: int) -> None:
         table.upsert(changed_windows, key="window_start")
 
-    return write_nonempty_batches(dated, upsert, checkpoint_folder(folder), interval, output_mode="update")
+    with few_state_partitions(spark):
+        return write_nonempty_batches(dated, upsert, checkpoint_folder(folder), interval, "update")
 
 
 def read_live_windows(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,11 +31,15 @@ def test_window_length_and_lateness_are_arguments(spark, tmp_path, folder):
     assert rows(scan_window_aggregates(spark, f"{folder}/data").drop("date")) == [(at(0), at(10), 1.5)]
 
 
-def test_the_flow_declares_its_tables_in_the_named_database(spark, tmp_path, folder):
+def test_the_flow_serves_sql_and_the_reports(spark, tmp_path, folder):
     feed, database = Feed(tmp_path / "in"), database_for(folder)
     feed.send({"id": "a", "text": "good start"})
     main(["flow", "--source", feed.stream.location, "--folder", folder, "--database", database, "--stand-in"])
     assert rows(spark.table(f"{database}.scored_posts"), "id", "sentiment") == [("a", 4.0)]
+    reports = all_queries()
+    assert rows(reports["weekday_hour_profile"](spark, folder), "avg_sentiment") == [(4.0,)]
+    for name in ("reconcile_raw_and_scored", "late_record_audit", "window_gaps"):
+        assert rows(reports[name](spark, folder)) == []
 
 
 def test_no_job_falls_back_to_a_stand_in_unasked(spark, folder):

@@ -8,6 +8,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import QueryProgressEvent
@@ -17,6 +18,7 @@ from moodline.models.standin import StandInScorer, StandInWriter
 from moodline.operators.inference import FALLBACK_TEXT
 from moodline.operators.records import decode_records
 from moodline.schemas import PROMPTS, RAW, REJECTED, SCORED, schema_of
+from moodline.session import session_settings
 from moodline.sources.catalog import database_for, register_tables
 from moodline.sources.streams import (
     Stream,
@@ -36,7 +38,7 @@ from moodline.streaming.redrive import start_redrive
 from moodline.streaming.rehearsal import FailsOnce
 from moodline.streaming.runner import await_all, publish_stream
 from moodline.streaming.scorer import start_scorer
-from tests.doubles import Recorded
+from tests.doubles import Recorded, RevokedAt
 from tests.support import (
     Feed,
     assert_same_rows,
@@ -171,6 +173,18 @@ def test_the_starting_point_applies_to_the_first_start_only(spark, feed, sink, f
     assert sorted(id for (id,) in published(spark, sink, "id")) == ids
 
 
+def test_a_task_that_dies_halfway_publishes_each_post_once(spark, tmp_path, feed, sink, folder):
+    def on_first_attempt(request):
+        return "post 1500" in request.prompt and TaskContext.get().attemptNumber() == 0
+
+    model = Recorded(tmp_path, RevokedAt(on_first_attempt))
+    feed.send(*({"id": number, "text": f"post {number}"} for number in range(2000)))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        await_all(*start_scorer(spark, model, feed.stream, sink, folder))
+    assert sorted(published(spark, sink, "sequence_number")) == [(number,) for number in range(2000)]
+    assert len(model.requests()) == 1501 + 2000
+
+
 def test_further_fields_travel_with_a_post_if_the_schema_names_them(spark, feed, sink, folder):
     feed.send({"id": "a", "text": "good start", "lang": "en", "client": "dropped"})
     schema = schema_of(*RAW, lang=StringType())
