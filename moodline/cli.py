@@ -19,7 +19,6 @@ from moodline.operators.windows import ALLOWED_LATENESS, WINDOW_SECONDS
 from moodline.schemas import ARCHIVE_FILES, PROMPTS, REJECTED, SCORED
 from moodline.session import build_session, configured_model
 from moodline.sources.streams import Stream, follow_files, read_stream_earliest
-from moodline.streaming import signals
 from moodline.streaming.aggregator import start_aggregator
 from moodline.streaming.alerts import start_alerts
 from moodline.streaming.archiver import archive_stream
@@ -30,17 +29,11 @@ from moodline.streaming.redrive import start_redrive
 from moodline.streaming.runner import await_all
 from moodline.streaming.scorer import start_scorer
 from moodline.streaming.serving import start_current_scores, start_live_windows
+from moodline.streaming.signals import SIGNALS
 from moodline.streaming.watchdog import start_watchdog
 
 QUERY_PACKAGES = ("streaming", "archive", "scoring", "monitoring", "reports", "learning")
 
-# Each live signal with the time column by whose day it is stored.
-SIGNALS = {
-    "deduplicated": (signals.deduplicated_windows, "window_start"),
-    "sliding": (signals.sliding_windows, "window_start"),
-    "bursts": (signals.hashtag_bursts, "last_at"),
-}
-
 _ARGUMENTS = {
     "--source": {"required": True, "help": "input stream: a folder of envelopes, or a topic"},
     "--scored": {"required": True, "help": "scored stream: a folder of envelopes, or a topic"},
@@ -122,10 +115,10 @@ def load(spark: SparkSession, args: Namespace) -> list[StreamingQuery]:
 
 
 def signal(spark: SparkSession, args: Namespace) -> list[StreamingQuery]:
-    """Store deduplicated or sliding averages, or hashtag bursts, of the scored stream."""
-    build, time = SIGNALS[args.kind]
+    """Store deduplicated or sliding averages, hashtag bursts or copy floods of the scored stream."""
+    build, start = SIGNALS[args.kind]
     rows = build(read_stream_earliest(spark, _stream(args.source, args)), delay=args.delay)
-    return [signals.start_signal(rows, args.folder, time, args.interval)]
+    return [start(rows, args.folder, interval=args.interval)]
 
 
 def alert(spark: SparkSession, args: Namespace) -> list[StreamingQuery]:

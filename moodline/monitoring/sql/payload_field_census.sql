@@ -8,7 +8,8 @@ WITH objects AS (
            CASE WHEN entry.type IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN 'number'
                 WHEN entry.type = 'VARCHAR' THEN 'string' ELSE lower(entry.type) END AS json_type
     FROM objects, json_each(doc) AS entry
-    QUALIFY row_number() OVER (PARTITION BY stream_name, sequence_number, entry.key ORDER BY entry.id DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY stream_name, sequence_number, entry.key
+                               ORDER BY entry.id DESC) = 1
 )
 SELECT stream_name, field_name, json_type,
        field_name IN ('id', 'timestamp', 'text')

@@ -5,7 +5,8 @@ WITH counts AS (
     FULL JOIN (SELECT id, count(*) AS n FROM scored_posts GROUP BY id) s USING (id)
     WHERE id IS NOT NULL
 ), altered AS (
-    SELECT s.id FROM scored_posts s ANTI JOIN raw_posts r ON r.id = s.id AND r.text IS NOT DISTINCT FROM s.text
+    SELECT s.id FROM scored_posts s
+    ANTI JOIN raw_posts r ON r.id = s.id AND r.text IS NOT DISTINCT FROM s.text
 )
 SELECT *, CASE WHEN scored_rows = 0 THEN 'unscored'
                WHEN raw_rows = 0 THEN 'no_raw_post'

@@ -8,7 +8,8 @@ WITH entries AS (
     SELECT greatest(entered, min(event_time)), -1
     FROM entries JOIN scored_archive USING (id) WHERE event_time IS NOT NULL GROUP BY id, entered
 )
-SELECT minute_start, count(*) FILTER (change > 0) AS entered_count, count(*) FILTER (change < 0) AS left_count,
+SELECT minute_start, count(*) FILTER (change > 0) AS entered_count,
+       count(*) FILTER (change < 0) AS left_count,
        (sum(sum(change)) OVER (ORDER BY minute_start))::BIGINT AS backlog
 FROM (SELECT *, date_trunc('minute', moment) AS minute_start FROM moves)
 GROUP BY minute_start

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from moodline.session import is_local
-from moodline.sources.files import SUCCESS_MARKER, FilePath
+from moodline.sources.files import MARK_SUCCESS, SUCCESS_MARKER, FilePath
 
 _RELEASED = "_RELEASED"
 
@@ -44,8 +44,7 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = path or run_folder(spark)
-    # Some clusters turn the success marker off, but it is how a resumed job knows a finished table.
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+    rows.write.options(**MARK_SUCCESS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -32,6 +32,11 @@ def sentiment_trend_for_range(
     return trend.hourly_trend(parse_windows(load_table(spark, data_dir, "stored_windows")), start, end)
 
 
+def sentiment_trend_for_chart(spark: SparkSession, data_dir: str, width: int = 400) -> DataFrame:
+    """The whole stored series thinned to the points that a chart of the given width can show."""
+    return trend.chart_points(parse_windows(load_table(spark, data_dir, "stored_windows")), width)
+
+
 def sentiment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, average sentiment and the mix of signs per hour, day and week."""
     return series.rollup(load_table(spark, data_dir, "scored_posts"))

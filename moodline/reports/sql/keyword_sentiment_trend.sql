@@ -9,6 +9,7 @@ WITH posts AS (
                ['price', 'wallet', 'café', 'hash rate', 'network fee'])) AS keyword
     FROM posts
 )
-SELECT keyword, "day", count(*) AS post_count, avg(sentiment) AS avg_sentiment, count(*) / day_total AS "share"
+SELECT keyword, "day", count(*) AS post_count, avg(sentiment) AS avg_sentiment,
+       count(*) / day_total AS "share"
 FROM matches
 GROUP BY keyword, "day", day_total

@@ -1,6 +1,7 @@
 -- Hours that lie three standard deviations or more from the 24 hours before.
 WITH hours AS (
-    SELECT date_trunc('hour', event_time) AS hour_start, count(*) AS post_count, avg(sentiment) AS avg_sentiment
+    SELECT date_trunc('hour', event_time) AS hour_start, count(*) AS post_count,
+           avg(sentiment) AS avg_sentiment
     FROM finite_scores GROUP BY 1
 )
 SELECT h.*, avg(b.avg_sentiment) AS baseline_avg, stddev_samp(b.avg_sentiment) AS baseline_stddev,

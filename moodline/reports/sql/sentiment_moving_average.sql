@@ -3,7 +3,8 @@ WITH minutes AS (
     SELECT date_trunc('minute', event_time) AS minute_start, count(*) AS n, sum(sentiment) AS total
     FROM finite_scores GROUP BY 1
 ), grid AS (
-    SELECT unnest(range(min(minute_start), max(minute_start) + INTERVAL 1 HOUR, INTERVAL 1 MINUTE)) AS minute_start
+    SELECT unnest(range(min(minute_start), max(minute_start) + INTERVAL 1 HOUR,
+                        INTERVAL 1 MINUTE)) AS minute_start
     FROM minutes
 )
 SELECT minute_start, coalesce(n, 0) AS post_count, total / n AS avg_sentiment,

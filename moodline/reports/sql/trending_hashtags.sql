@@ -8,7 +8,8 @@ WITH daily AS (
     FROM daily a LEFT JOIN daily b ON b.hashtag = a.hashtag AND b.day = a.day - 1
 )
 SELECT "day",
-       (row_number() OVER (PARTITION BY "day" ORDER BY growth DESC, post_count DESC, hashtag))::INTEGER AS "rank",
+       (row_number() OVER (PARTITION BY "day"
+                           ORDER BY growth DESC, post_count DESC, hashtag))::INTEGER AS "rank",
        hashtag, post_count, previous_count, growth, avg_sentiment
 FROM compared
 WHERE post_count > previous_count

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from moodline.functions.scores import is_finite
 from moodline.functions.times import HOUR, MICROS, instant, micros_between, period_start, utc_day
+from moodline.plans.columns import with_once
+from moodline.plans.joins import total_of
 
 Moment = datetime | str | None
 
@@ -54,3 +56,24 @@ def hourly_trend(windows: DataFrame, start: Moment, end: Moment, trust_folders:
         )
         .orderBy("hour_start")
     )
+
+
+def chart_points(windows: DataFrame, width: int, start: Moment = None, end: Moment = None) -> DataFrame:
+    """The points that a line chart `width` pixels wide needs, in time order, however long the range.
+
+    These are the first, last, lowest and highest finite mean in each `pixel` column, which draw the same
+    line as all points do (M4; Jugel and others, 2014). Averaging instead would flatten the spikes.
+    """
+    time, mean = F.col("window_start"), F.col("avg_sentiment")
+    series = windows_in_range(windows, start, end).where(is_finite(mean))
+    span = total_of(series, F.struct(F.min(time).alias("first"), F.max(time).alias("last")))
+    point, by_height = F.struct(time, mean), F.struct(mean, time)
+    corners = F.array(F.min(point), F.max(point), F.min_by(point, by_height), F.max_by(point, by_height))
+    position = micros_between("span.first", time) * width / (micros_between("span.first", "span.last") + 1)
+    return (
+        with_once(series, "span", span)
+        .groupBy(F.floor(position).cast("int").alias("pixel"))
+        .agg(F.array_distinct(corners).alias("corners"))
+        .select("pixel", F.inline("corners"))
+        .orderBy(time, mean)
+    )

@@ -14,7 +14,7 @@ from moodline.operators.records import is_scorable, split_valid_records
 from moodline.plans.workspace import Journal, materialize
 from moodline.schemas import RAW, SCORED
 from moodline.sources.catalog import data_folder
-from moodline.sources.files import FilePath
+from moodline.sources.files import MARK_SUCCESS, FilePath
 from moodline.sources.streams import follow_files
 from moodline.sources.tables import open_table
 from moodline.streaming.runner import append_files, await_all, checkpoint_folder, quarantine
@@ -103,7 +103,7 @@ def retry_scores(texts: DataFrame, model: Model, folder: str, max_attempts: int
     side_table = f"{folder}/unresolved"
     if not FilePath(texts.sparkSession, side_table).is_complete():
         # Appending also works where a stopped run left the folder without any committed file.
-        unresolved.write.parquet(side_table, mode="append")
+        unresolved.write.options(**MARK_SUCCESS).parquet(side_table, mode="append")
     return reduce(DataFrame.union, resolved, unresolved).withColumn("resolved", has_number)
 
 

@@ -6,6 +6,9 @@ from pyspark.sql import SparkSession
 SUCCESS_MARKER = "_SUCCESS"
 SINK_LOG = "_spark_metadata"
 
+# Writer options for a folder that a resumed job tests with `is_complete`. Some clusters turn the marker off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 class FilePath:
     """A local, HDFS or object-store path."""

@@ -20,7 +20,6 @@ from moodline.sources.catalog import WINDOW_TABLE, Layout, data_folder, database
 from moodline.sources.dataset import follow_table, load_table, retained_stream
 from moodline.sources.streams import Stream, read_retained
 from moodline.sources.tables import open_table, scan_raw_posts, scan_scored_posts, scan_stored_windows
-from moodline.streaming import signals
 from moodline.streaming.aggregator import replay_safe_writer, start_aggregator
 from moodline.streaming.alerts import read_alerts, start_alerts
 from moodline.streaming.archiver import archive_stream
@@ -36,6 +35,7 @@ from moodline.streaming.serving import (
     start_current_scores,
     start_live_windows,
 )
+from moodline.streaming.signals import SIGNALS
 from moodline.streaming.watchdog import read_overdue_posts, start_watchdog
 
 _AS_WRITTEN = ["avg_sentiment", "date", "window_start", "window_end"]
@@ -155,17 +155,22 @@ def sentiment_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_deduplicated_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute averages of the scored stream in which resent records count once."""
-    return _stored(signals.deduplicated_windows(follow_table(spark, data_dir, "scored_stream")))
+    return _stored_signal(spark, data_dir, "deduplicated")
 
 
 def stream_sliding_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute averages of the scored stream, one every minute."""
-    return _stored(signals.sliding_windows(follow_table(spark, data_dir, "scored_stream")))
+    return _stored_signal(spark, data_dir, "sliding")
 
 
 def stream_hashtag_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finished bursts of talk around a hashtag on the scored stream, with their size and sentiment."""
-    return _stored(signals.hashtag_bursts(follow_table(spark, data_dir, "scored_stream")), "last_at")
+    return _stored_signal(spark, data_dir, "bursts")
+
+
+def stream_copy_floods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes of the scored stream that one text floods, with the average that the other posts give."""
+    return _stored_signal(spark, data_dir, "floods")
 
 
 def stream_sentiment_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,8 +205,8 @@ def upsert_scored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_current_scores(spark, folder).select("id", "sentiment", "processed_at", "source")
 
 
-def _stored(signal: DataFrame, time: str = "window_start") -> DataFrame:
-    spark = signal.sparkSession
-    folder = run_folder(spark)
-    await_all(signals.start_signal(signal, folder, time))
+def _stored_signal(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    build, start = SIGNALS[name]
+    signal, folder = build(follow_table(spark, data_dir, "scored_stream")), run_folder(spark)
+    await_all(start(signal, folder))
     return open_table(spark, data_folder(folder), signal.schema.toDDL()).select(*signal.columns)

@@ -1,13 +1,15 @@
 """A second chance for quarantined raw records whose sender only misnamed a field or left out the id."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructType
 
 from moodline.operators.records import encode_records, is_scorable
-from moodline.schemas import RAW
+from moodline.plans.columns import with_once
+from moodline.schemas import RAW, schema_of
 from moodline.sources.streams import Stream
 from moodline.streaming.runner import checkpoint_folder, publish_stream, quarantine
 
@@ -45,14 +47,16 @@ def mend_records(rejected: DataFrame, spellings: Spellings = OTHER_SPELLINGS) ->
 
     Nothing is guessed from a malformed payload, since a cut-off text would be scored as if it were whole.
     """
-    names = {field: [field, *spellings.get(field, ())] for field in RAW.names}
-    # Spark's column names ignore case, so "id" and "ID" are read into numbered columns.
-    slots = {name: f"_{field}_{place}" for field in names for place, name in enumerate(names[field])}
+    choices = {field: [field, *spellings.get(field, ())] for field in RAW.names}
+    names = [name for field in RAW.names for name in choices[field]]
+    # The parser tells "id" from "ID" but Spark's column names do not, so a cast numbers the fields.
+    slots = {name: f"slot_{number}" for number, name in enumerate(names)}
     payload = F.when(F.col("reject_reason") != "malformed", F.col("data").cast("string"))
-    fields = {field: F.coalesce(*(slots[name] for name in names[field])) for field in names}
+    found = F.from_json(payload, _strings(names)).cast(_strings(slots.values()))
+    fields = {field: F.coalesce(*(f"_found.{slots[name]}" for name in choices[field])) for field in choices}
     fields["id"] = F.coalesce(fields["id"], F.nullif("partition_key", F.lit(NO_KEY)))
-    return (
-        rejected.select("*", F.json_tuple(payload, *slots).alias(*slots.values()))
-        .withColumns(fields)
-        .drop(*slots.values())
-    )
+    return with_once(rejected, "_found", found).withColumns(fields).drop("_found")
+
+
+def _strings(names: Iterable[str]) -> StructType:
+    return schema_of(**dict.fromkeys(names, StringType()))

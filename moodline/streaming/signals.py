@@ -1,10 +1,12 @@
-"""Further live signals from the scored stream: deduplicated and sliding averages, and hashtag bursts.
+"""Further live signals from the scored stream: deduplicated and sliding averages, bursts and floods.
 
 Each function turns envelopes into a stream of finished rows for `start_signal` to store. All of them
 aggregate before their shuffle, so a flood of copies, one crowded minute or one popular hashtag reaches its
 state partition as a few partial results per task.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,7 +20,7 @@ from moodline.operators.windows import (
     limit_lateness,
     with_bounds,
 )
-from moodline.streaming.runner import append_by_date
+from moodline.streaming.runner import append_by_date, few_state_partitions
 
 
 def deduplicated_windows(
@@ -76,8 +78,57 @@ def hashtag_bursts(
     )
 
 
+def copy_floods(
+    envelopes: DataFrame,
+    seconds: int = WINDOW_SECONDS,
+    min_copies: int = 3,
+    min_share: float = 0.2,
+    delay: str = ALLOWED_LATENESS,
+) -> DataFrame:
+    """The windows in which the most frequent text has `min_copies` and `min_share` of the records.
+
+    Such a window shows a campaign or a writer stuck on its fallback, and `avg_without` is the mean that it
+    would have had otherwise. Of equally frequent texts the smallest is named.
+    """
+    duration = f"{seconds} seconds"
+    records = limit_lateness(finite_records(envelopes, "text").where(F.col("text").isNotNull()), delay)
+    copies, total = F.col("copies"), F.col("total")
+    top = F.min(F.struct((-copies).alias("order"), "text", copies, total))
+    windows = (
+        records.groupBy(F.window("event_time", duration), "text")
+        .agg(F.count("*").alias("copies"), F.sum("sentiment").alias("total"))
+        .groupBy(F.window("window", duration))
+        .agg(F.sum(copies).alias("records"), F.sum(total).alias("total"), top.alias("top"))
+    )
+    others = F.col("records") - F.col("top.copies")
+    floods = windows.select(
+        "window",
+        "top.text",
+        "top.copies",
+        (F.col("top.copies") / F.col("records")).alias("share"),
+        (total / F.col("records")).alias("avg_sentiment"),
+        F.try_divide(total - F.col("top.total"), others).alias("avg_without"),
+    )
+    return with_bounds(floods.where((copies >= min_copies) & (F.col("share") >= min_share)))
+
+
 def start_signal(
     signal: DataFrame, folder: str, time: str = "window_start", interval: str | None = None
 ) -> StreamingQuery:
     """Append each finished row once to a Parquet table in `folder`, partitioned by the day of `time`."""
     return append_by_date(signal.withColumn("date", utc_day(time)), folder, interval, "parquet")
+
+
+def start_window_signal(signal: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+    """Like `start_signal`, for a signal whose state is one row per window, not per post or hashtag."""
+    with few_state_partitions(signal.sparkSession):
+        return start_signal(signal, folder, interval=interval)
+
+
+# Each signal by name, with the way to start it.
+SIGNALS = {
+    "deduplicated": (deduplicated_windows, start_signal),
+    "sliding": (sliding_windows, start_window_signal),
+    "bursts": (hashtag_bursts, partial(start_signal, time="last_at")),
+    "floods": (copy_floods, start_signal),
+}

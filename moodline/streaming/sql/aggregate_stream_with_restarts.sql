@@ -4,7 +4,8 @@ WITH records AS (
     FROM scored_records WHERE event_time IS NOT NULL
 ), progress AS (
     SELECT delivery,
-           max(max(event_time)) OVER (ORDER BY delivery ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+           max(max(event_time)) OVER (ORDER BY delivery
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
     FROM records GROUP BY delivery
 )
 SELECT window_start, window_start + INTERVAL 1 MINUTE AS window_end,

@@ -4,7 +4,8 @@ WITH uses AS (
 ), pauses AS (
     SELECT *, event_time - lag(event_time) OVER (PARTITION BY hashtag ORDER BY event_time) AS pause FROM uses
 ), runs AS (
-    SELECT *, count(*) FILTER (pause > INTERVAL 300 SECOND) OVER (PARTITION BY hashtag ORDER BY event_time) AS run
+    SELECT *, count(*) FILTER (pause > INTERVAL 300 SECOND)
+              OVER (PARTITION BY hashtag ORDER BY event_time) AS run
     FROM pauses
 )
 SELECT hashtag, min(event_time) AS first_at, max(event_time) AS last_at,

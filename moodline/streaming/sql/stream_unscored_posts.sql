@@ -1,4 +1,4 @@
--- Valid raw records, old enough to judge, with no scored record of their id near their arrival.
+-- Valid raw records, old enough to be due, with no scored record of their id near their arrival.
 SELECT sequence_number, shard_id, id, arrived AS arrival_ts
 FROM raw_records post
 WHERE id IS NOT NULL AND text IS NOT NULL

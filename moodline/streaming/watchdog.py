@@ -26,14 +26,14 @@ _OVERDUE = "sequence_number bigint, shard_id string, id string, arrival_ts times
 
 @dataclass(frozen=True)
 class Patience:
-    """In seconds: how `early` and how `late` a score may arrive, and when a post is `judged_after`.
+    """In seconds: how `early` and how `late` a score may arrive, and when a post is `due_after`.
 
     The margin between the last two is how far a stream may be out of arrival order.
     """
 
     early: int = 30
     late: int = 300
-    judged_after: int = 600
+    due_after: int = 600
 
 
 DEFAULT_PATIENCE = Patience()
@@ -53,7 +53,7 @@ def start_watchdog(
     """
     journal = Journal(spark, f"{folder}/waiting")
 
-    def judge(batch: DataFrame, batch_id: int) -> None:
+    def report(batch: DataFrame, batch_id: int) -> None:
         arrivals = _with_waiting(batch, batch_id, journal)
         cutoff = _cutoff_micros(arrivals, patience)
         if cutoff is None:
@@ -66,7 +66,7 @@ def start_watchdog(
         needed_from = F.when(is_score, cutoff - patience.early * MICROS).otherwise(cutoff)
         journal.keep(batch_id, arrivals.where(arrived >= needed_from))
 
-    return write_nonempty_batches(_arrivals(spark, raw, scored), judge, checkpoint_folder(folder), interval)
+    return write_nonempty_batches(_arrivals(spark, raw, scored), report, checkpoint_folder(folder), interval)
 
 
 def unanswered(posts: DataFrame, scores: DataFrame, patience: Patience = DEFAULT_PATIENCE) -> DataFrame:
@@ -117,6 +117,6 @@ def _with_waiting(batch: DataFrame, batch_id: int, journal: Journal) -> DataFram
 
 
 def _cutoff_micros(arrivals: DataFrame, patience: Patience) -> int | None:
-    """Posts that arrived before this can be judged; None until both streams have delivered something."""
+    """Posts that arrived before this are due; None until both streams have delivered something."""
     tips = arrivals.groupBy("is_score").agg(F.max(F.unix_micros("arrival_ts")).alias("tip")).take(2)
-    return min(row.tip for row in tips) - patience.judged_after * MICROS if len(tips) == 2 else None
+    return min(row.tip for row in tips) - patience.due_after * MICROS if len(tips) == 2 else None

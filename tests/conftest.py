@@ -13,6 +13,9 @@ def spark():
         "spark.master": "local[*,2]",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # Thousands of tiny jobs never repay the optimizing compiler's work.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
         # Half an hour off UTC, with a daylight-saving change inside the data: any reliance on it shows.
         "spark.sql.session.timeZone": "America/St_Johns",

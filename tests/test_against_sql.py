@@ -1,5 +1,8 @@
 """Every query whose result SQL can state, against that statement run by DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache
+
 import duckdb
 import pytest
 
@@ -23,19 +26,38 @@ def data_sets(data_dir, tmp_path_factory):
     }
 
 
+@pytest.fixture(scope="module")
+def runs_of(spark, data_sets):
+    """Runs a query over all data sets at once, each in a session of its own, since small jobs mostly wait."""
+
+    def run(name, data_dir):
+        return QUERIES[name](spark.newSession(), data_dir).toArrow()
+
+    @lru_cache(maxsize=1)
+    def runs(name):
+        with ThreadPoolExecutor() as pool:
+            return {data_set: pool.submit(run, name, path) for data_set, path in data_sets.items()}
+
+    return runs
+
+
 @pytest.mark.parametrize("data_set", ["given", "hostile", "empty"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_statement(spark, data_sets, name, data_set):
+def test_query_equals_its_statement(runs_of, data_sets, name, data_set):
     with duckdb.connect() as database:
         for table in TABLES:
             database.execute(f"CREATE VIEW {table} AS FROM '{table_path(data_sets[data_set], table)}'")
         expected = database.sql(statement_for(QUERIES[name])).to_arrow_table()
-    result = QUERIES[name](spark, data_sets[data_set])
-    assert result.columns == expected.column_names
+    result = runs_of(name)[data_set].result()
+    assert result.column_names == expected.column_names
     assert_same_rows(rows(result), rows(expected))
     assert expected.num_rows or data_set == "empty"
 
 
+def test_those_sessions_keep_the_awkward_time_zone(spark):
+    assert spark.newSession().conf.get("spark.sql.session.timeZone") == "America/St_Johns"
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - {*STATED, *TRAINED}))
 def test_other_queries_return_nothing_for_nothing(spark, data_sets, name):
     assert rows(QUERIES[name](spark, data_sets["empty"])) == []

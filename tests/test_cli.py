@@ -1,3 +1,5 @@
+"""The command line, run in this process. Prompts and posts are made up for the tests."""
+
 import pytest
 
 from moodline.cli import all_queries, main

@@ -1,3 +1,5 @@
+"""Column expressions for times, text and scores."""
+
 import math
 import sys
 from datetime import date, datetime

@@ -1,3 +1,5 @@
+"""Calling a model from Spark. Prompts and answers are made up for the tests."""
+
 import time
 from datetime import UTC, datetime
 

@@ -1,3 +1,5 @@
+"""Changing a partitioned table in place, also when the job dies halfway."""
+
 import shutil
 from pathlib import Path
 

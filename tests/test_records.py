@@ -1,3 +1,5 @@
+"""Posts on the wire. Broken and mistyped payloads here are made up for the tests."""
+
 import json
 import math
 import uuid
@@ -17,7 +19,7 @@ from moodline.schemas import RAW, SCORED
 from tests.support import assert_same_rows, at, envelope_frame, frame, rows
 
 # Made up for the test: sound and deliberately broken payloads, each with the reason it must be given.
-JUDGED = [
+WITH_REASONS = [
     ('{"id":"a","timestamp":"2024-01-01T00:00:00","text":"ok"}', None),
     ('{"id":"","text":""}', None),
     ('{"id":7,"text":5}', None),
@@ -48,10 +50,11 @@ JUDGED = [
 
 
 def test_each_record_is_either_valid_or_rejected_with_its_first_reason(spark):
-    valid, rejected = split_valid_records(decode_records(envelope_frame(spark, [p for p, _ in JUDGED]), RAW))
+    envelopes = envelope_frame(spark, [payload for payload, _ in WITH_REASONS])
+    valid, rejected = split_valid_records(decode_records(envelopes, RAW))
     outcomes = [(number, None) for (number,) in rows(valid, "sequence_number")]
     outcomes += rows(rejected, "sequence_number", "reject_reason")
-    assert sorted(outcomes) == [(number, reason) for number, (_, reason) in enumerate(JUDGED)]
+    assert sorted(outcomes) == [(number, reason) for number, (_, reason) in enumerate(WITH_REASONS)]
     assert set(rows(rejected.where("reject_reason = 'malformed'"), *RAW.names)) == {(None, None, None)}
 
 

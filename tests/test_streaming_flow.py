@@ -197,7 +197,7 @@ def test_further_fields_travel_with_a_post_if_the_schema_names_them(spark, feed,
 def test_a_redrive_mends_what_it_can_once_and_keeps_the_rest(spark, sink, folder):
     quarantined = [
         ("None", '{"ID":"a","Text":"other","text":"own","created_at":"then"}', "missing_id"),
-        ("b", '{"id":null,"text":5}', "missing_id"),
+        ("b", '{"id":null,"text":5,"sentiment":NaN}', "missing_id"),
         ("c", '{"id":"c","body":"unknown name"}', "missing_text"),
         ("None", '{"text":"no id anywhere"}', "missing_id"),
         ("d", '{"id":"d","text":"whole"} and more', "malformed"),
