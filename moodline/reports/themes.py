@@ -5,7 +5,8 @@ keep a post that is stuffed with hashtags from pairing them all:
 
 - A hashtag that is mostly used in short lists proposes no partners from long ones. This is the prefix
   filter of Bayardo, Ma and Srikant (2007), with posts ordered by their number of hashtags.
-- Hashtags that the copies of one list already bind together are linked to one of their number only.
+- If long lists still hold many pairs, as variants of one spam post do, a linear pass first links
+  neighbours within the lists. Hashtags that this connects need no further link and are never paired.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from moodline.functions.scores import is_finite
 from moodline.functions.text import hashtags
+from moodline.plans.columns import with_once
 from moodline.plans.components import connected_components
 from moodline.plans.joins import hot_keys, lookup_join
 from moodline.plans.workspace import materialize
@@ -23,17 +25,19 @@ ONE_IN = 5
 
 # Up to this many hashtags in a post, counting its few pairs is cheaper than checking them afterwards.
 NARROW = 8
+# Beyond this many partners per hashtag in a list, on average, the pass over neighbours pays for itself.
+CROWDED = 32
 
 
-def hashtag_themes(scored: DataFrame, narrow: int = NARROW) -> DataFrame:
+def hashtag_themes(scored: DataFrame, narrow: int = NARROW, crowded: int = CROWDED) -> DataFrame:
     """Each linked hashtag with its theme, and that theme's size, posts and average sentiment.
 
-    A theme is a connected set of linked hashtags and is named by the smallest of them. `narrow` tunes the
-    work and never changes the result.
+    A theme is a connected set of linked hashtags and is named by the smallest of them. `narrow` and
+    `crowded` tune the work and never change the result.
     """
     postings = hashtag_postings(scored)
     is_hot = hot_keys(postings, ["hashtag"])
-    links = hashtag_links(postings, narrow, is_hot)
+    links = hashtag_links(postings, narrow, crowded, is_hot)
     members = connected_components(links).toDF("hashtag", "theme")
     totals = (
         lookup_join(postings, members, ["hashtag"], "inner", is_hot)
@@ -60,17 +64,50 @@ def hashtag_postings(scored: DataFrame) -> DataFrame:
     return sets.withColumn("hashtag", F.explode("tags")).drop("tags")
 
 
-def hashtag_links(postings: DataFrame, narrow: int = NARROW, is_hot: Column | None = None) -> DataFrame:
-    """Linked hashtags `a` and `b`. A link is left out only if others connect its ends anyway."""
+def hashtag_links(
+    postings: DataFrame, narrow: int = NARROW, crowded: int = CROWDED, is_hot: Column | None = None
+) -> DataFrame:
+    """Pairs of hashtags `a` and `b` that connect exactly what all links together would."""
     in_company = postings.where(F.col("width") > 1)
     known = lookup_join(in_company, _reaches(postings, narrow), ["hashtag"], "inner", is_hot)
-    candidates = materialize(_candidates(known.where(F.col("width") <= F.col("reach"))))
+    proposers = materialize(known.where(F.col("width") <= F.col("reach")))
+    wide = postings.where(F.col("width") > narrow)
+    if _average_partners(proposers) <= crowded:
+        return _links_between_clusters(proposers.withColumn("cluster", F.col("hashtag")), wide)
+
+    clusters = connected_components(_neighbour_links(proposers)).toDF("hashtag", "cluster")
+    clustered = lookup_join(proposers, clusters, ["hashtag"], "left", is_hot)
+    between = _links_between_clusters(clustered.withColumn("cluster", F.coalesce("cluster", "hashtag")), wide)
+    return between.union(clusters.where(F.col("cluster") != F.col("hashtag")).select("cluster", "hashtag"))
+
+
+def _average_partners(proposers: DataFrame) -> float:
+    size = F.col("count")
+    lists = proposers.groupBy("set_id").count()
+    return lists.agg(F.zeroifnull(F.sum(size * (size - 1)) / F.sum(size))).first()[0]
+
+
+def _neighbour_links(proposers: DataFrame) -> DataFrame:
+    """The hashtags that stand next to each other often enough for a link, in lists sorted by popularity."""
+    in_list = Window.partitionBy("set_id").orderBy("uses", "hashtag")
+    return (
+        proposers.withColumn("next", F.lead(F.struct("uses", "hashtag")).over(in_list))
+        .where(F.col("next").isNotNull())
+        .groupBy("hashtag", "uses", "next")
+        .agg(F.sum("posts").alias("shared"))
+        .where(_is_link(F.col("shared"), F.col("uses") + F.col("next.uses")))
+        .select(F.col("hashtag").alias("a"), F.col("next.hashtag").alias("b"))
+    )
+
+
+def _links_between_clusters(proposers: DataFrame, wide: DataFrame) -> DataFrame:
+    """Every link whose ends lie in different clusters."""
+    candidates = materialize(_candidates(proposers))
     shared, uses = F.col("shared"), F.col("uses")
     certain = candidates.where(_is_link(shared, uses))
     undecided = candidates.where(~_is_link(shared, uses) & _is_link(shared + F.col("beyond_reach"), uses))
 
     # For the few pairs that sets beyond their reach could tip over, count exactly those sets.
-    wide = postings.where(F.col("width") > narrow)
     tipped = (
         undecided.join(wide.withColumnRenamed("hashtag", "a"), "a")
         .where(F.col("width") > F.col("reach"))
@@ -112,19 +149,16 @@ def _reaches(postings: DataFrame, narrow: int) -> DataFrame:
 
 def _candidates(proposers: DataFrame) -> DataFrame:
     """Pairs of similar popularity that meet in a set within reach of both, with the posts `shared` there."""
-    # Each list is part of a single post's hashtags, the rarest first.
-    listed = F.sort_array(F.collect_list(F.struct("uses", "hashtag", "reach", "beyond_reach")))
-    rarest_uses = F.col("tags")[0]["uses"]
-    bound_to_rarest = F.filter("tags", lambda tag: _is_link(F.col("posts"), rarest_uses + tag["uses"]))
-    place = F.col("place")
-    skipped = F.when(place == 0, 1).otherwise(F.greatest(place + 1, "bound"))
+    # Each list is part of a single post's hashtags.
+    listed = F.sort_array(F.collect_list(F.struct("cluster", "uses", "hashtag", "reach", "beyond_reach")))
+    in_earlier_clusters = F.slice("tags", 1, F.array_position("clusters", F.col("b.cluster")).cast("int") - 1)
     return (
         proposers.groupBy("set_id", "posts")
         .agg(listed.alias("tags"))
-        .withColumn("bound", F.size(bound_to_rarest))
-        .select("*", F.posexplode("tags").alias("place", "a"))
-        .select("posts", "a", F.explode(F.slice("tags", skipped + 1, F.size("tags"))).alias("b"))
-        .where(F.col("b.uses") <= F.col("a.uses") * ONE_IN)
+        .transform(with_once, "clusters", F.col("tags.cluster"))
+        .withColumn("b", F.explode("tags"))
+        .select("posts", F.explode(in_earlier_clusters).alias("a"), "b")
+        .where(F.greatest("a.uses", "b.uses") <= F.least("a.uses", "b.uses") * ONE_IN)
         .groupBy(
             F.col("a.hashtag").alias("a"),
             F.col("b.hashtag").alias("b"),

@@ -111,8 +111,8 @@ def test_phases_of_awkward_series_with_gaps(spark, levels):
     assert_same_rows(rows(found), phases_by_trying_every_cut(means))
 
 
-@pytest.mark.parametrize("narrow", [1, 4, 100])
-def test_themes_equal_checking_every_pair_of_hashtags(spark, narrow):
+@pytest.mark.parametrize(("narrow", "crowded"), [(1, 100), (4, 100), (100, 100), (2, 0)])
+def test_themes_equal_checking_every_pair_of_hashtags(spark, narrow, crowded):
     chance = random.Random(narrow)
     tag_lists = []
     for subject in range(25):
@@ -120,7 +120,7 @@ def test_themes_equal_checking_every_pair_of_hashtags(spark, narrow):
         for width in (1, 1, 2, 2, 2, 3, 3, 5, 8, 12):
             tags = chance.sample(pool, width) + ["everywhere"] * (chance.random() < 0.4)
             tag_lists += [tags] * chance.choice([1, 1, 1, 1, 2, 9 if width < 3 else 1])
-    found = themes.hashtag_themes(tagged(spark, tag_lists), narrow)
+    found = themes.hashtag_themes(tagged(spark, tag_lists), narrow, crowded)
     assert_same_rows(rows(found), themes_by_all_pairs(tag_lists))
 
 
@@ -130,6 +130,13 @@ def test_a_copied_post_full_of_hashtags_gives_one_link_per_hashtag(spark):
     assert sorted(links) == [("t0000", f"t{number:04}") for number in range(1, 3000)]
 
 
+def test_variants_of_such_a_post_do_not_pair_their_hashtags_either(spark):
+    chance, pool = random.Random(0), [f"t{number:04}" for number in range(1000)]
+    variants = tagged(spark, [chance.sample(pool, 900) for _ in range(50)])
+    links = rows(themes.hashtag_links(themes.hashtag_postings(variants)))
+    assert sorted(links) == [(pool[0], tag) for tag in pool[1:]]
+
+
 def test_the_contributions_of_all_hashtags_add_up_to_the_days_shift(spark, data_dir):
     contributions = attribution.hashtag_contributions(load_table(spark, data_dir, "scored_posts"))
     days = rows(contributions.groupBy("day", "day_shift").sum("contribution"))
