@@ -23,7 +23,7 @@ from moodline.streaming.aggregator import start_aggregator
 from moodline.streaming.alerts import start_alerts
 from moodline.streaming.archiver import archive_stream
 from moodline.streaming.flow import sentiment_pipeline
-from moodline.streaming.progress import ProgressLog
+from moodline.streaming.progress import logged_progress
 from moodline.streaming.publishers import start_generator, start_republisher
 from moodline.streaming.redrive import start_redrive
 from moodline.streaming.runner import await_all
@@ -170,12 +170,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _run_job(args: Namespace) -> None:
-    spark, progress = build_session(f"moodline {args.command}"), ProgressLog()
-    spark.streams.addListener(progress)
-    try:
+    spark = build_session(f"moodline {args.command}")
+    with logged_progress(spark):
         await_all(*args.start(spark, args))
-    finally:
-        spark.streams.removeListener(progress)
 
 
 def _run_query(args: Namespace) -> None:

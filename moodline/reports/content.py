@@ -1,6 +1,8 @@
 """What stands behind the trend line: the posts, words and hashtags that carry the mood."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,7 +33,14 @@ def extreme_texts(scored: DataFrame, k: int = 5) -> DataFrame:
 
 def keyword_trend(scored: DataFrame, keywords: Sequence[str]) -> DataFrame:
     """Daily volume, sentiment and share of all posts for words and phrases, matched as whole words."""
-    posts = with_once(timed_scores(scored), "phrase", _padded_phrase(F.col("text")))
+    # Splitting a text into words is the costly step, and needless unless some keyword's start occurs in it.
+    starts = [_folded(F.substring_index(phrase(F.lit(keyword)), " ", 1)) for keyword in keywords]
+    may_match = reduce(or_, map(F.col("folded").contains, starts), F.lit(False))
+    posts = (
+        timed_scores(scored)
+        .withColumn("folded", _folded(F.col("text")))
+        .transform(with_once, "phrase", F.when(may_match, _padded_phrase(F.col("text"))))
+    )
     found = F.array(
         *(
             F.when(F.col("phrase").contains(_padded_phrase(F.lit(keyword))), keyword)
@@ -111,6 +120,11 @@ def _and_null(strings: Column) -> Column:
     return F.array_append(strings.cast("array<string>"), F.lit(None).cast("string"))
 
 
+def _folded(text: Column) -> Column:
+    """Lower case that does not depend on a letter's neighbours, as it otherwise does for the Greek sigma."""
+    return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
+
+
 def _padded_phrase(text: Column) -> Column:
     """A text's words with one space around each, so that a substring match is a whole-word match."""
     return F.concat(F.lit(" "), phrase(text), F.lit(" "))

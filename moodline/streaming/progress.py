@@ -1,18 +1,48 @@
 """One log line per batch, with a warning whenever a watermark has dropped something."""
 
 import logging
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import UUID
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQueryListener
 from pyspark.sql.streaming.listener import QueryProgressEvent, QueryStartedEvent, QueryTerminatedEvent
 
 log = logging.getLogger(__name__)
 
+_LAST_EVENTS_SECONDS = 10
+
+
+@contextmanager
+def logged_progress(spark: SparkSession) -> Iterator[None]:
+    """Log the batches of the queries that start and end inside a block."""
+    listener = ProgressLog()
+    spark.streams.addListener(listener)
+    try:
+        yield
+    finally:
+        # Events trail the queries, and a process that exits at once would lose the last batches' lines.
+        listener.wait_for_all_to_end(_LAST_EVENTS_SECONDS)
+        spark.streams.removeListener(listener)
+
 
 class ProgressLog(StreamingQueryListener):
-    """Add it with `spark.streams.addListener`. Queries are told apart by their sinks."""
+    """Writes the events of streaming queries to the log, telling the queries apart by their sinks."""
+
+    def __init__(self) -> None:
+        self._running: set[UUID] = set()
+        self._changed = threading.Condition()
+
+    def wait_for_all_to_end(self, timeout_seconds: float) -> None:
+        with self._changed:
+            self._changed.wait_for(lambda: not self._running, timeout_seconds)
 
     def onQueryStarted(self, event: QueryStartedEvent) -> None:
         log.info("Query %s started.", event.id)
+        with self._changed:
+            self._running.add(event.runId)
 
     def onQueryProgress(self, event: QueryProgressEvent) -> None:
         progress = event.progress
@@ -31,3 +61,6 @@ class ProgressLog(StreamingQueryListener):
 
     def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
         log.info("Query %s %s.", event.id, "failed" if event.exception else "ended")
+        with self._changed:
+            self._running.discard(event.runId)
+            self._changed.notify_all()

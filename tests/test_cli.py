@@ -25,12 +25,13 @@ def test_the_stages_chain_from_prompts_to_the_scored_archive(spark, folder):
     assert sorted(archived) == [("awful crash", -9.25), ("great rally", 8.5)]
 
 
-def test_window_length_and_lateness_are_arguments(spark, tmp_path, folder):
+def test_the_aggregator_takes_its_timing_and_logs_every_batch(spark, tmp_path, folder, caplog):
     feed = Feed(tmp_path / "in")
     feed.send(scoring(0, 1), scoring(9, 2), scoring(12, 9))
     timing = ["--seconds", "10", "--delay", "2 seconds"]
     main(["aggregate", "--source", feed.stream.location, "--folder", folder, *timing])
     assert rows(scan_window_aggregates(spark, f"{folder}/data").drop("date")) == [(at(0), at(10), 1.5)]
+    assert "batch 0: 3 records" in caplog.text and caplog.messages[-1].endswith("ended.")
 
 
 def test_the_flow_serves_sql_and_the_reports(spark, tmp_path, folder):

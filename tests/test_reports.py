@@ -94,6 +94,11 @@ def test_the_watch_list_is_an_argument_and_matches_whole_words(spark):
     assert rows(content.keyword_trend(posts, [])) == []
 
 
+def test_a_keyword_matches_although_a_neighbour_changes_the_texts_lower_case(spark):
+    posts = scored_frame(spark, [scoring(0, 2.0, text="ΟΔΟΣ.Β")])
+    assert rows(content.keyword_trend(posts, ["οδος"]), "keyword") == [("οδος",)]
+
+
 def test_phases_equal_trying_every_cut(spark, data_dir):
     expected = phases_by_trying_every_cut(hourly_means(data_dir))
     assert_same_rows(rows(queries.sentiment_change_points(spark, data_dir)), expected)
