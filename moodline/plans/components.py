@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodline.plans.workspace import materialize
+from moodline.plans.joins import hot_keys, lookup_join
+from moodline.plans.workspace import Scratch, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -11,40 +12,49 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     In each pass every node points at its least neighbour, and each tree of pointers shrinks to its root.
     A node is merged within two passes, so passes grow with the logarithm of the number of nodes, however
-    long the chains are. Neighbours are only ever aggregated, never gathered in a list.
+    long the chains are. Neighbours are only ever aggregated, never gathered in a list, and joins on the
+    root of a giant component are salted.
 
-    Steps are written as tables. A checkpoint would keep its plan's size estimate, which every self-join
-    squares until planning alone takes minutes.
+    Steps are written as tables and removed once the next step is. A checkpoint would keep its plan's size
+    estimate, which every self-join squares until planning alone takes minutes.
     """
-    edges = _between_roots(links.select("a", "b"))
-    components = None
-    while True:
-        roots = _tree_roots(edges)
-        components = roots if components is None else materialize(_relabel(components, "root", roots))
-        edges = _between_roots(_relabel(_relabel(edges, "a", roots), "b", roots))
-        if edges.isEmpty():
-            return components.withColumnRenamed("root", "component")
+    with Scratch() as scratch:
+        edges = scratch.keep(_between_roots(links))
+        passes = []
+        while not passes or not edges.isEmpty():
+            passes.append(roots := _tree_roots(edges, scratch))
+            spent, edges = edges, scratch.keep(_between_roots(_relabel(edges, ["a", "b"], roots)))
+            scratch.free(spent)
+        components = passes.pop()
+        for earlier in reversed(passes):
+            components = scratch.keep(_relabel(earlier, ["root"], components))
+        return materialize(components.withColumnRenamed("root", "component"))
 
 
 def _between_roots(edges: DataFrame) -> DataFrame:
     """Each edge once, with `a` below `b`; edges inside one tree are gone."""
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.where(F.col("a") < F.col("b")).distinct())
+    return ordered.where(F.col("a") < F.col("b")).distinct()
 
 
-def _tree_roots(edges: DataFrame) -> DataFrame:
+def _tree_roots(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Point each node at the least of itself and its neighbours, then double the pointers to the root."""
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), "a")
-    pointers = materialize(ends.groupBy("node").agg(F.min("a").alias("root")))
+    stored = scratch.keep(ends.groupBy("node").agg(F.min("a").alias("root")))
     while True:
-        jumped = materialize(_relabel(pointers.withColumn("before", F.col("root")), "root", pointers))
-        pointers = jumped.drop("before")
-        if jumped.where(F.col("root") != F.col("before")).isEmpty():
-            return pointers
-
-
-def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    """Replace the nodes in a column with their roots. Adaptive execution splits a crowded root's rows."""
-    renamed = roots.select(F.col("node").alias(column), F.col("root").alias("_root"))
-    joined = rows.join(renamed, column, "left")
-    return joined.withColumn(column, F.coalesce("_root", column)).select(*rows.columns)
+        pointers = stored.select("node", "root", F.col("root").alias("before"))
+        spent, stored = stored, scratch.keep(_relabel(pointers, ["root"], pointers))
+        scratch.free(spent)
+        if stored.where(F.col("root") != F.col("before")).isEmpty():
+            return stored.select("node", "root")
+
+
+def _relabel(stored: DataFrame, columns: list[str], roots: DataFrame) -> DataFrame:
+    """Replace the nodes in some columns of a stored table with their roots."""
+    rows = stored
+    for column in columns:
+        renamed = roots.select(F.col("node").alias(column), F.col("root").alias("_root"))
+        is_hot = hot_keys(stored, [column])
+        joined = lookup_join(rows, renamed, [column], is_hot=is_hot, spread=F.struct(*stored.columns))
+        rows = joined.withColumn(column, F.coalesce("_root", column)).select(*stored.columns)
+    return rows

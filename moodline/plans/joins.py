@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodline.plans.workspace import materialize
+from moodline.session import shuffle_width
 
 # A join salts at most this many keys, which covers every key that holds one row in so many.
 MAX_HOT_KEYS = 100
@@ -22,18 +23,25 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column:
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", is_hot: Column | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    is_hot: Column | None = None,
+    spread: Column | None = None,
 ) -> DataFrame:
     """Join rows to a table with one row per key. Either side may be huge, and keys of `rows` may be hot.
 
-    The rows of a hot key stay spread the way the input was, and their one table row is copied to each of
-    those places. The salt is the input partition, which a retried task computes alike. Milder skew is left
-    to adaptive execution. Unless `is_hot` is given, `rows` is read twice and should be cheap to read.
+    The rows of a hot key are dealt out by `spread`, and their one table row is copied to each of those
+    places. `spread` should differ among such rows, and a retried task must compute it alike. By default it
+    is the input partition. Milder skew is left to adaptive execution. Unless `is_hot` is given, `rows` is
+    read twice and should be cheap to read.
     """
     if is_hot is None:
         is_hot = hot_keys(rows, keys)
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    salts = shuffle_width(rows.sparkSession)
+    place = F.spark_partition_id() if spread is None else F.hash(spread)
+    salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(place, salts)).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -7,11 +7,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodline.session import is_local
+from moodline.session import is_local, session_settings
 from moodline.sources.files import MARK_SUCCESS, SUCCESS_MARKER, FilePath
 
 _RELEASED = "_RELEASED"
 
+# A written table needs no shuffle behind it, so those files can go at once and not with the next collection.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without the setting."""
@@ -44,10 +47,41 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = path or run_folder(spark)
-    rows.write.options(**MARK_SUCCESS).parquet(path)
+    with session_settings(spark, FREE_SHUFFLES):
+        rows.write.options(**MARK_SUCCESS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class Scratch:
+    """Folders that a job makes for its own next steps. Those not freed earlier go when the block ends."""
+
+    def __init__(self):
+        self._made: list[FilePath] = []
+        self._tables: dict[DataFrame, FilePath] = {}
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        for folder in self._made:
+            folder.remove()
+
+    def folder(self, spark: SparkSession) -> str:
+        """A path in the shared folder that nothing has used yet."""
+        self._made.append(FilePath(spark, run_folder(spark)))
+        return str(self._made[-1])
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Write rows to a new folder and return the written table."""
+        table = materialize(rows, self.folder(rows.sparkSession))
+        self._tables[table] = self._made[-1]
+        return table
+
+    def free(self, table: DataFrame) -> None:
+        """Remove a table that `keep` returned."""
+        self._tables.pop(table).remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the actions inside a block. Lineage is kept, so lost blocks are computed again."""
