@@ -23,12 +23,12 @@ class InvertedIndex:
     """
 
     def __init__(self, tokens: np.ndarray, offsets: np.ndarray):
-        """Set `i` is `tokens[offsets[i]:offsets[i + 1]]`, and some set is not empty."""
+        """Set `i` is `tokens[offsets[i]:offsets[i + 1]]`."""
         self._stride = len(offsets)
         self._tokens, lists, self._lengths = np.unique(tokens, return_inverse=True, return_counts=True)
         entries = np.sort(lists * self._stride + owners_of(offsets))
-        gap = np.diff(entries) != 1
-        self._edges = np.column_stack([entries[np.r_[True, gap]], entries[np.r_[gap, True]] + 1]).ravel()
+        opens, closes = np.diff(entries, prepend=-2) != 1, np.diff(entries, append=-2) != 1
+        self._edges = np.column_stack([entries[opens], entries[closes] + 1]).ravel()
         self._first_edge = np.searchsorted(self._edges, np.arange(len(self._tokens) + 1) * self._stride)
         self._own_edges = (self._edges % self._stride).tolist()
 

@@ -9,7 +9,8 @@ divided twice on that ground.
 2. Within a tile, `divide_skip` heap-merges the short lists, probes the long ones and counts whole overlaps.
 
 Each pair of texts meets in one tile at most, and a tile returns link counts and a spanning forest, never
-its pairs. Equal texts are searched once. A large group of near copies spreads over many tiles.
+its pairs. Equal texts are searched once. In a large group of near copies, those close to the group's centre
+all link by the triangle inequality and are not compared with each other; the rest spreads over many tiles.
 """
 
 from collections.abc import Iterator
@@ -23,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodline.llm.arrays import offsets_of, scramble, split_words, text_slices
+from moodline.llm.arrays import flat_lists, scramble, split_words, text_slices
 from moodline.llm.divide_skip import InvertedIndex
 from moodline.llm.frames import WORD, text_or_empty, with_computed
 from moodline.plans.components import connected_components
@@ -113,13 +114,16 @@ def _classify(docs: DataFrame, similarity: Similarity, scratch: Scratch) -> Data
     texts = docs.select("doc_id", _text_key().alias("key"), text_or_empty().alias("text"))
     nodes = scratch.keep(_distinct_heads(texts, similarity))
     routes = scratch.keep(_short_lists(nodes, scratch))
-    tiles = scratch.keep(_tiles(routes, nodes, similarity, scratch))
-    members = texts.select("key", "text").dropDuplicates(["key"]).join(tiles, "key").drop("key")
-    found = scratch.keep(
-        members.groupBy("low", "high").applyInArrow(
-            lambda tile: _search_tile(tile, similarity), "node long, root long, partners long"
-        )
+    placed = scratch.keep(_with_sets(_homes(routes, nodes), texts, similarity))
+    grouped = scratch.keep(_in_groups(placed, similarity, scratch))
+    searched = (
+        _tiles(grouped)
+        .join(placed.select("node", "copies", "set"), "node")
+        .groupBy("low", "high")
+        .applyInArrow(lambda tile: _search_tile(tile, similarity), "node long, root long, partners long")
     )
+    implied = grouped.where("in_core").select("node", "root", F.col("rows") - F.col("copies"))
+    found = scratch.keep(searched.union(implied))
     components = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     labelled = scratch.keep(
         nodes.drop("head")
@@ -176,32 +180,68 @@ def _short_lists(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     return shared.withColumn("rank", rank).where(F.col("rank") >= F.col("shares")).select("node", "shingle")
 
 
-def _tiles(routes: DataFrame, nodes: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """Each node with its `cell`, once for each tile of cells `low` and `high` in which it may find a partner.
+def _homes(routes: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The nodes that share `lists` with others. Their `home`, the least of those, keeps near copies together."""
+    hosts = routes.groupBy("shingle").agg(F.min("node").alias("home"), F.max("node").alias("last"))
+    return (
+        lookup_join(routes, hosts.where(F.col("home") < F.col("last")), ["shingle"], "inner", spread=F.col("node"))
+        .groupBy("node")
+        .agg(F.min("home").alias("home"), F.collect_list("shingle").alias("lists"))
+        .join(nodes.select("node", "key", "copies", "n_shingles"), "node")
+    )
 
-    A node's home is the least node that it shares a list with, which keeps near copies together. A home
-    with too many shingles is dealt into several cells.
-    """
-    node, is_hot = F.col("node"), hot_keys(routes, ["shingle"])
 
-    def by_list(rows: DataFrame, per_list: DataFrame) -> DataFrame:
-        return lookup_join(rows, per_list, ["shingle"], "inner", is_hot, node)
+def _with_sets(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add each node's whole `set` of shingles."""
+    joined = texts.select("key", "text").dropDuplicates(["key"]).join(nodes, "key")
+    shingled = with_computed(joined, F.col("text"), lambda t: [list(similarity.shingle_sets(t))], "set array<long>")
+    return shingled.drop("key", "text")
 
-    hosts = routes.groupBy("shingle").agg(F.min(node).alias("home"), F.max(node).alias("last"))
-    met = by_list(routes, hosts.where(F.col("home") < F.col("last")))
-    homes = scratch.keep(
-        met.groupBy("node")
-        .agg(F.min("home").alias("home"), F.collect_list("shingle").alias("shingles"))
-        .join(nodes.select("node", "key", "copies", "n_shingles"), "node")
+
+def _in_groups(placed: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """Put each node in a `group`, its home's core or the rest of it, which is dealt into `parts` cells.
+
+    Only a home that fills more than a cell has a core. Its centre is the shingles that most of its nodes
+    hold. Jaccard distance is a metric, so all nodes within half the allowed distance of the centre link.
+    """
+    node, load = F.col("node"), F.sum("n_shingles") / similarity.cell_shingles
+    homes = placed.groupBy("home").agg(F.count("*").alias("nodes"), load.alias("load"))
+    crowded, is_hot = scratch.keep(homes.where(F.col("load") > 1).drop("load")), hot_keys(placed, ["home"])
+    centres = (
+        lookup_join(placed, crowded, ["home"], "inner", is_hot, node)
+        .select("home", "nodes", F.explode("set").alias("shingle"))
+        .groupBy("home", "nodes", "shingle")
+        .count()
+        .where(2 * F.col("count") > F.col("nodes"))
+        .groupBy("home")
+        .agg(F.collect_list("shingle").alias("centre"))
+    )
+    common = F.size(F.array_intersect("set", "centre")).cast("long")
+    is_close = 200 * common >= (100 + similarity.percent) * (F.col("n_shingles") + F.size("centre") - common)
+    members = scratch.keep(
+        lookup_join(placed, centres, ["home"], "left", is_hot, node)
+        .withColumn("in_core", F.col("centre").isNotNull() & is_close)
+        .select("node", "copies", "n_shingles", "lists", "in_core", F.xxhash64("home", "in_core").alias("group"))
     )
-    parts = homes.groupBy("home").agg(F.ceil(F.sum("n_shingles") / similarity.cell_shingles).alias("parts"))
-    cell = F.xxhash64("home", F.pmod(F.xxhash64(node), "parts"))
-    cells = scratch.keep(lookup_join(homes, parts, ["home"], spread=node).withColumn("cell", cell))
+    totals = F.ceil(load).alias("parts"), F.sum("copies").alias("rows"), F.min(node).alias("root")
+    return lookup_join(members, members.groupBy("group").agg(*totals), ["group"], spread=node)
+
 
-    postings = cells.select("node", "cell", F.explode("shingles").alias("shingle"))
-    reached = by_list(postings, postings.select("shingle", F.col("cell").alias("other")).distinct())
-    visits = reached.select("node", F.least("cell", "other").alias("low"), F.greatest("cell", "other").alias("high"))
-    return visits.distinct().join(cells.select("node", "key", "copies", "cell"), "node")
+def _tiles(grouped: DataFrame) -> DataFrame:
+    """Each `node` with its `cell`, once for each tile of cells `low` and `high` in which it must be searched."""
+    node, other = F.col("node"), F.col("other")
+    cell = F.xxhash64("group", F.pmod(F.xxhash64(node), "parts")).alias("cell")
+    postings = grouped.select(node, cell, "group", "parts", "in_core", F.explode("lists").alias("shingle"))
+    groups_on_list = postings.select("shingle", F.struct("group", "parts").alias("other")).distinct()
+    other_cell = F.xxhash64(other.group, "part")
+    return (
+        lookup_join(postings, groups_on_list, ["shingle"], "inner", spread=node)
+        .where(~F.col("in_core") | (other.group != F.col("group")))
+        .select("node", "cell", "other")
+        .distinct()
+        .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), other.parts - 1)))
+        .select("node", "cell", F.least("cell", other_cell).alias("low"), F.greatest("cell", other_cell).alias("high"))
+    )
 
 
 def _search_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
@@ -212,13 +252,12 @@ def _search_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     tile = tile.sort_by("cell")
     nodes, copies, cells = (tile[name].to_numpy() for name in ("node", "copies", "cell"))
     indexed, queries = np.sum(cells == tile["low"][0].as_py()), np.flatnonzero(cells == tile["high"][0].as_py())
-    sets = list(similarity.shingle_sets(tile["text"].combine_chunks()))
-    sizes = np.array([len(shingles) for shingles in sets])
-    index = InvertedIndex(np.concatenate(sets[:indexed]), offsets_of(sizes[:indexed]))
-
-    roots, partners = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
-    for query in queries[queries > 0].tolist():
-        found, shared = index.search(sets[query], similarity.overlap(len(sets[query])), min(query, indexed))
+    shingles, offsets = flat_lists(tile["set"].combine_chunks())
+    sizes, roots, partners = np.diff(offsets), np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
+    index = InvertedIndex(shingles[: offsets[indexed]], offsets[: indexed + 1])
+    for query in queries[np.minimum(queries, indexed) > 0].tolist():
+        own = shingles[offsets[query] : offsets[query + 1]]
+        found, shared = index.search(own, similarity.overlap(len(own)), min(query, indexed))
         linked = found[100 * shared >= similarity.percent * (sizes[query] + sizes[found] - shared)]
         if len(linked):
             partners[linked] += copies[query]
