@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodline.llm.arrays import owners_of, text_slices
+from moodline.llm.arrays import Words, owners_of, text_slices
 from moodline.llm.frames import share, text_or_empty, with_computed, with_entry
 from moodline.llm.lexicon import STEM_MARK, Lexicon, folded_words
 from moodline.llm.logistic import fit_logistic, sigmoid
@@ -34,6 +34,8 @@ INSULTS = Lexicon(
 # Counted on top of a text's own words, so that a single hit in a few words is not enough.
 _SPARE_WORDS = 100
 _STEM_LENGTHS = range(3, 8)
+# A term is learned from so many toxic texts at least, and for each place in the lexicon so many are vetted.
+_MIN_TEXTS, _SHORTLIST = 3, 10
 # The curve is fitted to a histogram of so many bins per unit of the root of the density, up to this root.
 _BINS_PER_UNIT, _MAX_ROOT = 100, 10
 
@@ -98,10 +100,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batch["text"]):
             words, toxic = folded_words(batch["text"][part]), batch["toxic"][part].to_numpy(zero_copy_only=False)
             uses = _distinct(owners_of(words.offsets) << 32 | words.codes)
-            whole = words.vocabulary.cast(pa.string())
-            for length in (0, *_STEM_LENGTHS):
-                stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(whole, 0, length), STEM_MARK, "")
-                terms = (stems if length else whole).dictionary_encode()
+            for length, spellings in _terms_of(words):
+                terms = spellings.dictionary_encode()
                 found = _distinct(uses >> 32 << 32 | terms.indices.to_numpy()[uses & 0xFFFFFFFF])
                 term, size = found & 0xFFFFFFFF, len(terms.dictionary)
                 counts = np.bincount(term, minlength=size), np.bincount(term[toxic[found >> 32]], minlength=size)
@@ -109,22 +109,67 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield table.filter(pc.greater(pc.utf8_length(terms.dictionary), length))
 
 
+def _terms_of(words: Words) -> Iterator[tuple[int, pa.Array]]:
+    """Each distinct word as it is, with length 0, and as a stem of each length."""
+    yield 0, (whole := words.vocabulary.cast(pa.string()))
+    for length in _STEM_LENGTHS:
+        yield length, pc.binary_join_element_wise(pc.utf8_slice_codeunits(whole, 0, length), STEM_MARK, "")
+
+
 def _distinct(numbers: np.ndarray) -> np.ndarray:
     ordered = np.sort(numbers)
     return ordered[np.diff(ordered, prepend=-1) != 0]
 
 
 def _telling_terms(examples: DataFrame, toxic: int, clean: int, max_terms: int, min_ratio: float) -> dict:
-    """Terms with their weights: near 1 for one that is common in toxic texts and absent from others."""
+    """Terms with their weights: near 1 for one that is common in toxic texts and absent from others.
+
+    Copies of one toxic text would make all its rare words look telling, so a term counts for no more toxic
+    texts than it has different words before it there. A stem is left out if a longer term finds as many.
+    """
+
+    def ratio(in_toxic, in_clean):
+        return (in_toxic / toxic) / ((in_clean + 1) / clean)
+
     counts = (
         examples.mapInArrow(_count_terms, "term string, texts long, toxic long")
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum(F.col("texts") - F.col("toxic")).alias("clean"))
     )
-    ratio = (F.col("toxic") / toxic) / ((F.col("clean") + 1) / clean)
-    evidence = F.col("toxic") * F.log(ratio)
-    telling = counts.where((F.col("toxic") >= 3) & (ratio >= min_ratio)).orderBy(evidence.desc(), "term")
-    return dict(telling.select("term", ratio / (ratio + min_ratio)).take(max_terms))
+    apparent = ratio(F.col("toxic"), F.col("clean"))
+    telling = counts.where((F.col("toxic") >= _MIN_TEXTS) & (apparent >= min_ratio))
+    candidates = telling.orderBy(F.desc(F.col("toxic") * F.log(apparent)), "term").take(_SHORTLIST * max_terms)
+    contexts = _count_contexts(examples.where("toxic"), [row.term for row in candidates])
+    needless = {(stem, contexts[row.term]) for row in candidates for stem in _wider_stems(row.term)}
+    vetted = []
+    for term, in_toxic, in_clean in candidates:
+        texts = min(in_toxic, contexts[term])
+        odds = ratio(texts, in_clean)
+        if (term, contexts[term]) not in needless and texts >= _MIN_TEXTS and odds >= min_ratio:
+            vetted.append((-texts * np.log(odds), term, odds / (odds + min_ratio)))
+    return {term: weight for _, term, weight in sorted(vetted)[:max_terms]}
+
+
+def _wider_stems(term: str) -> set[str]:
+    return {term.removesuffix(STEM_MARK)[:length] + STEM_MARK for length in _STEM_LENGTHS} - {term}
+
+
+def _count_contexts(examples: DataFrame, terms: list[str]) -> dict[str, int]:
+    """How many different words stand before each of some terms."""
+
+    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = pa.array(terms, pa.string())
+        for batch in batches:
+            for part in text_slices(batch["text"]):
+                words = folded_words(batch["text"][part])
+                for _, spellings in _terms_of(words):
+                    at = np.flatnonzero(pc.is_in(spellings, wanted).to_numpy(zero_copy_only=False)[words.codes])
+                    before = words.vocabulary.cast(pa.string()).take(words.codes[at - 1])
+                    columns = [spellings.take(words.codes[at]), pc.if_else(np.isin(at, words.offsets), "", before)]
+                    yield pa.record_batch(columns, names=["term", "before"])
+
+    found = examples.select("text").mapInArrow(contexts, "term string, before string")
+    return dict(found.distinct().groupBy("term").count().collect())
 
 
 def _fit_curve(examples: DataFrame, lexicon: Lexicon, start: ToxicityModel) -> list[float]:

@@ -71,6 +71,13 @@ def test_a_learned_stem_catches_unseen_words(spark):
     assert [score >= 0.5 for _, score in unordered(score_toxicity(unseen, model), "doc_id", "score")] == [False, True]
 
 
+def test_copies_of_a_toxic_text_do_not_make_its_other_words_toxic(spark):
+    copies = [(n, f"the quiet harbour idiot number{'x' * n}") for n in range(10)]
+    docs = documents(spark, [*copies, *((n, prose(n, 20)) for n in range(10, 100))])
+    model = fit_toxicity_model(docs, labels(spark, [(n, int(n < 10)) for n in range(100)]))
+    assert model.lexicon.weights == INSULTS.weights
+
+
 def test_without_both_kinds_of_label_the_model_stays_as_it_was(spark):
     assert fit_toxicity_model(documents(spark, [(0, "text")]), labels(spark, [(0, 1)])) == ToxicityModel()
     assert fit_toxicity_model(documents(spark, []), labels(spark, [])) == ToxicityModel()
@@ -81,6 +88,9 @@ def test_without_both_kinds_of_label_the_model_stays_as_it_was(spark):
 def test_held_out_labels_are_predicted(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     found = dict(unordered(toxicity_scores(spark, data_dir).where("held_out"), "doc_id", "predicted"))
-    outcomes = [(m["toxic"], found[m["doc_id"]]) for m in given_records(data_dir, "labels") if m["doc_id"] in found]
+    marks = [mark for mark in given_records(data_dir, "labels") if mark["doc_id"] in found]
+    outcomes = [(mark["toxic"], found[mark["doc_id"]]) for mark in marks]
     caught, missed, false_alarms = (outcomes.count(outcome) for outcome in [(1, 1), (1, 0), (0, 1)])
-    assert caught >= 19 * max(missed, false_alarms, 1), (caught, missed, false_alarms)
+    # Some junk keeps its toxic label although none of its toxic words is left in it.
+    missed_intact = sum(mark["quality"] for mark, outcome in zip(marks, outcomes) if outcome == (1, 0))
+    assert caught >= max(19 * missed_intact, 19 * false_alarms, 9 * missed, 50)
