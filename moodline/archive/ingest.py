@@ -34,6 +34,6 @@ def lay_down_files(files: DataFrame, stream_name: str, path: str) -> None:
 
 def load_json_lines(spark: SparkSession, path: str, schema: StructType, rejected_path: str) -> DataFrame:
     """The records in a folder of JSON Lines, after writing its unreadable lines to `rejected_path`."""
-    checked = scan_lines(spark, path, StructType())
-    checked.where(~F.col("readable")).select("line").write.text(rejected_path)
-    return scan_lines(spark, path, schema).where("readable").select(*schema.names)
+    lines = scan_lines(spark, path, schema)
+    lines.where(~F.col("readable")).select("line").write.text(rejected_path)
+    return lines.where("readable").select(*schema.names)

@@ -1,15 +1,19 @@
 """Strict JSON in and out, on top of Spark's lenient `from_json` and `to_json`.
 
-Left to itself `from_json` accepts single quotes, ignores whatever follows the first value and reads the
-string "NaN" as a number, while `to_json` drops nulls and writes NaN as a string.
+Left to itself `from_json` accepts single quotes and `+INF`, ignores whatever follows the first value,
+rewrites numbers that it reads as text and reads the string "NaN" as a number, while `to_json` drops nulls
+and writes NaN as a string. So every bare number is first turned into a marked string, and all fields are
+read as text. That keeps each token's own spelling, and no value's type can make its record fail.
 
 Reading takes two steps. A `parse_...` function gives a raw result, which the caller computes once per row,
 and the matching `..._value` function turns it into the value, or null if the text was flawed.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, MapType, StringType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, MapType, NumericType, StringType, StructType
 
 from moodline.functions import ColumnOrName, as_column
 from moodline.functions.scores import is_finite
@@ -17,11 +21,20 @@ from moodline.schemas import schema_of
 
 JSON_SPACE = " \t\r\n"
 
-_SYNTAX_ERROR = "_moodline_syntax_error"
-_ITEMS = "_moodline_items"
-_END = "_moodline_end"
-_STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _SYNTAX_ERROR}
+# Marks are drawn anew by every process, so no sender can put one in a payload.
+_SECRET = secrets.token_hex(12)
+_SYNTAX_ERROR, _ITEMS, _END, _NUMBER = (f"_{name}_{_SECRET}" for name in ("error", "items", "end", "number"))
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _SYNTAX_ERROR,
+}
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+# All up to the next number outside strings, and that number if it is a whole value.
+_NEXT_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\-0-9NI]++)*+)'
+    r"(NaN|-?Infinity|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=[ \t\r\n]*+[,\]}])"
+)
 
 
 def utf8_text(data: ColumnOrName) -> Column:
@@ -45,13 +58,14 @@ def parse_field_types(text: Column) -> Column:
 
 def sole_value(parsed: Column) -> Column:
     """The parsed object, or null if it was broken or anything but white space came after it."""
-    is_sole = parsed[_SYNTAX_ERROR].isNull() & F.get(parsed[_ITEMS], 1)[_END].isNotNull()
-    return F.when(is_sole, F.get(parsed[_ITEMS], 0))
+    items = parsed[_ITEMS]
+    is_sole = parsed[_SYNTAX_ERROR].isNull() & (F.size(items) == 2) & F.get(items, 1)[_END].isNotNull()
+    return F.when(is_sole, F.get(items, 0))
 
 
 def parse_leading_object(text: Column, schema: StructType) -> Column:
     """Parse the object that a text starts with, as JSON Lines readers do, for `leading_value`."""
-    return F.from_json(text, _wire_schema(schema).add(_SYNTAX_ERROR, StringType()), _STRICT)
+    return F.from_json(_numbers_marked(text), _wire_schema(schema).add(_SYNTAX_ERROR, StringType()), _STRICT)
 
 
 def leading_value(parsed: Column) -> Column:
@@ -62,13 +76,10 @@ def leading_value(parsed: Column) -> Column:
 def object_fields(record: Column, schema: StructType) -> dict[str, Column]:
     """The typed fields of a parsed object, by name.
 
-    A string field holds the JSON text of any other value. A double field is null unless the value was a
-    bare number, NaN and the infinities included.
+    A string field holds the JSON text of any other value, with numbers as they were written. A numeric
+    field is null unless the value was a bare number, NaN and the infinities included.
     """
-    return {
-        field.name: _bare_number(record[field.name]) if _is_double(field.dataType) else record[field.name]
-        for field in schema
-    }
+    return {field.name: _typed(record[field.name], field.dataType) for field in schema}
 
 
 def field_types(entries: Column) -> Column:
@@ -110,7 +121,7 @@ def on_one_line(valid_json: Column) -> Column:
 
 def _parse_sole(text: Column, value_type: DataType) -> Column:
     """Parse the text as an array item that an end marker must directly follow, so nothing can trail it."""
-    framed = F.concat(F.lit(f'{{"{_ITEMS}":['), text, F.lit(f',{{"{_END}":""}}]}}'))
+    framed = F.concat(F.lit(f'{{"{_ITEMS}":['), _numbers_marked(text), F.lit(f',{{"{_END}":""}}]}}'))
     frame_schema = schema_of(**{_ITEMS: ArrayType(value_type), _SYNTAX_ERROR: StringType()})
     return F.from_json(framed, frame_schema, _STRICT)
 
@@ -120,13 +131,21 @@ def _is_double(data_type: DataType) -> bool:
 
 
 def _wire_schema(schema: StructType) -> StructType:
-    """Doubles are parsed as variants, which remember their JSON type and accept any value."""
-    return schema_of(**{f.name: VariantType() if _is_double(f.dataType) else f.dataType for f in schema})
+    return schema_of(**dict.fromkeys(schema.names, StringType()))
+
+
+def _numbers_marked(text: Column) -> Column:
+    """Marking stops at the first token that is no JSON, which the parser then refuses."""
+    return F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_NUMBER}$2"')
 
 
-def _bare_number(variant: Column) -> Column:
-    kind = F.schema_of_variant(variant)
-    return F.when(kind.startswith("DECIMAL") | kind.isin("BIGINT", "DOUBLE"), variant.try_cast("double"))
+def _typed(value: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, NumericType):
+        return F.when(value.startswith(_NUMBER), F.substr(value, F.lit(len(_NUMBER) + 1)).try_cast(data_type))
+    unmarked = F.regexp_replace(value, f'^{_NUMBER}|"{_NUMBER}([^"]*)"', "$1")
+    text = F.when(value.contains(_NUMBER), unmarked).otherwise(value)
+    is_nested = isinstance(data_type, ArrayType | MapType | StructType)
+    return F.from_json(text, data_type) if is_nested else text.try_cast(data_type)
 
 
 def _marked_type(value: Column) -> Column:

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from moodline.archive.ingest import load_json_lines
 from moodline.operators.records import (
     decode_records,
     encode_records,
@@ -16,7 +17,9 @@ from moodline.operators.records import (
     stamp_posts,
 )
 from moodline.schemas import RAW, SCORED
-from tests.support import assert_same_rows, at, envelope_frame, frame, rows
+from tests.support import assert_same_rows, at, envelope_frame, frame, rows, stored_lines
+
+NO_NUMBERS = ["+INF", "-INF", "INF", "+Infinity", "-NaN", "+1", "01", "1.", ".5", "1e", "1 2"]
 
 # Made up for the test: sound and deliberately broken payloads, each with the reason it must be given.
 WITH_REASONS = [
@@ -41,6 +44,10 @@ WITH_REASONS = [
     ('{"id":"a","text":"ok"},{"id":"b","text":"ok"}', "malformed"),
     ('{"id":"a","text":"ok"},null]}', "malformed"),
     ('{"id":"a","text":"ok"}],"more":[1', "malformed"),
+    ('{"id":"b","text":"t"},{"_moodline_end":""}]} junk', "malformed"),
+    *((f'{{"id":"a","text":"ok","n":{number}}}', "malformed") for number in NO_NUMBERS),
+    ('{"id":"a","text":"ok",1:2}', "malformed"),
+    ('{"id":"+INF","text":"-INF \\" +Infinity"}', None),
     ("{}", "missing_id"),
     ('{"ID":"a","text":"ok","client":{"id":"b"}}', "missing_id"),
     ('{"id":"a","id":null,"text":"ok"}', "missing_id"),
@@ -64,6 +71,21 @@ def test_a_string_field_holds_the_json_text_of_other_values(spark):
     assert ids == [("17984100021419",), ("true",), ('[1,"b"]',), ("last",)]
 
 
+def test_numbers_in_string_fields_keep_their_spelling(spark):
+    spellings = ["NaN", "-Infinity", "1e3", "-0", "1.50", "12345678901234567890.5", '[1E+2,{"a":NaN},"3"]']
+    decoded = decode_records(envelope_frame(spark, [f'{{"id": {value} }}' for value in spellings]), RAW)
+    assert [id for (id,) in rows(decoded.orderBy("sequence_number"), "id")] == spellings
+
+
+def test_every_line_of_a_file_is_loaded_or_quarantined(spark, tmp_path):
+    sound = ['{"id":1e3,"sentiment":{"x":1,"x":2}}', '{"id":"b","sentiment":-0.0} +INF']
+    broken = [f'{{"id":"c","sentiment":{number}}}' for number in NO_NUMBERS]
+    (tmp_path / "landed.json").write_text("\n".join(sound + broken))
+    loaded = load_json_lines(spark, str(tmp_path / "landed.json"), SCORED, str(tmp_path / "rejected"))
+    assert repr(sorted(rows(loaded, "id", "sentiment"))) == "[('1e3', None), ('b', -0.0)]"
+    assert stored_lines(tmp_path / "rejected") == sorted(broken)
+
+
 def test_only_a_bare_number_is_a_score(spark):
     expected = {
         "7": 7.0,
@@ -76,6 +98,8 @@ def test_only_a_bare_number_is_a_score(spark):
         "true": None,
         "[1]": None,
         "null": None,
+        '{"x":1,"x":2}': None,
+        "1e999": math.inf,
         '1,"sentiment":"high"': None,
     }
     payloads = [f'{{"sentiment":{value},"id":{json.dumps(value)}}}' for value in expected]
