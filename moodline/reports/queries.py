@@ -14,12 +14,19 @@ WATCH_LIST = ("price", "wallet", "café", "hash rate", "network fee")
 
 
 def sentiment_trend(
-    spark: SparkSession, data_dir: str, start: trend.Moment = None, end: trend.Moment = None
+    spark: SparkSession,
+    data_dir: str,
+    start: trend.Moment = None,
+    end: trend.Moment = None,
+    trust_folders: bool = False,
 ) -> DataFrame:
-    """The sentiment-over-time series, read from the window table in its stored form of JSON by date."""
+    """The sentiment-over-time series, read from the window table in its stored form of JSON by date.
+
+    With `trust_folders`, date folders outside the range are not read.
+    """
     path = run_folder(spark)
     write_date_partitioned(load_table(spark, data_dir, "stored_windows"), path)
-    return trend.sentiment_trend(scan_window_aggregates(spark, path), start, end)
+    return trend.sentiment_trend(scan_window_aggregates(spark, path), start, end, trust_folders)
 
 
 def sentiment_trend_for_range(
@@ -27,9 +34,11 @@ def sentiment_trend_for_range(
     data_dir: str,
     start: trend.Moment = "2024-02-20 12:00:00",
     end: trend.Moment = "2024-02-27 12:00:00",
+    trust_folders: bool = False,
 ) -> DataFrame:
     """The series for a time range at one point per hour, from the stored windows alone."""
-    return trend.hourly_trend(parse_windows(load_table(spark, data_dir, "stored_windows")), start, end)
+    windows = parse_windows(load_table(spark, data_dir, "stored_windows"))
+    return trend.hourly_trend(windows, start, end, trust_folders)
 
 
 def sentiment_trend_for_chart(spark: SparkSession, data_dir: str, width: int = 400) -> DataFrame:
