@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from moodline.functions import ColumnOrName, as_column
 from moodline.llm.arrays import flat_bytes, scramble, text_slices
-from moodline.llm.frames import text_or_empty, with_fields
+from moodline.llm.frames import text_or_empty, unused_name, with_fields
+from moodline.plans.columns import with_once
 
 GEAR_WINDOW = 16
 GEAR = scramble(np.arange(1, 257, dtype=np.uint64)).astype(np.uint16)
@@ -57,6 +58,22 @@ def with_fingerprint(docs: DataFrame, text: str = "text", chunking: Chunking = C
     return with_fields(docs, F.struct(chunks.alias("chunks"), set_digest(chunks).alias("fingerprint")))
 
 
+def with_containment(docs: DataFrame, *others: str, text: str = "text", chunking: Chunking = Chunking()) -> DataFrame:
+    """Compare each row's text with those in its columns `others`, such as revisions or suspected sources.
+
+    Adds the text's `fingerprint`, and for each other column NAME its `NAME_fingerprint` and `near_NAME`: the
+    `containment` of the text in it. Odd rows are handled as in `with_fingerprint`.
+    """
+    sets = F.struct(*(chunk_set(column, chunking).alias(column) for column in dict.fromkeys([text, *others])))
+    chunked, chunks = with_once(docs, name := unused_name(), sets), F.col(name)
+    results = {
+        "fingerprint": set_digest(chunks[text]),
+        **{f"{other}_fingerprint": set_digest(chunks[other]) for other in others},
+        **{f"near_{other}": containment(chunks[text], chunks[other]) for other in others},
+    }
+    return chunked.withColumns(results).drop(name)
+
+
 def chunk_set(text: ColumnOrName, chunking: Chunking = Chunking()) -> Column:
     """The distinct chunks of a text of any length, in ascending order. A null text has none."""
 

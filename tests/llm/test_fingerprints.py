@@ -4,7 +4,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from moodline.llm.fingerprints import GEAR, LENGTH_MASK, Chunking, chunk_set, containment, with_fingerprint
+from moodline.llm.fingerprints import GEAR, LENGTH_MASK, Chunking, with_containment, with_fingerprint
 from tests.llm.corpus import documents, odd_records, ordered, prose, unordered, with_clashes
 
 
@@ -27,8 +27,7 @@ def as_longs(chunks: list[bytes]) -> list[int]:
 
 def contained(spark, pairs: list[tuple]) -> list[float]:
     table = spark.createDataFrame(pairs, "part string, whole string")
-    sets = table.select(chunk_set("part").alias("part"), chunk_set("whole").alias("whole"))
-    return [share for (share,) in sets.select(containment("part", "whole")).collect()]
+    return [row.near_whole for row in with_containment(with_clashes(table), "whole", text="part").collect()]
 
 
 @pytest.mark.parametrize("chunking", [Chunking(), Chunking(32, 512, 1024, normalisation=1)])
@@ -41,7 +40,8 @@ def test_chunks_equal_those_of_a_rolling_hash(spark, chunking):
 
 def test_only_equal_texts_share_a_fingerprint_and_null_is_empty(spark):
     texts = [prose(0, 90), prose(0, 90), prose(0, 90) + ".", None, ""]
-    found = [digest for _, digest in unordered(with_fingerprint(documents(spark, list(enumerate(texts)))), "doc_id", "fingerprint")]
+    fingerprinted = with_fingerprint(documents(spark, list(enumerate(texts))))
+    found = [digest for _, digest in unordered(fingerprinted, "doc_id", "fingerprint")]
     assert [found.index(digest) for digest in found] == [0, 0, 2, 3, 3]
 
 
