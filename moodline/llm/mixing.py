@@ -22,8 +22,9 @@ from moodline.plans.workspace import Scratch, materialize
 
 LEVELS = ("domain", "lang", "source")
 
-# A leaf's order is summed up in 2**12 even buckets, and only the bucket that holds the cut is sorted.
-_BUCKET_BITS = 12
+# A cut is narrowed down by the leading byte of the draws, then by the next, and last by whole draws. Each
+# step sums up 256 even buckets per leaf, and only one 65,536th of a leaf's token counts is ever sorted.
+_SHIFTS = (56, 48, 0)
 
 
 @dataclass(frozen=True)
@@ -144,31 +145,27 @@ def _share_among_siblings(nodes: DataFrame, parent: list[str], level: str) -> Da
 
 def _cuts(counted: DataFrame, budgets: DataFrame, seed: int, scratch: Scratch) -> DataFrame:
     """Per `leaf`, its `whole_epochs` and the `last_draw` that the next epoch uses, null if it uses none."""
+    leaf, rest, tokens = F.xxhash64(*LEVELS), F.col("rest"), F.col("n_tokens")
     quotas = budgets.where(F.col("budget") > 0).select(
-        F.xxhash64(*LEVELS).alias("leaf"),
+        leaf.alias("leaf"),
         F.expr("budget div available").alias("whole_epochs"),
         (F.col("budget") % F.col("available")).alias("rest"),
     )
-    drawn = (
-        with_entry(counted.where(F.col("n_tokens") > 0), "quota", F.xxhash64(*LEVELS), quotas)
-        .select("quota.*", "n_tokens", _draw(seed, F.col("quota.whole_epochs"), F.col("identity")).alias("draw"))
-        .withColumn("bucket", F.shiftright("draw", 64 - _BUCKET_BITS))
-    )
-
-    def laid_out(rows: DataFrame, order: str) -> DataFrame:
-        """Per leaf and value of `order`, its tokens and the `rest` of the budget when its turn comes."""
-        sums = rows.groupBy("leaf", "rest", order).agg(F.sum("n_tokens").alias("n_tokens"))
-        before = F.sum("n_tokens").over(Window.partitionBy("leaf").orderBy(order)) - F.col("n_tokens")
-        return sums.withColumn("rest", F.col("rest") - before)
-
-    place = F.xxhash64("leaf", "bucket")
-    holds_cut = F.col("rest").between(1, F.col("n_tokens"))
-    edges = scratch.keep(laid_out(drawn, "bucket").where(holds_cut).select(place.alias("place"), "*"))
-    in_edge = with_entry(drawn, "edge", place, edges).withColumn("rest", F.col("edge.rest"))
-    taken = laid_out(in_edge, "draw").where(F.col("n_tokens") <= 2 * F.col("rest")).select("leaf", "draw")
-    below_edge = edges.select("leaf", F.try_subtract(F.shiftleft("bucket", 64 - _BUCKET_BITS), F.lit(1)))
-    last_draws = taken.union(below_edge).groupBy("leaf").agg(F.max("draw").alias("last_draw"))
-    return quotas.drop("rest").join(last_draws, "leaf", "left")
+    draw = _draw(seed, F.col("cut.whole_epochs"), F.col("identity"))
+    before = F.sum(tokens).over(Window.partitionBy("leaf").orderBy("bucket")) - tokens
+    cuts, undecided = quotas, tokens > 0
+    for shift in _SHIFTS:
+        cuts = scratch.keep(
+            with_entry(counted, "cut", leaf, cuts)
+            .where(undecided)
+            .groupBy("cut.leaf", "cut.whole_epochs", "cut.rest", F.shiftright(draw, shift).alias("bucket"))
+            .agg(F.sum(tokens).alias("n_tokens"))
+            .withColumn("rest", rest - before)
+            .where(rest.between(1, tokens))
+        )
+        undecided = F.shiftright(draw, shift) == F.col("cut.bucket")
+    last_draw = F.try_subtract("bucket", (tokens > 2 * rest).cast("long")).alias("last_draw")
+    return quotas.drop("rest").join(cuts.select("leaf", last_draw), "leaf", "left")
 
 
 def _draw(seed: int, epoch: Column, identity: Column) -> Column:
