@@ -10,7 +10,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from moodline.llm.personal_data import find_personal_data, find_spans, fit_span_model, fit_to_counts, redact_personal_data
+from moodline.llm.personal_data import (
+    find_personal_data,
+    find_spans,
+    fit_span_model,
+    fit_to_counts,
+    redact_personal_data,
+)
 from moodline.llm.queries import personal_data_spans
 from tests.llm.corpus import documents, given_records, odd_records, ordered, unordered, with_clashes
 
@@ -30,7 +36,9 @@ def by_plain_regexes(text: str) -> list[tuple]:
         luhn = sum(digits[::-2]) + sum(2 * digit - 9 * (digit > 4) for digit in digits[-2::-2])
         if kind == "ip":
             return max(map(int, found.split("."))) <= 255
-        return {"email": True, "card": 14 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 10 <= len(digits) <= 15}[kind]
+        if kind == "card":
+            return 14 <= len(digits) <= 19 and luhn % 10 == 0
+        return kind == "email" or 10 <= len(digits) <= 15
 
     spans = [(k, *m.span()) for k, pattern in PATTERNS.items() for m in re.finditer(pattern, text) if valid(k, m[0])]
     return sorted(spans, key=lambda span: span[1])

@@ -6,7 +6,16 @@ from importlib import resources
 import duckdb
 import pytest
 
-from moodline.llm.quality import BASE_POLICY, RULES, Policy, ablate_rules, apply_policy, mask_of, with_rule_bits, write_ledger
+from moodline.llm.quality import (
+    BASE_POLICY,
+    RULES,
+    Policy,
+    ablate_rules,
+    apply_policy,
+    mask_of,
+    with_rule_bits,
+    write_ledger,
+)
 from moodline.llm.queries import quality_ledger
 from tests.llm.corpus import documents, given_records, odd_records, ordered, prose, unordered, with_clashes
 
