@@ -64,7 +64,10 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
     journal, docs = Journal(spark, folder or run_folder(spark)), load_documents(spark, sf_dir)
     finished = journal.finished()
     for step, (_, stage) in enumerate(STAGES):
-        docs = spark.read.parquet(finished[step]) if step in finished else journal.keep(step, stage(spark, docs, sf_dir))
+        if step in finished:
+            docs = spark.read.parquet(finished[step])
+        else:
+            docs = journal.keep(step, stage(spark, docs, sf_dir))
     return docs
 
 
