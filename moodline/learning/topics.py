@@ -1,178 +1,168 @@
-"""Topics without a given list: words are grouped by the hashtags in whose company they appear.
+"""Topics without a given list: words are grouped with the words in whose company they appear.
 
-Posts are so short that a topic model over all words mostly finds stock phrases. Hashtags help: filler
-and mood words go with all hashtags alike, while a word that names a subject prefers a few. So each word
-gets a profile of hashtags, words with an ordinary profile are dropped, and k-means groups the rest. The
-topics then apply to every post through its words, whether it has hashtags or not.
-"""
+Posts are so short that plain co-occurrence mostly finds stock phrases and moods. Two corrections leave the
+subjects. Meetings at one fixed distance, as inside a phrase, are discounted. And what chance would give is
+reckoned among posts of like sentiment, so cheerful words do not attract each other.
 
-from collections import Counter, defaultdict
+Every word starts as a group of its own. In each pass a group joins the larger group that it meets most
+clearly beyond chance, until none is left that does. Filler meets all groups alike and stays alone. All
+distinct texts and all their words take part, a hashtag as one word among others, and there is no limit on
+the number or size of topics. The model is a table that is joined, never collected.
+"""
 
-import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodline.functions import sql_string
 from moodline.functions.scores import is_finite
-from moodline.functions.text import hashtags, words
+from moodline.functions.text import fingerprint, words
 from moodline.functions.times import utc_day
 from moodline.operators.windows import timed
 from moodline.plans.columns import with_once
-from moodline.plans.workspace import checkpointed, materialize
-
-# Each topic as its words, most used first.
-Topics = list[list[str]]
+from moodline.plans.joins import MAX_HOT_KEYS, lookup_join, with_share
+from moodline.plans.prefix import with_earlier
+from moodline.plans.ranking import top_per_group
+from moodline.plans.workspace import Scratch, materialize
 
-# The label of topic 0, the posts that hold no subject word.
+# The label of topic 0, the posts that hold no word of any topic.
 OTHER = "(other)"
 
-# Hashtags are hashed into this many contexts, which fixes the length of a word's profile.
-_CONTEXTS = 256
-# A subject word is seen this often, and its profile's squared distance from the overall one is at least
-# this large, both in itself and in standard errors.
-_MIN_USES = 5
-_MIN_DISTANCE = 0.015
-_MIN_SIGNIFICANCE = 6.0
-# Clusters whose centres have at least this cosine similarity are one topic.
-_SAME_TOPIC = 0.7
-# A cluster with a smaller part of all subject words' uses is noise, typically from posts full of hashtags.
-_MIN_TOPIC_SHARE = 0.005
+# Two words meet if they stand this near, which spans an ordinary post and keeps a long one linear.
+_NEAR = 20
+# Posts are of like sentiment if their scores round to the same of these.
+_MOODS = (-8, -4, 0, 4, 8)
+# Groups join if they meet more than `_LIFT` times as often as by chance, with a likelihood-ratio statistic
+# against that rate above `_EVIDENCE`.
+_LIFT, _EVIDENCE = 1.6, 13.0
 _WORDS_IN_LABEL = 8
 
 
-def learn_topics(posts: DataFrame, max_topics: int = 20, vocabulary: int = 5000, seed: int = 0) -> Topics:
-    """The topics of the posts' `text`, largest first; none if the posts have no hashtags to go by.
-
-    The model holds at most `vocabulary` words in all, and nothing larger than that leaves the cluster.
-    """
-    profiles = checkpointed(_subject_profiles(materialize(_context_counts(posts)), vocabulary))
-    if profiles.count() < 2:
-        return [[row.word] for row in profiles.collect()]
-    clustering = KMeans(k=max_topics, weightCol="uses", distanceMeasure="cosine", seed=seed).fit(profiles)
-    topic_of = _merge_similar(np.array(clustering.clusterCenters()))
-    topics: dict[int, Counter[str]] = defaultdict(Counter)
-    for cluster, word, uses in clustering.transform(profiles).select("prediction", "word", "uses").collect():
-        topics[topic_of[cluster]][word] = uses
-    smallest = _MIN_TOPIC_SHARE * sum(topic.total() for topic in topics.values())
-    return [
-        [word for word, _ in topic.most_common()]
-        for topic in sorted(topics.values(), key=Counter.total, reverse=True)
-        if topic.total() >= smallest
-    ]
-
-
-def with_topic(posts: DataFrame, topics: Topics) -> DataFrame:
-    """Add `topic_id`: the number, from 1, of the topic with most words in the post, or 0 if none has any."""
-    subjects = _among("_words", [word for topic in topics for word in topic])
-    votes = F.array(F.lit(0), *(F.size(_among("_subjects", topic)) for topic in topics))
-    return (
-        posts.withColumn("_words", words(F.coalesce("text", F.lit(""))))
-        .transform(with_once, "_subjects", F.array_distinct(subjects))
-        .withColumn("_votes", votes)
-        .withColumn("topic_id", F.array_position("_votes", F.array_max("_votes")).cast("int") - 1)
-        .drop("_words", "_subjects", "_votes")
+def learn_topics(scored: DataFrame) -> DataFrame:
+    """Each `word` that belongs to a topic, with its `uses` and its `topic_id`, from 1 for the largest topic."""
+    mean_score = F.avg(F.when(is_finite("sentiment"), F.col("sentiment")))
+    with Scratch() as scratch:
+        by_text = scored.groupBy("text").agg(_mood(mean_score).alias("mood"))
+        texts = scratch.keep(by_text.select("mood", words("text").alias("words")))
+        members = scratch.keep(_vocabulary(texts))
+        meetings = scratch.keep(_meetings(texts))
+        totals = members.agg(*(F.sum(f"mood{mood}") for mood in _MOODS)).first()
+        while True:
+            groups = scratch.keep(_group_profiles(members, totals))
+            largest = [row.group for row in groups.orderBy(F.desc("size")).take(MAX_HOT_KEYS)]
+            joins = scratch.keep(_best_partners(meetings, groups, largest))
+            if joins.isEmpty():
+                return materialize(_numbered(members))
+            # A group follows its partner, and that one's, if they move on in the same pass.
+            merged = scratch.keep(_renamed(_renamed(joins, "b", joins, largest), "b", joins, largest))
+            members = scratch.keep(_renamed(members, "group", merged, largest))
+            renamed = _renamed(_renamed(meetings, "a", merged, largest), "b", merged, largest)
+            spent, meetings = meetings, scratch.keep(_by_pair(renamed).agg(F.sum("met").alias("met")))
+            scratch.free(spent)
+
+
+def with_topic(posts: DataFrame, topics: DataFrame) -> DataFrame:
+    """Add `topic_id`: the topic with most words in the post, the larger one on a tie, or 0 if none has any."""
+    keyed = posts.withColumn("_text", fingerprint("text"))
+    texts = keyed.select("_text", "text").dropDuplicates(["_text"])
+    most_used = [row.word for row in topics.orderBy(F.desc("uses")).take(MAX_HOT_KEYS)]
+    held = texts.select("_text", F.explode(F.array_distinct(words("text"))).alias("word"))
+    winners = (
+        lookup_join(held, topics, ["word"], "inner", F.col("word").isin(most_used), F.col("_text"))
+        .groupBy("_text", "topic_id")
+        .count()
+        .groupBy("_text")
+        .agg(F.max_by("topic_id", F.struct("count", -F.col("topic_id"))).alias("topic_id"))
     )
+    return lookup_join(keyed, winners, ["_text"]).fillna({"topic_id": 0}).drop("_text")
 
 
-def topic_trend(scored: DataFrame, topics: Topics) -> DataFrame:
+def topic_trend(scored: DataFrame, topics: DataFrame) -> DataFrame:
     """Per topic and scoring day: its leading words, posts, share of the day and mean finite score."""
-    labels = [OTHER, *(", ".join(topic[:_WORDS_IN_LABEL]) for topic in topics)]
-    return (
+    leading = top_per_group(topics, ["topic_id"], [F.desc("uses"), "word"], _WORDS_IN_LABEL)
+    label = F.array_join(F.sort_array(F.collect_list(F.struct("rank", "word"))).word, ", ")
+    days = (
         with_topic(timed(scored), topics)
         .groupBy("topic_id", utc_day("event_time").alias("day"))
         .agg(
             F.count("*").alias("post_count"),
             F.avg(F.when(is_finite("sentiment"), F.col("sentiment"))).alias("avg_sentiment"),
         )
-        .select(
-            "topic_id",
-            F.get(F.lit(labels), F.col("topic_id")).alias("top_words"),
-            "day",
-            "post_count",
-            (F.col("post_count") / F.sum("post_count").over(Window.partitionBy("day"))).alias("share"),
-            "avg_sentiment",
-        )
+    )
+    return (
+        with_share(days, "post_count", "day")
+        .join(leading.groupBy("topic_id").agg(label.alias("top_words")), "topic_id", "left")
+        .fillna({"top_words": OTHER})
+        .select("topic_id", "top_words", "day", "post_count", "share", "avg_sentiment")
     )
 
 
-def _context_counts(posts: DataFrame) -> DataFrame:
-    """How many distinct texts hold each word in each context.
+def _mood(score: Column) -> Column:
+    nearest = F.least(*(F.struct(F.abs(F.zeroifnull(score) - m), F.lit(m).alias("mood")) for m in _MOODS))
+    return nearest.mood
 
-    One of a text's hashtags, picked by a hash, stands for the text, so the work is linear in its words.
-    """
-    texts = posts.select("text").where(F.col("text").contains("#")).distinct()
-    tagged = with_once(texts, "tags", hashtags("text")).where(F.size("tags") > 0)
+
+def _vocabulary(texts: DataFrame) -> DataFrame:
+    """Each word as a `group`, with its `uses` and per mood the number of words that it meets."""
+    place = F.col("place")
+    company = F.least(place, F.lit(_NEAR)) + F.least(F.col("length") - 1 - place, F.lit(_NEAR))
+    by_mood = (F.sum(F.when(F.col("mood") == m, company).otherwise(0)).alias(f"mood{m}") for m in _MOODS)
     return (
-        tagged.withColumn("tag", F.get("tags", F.pmod(F.hash("text"), F.size("tags"))))
-        .withColumn("word", F.explode(F.array_except(words("text"), F.array("tag"))))
-        .groupBy("word", F.pmod(F.hash("tag"), F.lit(_CONTEXTS)).alias("context"))
-        .count()
+        texts.withColumn("length", F.size("words"))
+        .select("mood", "length", F.posexplode("words").alias("place", "word"))
+        .groupBy("word")
+        .agg(F.count("*").alias("uses"), *by_mood)
+        .withColumn("group", F.xxhash64("word"))
     )
 
 
-def _subject_profiles(counts: DataFrame, vocabulary: int) -> DataFrame:
-    """The most used subject words, with their `uses` and their preference for each context as `features`."""
-    by_context = dict(counts.groupBy("context").sum("count").collect())
-    overall = np.array([by_context.get(context, 0) for context in range(_CONTEXTS)], dtype=float)
-    overall /= max(overall.sum(), 1)
+def _meetings(texts: DataFrame) -> DataFrame:
+    """How often two words `met`, with their favourite distance counting little more than an average one."""
+    hashed = with_once(texts, "groups", F.transform("words", lambda word: F.xxhash64(word)))
+    pairs = hashed.select("groups", F.posexplode("groups").alias("place", "a")).select(
+        "a", F.posexplode(F.slice("groups", F.col("place") + 2, _NEAR)).alias("gap", "b")
+    )
+    distance = F.when(F.col("a") < F.col("b"), F.col("gap")).otherwise(-1 - F.col("gap"))
+    elsewhere = F.sum("count") - F.max("count")
+    favourite = F.least(F.max("count"), elsewhere / F.greatest(F.count("*") - 1, F.lit(1)) + 1)
+    return _by_pair(pairs, distance).count().groupBy("a", "b").agg((elsewhere + favourite).alias("met"))
 
-    def preference(usual_share: Column, context: Column) -> Column:
-        share = F.zeroifnull(F.try_element_at("by_context", context)) / F.col("uses")
-        return F.sqrt(F.greatest(share - usual_share, F.lit(0.0)))
 
-    return (
-        _subject_words(counts, overall)
-        .orderBy(F.desc("uses"), "word")
-        .limit(vocabulary)
-        .join(counts, "word")
-        .groupBy("word", "uses")
-        .agg(F.map_from_entries(F.collect_list(F.struct("context", "count"))).alias("by_context"))
-        .select("word", "uses", array_to_vector(F.transform(F.lit(overall), preference)).alias("features"))
-        # K-means draws its first centres by position, so a fixed order makes the topics repeatable.
-        .orderBy("word")
-        .limit(vocabulary)
-    )
+def _by_pair(pairs: DataFrame, *more: Column):
+    ordered = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    return pairs.where(F.col("a") != F.col("b")).groupBy(*ordered, *more)
 
 
-def _subject_words(counts: DataFrame, overall: np.ndarray) -> DataFrame:
-    """The words whose contexts differ from the `overall` shares by more than chance, with their `uses`.
+def _group_profiles(members: DataFrame, totals: tuple) -> DataFrame:
+    """The product of two groups' profiles is how often they would meet by chance."""
+    profile = (F.sum(f"mood{mood}") / (total or 1) ** 0.5 for mood, total in zip(_MOODS, totals))
+    return members.groupBy("group").agg(F.sum("uses").alias("size"), F.array(*profile).alias("profile"))
 
-    The squared distance is expanded into sums over the contexts that a word has, so no dense profile is
-    built for the many words that fail. Counting pairs of uses estimates the word's own term without bias.
-    """
-    count, uses = F.col("count"), F.col("uses")
-    overall_term = float(overall @ overall)
-    own_term = F.try_divide(F.col("same_context_pairs") / uses, uses - 1)
-    distance = own_term - 2 * F.col("overlap") / uses + overall_term
-    standard_error = (2 * overall_term) ** 0.5 / uses
+
+def _best_partners(meetings: DataFrame, groups: DataFrame, largest: list[int]) -> DataFrame:
+    """For each group `a` that has any, its best larger partner `b`. So no stray word bridges two topics."""
+    for end in "ab":
+        described = groups.select(F.col("group").alias(end), F.struct("size", "group", "profile").alias(f"of_{end}"))
+        meetings = lookup_join(meetings, described, [end], "inner", F.col(end).isin(largest), F.struct("a", "b"))
+    met = F.col("met")
+    bar = _LIFT * sum(F.col("of_a.profile")[n] * F.col("of_b.profile")[n] for n in range(len(_MOODS)))
+    evidence = 2 * (met * F.ln(met / bar) - met + bar)
+    smaller, larger = F.least("of_a", "of_b").group, F.greatest("of_a", "of_b").group
     return (
-        counts.groupBy("word")
-        .agg(
-            F.sum(count).alias("uses"),
-            F.sum(count * (count - 1.0)).alias("same_context_pairs"),
-            F.sum(count * F.get(F.lit(overall), F.col("context"))).alias("overlap"),
-        )
-        .where(uses >= _MIN_USES)
-        .where(distance > F.greatest(F.lit(_MIN_DISTANCE), _MIN_SIGNIFICANCE * standard_error))
-        .select("word", "uses")
+        meetings.where((met > F.greatest(bar, F.lit(2))) & (evidence > _EVIDENCE))
+        .groupBy(smaller.alias("a"))
+        .agg(F.max_by(larger, F.struct(evidence, larger)).alias("b"))
     )
 
 
-def _merge_similar(centres: np.ndarray) -> list[int]:
-    """Give each cluster the topic of the first one that is much like it, so `max_topics` is only a limit."""
-    directions = centres / np.linalg.norm(centres, axis=1, keepdims=True)
-    topic_of: list[int] = []
-    for cluster, first_alike in enumerate((directions @ directions.T >= _SAME_TOPIC).argmax(axis=1)):
-        topic_of.append(cluster if first_alike == cluster else topic_of[first_alike])
-    return topic_of
-
+def _renamed(rows: DataFrame, column: str, merged: DataFrame, largest: list[int]) -> DataFrame:
+    """Replace each group `a` of `merged` with its `b` in one column."""
+    is_hot, spread = F.col(column).isin(largest), F.struct(*rows.columns)
+    joined = lookup_join(rows, merged.toDF(column, "partner"), [column], "left", is_hot, spread)
+    return joined.withColumn(column, F.coalesce("partner", column)).select(*rows.columns)
 
-def _among(column: str, wanted: list[str]) -> Column:
-    """The wanted words in an array column. Spark runs the list as one hash lookup per word.
 
-    It is SQL text because thousands of separate literals would each cost a call into the JVM.
-    """
-    is_wanted = f"word IN ({', '.join(map(sql_string, wanted))})" if wanted else "false"
-    return F.expr(f"filter({column}, word -> {is_wanted})")
+def _numbered(members: DataFrame) -> DataFrame:
+    """Number the groups of two words or more by their uses."""
+    sizes = members.groupBy("group").agg((-F.sum("uses")).alias("place"), F.count("*").alias("words"))
+    ranked = with_earlier(sizes.where(F.col("words") > 1), "larger", F.sum, F.lit(1), ["place", "group"])
+    topic_id = (F.zeroifnull("larger") + 1).cast("int").alias("topic_id")
+    return lookup_join(members, ranked, ["group"], "inner", spread=F.col("word")).select("word", "uses", topic_id)

@@ -133,6 +133,12 @@ def test_a_saved_forecaster_predicts_the_hour_to_come(spark, folder):
     assert min(rows(to_come, "hour_start", "forecast")) == (at(102 * HOUR), pytest.approx(5, abs=0.3))
 
 
+def learned_topics(spark, texts):
+    """The table of topics, and each topic's words by its number."""
+    model = topics.learn_topics(frame(spark, [(text, None) for text in texts], "text string, sentiment double"))
+    return model, dict(rows(model.groupBy("topic_id").agg(F.collect_list("word"))))
+
+
 def test_planted_subjects_are_found_and_apply_to_posts_without_hashtags(spark):
     chance = random.Random(0)
     texts = [
@@ -140,12 +146,29 @@ def test_planted_subjects_are_found_and_apply_to_posts_without_hashtags(spark):
         for subject, words in SUBJECTS.items()
         for n in range(300)
     ]
-    found = topics.learn_topics(frame(spark, [(text,) for text in [*texts, None, "", "#"]], "text string"))
-    assert sorted(map(sorted, found)) == sorted(map(sorted, SUBJECTS.values()))
+    model, found = learned_topics(spark, [*texts, None, "", "#"])
+    planted = ({*words, f"{subject}0", f"{subject}1"} for subject, words in SUBJECTS.items())
+    assert sorted(map(sorted, found.values())) == sorted(map(sorted, planted))
+
+    wallet = next(number for number, words in found.items() if "seed" in words)
+    expected = [("My SEED, my vault, your law", wallet), ("looks terrible", 0), (None, 0)]
+    posts = frame(spark, [(text,) for text, _ in expected], "text string")
+    assert_same_rows(rows(topics.with_topic(posts, model), "text", "topic_id"), expected)
+
+
+def test_topics_need_no_hashtags_and_may_be_rare_or_have_thousands_of_words(spark):
+    chance, filler = random.Random(0), [f"filler{number}" for number in range(30)]
+
+    def post(subject: str, *own: str) -> str:
+        words = [*own, *chance.sample([f"{subject}_{n}" for n in range(4)], 3), *chance.sample(filler, 3)]
+        return " ".join(chance.sample(words, len(words)))
 
-    posts = frame(spark, [("My SEED, my vault, your law",), ("looks terrible",), (None,)], "text string")
-    wallet = next(number for number, words in enumerate(found, 1) if "seed" in words)
-    assert rows(topics.with_topic(posts, found), "topic_id") == [(wallet,), (0,), (0,)]
+    texts = [post(f"s{n}", f"s{n}_w{word}") for n in range(12) for word in range(450) for _ in range(7)]
+    _, found = learned_topics(spark, texts + [post("rare") for _ in range(30)])
+    subjects = [Counter(word.partition("_")[0] for word in words) for words in found.values()]
+    assert sorted(map(dict, subjects), key=str) == sorted(
+        [{"rare": 4}, *({f"s{n}": 454} for n in range(12))], key=str
+    )
 
 
 def test_topics_account_for_every_dated_post_and_explain_most(spark, data_dir):
