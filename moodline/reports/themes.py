@@ -5,8 +5,10 @@ keep a post that is stuffed with hashtags from pairing them all:
 
 - A hashtag that is mostly used in short lists proposes no partners from long ones. This is the prefix
   filter of Bayardo, Ma and Srikant (2007), with posts ordered by their number of hashtags.
-- If long lists still hold many pairs, as variants of one spam post do, a linear pass first links
-  neighbours within the lists. Hashtags that this connects need no further link and are never paired.
+- A linear pass first links neighbours within the lists. Hashtags that this connects, as those of a spam
+  post and its variants are, need no further link and are never paired.
+
+The pairs that remain of a long list are spread over tasks in blocks.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +20,7 @@ from moodline.plans.columns import with_once
 from moodline.plans.components import connected_components
 from moodline.plans.joins import hot_keys, lookup_join
 from moodline.plans.workspace import materialize
+from moodline.session import shuffle_width
 
 # Two hashtags are linked if they share at least two posts, and one in five of the posts that hold either.
 MIN_SHARED = 2
@@ -25,29 +28,29 @@ ONE_IN = 5
 
 # Up to this many hashtags in a post, counting its few pairs is cheaper than checking them afterwards.
 NARROW = 8
-# Beyond this many partners per hashtag in a list, on average, the pass over neighbours pays for itself.
-CROWDED = 32
+# A task pairs at most two blocks of this many hashtags from one list.
+BLOCK = 256
 
 
-def hashtag_themes(scored: DataFrame, narrow: int = NARROW, crowded: int = CROWDED) -> DataFrame:
+def hashtag_themes(scored: DataFrame, narrow: int = NARROW, block: int = BLOCK) -> DataFrame:
     """Each linked hashtag with its theme, and that theme's size, posts and average sentiment.
 
     A theme is a connected set of linked hashtags and is named by the smallest of them. `narrow` and
-    `crowded` tune the work and never change the result.
+    `block` tune the work and never change the result.
     """
     postings = hashtag_postings(scored)
     is_hot = hot_keys(postings, ["hashtag"])
-    links = hashtag_links(postings, narrow, crowded, is_hot)
+    links = hashtag_links(postings, narrow, block, is_hot)
     members = connected_components(links).toDF("hashtag", "theme")
     totals = (
-        lookup_join(postings, members, ["hashtag"], "inner", is_hot)
+        lookup_join(postings, members, ["hashtag"], "inner", is_hot, F.col("set_id"))
         .select("theme", "set_id", "posts", "score_sum")
         .distinct()
         .groupBy("theme")
         .agg(F.sum("posts").alias("post_count"), (F.sum("score_sum") / F.sum("posts")).alias("avg_sentiment"))
     )
     themes = members.groupBy("theme").agg(F.count("*").alias("theme_size")).join(totals, "theme")
-    return lookup_join(members, themes, ["theme"]).select("hashtag", *themes.columns)
+    return lookup_join(members, themes, ["theme"], spread=F.col("hashtag")).select("hashtag", *themes.columns)
 
 
 def hashtag_postings(scored: DataFrame) -> DataFrame:
@@ -65,26 +68,25 @@ def hashtag_postings(scored: DataFrame) -> DataFrame:
 
 
 def hashtag_links(
-    postings: DataFrame, narrow: int = NARROW, crowded: int = CROWDED, is_hot: Column | None = None
+    postings: DataFrame, narrow: int = NARROW, block: int = BLOCK, is_hot: Column | None = None
 ) -> DataFrame:
     """Pairs of hashtags `a` and `b` that connect exactly what all links together would."""
-    in_company = postings.where(F.col("width") > 1)
-    known = lookup_join(in_company, _reaches(postings, narrow), ["hashtag"], "inner", is_hot)
-    proposers = materialize(known.where(F.col("width") <= F.col("reach")))
+    proposers, clusters = clustered_proposers(postings, narrow, is_hot)
     wide = postings.where(F.col("width") > narrow)
-    if _average_partners(proposers) <= crowded:
-        return _links_between_clusters(proposers.withColumn("cluster", F.col("hashtag")), wide)
-
-    clusters = connected_components(_neighbour_links(proposers)).toDF("hashtag", "cluster")
-    clustered = lookup_join(proposers, clusters, ["hashtag"], "left", is_hot)
-    between = _links_between_clusters(clustered.withColumn("cluster", F.coalesce("cluster", "hashtag")), wide)
+    between = _links_among(materialize(candidate_pairs(proposers, block)), wide, is_hot)
     return between.union(clusters.where(F.col("cluster") != F.col("hashtag")).select("cluster", "hashtag"))
 
 
-def _average_partners(proposers: DataFrame) -> float:
-    size = F.col("count")
-    lists = proposers.groupBy("set_id").count()
-    return lists.agg(F.zeroifnull(F.sum(size * (size - 1)) / F.sum(size))).first()[0]
+def clustered_proposers(
+    postings: DataFrame, narrow: int = NARROW, is_hot: Column | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The postings that must propose partners, and the `cluster` that neighbours join each hashtag into."""
+    in_company, spread = postings.where(F.col("width") > 1), F.col("set_id")
+    known = lookup_join(in_company, _reaches(postings, narrow), ["hashtag"], "inner", is_hot, spread)
+    proposers = materialize(known.where(F.col("width") <= F.col("reach")))
+    clusters = connected_components(_neighbour_links(proposers)).toDF("hashtag", "cluster")
+    clustered = lookup_join(proposers, clusters, ["hashtag"], "left", is_hot, spread)
+    return clustered.withColumn("cluster", F.coalesce("cluster", "hashtag")), clusters
 
 
 def _neighbour_links(proposers: DataFrame) -> DataFrame:
@@ -100,16 +102,16 @@ def _neighbour_links(proposers: DataFrame) -> DataFrame:
     )
 
 
-def _links_between_clusters(proposers: DataFrame, wide: DataFrame) -> DataFrame:
-    """Every link whose ends lie in different clusters."""
-    candidates = materialize(_candidates(proposers))
+def _links_among(candidates: DataFrame, wide: DataFrame, is_hot: Column | None) -> DataFrame:
+    """The candidate pairs that are links."""
     shared, uses = F.col("shared"), F.col("uses")
     certain = candidates.where(_is_link(shared, uses))
     undecided = candidates.where(~_is_link(shared, uses) & _is_link(shared + F.col("beyond_reach"), uses))
 
     # For the few pairs that sets beyond their reach could tip over, count exactly those sets.
+    by_hashtag = undecided.withColumn("hashtag", F.col("a"))
     tipped = (
-        undecided.join(wide.withColumnRenamed("hashtag", "a"), "a")
+        lookup_join(wide, by_hashtag, ["hashtag"], "inner", is_hot, F.col("set_id"))
         .where(F.col("width") > F.col("reach"))
         .join(wide.select("set_id", F.col("hashtag").alias("b")), ["set_id", "b"])
         .groupBy("a", "b", "uses", "shared")
@@ -147,17 +149,28 @@ def _reaches(postings: DataFrame, narrow: int) -> DataFrame:
     )
 
 
-def _candidates(proposers: DataFrame) -> DataFrame:
-    """Pairs of similar popularity that meet in a set within reach of both, with the posts `shared` there."""
-    # Each list is part of a single post's hashtags.
-    listed = F.sort_array(F.collect_list(F.struct("cluster", "uses", "hashtag", "reach", "beyond_reach")))
-    in_earlier_clusters = F.slice("tags", 1, F.array_position("clusters", F.col("b.cluster")).cast("int") - 1)
+def candidate_pairs(proposers: DataFrame, block: int = BLOCK) -> DataFrame:
+    """Pairs from two clusters and of similar popularity, with the posts `shared` within reach of both."""
+    in_list, own, other = Window.partitionBy("set_id"), F.col("own"), F.col("other")
+    tag = F.struct("cluster", "uses", "hashtag", "reach", "beyond_reach")
+    blocks = {
+        "own": F.floor((F.row_number().over(in_list.orderBy("cluster", "hashtag")) - 1) / block),
+        "last": F.floor((F.count("*").over(in_list) - 1) / block),
+        "mixed": F.min("cluster").over(in_list) < F.max("cluster").over(in_list),
+    }
     return (
-        proposers.groupBy("set_id", "posts")
-        .agg(listed.alias("tags"))
-        .transform(with_once, "clusters", F.col("tags.cluster"))
-        .withColumn("b", F.explode("tags"))
-        .select("posts", F.explode(in_earlier_clusters).alias("a"), "b")
+        proposers.withColumns(blocks)
+        .where("mixed")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), "last")))
+        .groupBy("set_id", "posts", F.least(own, other), F.greatest(own, other))
+        .agg(
+            F.collect_list(F.when(own <= other, tag)).alias("earlier"),
+            F.collect_list(F.when(own >= other, tag)).alias("later"),
+        )
+        .repartition(shuffle_width(proposers.sparkSession), "set_id", F.get("earlier", 0), F.get("later", 0))
+        .withColumn("b", F.explode("later"))
+        .select("posts", F.explode("earlier").alias("a"), "b")
+        .where(F.col("a.cluster") < F.col("b.cluster"))
         .where(F.greatest("a.uses", "b.uses") <= F.least("a.uses", "b.uses") * ONE_IN)
         .groupBy(
             F.col("a.hashtag").alias("a"),

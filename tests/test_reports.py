@@ -116,8 +116,8 @@ def test_phases_of_awkward_series_with_gaps(spark, levels):
     assert_same_rows(rows(found), phases_by_trying_every_cut(means))
 
 
-@pytest.mark.parametrize(("narrow", "crowded"), [(1, 100), (4, 100), (100, 100), (2, 0)])
-def test_themes_equal_checking_every_pair_of_hashtags(spark, narrow, crowded):
+@pytest.mark.parametrize(("narrow", "block"), [(1, 100), (4, 3), (100, 100), (2, 1)])
+def test_themes_equal_checking_every_pair_of_hashtags(spark, narrow, block):
     chance = random.Random(narrow)
     tag_lists = []
     for subject in range(25):
@@ -125,7 +125,7 @@ def test_themes_equal_checking_every_pair_of_hashtags(spark, narrow, crowded):
         for width in (1, 1, 2, 2, 2, 3, 3, 5, 8, 12):
             tags = chance.sample(pool, width) + ["everywhere"] * (chance.random() < 0.4)
             tag_lists += [tags] * chance.choice([1, 1, 1, 1, 2, 9 if width < 3 else 1])
-    found = themes.hashtag_themes(tagged(spark, tag_lists), narrow, crowded)
+    found = themes.hashtag_themes(tagged(spark, tag_lists), narrow, block)
     assert_same_rows(rows(found), themes_by_all_pairs(tag_lists))
 
 
@@ -135,6 +135,15 @@ def test_a_copied_post_full_of_hashtags_gives_one_link_per_hashtag(spark):
     assert sorted(links) == [("t0000", f"t{number:04}") for number in range(1, 3000)]
 
 
+def test_candidates_stay_linear_when_such_a_post_hides_among_many_ordinary_ones(spark):
+    stuffed = " ".join(f"#t{number}" for number in range(2000))
+    text = F.when(F.col("id") < 2, stuffed).otherwise(F.format_string("#o%d #o%d", "id", F.col("id") + 1))
+    posts = spark.range(140_002).select(text.alias("text"), F.lit(1.0).alias("sentiment"))
+    proposers, clusters = themes.clustered_proposers(themes.hashtag_postings(posts))
+    assert clusters.count() == 2000
+    assert themes.candidate_pairs(proposers).count() <= 140_000
+
+
 def test_variants_of_such_a_post_do_not_pair_their_hashtags_either(spark):
     chance, pool = random.Random(0), [f"t{number:04}" for number in range(1000)]
     variants = tagged(spark, [chance.sample(pool, 900) for _ in range(50)])
