@@ -1,5 +1,6 @@
 """A model behind an HTTP completions API, called within its rate limit, with timeouts and retries."""
 
+import email.utils
 import http.client
 import json
 import os
@@ -38,8 +39,15 @@ def post(url: str, body: bytes, headers: Mapping[str, str], timeout: float) -> R
         with urllib.request.urlopen(request, timeout=timeout) as response:
             return Response(response.status, response.read())
     except urllib.error.HTTPError as refusal:
-        seconds = refusal.headers.get("Retry-After", "")
-        return Response(refusal.code, refusal.read(), float(seconds) if seconds.isdecimal() else None)
+        return Response(refusal.code, refusal.read(), _asked_wait(refusal.headers.get("Retry-After", "")))
+
+
+def _asked_wait(retry_after: str) -> float | None:
+    """The header gives either seconds or a date."""
+    if retry_after.isdecimal():
+        return float(retry_after)
+    date = email.utils.parsedate_tz(retry_after)
+    return max(0.0, email.utils.mktime_tz(date) - time.time()) if date else None
 
 
 @dataclass(frozen=True)
@@ -48,7 +56,8 @@ class HostedModel(Model):
 
     Each of the `tasks` tasks keeps to an equal share of `requests_per_second`, retries included, so the
     job as a whole stays within the limit without any coordination. `key_variable` names the environment
-    variable that holds the key on the executors; the key itself never enters a plan or a log.
+    variable that holds the key on the executors; the key itself never enters a plan or a log. If the
+    service asks for a wait, all threads of the task keep it in full.
     """
 
     url: str
@@ -60,7 +69,6 @@ class HostedModel(Model):
     timeout_seconds: float = 30.0
     max_tries: int = 4
     backoff_seconds: float = 1.0
-    max_wait_seconds: float = 60.0
     transport: Transport = post
 
     def connect(self) -> Client:
@@ -98,24 +106,40 @@ class HostedModel(Model):
                     raise ModelUnusable(f"{problem} from {url}")
                 if response.status not in TRANSIENT_STATUSES:
                     break
-            if tried < self.max_tries:
-                backoff = random.uniform(0.5, 1.0) * self.backoff_seconds * 2 ** (tried - 1)
-                time.sleep(min(backoff if asked_wait is None else asked_wait, self.max_wait_seconds))
+            if asked_wait is not None:
+                pacer.pause(asked_wait)
+            elif tried < self.max_tries:
+                time.sleep(random.uniform(0.5, 1.0) * self.backoff_seconds * 2 ** (tried - 1))
         raise ConnectionError(f"{problem} on try {tried}")
 
 
 class Pacer:
-    """Spaces the calls of any number of threads evenly in time."""
+    """Spaces the calls of any number of threads evenly in time, and holds them all back during a pause."""
 
     def __init__(self, per_second: float):
         self._spacing = 1 / per_second
         self._next_turn = time.monotonic()
-        self._lock = threading.Lock()
+        self._pauses = 0
+        self._state = threading.Condition()
 
     def wait_turn(self) -> None:
-        with self._lock:
-            now = time.monotonic()
-            turn = max(self._next_turn, now)
-            self._next_turn = turn + self._spacing
-        if turn > now:
-            time.sleep(turn - now)
+        while True:
+            with self._state:
+                self._state.wait_for(lambda: not self._pauses)
+                now = time.monotonic()
+                turn = max(self._next_turn, now)
+                self._next_turn = turn + self._spacing
+            if turn > now:
+                time.sleep(turn - now)
+            if not self._pauses:
+                return
+
+    def pause(self, seconds: float) -> None:
+        with self._state:
+            self._pauses += 1
+        try:
+            time.sleep(seconds)
+        finally:
+            with self._state:
+                self._pauses -= 1
+                self._state.notify_all()

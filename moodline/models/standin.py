@@ -3,11 +3,7 @@
 No job falls back to them: a caller has to pass one in.
 """
 
-import json
-from collections.abc import Mapping
-
-from moodline.models.hosted import Response
-from moodline.models.interface import SCORE_TEMPLATE, SCORING, Client, Model, Request, Template
+from moodline.models.interface import SCORE_TEMPLATE, Client, Model, Request, Template
 
 # Answers by the exact start of a post. They exercise stripping, the stop sequence, signs and prose.
 CUED_ANSWERS = {
@@ -60,12 +56,3 @@ class FlakyScorer(StandInScorer):
         if attempt <= len(text) % 4:
             raise TimeoutError("cued timeout")
         return StandInScorer.answer(self, text, attempt)
-
-
-def stand_in_service(url: str, body: bytes, headers: Mapping[str, str], timeout: float) -> Response:
-    """A transport for `HostedModel` that answers like the stand-in scorer and opens no connection."""
-    try:
-        choices = StandInScorer().connect()(Request(json.loads(body)["prompt"], SCORING))
-    except RuntimeError:
-        return Response(503, b"", retry_after=0.0)
-    return Response(200, json.dumps({"choices": [{"text": choice} for choice in choices]}).encode())

@@ -1,22 +1,17 @@
-"""The batch scoring jobs run over a data set, with the stand-in models unless a hosted one is set up.
+"""The batch scoring jobs run over a data set, with the stand-in models.
 
 They write to a new folder under `spark.checkpoint.dir` and never change the data set.
 """
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from moodline.functions.times import parse_time
-from moodline.models.hosted import HostedModel
-from moodline.models.standin import FlakyScorer, StandInScorer, stand_in_service
+from moodline.models.standin import FlakyScorer, StandInScorer
 from moodline.operators.records import decode_records, is_scorable
 from moodline.operators.replies import grade_replies
 from moodline.plans.workspace import run_folder
 from moodline.schemas import RAW, only
 from moodline.scoring import bulk, rescoring, savings
-from moodline.session import configured_model
 from moodline.sources.dataset import load_table, table_path
 from moodline.sources.tables import write_json_lines
 
@@ -73,24 +68,3 @@ def sampled_sentiment_estimate(spark: SparkSession, data_dir: str, seed: int = 0
     """Each day's average sentiment, estimated from 200 randomly drawn posts."""
     raw = load_table(spark, data_dir, "raw_posts")
     return savings.estimate_daily_sentiment(raw, StandInScorer(), seed=seed)
-
-
-def score_with_hosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All archived raw posts scored over HTTP by the model that the `spark.moodline.model.*` settings name.
-
-    Without those settings this is a dry run: the same client talks to an in-process stand-in, and
-    `model_name` says so on every row.
-    """
-    model = configured_model(spark)
-    if model is None:
-        logging.getLogger(__name__).warning("spark.moodline.model.url is not set; scores are a dry run.")
-        model = HostedModel(
-            url="",
-            name="stand-in (dry run)",
-            requests_per_second=float("inf"),
-            tasks=spark.sparkContext.defaultParallelism,
-            threads=1,
-            transport=stand_in_service,
-        )
-    scored = rescoring.score_archive(spark, table_path(data_dir, "raw_posts"), model, run_folder(spark))
-    return scored.withColumn("model_name", F.lit(model.name))

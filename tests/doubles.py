@@ -8,7 +8,8 @@ from pathlib import Path
 
 from pyspark import cloudpickle
 
-from moodline.models.interface import Client, Model, ModelUnusable, Request
+from moodline.models.hosted import Response
+from moodline.models.interface import SCORING, Client, Model, ModelUnusable, Request
 from moodline.models.standin import StandInScorer
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -69,3 +70,12 @@ class RevokedAt(Model):
             return client(request)
 
         return call
+
+
+def stand_in_service(url: str, body: bytes, headers: dict, timeout: float) -> Response:
+    """A transport for `HostedModel` that answers like the stand-in scorer and opens no connection."""
+    try:
+        choices = StandInScorer().connect()(Request(json.loads(body)["prompt"], SCORING))
+    except RuntimeError:
+        return Response(503, b"", retry_after=0.0)
+    return Response(200, json.dumps({"choices": [{"text": choice} for choice in choices]}).encode())

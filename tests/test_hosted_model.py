@@ -89,6 +89,24 @@ def test_the_threads_of_a_task_keep_to_its_share_of_the_rate():
     assert [completion for completion, _, _ in replies] == [" 7"] * 51
 
 
+def test_a_long_wait_is_kept_in_full(waits):
+    assert ask(Service(Response(429, b"", retry_after=300.0), SEVEN))[0] == " 7"
+    assert waits == [300.0]
+
+
+def test_a_refusal_pauses_every_thread_of_the_task():
+    moments = []
+
+    def refuse_the_first(*_):
+        moments.append(time.monotonic())
+        return Response(429, b"", retry_after=1.5) if len(moments) == 1 else SEVEN
+
+    model = HostedModel(URL, "m", requests_per_second=4, tasks=1, threads=4, transport=refuse_the_first)
+    (replies,) = answer_batches(model, [[Request("p", SCORING)] * 4])
+    assert [completion for completion, _, _ in replies] == [" 7"] * 4
+    assert moments[1] - moments[0] >= 1.5
+
+
 def test_an_http_error_becomes_a_response(monkeypatch):
     def refuse(request, timeout):
         headers = {"Retry-After": "3"}
