@@ -12,7 +12,8 @@ from moodline.plans.joins import lookup_join
 from moodline.plans.workspace import cached
 from moodline.schemas import ARCHIVE_FILES, only, schema_of
 from moodline.sources.catalog import data_folder, rejected_folder
-from moodline.sources.tables import open_table, write_batch
+from moodline.sources.mutable import DeltaTable
+from moodline.sources.tables import write_batch
 from moodline.streaming.runner import checkpoint_folder, write_nonempty_batches
 
 # One row per file ever seen. Its `status` is "loaded", "duplicate" or "empty".
@@ -33,25 +34,26 @@ def start_loader(files: DataFrame, folder: str, interval: str | None = None) ->
 
     A file is skipped if its stream has had the same content before, in this batch or any earlier run.
     Leftover text goes to `rejected/`, and `ledger/` accounts for every file. A batch looks only at earlier
-    batches' entries and replaces its own output, so a replay loads nothing twice.
+    batches' entries and replaces its own output, so a replay loads nothing twice. A batch is cached, so
+    read `files` with a `batch_limit`.
     """
-    spark = files.sparkSession
+    ledger = DeltaTable(files.sparkSession, f"{folder}/ledger", LEDGER)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        earlier = read_ledger(spark, folder).where(F.col("batch_id") < batch_id)
+        earlier = ledger.read().where(F.col("batch_id") < batch_id)
         with cached(_verdicts(batch, batch_id, earlier)) as verdicts:
             new_files = batch.join(verdicts.where(F.col("status") == "loaded"), "file_id", "left_semi")
             with cached(file_pieces(new_files)) as pieces:
                 write_batch(recovered_lines(pieces), data_folder(folder), batch_id, ["stream_name"], "text")
                 write_batch(leftovers(pieces), rejected_folder(folder), batch_id)
-                write_batch(_with_counts(verdicts, pieces), f"{folder}/ledger", batch_id)
+                ledger.append(batch_id, _with_counts(verdicts, pieces))
 
     return write_nonempty_batches(files, load, checkpoint_folder(folder), interval)
 
 
 def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger that `start_loader` keeps in `folder`."""
-    return open_table(spark, f"{folder}/ledger", LEDGER)
+    return DeltaTable(spark, f"{folder}/ledger", LEDGER).read()
 
 
 def _verdicts(batch: DataFrame, batch_id: int, ledger: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from moodline.sources.catalog import (
     rejected_folder,
 )
 from moodline.sources.dataset import follow_table, load_table
+from moodline.sources.streams import batch_limit
 from moodline.sources.tables import scan_stored_windows, write_date_partitioned
 from moodline.streaming.runner import await_all
 
@@ -47,7 +48,7 @@ def repair_archive_framing(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed files, skipping those delivered twice; returns the ledger with a row per file."""
     folder = run_folder(spark)
-    await_all(loader.start_loader(follow_table(spark, data_dir, "archive_files"), folder))
+    await_all(loader.start_loader(follow_table(spark, data_dir, "archive_files", **batch_limit(spark)), folder))
     return loader.read_ledger(spark, folder).drop("digest", "batch_id")
 
 

@@ -13,12 +13,13 @@ from moodline.operators.windows import (
 )
 from moodline.plans.ranking import greatest_per_group
 from moodline.plans.workspace import materialize
+from moodline.schemas import STORED_WINDOWS, only
 from moodline.sources.catalog import data_folder, rejected_folder
 from moodline.sources.mutable import MutableTable
 from moodline.sources.tables import (
     by_date,
+    parse_lines,
     replace_partitions,
-    scan_stored_windows,
     scan_window_aggregates,
     write_date_partitioned,
 )
@@ -55,12 +56,12 @@ def merge_windows(recomputed: DataFrame, path: str) -> DataFrame:
     """Merge windows in stored form into the table at `path`; returns that table with each row's `action`.
 
     A recomputed window has "replaced" all stored rows with the same two instants, whichever folder they lie
-    in, or is "inserted". Other rows are "kept". Only folders that gain or lose a row are rewritten.
+    in, or is "inserted". Other rows are "kept" as the lines they were, with every field. Only folders that
+    gain or lose a row are rewritten.
     """
     spark = recomputed.sparkSession
     table = MutableTable(spark, path, "line string, date string", partition="date", file_format="text")
-    table.complete_rewrite()
-    stored = _with_instants(scan_stored_windows(spark, path))
+    stored = _with_instants(parse_lines(table.read(), only(STORED_WINDOWS, *_BOUNDS)))
     # A struct around the date keeps the folder of rows without one in the set.
     folders_by_window = stored.groupBy(*_INSTANTS).agg(F.collect_set(F.struct("date")).alias("found_in"))
     fresh = materialize(_with_instants(recomputed).join(folders_by_window, _INSTANTS, "left"))
@@ -68,7 +69,8 @@ def merge_windows(recomputed: DataFrame, path: str) -> DataFrame:
     touched = fresh.select("date").union(fresh.select(F.inline("found_in"))).distinct()
     is_touched = F.col("date").eqNullSafe(F.col("folder"))
     kept = stored.join(touched.toDF("folder"), is_touched, "left_semi").join(fresh, _INSTANTS, "left_anti")
-    table.rewrite(_folder_lines(kept.unionByName(fresh.drop("found_in")), touched))
+    added = fresh.select("date", F.to_json(F.struct(*recomputed.drop("date").columns)))
+    table.rewrite(_folder_lines(kept.select("date", "line").union(added), touched))
 
     action = F.when(F.col("found_in").isNull(), "inserted").otherwise("replaced")
     actions = fresh.select(*_INSTANTS, action).toDF(*_BOUNDS, "action")
@@ -104,13 +106,12 @@ def _with_instants(windows: DataFrame) -> DataFrame:
     return windows.withColumns({name: parse_time(bound) for name, bound in zip(_INSTANTS, _BOUNDS)})
 
 
-def _folder_lines(windows: DataFrame, dates: DataFrame) -> DataFrame:
+def _folder_lines(lines: DataFrame, dates: DataFrame) -> DataFrame:
     """The JSON lines that the given date folders are to hold.
 
     Spark replaces only folders that it writes to, so one that loses its last row gets a blank line, which
     JSON readers skip.
     """
-    lines = windows.select("date", F.to_json(F.struct("avg_sentiment", *_BOUNDS)).alias("line"))
     return (
         lines.union(dates.withColumn("line", F.lit("")))
         .withColumn("lines", F.count("*").over(Window.partitionBy("date")))

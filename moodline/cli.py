@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from moodline.archive.loader import start_loader
+from moodline.functions.scores import FALLBACK_SCORE
 from moodline.models.interface import Model
 from moodline.models.standin import StandInScorer, StandInWriter
 from moodline.operators.windows import ALLOWED_LATENESS, WINDOW_SECONDS
 from moodline.schemas import ARCHIVE_FILES, PROMPTS, REJECTED, SCORED
+from moodline.scoring.rescoring import score_archive
 from moodline.session import build_session, configured_model
-from moodline.sources.streams import Stream, follow_files, read_stream_earliest
+from moodline.sources.streams import Stream, batch_limit, follow_files, read_stream_earliest
 from moodline.streaming.aggregator import start_aggregator
 from moodline.streaming.alerts import start_alerts
 from moodline.streaming.archiver import archive_stream
@@ -45,6 +47,8 @@ _ARGUMENTS = {
     "--delay": {"default": ALLOWED_LATENESS, "help": "how long a window waits for late records"},
     "--database": {"default": "moodline", "help": "database in which the tables are declared"},
     "--latest": {"action": "store_true", "help": "on the first start, skip what has already arrived"},
+    "--no-fallback": {"action": "store_true", "help": "give a failed call no score in place of 0.0"},
+    "--table-format": {"default": "parquet", "choices": ["parquet", "json"], "help": "format of --table"},
     "--stand-in": {"action": "store_true", "help": "dry run with an offline stand-in model"},
     "--interval": {"help": 'trigger interval such as "10 seconds"; without it, drain the input and exit'},
     "--format": {"default": "parquet", "choices": ["parquet", "kafka"], "help": "what carries the streams"},
@@ -66,7 +70,8 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
 
 def generate(spark: SparkSession, args: Namespace) -> list[StreamingQuery]:
     """Write one post per row of a prompt table and publish it to the raw stream."""
-    prompts, model = follow_files(spark, args.table, PROMPTS), _model(spark, args, StandInWriter)
+    model = _model(spark, args, StandInWriter)
+    prompts = follow_files(spark, args.table, PROMPTS, options=batch_limit(spark, model.tasks))
     return start_generator(prompts, model, _stream(args.sink, args), args.folder, interval=args.interval)
 
 
@@ -74,8 +79,13 @@ def score(spark: SparkSession, args: Namespace) -> list[StreamingQuery]:
     """Score the raw stream and publish to the scored stream."""
     model = _model(spark, args, StandInScorer)
     source, sink = _stream(args.source, args), _stream(args.sink, args)
-    since = datetime.now(UTC) if args.latest else None
-    return start_scorer(spark, model, source, sink, args.folder, since, interval=args.interval)
+    return start_scorer(spark, model, source, sink, args.folder, **_scoring_options(args))
+
+
+def score_table(spark: SparkSession, args: Namespace) -> list[StreamingQuery]:
+    """Score a whole table of raw posts with the hosted model, in batches that a restart does not repeat."""
+    score_archive(spark, args.table, _model(spark, args, StandInScorer), args.folder, file_format=args.table_format)
+    return []
 
 
 def aggregate(spark: SparkSession, args: Namespace) -> list[StreamingQuery]:
@@ -92,9 +102,8 @@ def archive(spark: SparkSession, args: Namespace) -> list[StreamingQuery]:
 def flow(spark: SparkSession, args: Namespace) -> list[StreamingQuery]:
     """Score, archive and average the raw stream into three tables."""
     source, model = _stream(args.source, args), _model(spark, args, StandInScorer)
-    return sentiment_pipeline(
-        spark, source, model, args.folder, args.seconds, database=args.database, interval=args.interval
-    )
+    options = {"delay": args.delay, "database": args.database, **_scoring_options(args)}
+    return sentiment_pipeline(spark, source, model, args.folder, args.seconds, **options)
 
 
 def republish(spark: SparkSession, args: Namespace) -> list[StreamingQuery]:
@@ -111,7 +120,8 @@ def redrive(spark: SparkSession, args: Namespace) -> list[StreamingQuery]:
 
 def load(spark: SparkSession, args: Namespace) -> list[StreamingQuery]:
     """Load a table of landed files as JSON Lines, each distinct file once."""
-    return [start_loader(follow_files(spark, args.table, ARCHIVE_FILES), args.folder, args.interval)]
+    files = follow_files(spark, args.table, ARCHIVE_FILES, options=batch_limit(spark))
+    return [start_loader(files, args.folder, args.interval)]
 
 
 def signal(spark: SparkSession, args: Namespace) -> list[StreamingQuery]:
@@ -147,10 +157,11 @@ def upsert(spark: SparkSession, args: Namespace) -> list[StreamingQuery]:
 # Each streaming job with its own arguments.
 JOBS = {
     generate: ("--table", "--sink", "--stand-in"),
-    score: ("--source", "--sink", "--latest", "--stand-in"),
+    score: ("--source", "--sink", "--latest", "--no-fallback", "--stand-in"),
+    score_table: ("--table", "--table-format", "--stand-in"),
     aggregate: ("--source", "--seconds", "--delay"),
     archive: ("--source",),
-    flow: ("--source", "--seconds", "--database", "--stand-in"),
+    flow: ("--source", "--seconds", "--delay", "--latest", "--no-fallback", "--database", "--stand-in"),
     republish: ("--table", "--sink"),
     redrive: ("--table", "--sink"),
     load: ("--table",),
@@ -207,6 +218,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _scoring_options(args: Namespace) -> dict:
+    return {
+        "since": datetime.now(UTC) if args.latest else None,
+        "fallback": None if args.no_fallback else FALLBACK_SCORE,
+        "interval": args.interval,
+    }
+
+
 def _stream(location: str, args: Namespace) -> Stream:
     return Stream(location, args.format, dict(option.split("=", 1) for option in args.option))
 

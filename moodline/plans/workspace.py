@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +48,7 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     path = path or run_folder(spark)
     with session_settings(spark, FREE_SHUFFLES):
-        rows.write.options(**MARK_SUCCESS).parquet(path)
+        rows.write.options(**MARK_SUCCESS).parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -113,10 +113,16 @@ class Journal:
 
     def keep(self, step: int, rows: DataFrame) -> DataFrame:
         """The step's stored result. `rows` is computed only if there is none yet."""
+        path = self.write(step, lambda path: materialize(rows, path))
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def write(self, step: int, save: Callable[[str], object]) -> str:
+        """The step's folder. If there is none yet, `save` fills a new one and marks its success."""
         if path := self.finished().get(step):
-            return rows.sparkSession.read.schema(rows.schema).parquet(path)
+            return path
         self._written[step] = f"{self._folder}/{step}-{uuid.uuid4().hex}"
-        return materialize(rows, self._written[step])
+        save(self._written[step])
+        return self._written[step]
 
     def release(self, step: int) -> None:
         """Forget a step. Its files are removed if this very object wrote them, and otherwise only marked."""

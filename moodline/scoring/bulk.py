@@ -41,10 +41,13 @@ def apply_replies(replies: DataFrame, model_name: str, path: str) -> DataFrame:
     """
     table = MutableTable(replies.sparkSession, path, UPDATABLE, partition="created_on")
     updates = materialize(_updates(replies, model_name))
-    ids = table.read().select("id", "created_on")
-    is_hot = hot_keys(ids, ["id"])
-    answered = lookup_join(ids, updates.select("id"), ["id"], "left_semi", is_hot)
-    rewritten = lookup_join(table.read_partitions_of(answered), updates, ["id"], "left", is_hot).withColumns(
+    # A row's place in its file spreads a hot id over tasks even if all its rows lie in one file.
+    place = F.col("_metadata.row_index").alias("place")
+    ids = table.read().select("id", "created_on", place)
+    salting = {"is_hot": hot_keys(ids, ["id"]), "spread": F.col("place")}
+    answered = lookup_join(ids, updates.select("id"), ["id"], "left_semi", **salting)
+    touched = table.read_partitions_of(answered).select("*", place)
+    rewritten = lookup_join(touched, updates, ["id"], "left", **salting).withColumns(
         {
             "sentiment": F.coalesce("score", "sentiment"),
             "processed_timestamp": F.coalesce("scored_at", "processed_timestamp"),

@@ -15,40 +15,48 @@ from moodline.plans.workspace import Journal, materialize
 from moodline.schemas import RAW, SCORED
 from moodline.sources.catalog import data_folder
 from moodline.sources.files import MARK_SUCCESS, FilePath
-from moodline.sources.streams import follow_files
-from moodline.sources.tables import open_table
+from moodline.sources.streams import TASK_BYTES, batch_limit, follow_files
+from moodline.sources.tables import open_table, parse_lines, scan_scored_posts, write_json_lines
 from moodline.streaming.runner import append_files, await_all, checkpoint_folder, quarantine
 
-# How much of an archive, in bytes on disk, each task sends to the model before its scores are committed.
-TASK_BYTES = 32 * 2**20
-
 
 def score_archive(
-    spark: SparkSession, raw_path: str, model: Model, folder: str, task_bytes: int = TASK_BYTES
+    spark: SparkSession,
+    raw_path: str,
+    model: Model,
+    folder: str,
+    task_bytes: int = TASK_BYTES,
+    file_format: str = "parquet",
 ) -> DataFrame:
-    """Score a Parquet table of raw posts into `data/`; those without id or text go to `rejected/`.
+    """Score a "parquet" or "json" table of raw posts into `data/`; those without id or text go to `rejected/`.
 
     At a model's pace this can take days, so the table's files are worked off in batches, and a stopped job
     resumes after the last finished one. A failed call keeps its `error` and gets a null sentiment, as does
     an answer that is no number, so that neither passes for neutral and `retry_scores` can pick them up.
+    Every row is stored with the `model_name` that scored it.
     """
-    posts, rejected = split_valid_records(_in_batches(spark, raw_path, RAW, model, task_bytes))
+    posts, rejected = split_valid_records(_in_batches(spark, raw_path, RAW, model, task_bytes, file_format))
     scored = (
         score_texts(posts, model, fallback=None)
         .withColumn("processed_timestamp", format_processed("reply.completed_at"))
-        .select(*SCORED.names, "reply.error")
+        .select(*SCORED.names, "reply.error", F.lit(getattr(model, "name", type(model).__name__)).alias("model_name"))
     )
     return _drain(scored, rejected, folder)
 
 
 def rescore(
-    spark: SparkSession, scored_path: str, model: Model, folder: str, task_bytes: int = TASK_BYTES
+    spark: SparkSession,
+    scored_path: str,
+    model: Model,
+    folder: str,
+    task_bytes: int = TASK_BYTES,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Score a scored table again into a new one, keeping each old score as `previous_sentiment`.
 
     Folders and resuming work as in `score_archive`. Failures score 0.0, as they do on the live stream.
     """
-    posts, rejected = split_valid_records(_in_batches(spark, scored_path, SCORED, model, task_bytes))
+    posts, rejected = split_valid_records(_in_batches(spark, scored_path, SCORED, model, task_bytes, file_format))
     rescored = enrich_posts(posts.withColumn("previous_sentiment", F.col("sentiment")), model)
     return _drain(rescored, rejected, folder)
 
@@ -70,11 +78,15 @@ def missed_posts(raw: DataFrame, scored: DataFrame) -> DataFrame:
     )
 
 
-def add_missed_posts(raw: DataFrame, model: Model, scored_path: str) -> DataFrame:
-    """Score the raw posts that the Parquet table at `scored_path` lacks, append them, and return them."""
-    missed = missed_posts(raw, open_table(raw.sparkSession, scored_path, SCORED))
-    added = materialize(enrich_posts(missed, model).select(*SCORED.names))
-    added.write.parquet(scored_path, mode="append")
+def add_missed_posts(raw: DataFrame, model: Model, scored_path: str, file_format: str = "parquet") -> DataFrame:
+    """Score the raw posts that a "parquet" or "json" table lacks, append them to it, and return them."""
+    spark, is_json = raw.sparkSession, file_format == "json"
+    scored = scan_scored_posts(spark, scored_path) if is_json else open_table(spark, scored_path, SCORED)
+    added = materialize(enrich_posts(missed_posts(raw, scored), model).select(*SCORED.names))
+    if is_json:
+        write_json_lines(added, scored_path, mode="append")
+    else:
+        added.write.parquet(scored_path, mode="append")
     return added
 
 
@@ -108,11 +120,14 @@ def retry_scores(texts: DataFrame, model: Model, folder: str, max_attempts: int
 
 
 def _in_batches(
-    spark: SparkSession, path: str, schema: StructType, model: Model, task_bytes: int
+    spark: SparkSession, path: str, schema: StructType, model: Model, task_bytes: int, file_format: str
 ) -> DataFrame:
-    """A table as a stream whose batches keep all of a model's tasks busy. A file is never split up."""
-    tasks = model.tasks or spark.sparkContext.defaultParallelism
-    return follow_files(spark, path, schema, options={"maxBytesPerTrigger": str(tasks * task_bytes)})
+    """A table as a stream whose batches keep all of a model's tasks busy."""
+    limit = batch_limit(spark, model.tasks, task_bytes)
+    if file_format != "json":
+        return follow_files(spark, path, schema, file_format, limit)
+    lines = follow_files(spark, path, StructType().add("line", "string"), "text", {**limit, "lineSep": "\n"})
+    return parse_lines(lines, schema).where("readable").select(*schema.names)
 
 
 def _drain(scored: DataFrame, rejected: DataFrame, folder: str) -> DataFrame:

@@ -69,8 +69,12 @@ def daily_sample(posts: DataFrame, size: int, seed: int) -> DataFrame:
 
 
 def estimate_daily_sentiment(posts: DataFrame, model: Model, budget: int = 200, seed: int = 0) -> DataFrame:
-    """Each day's average sentiment, estimated from at most `budget` model calls per day."""
-    scored = score_texts(daily_sample(posts, budget, seed), model)
+    """Each day's average sentiment, estimated from at most `budget` model calls per day.
+
+    The scores are stored, so reading the result again costs no further calls.
+    """
+    sample = daily_sample(posts, budget, seed)
+    scored = materialize(score_texts(sample, model).select("day", "post_count", "sentiment"))
     return scored.groupBy("day", "post_count").agg(
         F.count("*").alias("sample_size"), F.avg("sentiment").alias("estimated_avg")
     )

@@ -40,9 +40,9 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(path)
 
 
-def follow_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def follow_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
     """A table as a streaming DataFrame: its present rows, then any files added to it."""
-    return follow_files(spark, table_path(data_dir, name), TABLES[name])
+    return follow_files(spark, table_path(data_dir, name), TABLES[name], options=options)
 
 
 def retained_stream(data_dir: str, name: str) -> Stream:

@@ -57,6 +57,15 @@ class FilePath:
         if not self._files.rename(self._path, (folder / self.name)._path):
             raise OSError(f"Could not move {self} into {folder}.")
 
+    def move_files_into(self, folder: "FilePath") -> None:
+        """Move every visible file under this folder to the same place under another."""
+        folder.make_folder()
+        for child in self.children():
+            if child.is_file():
+                child.move_into(folder)
+            else:
+                child.move_files_into(folder / child.name)
+
     def remove(self) -> None:
         """Remove this folder. Only for folders that the running job has made itself."""
         self._files.delete(self._path, True)

@@ -1,11 +1,16 @@
-"""Tables that jobs change in place, a few partitions at a time."""
+"""Tables that jobs keep changing: in place, a few partitions at a time, or by appending deltas."""
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from moodline.plans.workspace import Journal
-from moodline.sources.tables import open_table, replace_partitions
+from moodline.plans.workspace import Journal, materialize
+from moodline.sources.files import FilePath
+from moodline.sources.tables import open_table, refuse_streaming_output, replace_partitions
 
 # The journal never holds more than one step: the rewrite under way.
 _PENDING = 0
@@ -15,8 +20,8 @@ class MutableTable:
     """A partitioned folder with one writer at a time, whose rewrites survive a crash at any point.
 
     Spark replaces a partition by dropping its folder and moving a new one in. A job that dies between the
-    two would lose rows that exist nowhere else. So the new content is journaled first, and whoever next
-    reads the table through this class completes the swap.
+    two would lose rows that exist nowhere else. So the new content is journaled first, and the writer's next
+    `read` completes the swap. Other readers take a `snapshot`.
     """
 
     def __init__(
@@ -39,22 +44,23 @@ class MutableTable:
         self.complete_rewrite()
         return open_table(self._spark, self._path, self._schema, self._file_format)
 
-    def read_partitions_of(self, changes: DataFrame) -> DataFrame:
-        """The rows of the partitions that `changes` touch. The scan skips all other folders.
+    def snapshot(self) -> DataFrame:
+        """All rows, with those of an unfinished rewrite in place of their partitions. It writes nothing."""
+        stored = open_table(self._spark, self._path, self._schema, self._file_format)
+        if (pending := self._pending()) is None:
+            return stored
+        return stored.where(~self._in_partitions_of(pending).eqNullSafe(True)).unionByName(pending)
 
-        It collects one value per folder: no more than Spark lists to plan any scan of the table.
-        """
-        values = [value for (value,) in changes.select(self._partition).distinct().collect()]
-        touched = F.col(self._partition).isin([value for value in values if value is not None])
-        if None in values:
-            touched |= F.col(self._partition).isNull()
-        return self.read().where(touched)
+    def read_partitions_of(self, changes: DataFrame) -> DataFrame:
+        """The rows of the partitions that `changes` touch. The scan skips all other folders."""
+        return self.read().where(self._in_partitions_of(changes))
 
     def rewrite(self, rows: DataFrame) -> None:
         """Make `rows`, which may be computed from this table, the whole content of their partitions.
 
         Rebalancing splits a crowded partition over many tasks and gives a quiet one a single file.
         """
+        refuse_streaming_output(self._spark, self._path)
         self.complete_rewrite()
         self._journal.keep(_PENDING, rows.hint("rebalance", self._partition))
         self.complete_rewrite()
@@ -66,7 +72,80 @@ class MutableTable:
 
     def complete_rewrite(self) -> None:
         """Swap in the journaled partitions, if there are any. Doing so twice is harmless."""
-        if pending := self._journal.finished().get(_PENDING):
-            rows = self._spark.read.schema(self._schema).parquet(pending)
-            replace_partitions(rows, self._path, [self._partition], self._file_format)
+        if (pending := self._pending()) is not None:
+            replace_partitions(pending, self._path, [self._partition], self._file_format)
             self._journal.release(_PENDING)
+
+    def _pending(self) -> DataFrame | None:
+        path = self._journal.finished().get(_PENDING)
+        return self._spark.read.schema(self._schema).parquet(path) if path else None
+
+    def _in_partitions_of(self, changes: DataFrame) -> Column:
+        """It collects one value per folder: no more than Spark lists to plan any scan of the table."""
+        values = [value for (value,) in changes.select(self._partition).distinct().collect()]
+        touched = F.col(self._partition).isin([value for value in values if value is not None])
+        return touched | F.col(self._partition).isNull() if None in values else touched
+
+
+class _Delta(NamedTuple):
+    """A folder with the rows of the steps `first` to `last`, of which so many `appends` had any."""
+
+    first: int
+    last: int
+    appends: int
+    path: str
+
+
+class DeltaTable:
+    """A Parquet table to which one writer appends a delta per numbered step, at the cost of that delta.
+
+    `resolve` reduces the rows of any deltas to those that count. Readers apply it, and so does compaction:
+    whenever `fan_in` deltas of one size have piled up they merge into one, so both the deltas to read and
+    the rewrites of a row grow with the logarithm of the steps. A delta counts once its write is complete,
+    and until one that covers it is. Nothing is renamed or overwritten.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        resolve: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        fan_in: int = 8,
+    ):
+        self._spark, self._path, self._schema, self._resolve, self._fan_in = spark, path, schema, resolve, fan_in
+        self._written: set[str] = set()
+
+    def read(self) -> DataFrame:
+        """The resolved rows; none if the table has not been written yet."""
+        return self._resolved(self._deltas())
+
+    def append(self, step: int, rows: DataFrame) -> None:
+        """Add a step's rows. Steps ascend, and one that comes again is ignored."""
+        if (deltas := self._deltas()) and step <= deltas[-1].last:
+            return
+        self._write(self._resolve(rows), step, step, 1)
+        while len(due := self._deltas()[-self._fan_in :]) == self._fan_in and due[0].appends <= due[-1].appends:
+            self._write(self._resolved(due), due[0].first, step, sum(delta.appends for delta in due))
+            # Deltas of earlier runs are left where they are; the merged one hides them.
+            for path in self._written & {delta.path for delta in due}:
+                FilePath(self._spark, path).remove()
+                self._written.remove(path)
+
+    def _write(self, rows: DataFrame, first: int, last: int, appends: int) -> None:
+        self._written.add(path := f"{self._path}/steps_{first}_{last}_{appends}_{uuid.uuid4().hex}")
+        materialize(rows.select(*self._schema.names).hint("rebalance"), path)
+
+    def _resolved(self, deltas: list[_Delta]) -> DataFrame:
+        stored = self._spark.read.schema(self._schema).parquet(*(delta.path for delta in deltas))
+        return self._resolve(stored).select(*self._schema.names)
+
+    def _deltas(self) -> list[_Delta]:
+        """The complete deltas that no other covers, the oldest first."""
+        complete = (child for child in FilePath(self._spark, self._path).children() if child.is_complete())
+        found = [_Delta(*map(int, child.name.split("_")[1:4]), str(child)) for child in complete]
+        live: list[_Delta] = []
+        for delta in sorted(found, key=lambda delta: (delta.first, -delta.last)):
+            if not live or delta.first > live[-1].last:
+                live.append(delta)
+        return live

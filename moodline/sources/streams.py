@@ -1,7 +1,7 @@
 """Streams of keyed byte records, carried by a folder of Parquet envelopes or by a Kafka topic."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,11 @@ from moodline.functions.times import as_utc, instant
 from moodline.schemas import ENVELOPE
 from moodline.sources.files import FilePath
 
+# What each task takes on before its results are committed: bytes of files, or records of a topic.
+TASK_BYTES = 32 * 2**20
+_RECORD_BYTES = 128
+_BATCH_LIMITS = {"maxbytespertrigger", "maxfilespertrigger", "maxoffsetspertrigger"}
+
 
 @dataclass(frozen=True)
 class Stream:
@@ -29,6 +34,21 @@ class Stream:
     def is_kafka(self) -> bool:
         return self.format == "kafka"
 
+    def in_batches(self, limit: Mapping[str, str]) -> "Stream":
+        """This stream with a `batch_limit`, unless its options set a limit of their own."""
+        if _BATCH_LIMITS & {option.lower() for option in self.options}:
+            return self
+        return replace(self, options={**self.options, **limit})
+
+
+def batch_limit(spark: SparkSession, tasks: int | None = None, task_bytes: int = TASK_BYTES) -> dict[str, str]:
+    """Reader options that work off any backlog in batches which keep so many tasks busy, by default all.
+
+    A stop then repeats one batch at most. A file is never split over batches.
+    """
+    size = (tasks or spark.sparkContext.defaultParallelism) * task_bytes
+    return {"maxBytesPerTrigger": str(size), "maxOffsetsPerTrigger": str(max(1, size // _RECORD_BYTES))}
+
 
 def read_stream_earliest(spark: SparkSession, source: Stream) -> DataFrame:
     """The envelopes of all shards as a stream, from the oldest retained record onward."""

@@ -27,11 +27,14 @@ def scan_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
     A line is readable if it starts with a complete JSON object. A bad line never affects its neighbours.
     """
+    return parse_lines(spark.read.text(path, lineSep="\n").select(F.col("value").alias("line")), schema)
+
+
+def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """`scan_lines` for any table or stream with a `line`."""
     record = F.col("_record")
     return (
-        spark.read.text(path, lineSep="\n")
-        .select(F.col("value").alias("line"))
-        .where(F.btrim("line", F.lit(JSON_SPACE)) != "")
+        lines.where(F.btrim("line", F.lit(JSON_SPACE)) != "")
         .transform(with_once, "_record", parse_leading_object(utf8_text("line"), schema))
         .withColumn("_record", leading_value(record))
         .withColumns({"readable": record.isNotNull(), **object_fields(record, schema)})
@@ -68,14 +71,15 @@ def open_table(
     return spark.read.schema(schema).format(file_format).load(path)
 
 
-def write_json_lines(rows: DataFrame, path: str) -> None:
-    """Write rows to a new folder in the wire format: every field present, NaN and infinities bare."""
-    rows.select(to_payload(rows.schema)).write.text(path, compression="none")
+def write_json_lines(rows: DataFrame, path: str, mode: str = "error") -> None:
+    """Write rows to a folder in the wire format: every field present, NaN and infinities bare."""
+    refuse_streaming_output(rows.sparkSession, path)
+    rows.select(to_payload(rows.schema)).write.mode(mode).text(path, compression="none")
 
 
 def write_date_partitioned(windows: DataFrame, path: str) -> None:
     """Append window rows as JSON under `date=YYYY-MM-DD` folders, one new file per date."""
-    _refuse_streaming_output(windows.sparkSession, path)
+    refuse_streaming_output(windows.sparkSession, path)
     by_date(windows).write.partitionBy("date").json(path, mode="append", compression="none")
 
 
@@ -95,7 +99,7 @@ def replace_partitions(
 
     Old files stay in place until every task has succeeded, so a lost executor loses nothing.
     """
-    _refuse_streaming_output(rows.sparkSession, path)
+    refuse_streaming_output(rows.sparkSession, path)
     writer = rows.write.format(file_format).partitionBy(*partition_by)
     writer.option("partitionOverwriteMode", "dynamic").save(path, mode="overwrite")
 
@@ -111,6 +115,7 @@ def write_batch(
     replace_partitions(numbered, path, [*partition_by, "batch_id"], file_format)
 
 
-def _refuse_streaming_output(spark: SparkSession, path: str) -> None:
+def refuse_streaming_output(spark: SparkSession, path: str) -> None:
+    """Raise `ValueError` if Spark's own file sink keeps a log of this folder's files."""
     if (FilePath(spark, path) / SINK_LOG).exists():
         raise ValueError(f"{path} belongs to a streaming query; readers would not see batch writes to it.")

@@ -1,5 +1,7 @@
 """The aggregator: scored stream in, final window averages out."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,18 +34,20 @@ def start_aggregator(
     with_counts: bool = False,
     writer: BatchWriter | None = None,
     interval: str | None = None,
+    on_new_date: Callable[[], None] | None = None,
 ) -> StreamingQuery:
     """Average the scored stream from its oldest record and emit each window once, when it is final.
 
     Windows are appended as JSON under `data/date=YYYY-MM-DD` in `folder`, with a `record_count` if
-    `with_counts`. Given a `writer`, each non-empty batch of windows goes to that instead.
+    `with_counts`; `on_new_date` is called when such a folder has been added. Given a `writer`, each
+    non-empty batch of windows goes to that instead.
     """
     records = timed_records(read_stream_earliest(spark, source), "sentiment")
     counts = [F.count("*").alias("record_count")] if with_counts else []
     windows = flatten_window(stream_window_avg(records, seconds, delay, *counts))
     with few_state_partitions(spark):
         if writer is None:
-            return append_by_date(windows, folder, interval)
+            return append_by_date(windows, folder, interval, on_new_date=on_new_date)
         return write_nonempty_batches(windows, writer, checkpoint_folder(folder), interval)
 
 

@@ -8,14 +8,14 @@ from pyspark.sql.types import StructType
 from moodline.functions.payloads import on_one_line
 from moodline.operators.records import decode_records
 from moodline.sources.catalog import data_folder
-from moodline.streaming.runner import append_files, checkpoint_folder, quarantine
+from moodline.streaming.runner import append_to_table, checkpoint_folder, quarantine
 
 
 def archive_stream(envelopes: DataFrame, folder: str, interval: str | None = None) -> list[StreamingQuery]:
     """Land each payload that is one JSON object as a line in `data/`, and all others in `rejected/`.
 
     Payloads are checked but not rewritten, so unknown fields and the sender's spelling survive. Each folder
-    has its own query, because Spark's file sink commits exactly once without renaming or caching anything.
+    has its own query, so nothing is cached and each commits exactly once.
     """
     objects, others = split_objects(envelopes)
     return [land_objects(objects, folder, interval), quarantine(others, folder, interval)]
@@ -31,4 +31,4 @@ def split_objects(envelopes: DataFrame) -> tuple[DataFrame, DataFrame]:
 def land_objects(objects: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Append payloads that are known to be JSON objects to `data/`, one per line, without parsing them."""
     lines = objects.select(on_one_line(F.col("data").cast("string")).alias("line"))
-    return append_files(lines, data_folder(folder), checkpoint_folder(folder, "data"), interval, "text")
+    return append_to_table(lines, data_folder(folder), checkpoint_folder(folder, "data"), interval, "text")

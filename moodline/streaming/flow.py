@@ -1,17 +1,28 @@
 """The whole flow in one call: score, archive and average, into three tables that SQL can query."""
 
-from pyspark.sql import SparkSession
+from datetime import datetime
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodline.functions import ColumnOrName
+from moodline.functions.scores import FALLBACK_SCORE
+from moodline.functions.times import instant
 from moodline.models.interface import Model
-from moodline.operators.windows import WINDOW_SECONDS
-from moodline.sources.catalog import Layout, register_tables
-from moodline.sources.streams import Stream, read_stream_earliest
+from moodline.operators.inference import enrich_posts
+from moodline.operators.records import decode_records, reject_reason
+from moodline.operators.windows import ALLOWED_LATENESS, WINDOW_SECONDS
+from moodline.schemas import RAW, REJECTED
+from moodline.sources.catalog import WINDOW_TABLE, Layout, register_tables
+from moodline.sources.streams import Stream, batch_limit, follow_files, read_stream_earliest
 from moodline.streaming.aggregator import start_aggregator
-from moodline.streaming.archiver import land_objects, split_objects
-from moodline.streaming.runner import await_all
-from moodline.streaming.scorer import start_scorer
+from moodline.streaming.archiver import land_objects
+from moodline.streaming.runner import append_files, await_all, checkpoint_folder, quarantine
+from moodline.streaming.scorer import first_start, publish_scored
+
+_VALID = "valid"
 
 
 def sentiment_pipeline(
@@ -23,28 +34,52 @@ def sentiment_pipeline(
     clock: ColumnOrName | None = None,
     database: str = "moodline",
     interval: str | None = None,
+    since: datetime | str | None = None,
+    delay: str = ALLOWED_LATENESS,
+    fallback: float | None = FALLBACK_SCORE,
 ) -> list[StreamingQuery]:
     """Declare the tables under `root` and start every stage that fills them from the raw stream.
 
-    Scores are published once, to a stream under `root`, and both the scored archive and the windows read
-    that, so no post is paid for twice. Each stage has its own checkpoint and resumes on its own.
+    The raw stream is read and parsed once, into folders by outcome, from which each next stage takes the
+    folders and columns that it needs. Scores are published once, to a stream under `root`, and both the
+    scored archive and the windows read that, so no post is paid for twice. Each stage has its own
+    checkpoint and resumes on its own. The tables are plain folders, which the upkeep jobs can amend.
 
-    The scorer's quarantine in `scorer/rejected` is the only one needed: it holds every payload that the raw
-    archive leaves out, and the scored stream carries nothing but the scorer's own JSON.
+    `since` and `fallback` work as in `start_scorer`, and `delay` as in `start_aggregator`. Records from
+    before `since` are archived but not scored. The quarantine in `scorer/rejected` holds every payload that
+    the raw archive leaves out.
     """
-    layout = Layout(root)
-    scored = Stream(layout.scored_stream)
+    layout, scorer, outcome = Layout(root), f"{root}/scorer", F.col("outcome")
+    scored, stages = Stream(layout.scored_stream), []
+
+    def started(*queries: StreamingQuery) -> None:
+        stages.extend(queries)
+        if interval is None:
+            # A query that works off a backlog fixes its input when it starts, so that must be there.
+            await_all(*queries)
+
     register_tables(spark, database, root)
-    raw_objects, _ = split_objects(read_stream_earliest(spark, source))
-    upstream = [
-        *start_scorer(spark, model, source, scored, f"{root}/scorer", clock=clock, interval=interval),
-        land_objects(raw_objects, layout.raw, interval),
-    ]
-    if interval is None:
-        # A query that works off a backlog fixes its input when it starts, so the scores must be there.
-        await_all(*upstream)
-    return [
-        *upstream,
-        start_aggregator(spark, scored, layout.aggregated, seconds, interval=interval),
-        land_objects(read_stream_earliest(spark, scored), layout.scored, interval),
-    ]
+    decoded, decoder = _with_outcome(read_stream_earliest(spark, source)), f"{root}/decoded"
+    started(append_files(decoded, f"{decoder}/records", checkpoint_folder(decoder), interval, "parquet", ["outcome"]))
+
+    records = follow_files(spark, f"{decoder}/records", decoded.schema, options=batch_limit(spark, model.tasks))
+    posts = records.where(outcome == _VALID)
+    if since := first_start(spark, scorer, since):
+        posts = posts.where(F.col("arrival_ts") >= instant(since))
+    rejected = records.where(outcome != _VALID).withColumn("reject_reason", outcome)
+    started(
+        publish_scored(enrich_posts(posts, model, clock=clock, fallback=fallback), scored, scorer, RAW, interval),
+        quarantine(rejected.select(*REJECTED.names), scorer, interval),
+        land_objects(records.where(outcome != "malformed"), layout.raw, interval),
+    )
+
+    declare_dates = partial(spark.catalog.recoverPartitions, f"{database}.{WINDOW_TABLE}")
+    aggregator = start_aggregator(
+        spark, scored, layout.aggregated, seconds, delay, interval=interval, on_new_date=declare_dates
+    )
+    return [*stages, aggregator, land_objects(read_stream_earliest(spark, scored), layout.scored, interval)]
+
+
+def _with_outcome(envelopes: DataFrame) -> DataFrame:
+    decoded = decode_records(envelopes, RAW)
+    return decoded.withColumn("outcome", F.coalesce(reject_reason(), F.lit(_VALID))).drop("malformed")

@@ -24,7 +24,7 @@ def start_generator(
 
     Posts are first committed to an outbox in `folder`. If publishing fails, a restart sends those same
     posts instead of paying for new ones. Each envelope carries its `prompt_id` as sequence number, and
-    whether it `used_fallback`.
+    whether it `used_fallback`. Read `prompts` with a `batch_limit`, so that a stop repeats few calls.
     """
     headers = ["sequence_number", "used_fallback"]
     posts = (

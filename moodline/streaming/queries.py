@@ -18,7 +18,7 @@ from moodline.plans.workspace import run_folder
 from moodline.schemas import ENVELOPE, RAW, REJECTED, SCORED, STORED_WINDOWS, schema_of
 from moodline.sources.catalog import WINDOW_TABLE, Layout, data_folder, database_for
 from moodline.sources.dataset import follow_table, load_table, retained_stream
-from moodline.sources.streams import Stream, read_retained
+from moodline.sources.streams import Stream, batch_limit, read_retained
 from moodline.sources.tables import open_table, scan_raw_posts, scan_scored_posts, scan_stored_windows
 from moodline.streaming.aggregator import replay_safe_writer, start_aggregator
 from moodline.streaming.alerts import read_alerts, start_alerts
@@ -45,7 +45,8 @@ def generate_and_publish_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one post per prompt and publish it; returns the records on the raw stream."""
     folder = run_folder(spark)
     sink = Stream(f"{folder}/raw_stream")
-    await_all(*start_generator(follow_table(spark, data_dir, "post_prompts"), StandInWriter(), sink, folder))
+    prompts = follow_table(spark, data_dir, "post_prompts", **batch_limit(spark))
+    await_all(*start_generator(prompts, StandInWriter(), sink, folder))
     published = open_table(spark, sink.location, schema_of(*ENVELOPE, used_fallback=BooleanType()))
     return decode_records(published, RAW).select(
         F.col("sequence_number").alias("prompt_id"), "partition_key", *RAW.names, "used_fallback"
@@ -189,11 +190,9 @@ def stream_unscored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_live_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of provisional minute averages after the scored stream came in two-hour deliveries."""
+    """The table of provisional minute averages that the scored stream keeps current."""
     folder = run_folder(spark)
-    envelopes = load_table(spark, data_dir, "scored_stream")
-    for source in in_deliveries(envelopes, period_number("arrival_ts", 2 * HOUR), folder):
-        await_all(start_live_windows(spark, source, folder))
+    await_all(start_live_windows(spark, retained_stream(data_dir, "scored_stream"), folder))
     return read_live_windows(spark, folder).drop("date")
 
 

@@ -7,16 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from moodline.plans.workspace import cached
+from moodline.plans.workspace import Journal, cached
 from moodline.session import is_local, session_settings
 from moodline.sources.catalog import data_folder, rejected_folder
-from moodline.sources.files import SINK_LOG, FilePath
+from moodline.sources.files import MARK_SUCCESS, SINK_LOG, FilePath
 from moodline.sources.streams import Stream, to_kafka
 from moodline.sources.tables import by_date
 
 Sink = Callable[[DataStreamWriter], DataStreamWriter]
 BatchWriter = Callable[[DataFrame, int], None]
 
+# Marks a plain table that a streaming query appends to.
+_STREAMED = "_streamed"
 _POLL_SECONDS = 1
 _CORES_PER_STATE_PARTITION = 64
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -58,12 +60,52 @@ def append_files(
     return run_checkpointed(stream, sink, checkpoint, interval)
 
 
+def append_to_table(
+    stream: DataFrame,
+    path: str,
+    checkpoint: str,
+    interval: str | None = None,
+    file_format: str = "json",
+    partition_by: Sequence[str] = (),
+    on_new_partition: Callable[[], None] | None = None,
+) -> StreamingQuery:
+    """Append rows exactly once to a plain folder, which any engine can read and batch jobs can amend.
+
+    A batch is written beside the checkpoint and, once complete, moved into the table file by file. A replay
+    finds that write and moves only what is left of it. Unlike `append_files`, this needs atomic renames.
+    """
+    spark = stream.sparkSession
+    _require_own_checkpoint(spark, path, checkpoint)
+    table, staging = FilePath(spark, path), Journal(spark, f"{checkpoint}/staged")
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        if batch_id in (finished := staging.finished()):
+            # A stateful query must run every partition of a batch in order to commit its state.
+            batch.write.save(format="noop", mode="append")
+        writer = batch.write.format(file_format).options(**MARK_SUCCESS).partitionBy(*partition_by)
+        staged = FilePath(spark, staging.write(batch_id, writer.save))
+        has_new_partition = partition_by and not all((table / part.name).exists() for part in staged.children())
+        (table / _STREAMED).make_folder()
+        staged.move_files_into(table)
+        if has_new_partition and on_new_partition:
+            on_new_partition()
+        for step in finished.keys() - {batch_id}:
+            staging.release(step)
+
+    table.make_folder()
+    return run_checkpointed(stream, lambda sink: sink.foreachBatch(commit), checkpoint, interval)
+
+
 def append_by_date(
-    windows: DataFrame, folder: str, interval: str | None = None, file_format: str = "json"
+    windows: DataFrame,
+    folder: str,
+    interval: str | None = None,
+    file_format: str = "json",
+    on_new_date: Callable[[], None] | None = None,
 ) -> StreamingQuery:
     """Append rows under `data/date=YYYY-MM-DD`: one file per date and batch, none for an empty batch."""
-    checkpoint = checkpoint_folder(folder)
-    return append_files(by_date(windows), data_folder(folder), checkpoint, interval, file_format, ["date"])
+    path, checkpoint = data_folder(folder), checkpoint_folder(folder)
+    return append_to_table(by_date(windows), path, checkpoint, interval, file_format, ["date"], on_new_date)
 
 
 def quarantine(rejected: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
@@ -152,7 +194,8 @@ def _query_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
 
 
 def _require_own_checkpoint(spark: SparkSession, path: str, checkpoint: str) -> None:
-    """A new query would take the folder's batch numbers for its own and silently skip as many batches."""
-    has_batches = (FilePath(spark, path) / SINK_LOG).children()
+    """A new query would take the folder's batch numbers for its own and skip as many, or add rows twice."""
+    folder = FilePath(spark, path)
+    has_batches = (folder / SINK_LOG).children() or (folder / _STREAMED).exists()
     if has_batches and not (FilePath(spark, checkpoint) / "offsets").exists():
         raise ValueError(f"{path} was written by a query with another checkpoint than {checkpoint}.")

@@ -16,7 +16,7 @@ from moodline.operators.inference import enrich_posts
 from moodline.operators.records import decode_records, encode_records, split_valid_records
 from moodline.schemas import RAW, REJECTED, SCORED
 from moodline.sources.files import FilePath
-from moodline.sources.streams import Stream, read_stream_earliest, read_stream_latest
+from moodline.sources.streams import TASK_BYTES, Stream, batch_limit, read_stream_earliest, read_stream_latest
 from moodline.streaming.runner import checkpoint_folder, publish_stream, quarantine
 
 _EARLIEST = "earliest"
@@ -34,16 +34,18 @@ def start_scorer(
     fallback: float | None = FALLBACK_SCORE,
     schema: StructType = RAW,
     interval: str | None = None,
+    task_bytes: int = TASK_BYTES,
 ) -> list[StreamingQuery]:
     """Score every valid record of all shards and publish it keyed by id; quarantine the others.
 
     The first start reads from the oldest record, or from `since`: pass the present time to start at the
-    tip. Later starts ignore `since` and resume, so nothing that arrives during a stop is lost.
+    tip. Later starts ignore `since` and resume, so nothing that arrives during a stop is lost. A backlog is
+    scored and committed `task_bytes` per task at a time, so a stop pays again for one batch at most.
 
     A published envelope keeps the shard and sequence number of its raw record. To pass further fields of a
     post along, add them to `schema`.
     """
-    since = _first_start(spark, folder, since)
+    since, source = first_start(spark, folder, since), source.in_batches(batch_limit(spark, model.tasks, task_bytes))
     envelopes = read_stream_latest(spark, source, since) if since else read_stream_earliest(spark, source)
     score = partial(enrich_posts, model=model, clock=clock, fallback=fallback)
     return score_and_publish(envelopes, score, sink, folder, schema, interval)
@@ -59,16 +61,23 @@ def score_and_publish(
 ) -> list[StreamingQuery]:
     """Run valid records through `score`, which adds `sentiment` and `processed_timestamp`, into `sink`."""
     valid, rejected = split_valid_records(decode_records(envelopes, schema))
-    origin = ["sequence_number", "shard_id"]
-    fields = dict.fromkeys([*schema.names, *SCORED.names])
-    outgoing = encode_records(score(valid).select(*origin, *fields), headers=origin)
     return [
-        publish_stream(outgoing, sink, checkpoint_folder(folder, "publish"), interval),
+        publish_scored(score(valid), sink, folder, schema, interval),
         quarantine(rejected.select(*REJECTED.names), folder, interval),
     ]
 
 
-def _first_start(spark: SparkSession, folder: str, since: datetime | str | None) -> datetime | None:
+def publish_scored(
+    scored: DataFrame, sink: Stream, folder: str, schema: StructType = RAW, interval: str | None = None
+) -> StreamingQuery:
+    """Publish scored records keyed by id, with the shard and sequence number of their raw records."""
+    origin = ["sequence_number", "shard_id"]
+    fields = dict.fromkeys([*schema.names, *SCORED.names])
+    outgoing = encode_records(scored.select(*origin, *fields), headers=origin)
+    return publish_stream(outgoing, sink, checkpoint_folder(folder, "publish"), interval)
+
+
+def first_start(spark: SparkSession, folder: str, since: datetime | str | None) -> datetime | None:
     """The starting point of the first run in this folder, kept as the name of a marker folder."""
     markers = FilePath(spark, checkpoint_folder(folder, "first_start"))
     if not markers.children():

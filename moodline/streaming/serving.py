@@ -1,6 +1,7 @@
-"""Tables that a stream keeps current in place: provisional window averages and each post's latest score.
+"""Tables that a stream keeps current: provisional window averages and each post's latest score.
 
-A batch rewrites only the partitions it changes, and applying it a second time changes nothing.
+A batch rewrites only the days of the windows that it changes, and appends its scores as a delta. Applying
+it a second time changes nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, TimestampType
 
-from moodline.functions.times import DAY, period_number, utc_day
+from moodline.functions.times import utc_day
 from moodline.operators.windows import (
     WINDOW_SECONDS,
     finite_records,
@@ -18,13 +19,10 @@ from moodline.operators.windows import (
     with_bounds,
 )
 from moodline.plans.ranking import greatest_per_group
-from moodline.plans.workspace import cached
 from moodline.schemas import SCORED, schema_of
 from moodline.sources.catalog import data_folder
-from moodline.sources.files import FilePath
-from moodline.sources.mutable import MutableTable
-from moodline.sources.streams import Stream, read_stream_earliest
-from moodline.sources.tables import open_table, replace_partitions
+from moodline.sources.mutable import DeltaTable, MutableTable
+from moodline.sources.streams import Stream, batch_limit, read_stream_earliest
 from moodline.streaming.runner import checkpoint_folder, few_state_partitions, write_nonempty_batches
 
 LIVE_WINDOWS = schema_of(
@@ -35,9 +33,7 @@ LIVE_WINDOWS = schema_of(
     last_arrival_ts=TimestampType(),
     date=DateType(),
 )
-CURRENT_SCORES = schema_of(
-    *SCORED, processed_at=TimestampType(), source=StringType(), sequence_number=LongType(), home=LongType()
-)
+CURRENT_SCORES = schema_of(*SCORED, processed_at=TimestampType(), source=StringType(), sequence_number=LongType())
 
 # Of two scorings of a post the greater one in this order wins; "stream" sorts after "archive".
 _PRECEDENCE = ["processed_at", "source", "sequence_number", "sentiment"]
@@ -69,39 +65,41 @@ def start_live_windows(
 
 
 def read_live_windows(spark: SparkSession, folder: str) -> DataFrame:
-    """The table that `start_live_windows` keeps in `folder`."""
-    return open_table(spark, data_folder(folder), LIVE_WINDOWS)
+    """The table that `start_live_windows` keeps in `folder`, whole even if that job died in a rewrite."""
+    return MutableTable(spark, data_folder(folder), LIVE_WINDOWS, partition="date").snapshot()
 
 
 def start_current_scores(
-    archive: DataFrame, source: Stream, folder: str, home_seconds: int = DAY, interval: str | None = None
+    archive: DataFrame, source: Stream, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep a table with the latest scoring of every post: seeded from `archive`, then fed by the stream.
 
-    A post stays in its `home` partition, the period in which it was first stored as scored. New posts thus
-    touch only the newest partitions, where hashing ids would spread each batch over the whole table.
-    Choose `home_seconds` so that a partition is cheap to rewrite.
+    A batch appends its own winners and never reads the table, so old posts that are scored again cost no
+    more than new ones. Which scoring is current is settled on reading and by compaction.
     """
     spark = archive.sparkSession
-    table = MutableTable(spark, data_folder(folder), CURRENT_SCORES, partition="home")
-    first_home = period_number("processed_at", home_seconds)
-    if not FilePath(spark, checkpoint_folder(folder)).exists():
-        archived = timed(archive).withColumn("sequence_number", F.lit(None).cast("long"))
-        seed = _latest_per_post(_candidates(archived, "archive")).withColumn("home", first_home)
-        replace_partitions(seed.hint("rebalance", "home"), data_folder(folder), ["home"])
+    table = _current_scores(spark, folder)
+    archived = timed(archive).withColumn("sequence_number", F.lit(None).cast("long"))
+    table.append(-1, _candidates(archived, "archive"))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        winners = _newer_than_stored(batch, table.read()).withColumn("home", F.coalesce("home", first_home))
-        with cached(winners) as changes:
-            table.upsert(changes, key="id")
+    def append(batch: DataFrame, batch_id: int) -> None:
+        table.append(batch_id, batch)
 
-    records = timed_records(read_stream_earliest(spark, source), "id", "timestamp", "text", "sentiment")
-    return write_nonempty_batches(_candidates(records, "stream"), merge, checkpoint_folder(folder), interval)
+    envelopes = read_stream_earliest(spark, source.in_batches(batch_limit(spark)))
+    records = timed_records(envelopes, "id", "timestamp", "text", "sentiment")
+    return write_nonempty_batches(_candidates(records, "stream"), append, checkpoint_folder(folder), interval)
 
 
 def read_current_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """The table that `start_current_scores` keeps in `folder`: one whole post per id."""
-    return open_table(spark, data_folder(folder), CURRENT_SCORES)
+    """The table that `start_current_scores` keeps in `folder`: one whole post per id.
+
+    A filter on `id` reaches the files.
+    """
+    return _current_scores(spark, folder).read()
+
+
+def _current_scores(spark: SparkSession, folder: str) -> DeltaTable:
+    return DeltaTable(spark, data_folder(folder), CURRENT_SCORES, _latest_per_post)
 
 
 def _candidates(scorings: DataFrame, source: str) -> DataFrame:
@@ -115,19 +113,3 @@ def _candidates(scorings: DataFrame, source: str) -> DataFrame:
 
 def _latest_per_post(candidates: DataFrame) -> DataFrame:
     return greatest_per_group(candidates, ["id"], [*_PRECEDENCE, "timestamp", "text", "processed_timestamp"])
-
-
-def _newer_than_stored(batch: DataFrame, table: DataFrame) -> DataFrame:
-    """Each id's best scoring in a batch if it beats the stored one, with that one's `home`.
-
-    The table is first cut down to the batch's ids. The batch is cached, so Spark knows its size: a small
-    one is sent to the scan of the table's key columns, and the table itself is never shuffled.
-    """
-    precedence = F.struct(*_PRECEDENCE)
-    stored = table.join(batch.select("id").distinct(), "id", "left_semi")
-    return (
-        _latest_per_post(batch)
-        .join(stored.select("id", "home", precedence.alias("stored")), "id", "left")
-        .where(F.col("stored").isNull() | (precedence > F.col("stored")))
-        .drop("stored")
-    )

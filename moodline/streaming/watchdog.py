@@ -2,7 +2,8 @@
 
 A stream-stream join would keep all copies of a resent id in one state partition and pair each raw copy
 with each scored one. Here the scores of an id shrink to two instants per time bucket, every post needs a
-single salted lookup, and the records still waiting are kept as a table from batch to batch.
+single salted lookup, and a record that must wait is written once, into a folder for its time of arrival. A
+batch reads only the folders that fall due in it, so a stalled scorer costs no more than a running one.
 """
 
 from dataclasses import dataclass
@@ -17,11 +18,15 @@ from moodline.plans.joins import lookup_join
 from moodline.plans.workspace import Journal
 from moodline.schemas import RAW, only
 from moodline.sources.catalog import data_folder
+from moodline.sources.files import FilePath
 from moodline.sources.streams import Stream, read_stream_earliest
 from moodline.sources.tables import open_table, write_batch
 from moodline.streaming.runner import checkpoint_folder, write_nonempty_batches
 
 _OVERDUE = "sequence_number bigint, shard_id string, id string, arrival_ts timestamp, batch_id bigint"
+_PERIOD_SECONDS = 600
+# The cutoff until both streams have delivered something: before any time that a record can have.
+_NOTHING_DUE = -(2**62)
 
 
 @dataclass(frozen=True)
@@ -51,20 +56,19 @@ def start_watchdog(
 
     Time is taken from the slower stream, so a lagging scored stream delays reports but causes no false one.
     """
-    journal = Journal(spark, f"{folder}/waiting")
+    progress, waiting = Journal(spark, f"{folder}/progress"), _Waiting(FilePath(spark, f"{folder}/waiting"))
+    arrived, is_score = F.unix_micros("arrival_ts"), F.col("is_score")
+    early, late = patience.early * MICROS, patience.late * MICROS
 
     def report(batch: DataFrame, batch_id: int) -> None:
-        arrivals = _with_waiting(batch, batch_id, journal)
-        cutoff = _cutoff_micros(arrivals, patience)
-        if cutoff is None:
-            journal.keep(batch_id, arrivals)
-            return
-        arrived, is_score = F.unix_micros("arrival_ts"), F.col("is_score")
-        known = arrivals.where(F.col("id").isNotNull())
-        overdue = unanswered(known.where(~is_score & (arrived < cutoff)), known.where(is_score), patience)
+        reported_to, cutoff = _cutoffs(batch, batch_id, progress, patience)
+        known = batch.where(F.col("id").isNotNull())
+        waiting.expire(before=reported_to - early)
+        earlier = waiting.read(known, batch_id, reported_to - early, cutoff + late)
+        records = known.union(earlier.where(arrived >= reported_to - F.when(is_score, early).otherwise(0)))
+        overdue = unanswered(records.where(~is_score & (arrived < cutoff)), records.where(is_score), patience)
         write_batch(overdue.drop("is_score"), data_folder(folder), batch_id)
-        needed_from = F.when(is_score, cutoff - patience.early * MICROS).otherwise(cutoff)
-        journal.keep(batch_id, arrivals.where(arrived >= needed_from))
+        waiting.add(known.where(arrived >= cutoff - F.when(is_score, early).otherwise(0)), batch_id)
 
     return write_nonempty_batches(_arrivals(spark, raw, scored), report, checkpoint_folder(folder), interval)
 
@@ -105,18 +109,52 @@ def _arrivals(spark: SparkSession, raw: Stream, scored: Stream) -> DataFrame:
     return posts.select(*columns).union(scores.withColumn("is_score", F.lit(True)).select(*columns))
 
 
-def _with_waiting(batch: DataFrame, batch_id: int, journal: Journal) -> DataFrame:
-    """Add what the last earlier batch left undecided. No replay can need the tables before that one."""
-    finished = journal.finished()
-    earlier = sorted(step for step in finished if step < batch_id)
-    for step in earlier[:-1]:
-        journal.release(step)
-    if not earlier:
-        return batch
-    return batch.union(batch.sparkSession.read.schema(batch.schema).parquet(finished[earlier[-1]]))
+def _cutoffs(batch: DataFrame, batch_id: int, progress: Journal, patience: Patience) -> tuple[int, int]:
+    """The microsecond before which posts were due after the last batch, and are due after this one.
+
+    The journal holds each stream's latest arrival. No replay can need entries before the last batch's.
+    """
 
+    def cutoff(tips: DataFrame) -> int:
+        both = tips.take(2)
+        return min(row.tip for row in both) - patience.due_after * MICROS if len(both) == 2 else _NOTHING_DUE
 
-def _cutoff_micros(arrivals: DataFrame, patience: Patience) -> int | None:
-    """Posts that arrived before this are due; None until both streams have delivered something."""
-    tips = arrivals.groupBy("is_score").agg(F.max(F.unix_micros("arrival_ts")).alias("tip")).take(2)
-    return min(row.tip for row in tips) - patience.due_after * MICROS if len(tips) == 2 else None
+    finished = progress.finished()
+    earlier = sorted(step for step in finished if step < batch_id)
+    for step in earlier[:-1]:
+        progress.release(step)
+    arrivals = batch.select("is_score", F.unix_micros("arrival_ts").alias("tip"))
+    before = batch.sparkSession.read.schema(arrivals.schema).parquet(*(finished[step] for step in earlier[-1:]))
+    after = progress.keep(batch_id, arrivals.union(before).groupBy("is_score").agg(F.max("tip").alias("tip")))
+    return cutoff(before), cutoff(after)
+
+
+class _Waiting:
+    """Records that later batches need, in one folder per period of arrival."""
+
+    def __init__(self, folder: FilePath):
+        self._folder = folder
+        self._inherited = set(self._periods())
+
+    def add(self, records: DataFrame, batch_id: int) -> None:
+        dated = records.withColumn("period", period_number("arrival_ts", _PERIOD_SECONDS))
+        write_batch(dated.hint("rebalance", "period"), str(self._folder), batch_id, ["period"])
+
+    def read(self, like: DataFrame, batch_id: int, first: int, last: int) -> DataFrame:
+        """What earlier batches left in the periods from one microsecond to another."""
+        span = _PERIOD_SECONDS * MICROS
+        due = [str(path) for period, path in self._periods().items() if first // span <= period <= last // span]
+        if not due:
+            return like.limit(0)
+        reader = like.sparkSession.read.schema(f"{like.schema.toDDL()}, batch_id long")
+        stored = reader.option("basePath", str(self._folder)).parquet(*due)
+        return stored.where(F.col("batch_id") < batch_id).select(*like.columns)
+
+    def expire(self, before: int) -> None:
+        """Remove the periods that end before a microsecond, but for those that an earlier run began."""
+        for period, path in self._periods().items():
+            if period < before // (_PERIOD_SECONDS * MICROS) and period not in self._inherited:
+                path.remove()
+
+    def _periods(self) -> dict[int, FilePath]:
+        return {int(path.name.removeprefix("period=")): path for path in self._folder.children()}

@@ -40,7 +40,8 @@ def test_rollups_pool_posts_and_weeks_start_on_monday(spark):
 def test_the_moving_average_spans_empty_minutes_and_ends_with_its_last_post(spark):
     found = series.moving_average(posts(spark, (0, 1.0), (59, 1.0), (120, 4.0)), minutes=3)
     trailing = [(at(second), 0, None, 1, 4.0) for second in (180, 240)]
-    assert_same_rows(rows(found), [(at(0), 2, 1.0, 2, 1.0), (at(60), 0, None, 2, 1.0), (at(120), 1, 4.0, 3, 2.0), *trailing])
+    leading = [(at(0), 2, 1.0, 2, 1.0), (at(60), 0, None, 2, 1.0), (at(120), 1, 4.0, 3, 2.0)]
+    assert_same_rows(rows(found), leading + trailing)
 
 
 @pytest.mark.parametrize(("spike_hour", "is_flagged"), [(24, True), (25, False)], ids=["12 hours", "11 hours"])

@@ -9,7 +9,19 @@ from moodline.monitoring import completeness, delays, lateness, models, quality,
 from moodline.operators.inference import FALLBACK_TEXT
 from moodline.operators.replies import grade_replies
 from moodline.schemas import ENVELOPE, MODEL_REPLIES, RAW, WINDOWS
-from tests.support import DAY, HOUR, assert_same_rows, at, envelope_frame, frame, iso, payload, rows, scored_frame, scoring
+from tests.support import (
+    DAY,
+    HOUR,
+    assert_same_rows,
+    at,
+    envelope_frame,
+    frame,
+    iso,
+    payload,
+    rows,
+    scored_frame,
+    scoring,
+)
 
 
 def stream(spark, *records):
@@ -32,7 +44,12 @@ def test_reconciling_names_the_gravest_finding(spark):
     scored = [scoring(0, 1.0, id) for id in ("fine", "stray", "twice", "twice")] + [scoring(0, 1.0, "edited", None)]
     assert_same_rows(
         rows(completeness.reconcile(frame(spark, raw, RAW), scored_frame(spark, scored))),
-        [("lost", 2, 0, "unscored"), ("stray", 0, 1, "no_raw_post"), ("edited", 2, 1, "text_differs"), ("twice", 1, 2, "repeated")],
+        [
+            ("lost", 2, 0, "unscored"),
+            ("stray", 0, 1, "no_raw_post"),
+            ("edited", 2, 1, "text_differs"),
+            ("twice", 1, 2, "repeated"),
+        ],
     )
 
 
@@ -69,7 +86,8 @@ def test_latency_percentiles_are_waits_at_the_rounded_up_rank(spark):
 def test_stage_latency_follows_a_posts_first_trip(spark):
     post = {"id": "a", "timestamp": iso(0)}
     scored = stream(spark, (12, scoring(5, 1)), (99, scoring(3, 1)), (9, scoring(1, 1, "stray")))
-    found = rows(delays.stage_latency(stream(spark, (2, post), (50, post)), scored), "stage", "post_count", "max_seconds")
+    waits = delays.stage_latency(stream(spark, (2, post), (50, post)), scored)
+    found = rows(waits, "stage", "post_count", "max_seconds")
     assert_same_rows(found, [("publishing", 1, 2.0), ("scoring", 1, 3.0), ("delivery", 1, 7.0)])
 
 
@@ -92,7 +110,11 @@ def test_the_census_tells_types_and_spellings_apart(spark):
     records = envelope_frame(spark, [{"id": "a"}, {"id": 7, "ID": None}, {"id": "7"}, json.dumps([{"id": 1}])])
     assert_same_rows(
         rows(quality.field_census(records, RAW)),
-        [("id", "string", True, 2, at(0), at(2)), ("id", "number", True, 1, at(1), at(1)), ("ID", "null", False, 1, at(1), at(1))],
+        [
+            ("id", "string", True, 2, at(0), at(2)),
+            ("id", "number", True, 1, at(1), at(1)),
+            ("ID", "null", False, 1, at(1), at(1)),
+        ],
     )
 
 

@@ -4,9 +4,10 @@ import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from moodline.sources import mutable
-from moodline.sources.mutable import MutableTable
+from moodline.sources.mutable import DeltaTable, MutableTable
 from tests.support import assert_same_rows, data_files, frame, rows
 
 SCHEMA = "key string, value int, part int"
@@ -42,3 +43,19 @@ def test_the_next_run_completes_a_swap_that_a_crash_cut_short_and_does_so_once(
     MutableTable(spark, folder, SCHEMA, "part").upsert(frame(spark, [("e", 5, 1)], SCHEMA), "key")
     reopened = MutableTable(spark, folder, SCHEMA, "part")
     assert_same_rows(rows(reopened.read()), [("a", 10, 1), *SEED[1:], ("e", 5, 1)])
+
+
+def test_deltas_are_compacted_and_read_alike_after_restarts_replays_and_crashes(spark, folder):
+    def opened() -> DeltaTable:
+        schema = spark.range(0).withColumn("n", F.col("id")).schema
+        return DeltaTable(spark, folder, schema, lambda d: d.groupBy("id").agg(F.sum("n").alias("n")), fan_in=2)
+
+    table = opened()
+    assert rows(table.read()) == []
+    for step in (0, 1, 2, 2, 5):
+        table.append(step, spark.range(2).withColumn("n", F.lit(1).cast("long")))
+    assert len(list(Path(folder).iterdir())) == 1
+    Path(folder, "steps_0_9_9_unfinished").mkdir()
+    for step in (6, 7):
+        opened().append(step, spark.range(1).withColumn("n", F.lit(10).cast("long")))
+    assert_same_rows(rows(opened().read()), [(0, 24), (1, 4)])

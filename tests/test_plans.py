@@ -73,6 +73,24 @@ def test_a_lookup_is_complete_and_spreads_a_hot_key_over_tasks(spark):
         assert len({task for key, *_, task in joined if key == hot}) >= 4
 
 
+def test_a_hot_key_from_one_file_spreads_by_its_rows_places(spark, folder):
+    spark.range(3000, numPartitions=1).select(F.lit(7).alias("key")).write.parquet(folder)
+    facts = spark.read.parquet(folder).select("key", "_metadata.row_index")
+    with session_settings(spark, MANY_TASKS):
+        joined = lookup_join(facts, spark.range(9).toDF("key"), ["key"], spread=F.col("row_index"))
+        sizes = rows(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert len(sizes) >= 4 and sum(size for (size,) in sizes) == 3000
+
+
+def test_scratch_tables_go_when_freed_or_when_their_block_ends(spark, folder):
+    with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with session_settings(spark, {"spark.checkpoint.dir": folder}), workspace.Scratch() as scratch:
+            first, second = scratch.keep(spark.range(3)), scratch.keep(spark.range(4))
+            scratch.free(first)
+            assert second.count() == 4 and len(list(Path(folder, "moodline").iterdir())) == 1
+    assert data_files(folder) == []
+
+
 def test_components_of_long_chains_stars_and_random_graphs(spark):
     chance = random.Random(0)
     shuffled = chance.sample(range(1000, 1300), 300)

@@ -10,11 +10,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException, StreamingQueryException
 
+from moodline.models.hosted import HostedModel
 from moodline.models.interface import SCORING, Template
 from moodline.models.standin import FlakyScorer
 from moodline.schemas import MODEL_REPLIES, RAW
 from moodline.scoring import bulk, queries, rescoring, savings
-from tests.doubles import Recorded, RevokedAt
+from tests.doubles import Recorded, RevokedAt, stand_in_service
 from tests.support import (
     DAY,
     arrow_table,
@@ -68,8 +69,9 @@ def test_rescoring_covers_the_whole_archive_and_keeps_the_old_scores(spark, data
     assert all(re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", post[4]) for post in rescored)
 
 
-def test_a_dry_run_of_the_hosted_client_says_so_and_passes_no_failure_for_neutral(spark, data_dir):
-    result = queries.score_with_hosted_model(spark, data_dir)
+def test_hosted_scores_are_stored_with_their_model_and_pass_no_failure_for_neutral(spark, data_dir, folder):
+    model = HostedModel("", "stand-in (dry run)", math.inf, threads=1, transport=stand_in_service)
+    result = rescoring.score_archive(spark, f"{data_dir}/raw_posts.parquet", model, folder)
     scored = rows(result, "id", "text", "sentiment", "error")
     expected = [
         (id, text, None if text.startswith(("not bad", "flat day")) else stand_in_score(text))
@@ -78,7 +80,7 @@ def test_a_dry_run_of_the_hosted_client_says_so_and_passes_no_failure_for_neutra
     ]
     assert_same_rows([post[:3] for post in scored], expected)
     assert all((error is not None) == text.startswith("not bad") for _, text, _, error in scored)
-    assert set(rows(result, "model_name")) == {("stand-in (dry run)",)}
+    assert set(rows(spark.read.parquet(f"{folder}/data"), "model_name")) == {("stand-in (dry run)",)}
 
 
 def test_a_stopped_archive_run_resumes_without_buying_finished_batches_again(spark, tmp_path, folder):
@@ -174,3 +176,11 @@ def test_sampled_estimates_lie_within_five_standard_errors(spark, data_dir):
         error = 5 * statistics.pstdev(scores[day]) / math.sqrt(size) if size < count else 1e-9
         assert size == min(count, 200)
         assert estimate == pytest.approx(statistics.fmean(scores[day]), abs=error)
+
+
+def test_reading_an_estimate_again_spends_no_more_of_the_budget(spark, tmp_path):
+    model = Recorded(tmp_path)
+    posts = frame(spark, [(str(n), iso(n), f"post {n}") for n in range(20)], RAW)
+    estimate = savings.estimate_daily_sentiment(posts, model, budget=5)
+    assert rows(estimate) == rows(estimate)
+    assert len(model.texts()) == 5

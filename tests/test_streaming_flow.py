@@ -2,7 +2,9 @@
 
 import json
 import math
+import os
 import re
+import shutil
 import uuid
 from datetime import date
 from pathlib import Path
@@ -14,21 +16,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import QueryProgressEvent
 from pyspark.sql.types import StringType
 
+from moodline.archive.windows import backfill, batch_windows, merge_windows
 from moodline.models.standin import StandInScorer, StandInWriter
 from moodline.operators.inference import FALLBACK_TEXT
 from moodline.operators.records import decode_records
 from moodline.schemas import PROMPTS, RAW, REJECTED, SCORED, schema_of
+from moodline.scoring.rescoring import add_missed_posts, rescore
 from moodline.session import session_settings
 from moodline.sources.catalog import database_for, register_tables
+from moodline.sources.files import FilePath
 from moodline.sources.streams import (
     Stream,
+    batch_limit,
     follow_files,
     from_kafka,
     read_retained,
     read_stream_earliest,
     to_kafka,
 )
-from moodline.sources.tables import scan_window_aggregates
+from moodline.sources.tables import scan_raw_posts, scan_scored_posts, scan_window_aggregates
 from moodline.streaming import publishers, queries
 from moodline.streaming.aggregator import replay_safe_writer, start_aggregator
 from moodline.streaming.archiver import archive_stream
@@ -44,10 +50,12 @@ from tests.support import (
     assert_same_rows,
     at,
     data_files,
+    forget_last_commit,
     frame,
     rows,
     scored_frame,
     scoring,
+    stored_lines,
     stand_in_score,
     stored_rows,
 )
@@ -329,3 +337,82 @@ def test_the_flow_runs_continuously_and_leaves_the_session_as_it_was(spark, feed
             stage.stop()
     assert means(spark, f"{folder}/aggregated") == [(at(0), 4.0)]
     assert spark.conf.getAll == settings
+
+
+def test_the_flow_starts_at_the_tip_and_its_tables_take_upkeep(spark, tmp_path, feed, folder):
+    database, model = database_for(folder), StandInScorer()
+    raw, scored, windows = (f"{folder}/{stage}/data" for stage in ("raw", "scored", "aggregated"))
+
+    def run_flow():
+        options = {"since": at(100), "delay": "0 seconds", "fallback": None, "database": database}
+        await_all(*sentiment_pipeline(spark, feed.stream, model, folder, clock="arrival_ts", **options))
+
+    feed.send({"id": "before the tip", "text": "awful crash"}, arrival=99)
+    feed.send({"id": "at the tip", "text": "good start"}, {"id": "fails", "text": "not bad"}, arrival=100)
+    feed.send({"id": "closes the window", "text": "great rally"}, arrival=120)
+    run_flow()
+    assert means(spark, f"{folder}/aggregated") == [(at(60), 4.0)]
+
+    added = add_missed_posts(scan_raw_posts(spark, raw), model, scored, "json")
+    assert rows(added, "id") == [("before the tip",)]
+    merge_windows(batch_windows(scored_frame(spark, [scoring(99, -9.25), scoring(100, 4.0)])), windows)
+    feed.send({"id": "later", "text": "good start"}, arrival=180)
+    run_flow()
+
+    register_tables(spark, database, folder)
+    found = spark.sql(f"SELECT window_start, avg_sentiment FROM {database}.window_aggregates")
+    assert sorted(rows(found)) == [(at(60), -2.625), (at(120), 8.5)]
+    assert spark.table(f"{database}.scored_posts").count() == scan_scored_posts(spark, scored).count() == 5
+    assert rescore(spark, scored, model, str(tmp_path / "rescored"), file_format="json").count() == 5
+
+
+def test_rows_that_a_merge_keeps_keep_every_field(spark, feed, folder):
+    feed.send(scoring(0, 1), scoring(200, 2))
+    await_all(start_aggregator(spark, feed.stream, folder))
+    backfill(scored_frame(spark, [scoring(5, 3.0)]), f"{folder}/data")
+    (hourly,) = stored_lines(f"{folder}/data")
+    merge_windows(batch_windows(scored_frame(spark, [scoring(70, 4.0)])), f"{folder}/data")
+    assert "post_count" in hourly and hourly in stored_lines(f"{folder}/data")
+    assert means(spark, folder) == [(at(0), 3.0), (at(60), 4.0)]
+
+
+def test_a_crash_while_a_batch_moves_into_its_table_doubles_and_loses_nothing(spark, feed, folder, monkeypatch):
+    def crash_on_the_second_day(file, target, move=FilePath.move_into):
+        if target.name == "date=2024-01-02":
+            raise OSError("crashed")
+        move(file, target)
+
+    feed.send(scoring(0, 1), scoring(86_400, 2), scoring(90_000, 3))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed"):
+        patch.setattr(FilePath, "move_into", crash_on_the_second_day)
+        await_all(start_aggregator(spark, feed.stream, folder))
+    await_all(start_aggregator(spark, feed.stream, folder))
+    forget_last_commit(folder)
+    await_all(start_aggregator(spark, feed.stream, folder))
+    assert means(spark, folder) == [(at(0), 1.0), (at(86_400), 2.0)]
+
+    shutil.rmtree(f"{folder}/checkpoint")
+    with pytest.raises(ValueError, match="another checkpoint"):
+        start_aggregator(spark, feed.stream, folder)
+
+
+@pytest.mark.parametrize("job", ["scorer", "generator"])
+def test_a_stop_in_a_backlog_buys_no_finished_batch_again(spark, tmp_path, feed, sink, folder, job):
+    texts, stand_in = ["first", "second", "third"], StandInScorer() if job == "scorer" else StandInWriter()
+    for number, text in enumerate(texts):
+        feed.send({"id": text, "text": text})
+        frame(spark, [(number, None, text)], PROMPTS).coalesce(1).write.parquet(f"{tmp_path}/prompts/{number}")
+        for file in (Path(feed.stream.location, f"{number:06}.parquet"), *data_files(tmp_path / "prompts")[-1:]):
+            os.utime(file, (number, number))
+
+    def run(model):
+        if job == "scorer":
+            return await_all(*start_scorer(spark, model, feed.stream, sink, folder, task_bytes=1))
+        prompts = follow_files(spark, f"{tmp_path}/prompts/*", PROMPTS, options=batch_limit(spark, task_bytes=1))
+        return await_all(*publishers.start_generator(prompts, model, sink, folder))
+
+    with pytest.raises(StreamingQueryException, match="key revoked"):
+        run(RevokedAt(lambda request: "third" in request.prompt, stand_in))
+    run(model := Recorded(tmp_path, stand_in))
+    assert ["third" in request["prompt"] for request in model.requests()] == [True]
+    assert sorted(published(spark, sink, "text")) == [(text,) for text in texts]

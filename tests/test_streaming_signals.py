@@ -96,6 +96,16 @@ def test_an_alert_is_logged_once_and_survives_restarts_and_replays(spark, feed,
     ]
 
 
+def test_a_flood_is_counted_across_restarts_and_needs_three_copies(spark, feed, folder):
+    batches = [
+        [scoring(1, 8, text="buy"), scoring(2, 8, text="buy"), scoring(3, -4, text="hm")],
+        [scoring(59, 8, text="buy"), scoring(60, 8, text="buy"), scoring(61, 8, text="buy")],
+        [scoring(200, 0)],
+    ]
+    found = run_signal(spark, feed, folder, signals.copy_floods, batches)
+    assert found == [(at(0), at(60), "buy", 3, 0.75, 5.0, -4.0)]
+
+
 def test_bucketed_matching_equals_comparing_every_post_with_every_score(spark):
     chance = random.Random(0)
 
@@ -135,6 +145,19 @@ def test_the_watchdog_waits_for_the_slower_stream_across_restarts(spark, tmp_pat
     assert overdue_after_run() == ["in time", "never", "too late"]
 
 
+def test_while_the_scorer_stalls_waiting_posts_are_written_once(spark, tmp_path, folder):
+    raw, scored = Feed(tmp_path / "raw", maxFilesPerTrigger="1"), Feed(tmp_path / "scored")
+    for number in range(3):
+        raw.send({"id": str(number), "text": ""}, arrival=number * 400)
+    await_all(start_watchdog(spark, raw.stream, scored.stream, folder))
+    assert sorted(rows(spark.read.parquet(f"{folder}/waiting"), "batch_id")) == [(0,), (1,), (2,)]
+    raw.send(None, arrival=9000)
+    scored.send({"id": "1"}, arrival=700)
+    scored.send(None, arrival=9000)
+    await_all(start_watchdog(spark, raw.stream, scored.stream, folder))
+    assert sorted(rows(read_overdue_posts(spark, folder), "id")) == [("0",), ("2",)]
+
+
 def test_live_windows_are_corrected_by_late_records_and_other_days_stay_untouched(spark, feed, folder):
     feed.send(scoring(0, 1), scoring(60, 5), scoring(DAY, 7), arrival=DAY)
     await_all(serving.start_live_windows(spark, feed.stream, folder))
@@ -163,6 +186,9 @@ def test_a_crash_between_dropping_a_folder_and_filling_it_loses_nothing(spark, f
     monkeypatch.setattr(mutable, "replace_partitions", crash_in_the_swap)
     with pytest.raises(StreamingQueryException, match="crashed"):
         await_all(serving.start_live_windows(spark, feed.stream, folder))
+    files = data_files(folder)
+    assert sorted(rows(serving.read_live_windows(spark, folder), "avg_sentiment")) == [(1.0,), (2.0,)]
+    assert data_files(folder) == files
     await_all(serving.start_live_windows(spark, feed.stream, folder))
     assert sorted(rows(serving.read_live_windows(spark, folder), "avg_sentiment")) == [(1.0,), (2.0,)]
 
@@ -180,7 +206,7 @@ def test_the_latest_scoring_wins_whatever_the_order_of_arrival(spark, feed, fold
     for batch in (first, [scoring(10, -3, "tie"), scoring(19, 3, "new")]):
         feed.send(*batch)
         await_all(serving.start_current_scores(archive, feed.stream, folder))
-        untouched.append(data_files(f"{folder}/data")[-1])
+        untouched.append(set(data_files(f"{folder}/data")))
     files = data_files(f"{folder}/data")
     forget_last_commit(folder)
     await_all(serving.start_current_scores(archive, feed.stream, folder))
@@ -193,4 +219,5 @@ def test_the_latest_scoring_wins_whatever_the_order_of_arrival(spark, feed, fold
     ]
     table = serving.read_current_scores(spark, folder)
     assert_same_rows(rows(table, "id", "text", "sentiment", "processed_at", "source"), expected)
-    assert data_files(f"{folder}/data") == files and untouched[0] == untouched[1]
+    assert data_files(f"{folder}/data") == files and untouched[0] < untouched[1]
+    assert spark.read.parquet(*map(str, untouched[1] - untouched[0])).count() == 2
