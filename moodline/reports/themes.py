@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from moodline.functions.scores import is_finite
 from moodline.functions.text import hashtags
-from moodline.plans.columns import with_once
 from moodline.plans.components import connected_components
 from moodline.plans.joins import hot_keys, lookup_join
 from moodline.plans.workspace import materialize

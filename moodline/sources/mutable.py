@@ -42,11 +42,11 @@ class MutableTable:
     def read(self) -> DataFrame:
         """All rows; none if the table has not been written yet."""
         self.complete_rewrite()
-        return open_table(self._spark, self._path, self._schema, self._file_format)
+        return self._stored()
 
     def snapshot(self) -> DataFrame:
         """All rows, with those of an unfinished rewrite in place of their partitions. It writes nothing."""
-        stored = open_table(self._spark, self._path, self._schema, self._file_format)
+        stored = self._stored()
         if (pending := self._pending()) is None:
             return stored
         return stored.where(~self._in_partitions_of(pending).eqNullSafe(True)).unionByName(pending)
@@ -76,6 +76,12 @@ class MutableTable:
             replace_partitions(pending, self._path, [self._partition], self._file_format)
             self._journal.release(_PENDING)
 
+    def _stored(self) -> DataFrame:
+        """Without a partition folder, not every format could tell which column is the partition."""
+        if not FilePath(self._spark, self._path).children():
+            return self._spark.read.schema(self._schema).parquet()
+        return open_table(self._spark, self._path, self._schema, self._file_format)
+
     def _pending(self) -> DataFrame | None:
         path = self._journal.finished().get(_PENDING)
         return self._spark.read.schema(self._schema).parquet(path) if path else None
