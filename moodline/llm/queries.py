@@ -24,15 +24,15 @@ from moodline.sources.dataset import table_path
 
 BYTE_TOKENIZER, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
-# Four fifths of the corpus's tokens, tilted towards reference texts and the smaller languages.
+# Four fifths of the corpus's tokens, tilted towards books and the smaller languages.
 TRAINING_MIX = Recipe(
     domains={
         **{f"src{number}": "web" for number in range(10)},
-        **{f"src{number}": "reference" for number in range(10, 15)},
+        **{f"src{number}": "books" for number in range(10, 15)},
         **{f"src{number}": "forums" for number in range(15, 20)},
     },
     weights={
-        "domain": {"web": 10, "reference": 6, "forums": 3, "other": 1},
+        "domain": {"web": 10, "books": 6, "forums": 3, "other": 1},
         "lang": {"en": 9, "de": 4, "fr": 4, "es": 3},
     },
     share=0.8,
