@@ -4,8 +4,9 @@ A partner of a text with n shingles must be on T = ceil(threshold * n) of its n
 divided twice on that ground.
 
 1. Across the cluster, each text sets aside its longest lists, as many as a partner cannot do with alone.
-   Lists of one text lead nowhere, so most texts are left with none and are done. The others are packed into
-   cells of bounded size, and two cells whose texts share a remaining list make a tile.
+   Lists of one text lead nowhere, so most texts are left with none and are done. This runs first on a
+   fraction of every set, and then on the whole sets of the texts that remain. Those that still do are
+   packed into cells of bounded size, and two cells whose texts share a remaining list make a tile.
 2. Within a tile, `divide_skip` heap-merges the short lists, probes the long ones and counts whole overlaps.
 
 Each pair of texts meets in one tile at most, and a tile returns link counts and a spanning forest, never
@@ -113,8 +114,11 @@ def _classify(docs: DataFrame, similarity: Similarity, scratch: Scratch) -> Data
     """Per distinct text: `key`, `n_shingles`, `n_links`, `component_id`, and whether it `leads` that one."""
     texts = docs.select("doc_id", _text_key().alias("key"), text_or_empty().alias("text"))
     nodes = scratch.keep(_distinct_heads(texts, similarity))
-    routes = scratch.keep(_short_lists(nodes, scratch))
-    placed = scratch.keep(_with_sets(_homes(routes, nodes), texts, similarity))
+    suspects = scratch.keep(_short_lists(nodes, "head", F.col("shares"), scratch).select("node").distinct())
+    sets = scratch.keep(_with_sets(nodes.drop("head", "shares").join(suspects, "node"), texts, similarity))
+    overlap = F.ceil(F.col("n_shingles") * similarity.percent / 100)
+    routes = scratch.keep(_short_lists(sets, "set", overlap, scratch))
+    placed = scratch.keep(_homes(routes).join(sets, "node"))
     grouped = scratch.keep(_in_groups(placed, similarity, scratch))
     searched = (
         _tiles(grouped)
@@ -166,13 +170,13 @@ def _distinct_heads(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _short_lists(nodes: DataFrame, scratch: Scratch) -> DataFrame:
+def _short_lists(nodes: DataFrame, shingles: str, shares: Column, scratch: Scratch) -> DataFrame:
     """The `node` and `shingle` of the postings through which linked texts are sure to meet.
 
-    A node sets aside its `shares - 1` longest lists. All nodes rank lists alike, so the shortest list that
-    two linked heads have in common is set aside by neither.
+    A node `shares` so many of its `shingles` with any partner, and sets aside one list fewer, the longest.
+    All nodes rank lists alike, so the shortest list that two partners have in common is set aside by neither.
     """
-    postings = nodes.select("node", "shares", F.explode("head").alias("shingle"))
+    postings = nodes.withColumn("shares", shares).select("node", "shares", F.explode(shingles).alias("shingle"))
     lengths = scratch.keep(postings.groupBy("shingle").count().where(F.col("count") > 1))
     longest = [row.shingle for row in lengths.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
     shared = lookup_join(postings, lengths, ["shingle"], "inner", F.col("shingle").isin(longest), F.col("node"))
@@ -180,14 +184,13 @@ def _short_lists(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     return shared.withColumn("rank", rank).where(F.col("rank") >= F.col("shares")).select("node", "shingle")
 
 
-def _homes(routes: DataFrame, nodes: DataFrame) -> DataFrame:
+def _homes(routes: DataFrame) -> DataFrame:
     """The nodes that share `lists` with others. Their `home`, the least of those, keeps near copies together."""
     hosts = routes.groupBy("shingle").agg(F.min("node").alias("home"), F.max("node").alias("last"))
     return (
         lookup_join(routes, hosts.where(F.col("home") < F.col("last")), ["shingle"], "inner", spread=F.col("node"))
         .groupBy("node")
         .agg(F.min("home").alias("home"), F.collect_list("shingle").alias("lists"))
-        .join(nodes.select("node", "key", "copies", "n_shingles"), "node")
     )
 
 
