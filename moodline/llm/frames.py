@@ -16,8 +16,8 @@ from moodline.llm.arrays import text_slices
 from moodline.plans.columns import with_once
 from moodline.plans.joins import lookup_join
 
-# A word is a run of anything but ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
+# A word is a run of anything but ASCII white space, which is all that Java's patterns count as such.
+WORD = r"\S+"
 
 # A table of a few numbers per row is broadcast up to this many rows, which is some megabytes.
 MAX_BROADCAST_ROWS = 250_000

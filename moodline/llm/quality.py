@@ -121,10 +121,10 @@ def _failure_bits(measurements: Column) -> Column:
 
 
 def _measurements(text: Column) -> Column:
-    def occurrences(pattern: str) -> Column:
-        return F.regexp_count(text, F.lit(pattern))
+    def counts(words: Column, lines: Column, signs: Column) -> Column:
+        def occurrences(pattern: str) -> Column:
+            return F.regexp_count(signs, F.lit(pattern))
 
-    def counts(words: Column, lines: Column) -> Column:
         word_chars = F.length(F.concat_ws("", words))
         figures = {
             "n_words": F.size(words),
@@ -132,7 +132,7 @@ def _measurements(text: Column) -> Column:
             "n_symbols": occurrences(r"[#*$%&|<>]"),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeated_words(words),
-            "n_letters": word_chars - occurrences(r"[^a-z\x20\x09-\x0D\p{L}\p{M}]"),
+            "n_letters": word_chars - occurrences(r"[^\s\p{L}\p{M}]"),
             "n_capitals": occurrences(r"\p{Lu}"),
             "n_lines": F.size(lines),
             "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(r"^\s*[-*•‣◦]\s"))),
@@ -142,7 +142,10 @@ def _measurements(text: Column) -> Column:
 
     all_words = F.regexp_extract_all(text, F.lit(WORD), 0)
     all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return let(all_words, lambda words: let(all_lines, lambda lines: counts(words, lines)))
+    # No count of characters asks for these, so one cheap pass spares three costly ones most of the text.
+    all_signs = F.regexp_replace(text, "[abcdefghijklmnopqrstuvwxyz ]+", "")
+    parts = F.struct(all_words.alias("words"), all_lines.alias("lines"), all_signs.alias("signs"))
+    return let(parts, lambda part: counts(part.words, part.lines, part.signs))
 
 
 def _ends_in_ellipsis(line: Column) -> Column:
