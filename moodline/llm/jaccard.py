@@ -226,7 +226,8 @@ def _in_groups(placed: DataFrame, similarity: Similarity, scratch: Scratch) -> D
         .withColumn("in_core", F.col("centre").isNotNull() & is_close)
         .select("node", "copies", "n_shingles", "lists", "in_core", F.xxhash64("home", "in_core").alias("group"))
     )
-    totals = F.ceil(load).alias("parts"), F.sum("copies").alias("rows"), F.min(node).alias("root")
+    parts = F.least(F.ceil(load), F.count("*"))
+    totals = parts.alias("parts"), F.sum("copies").alias("rows"), F.min(node).alias("root")
     return lookup_join(members, members.groupBy("group").agg(*totals), ["group"], spread=node)
 
 
