@@ -30,9 +30,9 @@ OTHER = "(other)"
 _NEAR = 20
 # Posts are of like sentiment if their scores round to the same of these.
 _MOODS = (-8, -4, 0, 4, 8)
-# Groups join if they meet more than `_LIFT` times as often as by chance, with a likelihood-ratio statistic
-# against that rate above `_EVIDENCE`.
-_LIFT, _EVIDENCE = 1.6, 13.0
+# Groups join if they meet more than `_LIFT` times as often as by chance, with likelihood-ratio statistics
+# above these against chance and against that higher rate.
+_LIFT, _AGAINST_CHANCE, _AGAINST_LIFT = 1.6, 18.0, 9.0
 _WORDS_IN_LABEL = 8
 
 
@@ -139,15 +139,17 @@ def _group_profiles(members: DataFrame, totals: tuple) -> DataFrame:
 
 def _best_partners(meetings: DataFrame, groups: DataFrame, largest: list[int]) -> DataFrame:
     """For each group `a` that has any, its best larger partner `b`. So no stray word bridges two topics."""
+    meetings = meetings.where(F.col("met") > 2)
     for end in "ab":
         described = groups.select(F.col("group").alias(end), F.struct("size", "group", "profile").alias(f"of_{end}"))
         meetings = lookup_join(meetings, described, [end], "inner", F.col(end).isin(largest), F.struct("a", "b"))
     met = F.col("met")
-    bar = _LIFT * sum(F.col("of_a.profile")[n] * F.col("of_b.profile")[n] for n in range(len(_MOODS)))
-    evidence = 2 * (met * F.ln(met / bar) - met + bar)
+    chance = sum(F.col("of_a.profile")[n] * F.col("of_b.profile")[n] for n in range(len(_MOODS)))
+    beyond_chance, evidence = (2 * (met * F.ln(met / rate) - met + rate) for rate in (chance, _LIFT * chance))
     smaller, larger = F.least("of_a", "of_b").group, F.greatest("of_a", "of_b").group
     return (
-        meetings.where((met > F.greatest(bar, F.lit(2))) & (evidence > _EVIDENCE))
+        meetings.where(met > _LIFT * chance)
+        .where((beyond_chance > _AGAINST_CHANCE) & (evidence > _AGAINST_LIFT))
         .groupBy(smaller.alias("a"))
         .agg(F.max_by(larger, F.struct(evidence, larger)).alias("b"))
     )

@@ -7,9 +7,9 @@ import pytest
 
 from moodline.archive.windows import append_batch_windows, batch_windows
 from moodline.operators.windows import window_avg_sentiment, with_bounds, with_event_time
+from moodline.sources.streams import read_stream_earliest
 from moodline.sources.tables import scan_window_aggregates
-from moodline.streaming.aggregator import start_aggregator
-from moodline.streaming.runner import await_all
+from moodline.streaming.runner import append_files, await_all
 from tests.support import DAY, Feed, assert_same_rows, at, data_files, rows, scored_frame, scoring
 
 
@@ -71,6 +71,6 @@ def test_appending_adds_one_file_per_date_and_keeps_odd_means(spark, folder):
 def test_a_batch_job_refuses_to_write_where_readers_would_not_see_it(spark, tmp_path, folder):
     feed = Feed(tmp_path / "in")
     feed.send(scoring(0, 1.0))
-    await_all(start_aggregator(spark, feed.stream, folder))
+    await_all(append_files(read_stream_earliest(spark, feed.stream), f"{folder}/data", f"{folder}/checkpoint"))
     with pytest.raises(ValueError, match="belongs to a streaming query"):
         append_batch_windows(scored_frame(spark, [scoring(0, 1.0)]), f"{folder}/data")
