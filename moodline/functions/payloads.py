@@ -30,9 +30,10 @@ _STRICT = {
     "columnNameOfCorruptRecord": _SYNTAX_ERROR,
 }
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
-# All up to the next number outside strings, and that number if it is a whole value.
+# All up to the next number outside strings, and that number if it is a whole value. Java runs a greedy class
+# inside an atomic group several times as fast as a possessive one.
 _NEXT_NUMBER = (
-    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\-0-9NI]++)*+)'
+    r'\G((?>"[^"\\]*(?>\\.[^"\\]*)*+"|[^"\-0123456789NI]+)*+)'
     r"(NaN|-?Infinity|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=[ \t\r\n]*+[,\]}])"
 )
 
