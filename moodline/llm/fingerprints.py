@@ -52,7 +52,8 @@ def with_fingerprint(docs: DataFrame, text: str = "text", chunking: Chunking = C
     """Add each whole text's `chunks`, a sorted set of longs, and `fingerprint`, the hex digest of that set.
 
     Every row is handled alone and without a shuffle, so repeated rows and equal texts get equal results and
-    an empty table stays empty. A null text is empty and has no chunks.
+    an empty table stays empty. A null text is empty and has no chunks. Texts of any length are read to their
+    end. Input columns named like the results are replaced, and all others stay.
     """
     chunks = chunk_set(text, chunking)
     return with_fields(docs, F.struct(chunks.alias("chunks"), set_digest(chunks).alias("fingerprint")))

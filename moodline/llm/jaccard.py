@@ -81,8 +81,9 @@ def link_similar(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
 
     `component_id` is the least id that links lead to, the document's own included, and `n_links` counts the
     other rows that it links with. Only `doc_id` and the whole `text` are read. A null text has no words.
-    Repeated rows are documents of their own and link like any copies. A null id names no component unless
-    all ids in it are null. A similarity exactly at the threshold links. An empty table gives no rows.
+    Repeated rows are documents of their own and link like any copies. A null id names no component unless all
+    ids in it are null. A similarity exactly at the threshold links. An empty table gives no rows. Texts may
+    have any length, and other columns any name.
     """
     with Scratch() as scratch:
         rows = scratch.keep(docs.select("doc_id", _text_key().alias("key")))

@@ -77,9 +77,10 @@ def identify_languages(
     of n words, each further language must raise the log-likelihood by `penalty * ln(n + 1) + min_gain * n`.
     Ties go to the language that sorts first.
 
-    A text that is null or has no letter, and any text under a model without languages, is `und` with score
-    0 and no languages. Rows are judged alone, by their text alone and without a shuffle, so repeated rows
-    get equal results and an empty table stays empty.
+    A text that is null or has no letter, and any text under a model without languages, is `und` with score 0
+    and no languages. Rows are judged alone, by their text alone and without a shuffle, so repeated rows get
+    equal results and an empty table stays empty. Texts of any length are read to their end. Input columns
+    named like the results are replaced, and all others stay.
     """
     shared = share(docs.sparkSession, model)
     names = model.languages

@@ -71,7 +71,9 @@ def mix_sources(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -
     stay whole however long they are: a leaf supplies the prefix whose size is nearest to its budget.
 
     Documents without tokens, such as null texts, are never used. Rows with equal id and text, null ids
-    included, tie in the order and are used or left out together. An empty table gives no rows.
+    included, tie in the order and are used or left out together. An empty table gives no rows. A null
+    language or source counts as the empty name. Input columns named like the results are replaced, and all
+    others stay.
     """
     if tokens is None:
         tokens = F.regexp_count(text_or_empty(), F.lit(WORD))

@@ -97,7 +97,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel, text: str = "text") ->
 
     Spans of different kinds may overlap, but a candidate inside an exact span is not added again. Rows are
     searched alone, in linear time and without a shuffle, so repeated rows get equal spans and an empty table
-    stays empty. A null text is empty and has no spans.
+    stays empty. A null text is empty and has no spans. Texts of any length are read to their end. Input
+    columns named like the results are replaced, and all others stay.
     """
     return with_computed(docs, text_or_empty(text), lambda texts: [find_spans(texts, model)], f"spans {_SPANS}")
 

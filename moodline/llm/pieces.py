@@ -122,7 +122,9 @@ def encode_pieces(docs: DataFrame, model_file: str, text: str = "text") -> DataF
     normalises away, characters that it cannot spell, or a literal U+2581, which comes back as a space.
 
     Rows are encoded alone and without a shuffle, so repeated rows get equal ids and an empty table stays
-    empty. A null text is empty and has no ids. Of unigram paths that tie, the longer last piece wins.
+    empty. A null text is empty and has no ids. Of unigram paths that tie, the longer last piece wins. Texts
+    of any length are read to their end. Input columns named like the results are replaced, and all others
+    stay.
     """
     shared = share(docs.sparkSession, PieceModel(model_file))
 

@@ -70,7 +70,8 @@ def with_rule_bits(docs: DataFrame, text: str = "text") -> DataFrame:
     | `n_repeat_words` | Words in three-word windows that occur twice or more, the first included |
 
     Rows are measured alone and without a shuffle, in time n log n for n words, so repeated rows get equal
-    results and an empty table stays empty. A null text is empty: all its counts are 0.
+    results and an empty table stays empty. A null text is empty: all its counts are 0. Texts of any length
+    are read to their end. Input columns named like the results are replaced, and all others stay.
     """
     measured = let(text_or_empty(text), _measurements)
     return with_fields(docs, let(measured, lambda m: m.withField("failure_bits", _failure_bits(m))))

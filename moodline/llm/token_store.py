@@ -78,7 +78,8 @@ def write_tokens(
 
     Only `doc_id` and `text` are read. A null text is empty and gets the end id alone. Every row is stored,
     also a repeated one: null ids come first, and rows with one id are ordered by a hash of their texts. An
-    empty table gives an empty store. A stripe holds about `stripe_bytes`, and an index entry `index_rows`.
+    empty table gives an empty store. A stripe holds about `stripe_bytes`, and an index entry `index_rows`. A
+    document of any length is one row, and other columns are ignored.
     """
     spark = docs.sparkSession
     shared = share(spark, encoder)

@@ -81,8 +81,9 @@ def fit_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel(), text: str = "text") -> DataFrame:
     """Add each whole text's `n_hits`, `density` and `score`, from 0 to 1 and toxic from 0.5.
 
-    Rows are scored alone, by their text alone and without a shuffle, so repeated rows get equal scores and
-    an empty table stays empty. A null text is empty and gets the score of a text without hits.
+    Rows are scored alone, by their text alone and without a shuffle, so repeated rows get equal scores and an
+    empty table stays empty. A null text is empty and gets the score of a text without hits. Texts of any
+    length are read to their end. Input columns named like the results are replaced, and all others stay.
     """
     shared = share(docs.sparkSession, model)
 
