@@ -1,8 +1,9 @@
 """From raw documents to a tokenized training mix: `spark-submit corpus_pipeline.py DATA OUT`.
 
 Each stage takes `(spark, docs, data_dir)` and works on all that the one before it kept. All but the last
-return the columns that they were given. Null, empty and very long texts, repeated rows and empty tables are
-handled as the operator behind each stage describes.
+return the columns that they were given, whatever those are called; the last replaces any named like its
+results. Nulls, empty and very long texts, ties, repeated rows and empty tables are handled as the operator
+behind each stage describes.
 """
 
 import sys
