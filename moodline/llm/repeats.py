@@ -19,6 +19,7 @@ from moodline.llm.anchors import Anchoring, joined_runs
 from moodline.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, owners_of, ranges, text_slices
 from moodline.llm.frames import id_bounds, text_or_empty, with_computed
 from moodline.llm.suffix_index import SuffixIndex, document_key
+from moodline.plans.joins import hot_keys, lookup_join
 from moodline.plans.workspace import Scratch, materialize
 from moodline.session import shuffle_width
 
@@ -55,9 +56,10 @@ def cut_repeats(docs: DataFrame, matches: DataFrame, anchoring: Anchoring, crowd
     `n_removed`, `spans` (the maximal removed runs of bytes, `end` exclusive) and `kept` (the other bytes,
     which need not end on a character).
 
-    Only `doc_id` and the whole `text` are read. A null text is empty. Null ids come last. Different texts
-    under one id are ordered by their hash, while repeated rows are one document and get equal results. An
-    empty table gives no rows. `crowd` sizes the tasks and never changes the result.
+    Only `doc_id` and the whole `text`, of any length, are read, so other columns may have any name. A null
+    text is empty. Null ids come last. Different texts under one id are ordered by their hash, while repeated
+    rows are one document and get equal results. An empty table gives no rows. `crowd` sizes the tasks and
+    never changes the result.
     """
     texts = docs.select(
         F.col("doc_id").isNull().alias("nameless"),
@@ -65,10 +67,10 @@ def cut_repeats(docs: DataFrame, matches: DataFrame, anchoring: Anchoring, crowd
         document_key().alias("doc"),
         text_or_empty().cast("binary").alias("text"),
     )
-    run = F.struct("start", "end")
+    run, is_hot = F.struct("start", "end"), hot_keys(matches, ["doc"])
     with Scratch() as scratch:
-        matched = scratch.keep(matches.groupBy("doc").agg(F.collect_list(run).alias("matched")))
-        passages = scratch.keep(_distinct_passages(texts.join(matched, "doc"), anchoring))
+        matched = scratch.keep(matches.groupBy("doc").agg(F.collect_set(run).alias("matched")))
+        passages = scratch.keep(_matched_passages(lookup_join(texts, matched, ["doc"], "inner", is_hot), anchoring))
         firsts = _first_windows(passages, anchoring.window, crowd, scratch)
         originals = firsts.groupBy("doc").agg(F.collect_list(F.struct(*_PLACE, "end")).alias("firsts"))
         verdicts = materialize(matched.join(originals, "doc", "left"))
@@ -77,7 +79,7 @@ def cut_repeats(docs: DataFrame, matches: DataFrame, anchoring: Anchoring, crowd
     source = F.struct("text", "matched", own.alias("firsts"))
     results = "n_removed long, spans array<struct<start: long, end: long>>, kept binary"
     cut = with_computed(
-        texts.join(verdicts, "doc", "left"),
+        lookup_join(texts, verdicts, ["doc"], "left", is_hot),
         source,
         lambda rows: _cut(rows, anchoring.window),
         results,
@@ -87,8 +89,8 @@ def cut_repeats(docs: DataFrame, matches: DataFrame, anchoring: Anchoring, crowd
     return cut.select(doc_id.alias("doc_id"), n_bytes.alias("n_bytes"), "n_removed", "spans", "kept")
 
 
-def _distinct_passages(matched: DataFrame, anchoring: Anchoring) -> DataFrame:
-    """The bytes under each matched run of windows with one anchor, once, with its first place.
+def _matched_passages(matched: DataFrame, anchoring: Anchoring) -> DataFrame:
+    """The bytes under each matched run of windows with one anchor, and their place.
 
     `suffix` is a hash of the anchored suffix, which all passages with a window in common agree on.
     """
@@ -100,8 +102,7 @@ def _distinct_passages(matched: DataFrame, anchoring: Anchoring) -> DataFrame:
 
     found = matched.mapInArrow(passages, "nameless boolean, doc_id long, doc long, start int, lead int, bytes binary")
     suffix = F.xxhash64(F.substring("bytes", F.col("lead") + 1, anchoring.depth))
-    earliest = found.groupBy(suffix.alias("suffix"), "bytes").agg(F.min(F.struct(*_PLACE)).alias("place"))
-    return earliest.select("suffix", "bytes", "place.*")
+    return found.withColumn("suffix", suffix).drop("lead")
 
 
 def _passages(docs: pa.RecordBatch, anchoring: Anchoring) -> Iterator[pa.RecordBatch]:
@@ -125,7 +126,8 @@ def _first_windows(passages: DataFrame, window: int, crowd: int, scratch: Scratc
     """The runs of windows that occur for the first time.
 
     The passages of a suffix are compared in one task. If a suffix has more than `crowd`, as one in a common
-    line does, its windows are instead reduced one by one to their least place, all over the cluster.
+    line does, its equal passages and then its equal windows are reduced to their least place, all over the
+    cluster.
     """
     crowded = scratch.keep(passages.groupBy("suffix").count().where(F.col("count") > crowd).drop("count"))
 
@@ -138,6 +140,9 @@ def _first_windows(passages: DataFrame, window: int, crowd: int, scratch: Scratc
     shift = F.col("shift")
     reduced = (
         passages.join(crowded, "suffix", "left_semi")
+        .groupBy("bytes")
+        .agg(F.min(F.struct(*_PLACE)).alias("place"))
+        .select("bytes", "place.*")
         .withColumn("shift", F.explode(F.sequence(F.lit(0), F.length("bytes") - window)))
         .groupBy(F.substring("bytes", shift + 1, window))
         .agg(F.min(F.struct(*_DOCUMENT, (F.col("start") + shift).alias("start"))).alias("place"))
@@ -159,6 +164,8 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _first_runs(passages: pa.RecordBatch, window: int) -> pa.RecordBatch:
+    """The runs of windows that no passage before theirs holds, given all passages of some suffixes in order."""
+    passages = passages.filter(_is_first(passages["bytes"]))
     data, offsets = flat_bytes(passages["bytes"])
     counts = np.diff(offsets) - window + 1
     starts, row = ranges(offsets[:-1], counts), owners_of(offsets_of(counts))
