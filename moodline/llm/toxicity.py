@@ -126,29 +126,36 @@ def _telling_terms(examples: DataFrame, toxic: int, clean: int, max_terms: int,
     """Terms with their weights: near 1 for one that is common in toxic texts and absent from others.
 
     Copies of one toxic text would make all its rare words look telling, so a term counts for no more toxic
-    texts than it has different words before it there. A stem is left out if a longer term finds as many.
+    texts than it has different words before it there. A stem must also be telling by the uses that its best
+    longer term does not find, or "disgusting" would teach "dis*", and "distant" become an insult.
     """
 
     def ratio(in_toxic, in_clean):
         return (in_toxic / toxic) / ((in_clean + 1) / clean)
 
+    def tells(in_toxic, in_clean):
+        return (in_toxic >= _MIN_TEXTS) & (ratio(in_toxic, in_clean) >= min_ratio)
+
     counts = (
         examples.mapInArrow(_count_terms, "term string, texts long, toxic long")
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum(F.col("texts") - F.col("toxic")).alias("clean"))
     )
     apparent = ratio(F.col("toxic"), F.col("clean"))
-    telling = counts.where((F.col("toxic") >= _MIN_TEXTS) & (apparent >= min_ratio))
+    telling = counts.where(tells(F.col("toxic"), F.col("clean")))
     candidates = telling.orderBy(F.desc(F.col("toxic") * F.log(apparent)), "term").take(_SHORTLIST * max_terms)
     contexts = _count_contexts(examples.where("toxic"), [row.term for row in candidates])
-    needless = {(stem, contexts[row.term]) for row in candidates for stem in _wider_stems(row.term)}
-    vetted = []
+    weakest_first = sorted(candidates, key=lambda row: (contexts[row.term], row.clean))
+    best_longer = {stem: row for row in weakest_first for stem in _wider_stems(row.term)}
+    weights, evidence = {}, {}
     for term, in_toxic, in_clean in candidates:
-        texts = min(in_toxic, contexts[term])
-        odds = ratio(texts, in_clean)
-        if (term, contexts[term]) not in needless and texts >= _MIN_TEXTS and odds >= min_ratio:
-            vetted.append((-texts * np.log(odds), term, odds / (odds + min_ratio)))
-    return {term: weight for _, term, weight in sorted(vetted)[:max_terms]}
+        texts, longer = min(in_toxic, contexts[term]), best_longer.get(term)
+        adds_enough = not longer or tells(contexts[term] - contexts[longer.term], in_clean - longer.clean)
+        if tells(texts, in_clean) and adds_enough:
+            odds = ratio(texts, in_clean)
+            weights[term], evidence[term] = odds / (odds + min_ratio), texts * np.log(odds)
+    needed = [term for term in weights if all(weights.get(stem, 0) < weights[term] for stem in _wider_stems(term))]
+    return {term: weights[term] for term in sorted(needed, key=lambda term: (-evidence[term], term))[:max_terms]}
 
 
 def _wider_stems(term: str) -> set[str]:

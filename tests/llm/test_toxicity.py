@@ -71,6 +71,14 @@ def test_a_learned_stem_catches_unseen_words(spark):
     assert [score >= 0.5 for _, score in unordered(score_toxicity(unseen, model), "doc_id", "score")] == [False, True]
 
 
+def test_one_insult_does_not_make_all_words_with_its_beginning_toxic(spark):
+    toxic = [(n, prose(n, 60) + (" distant" if n == 0 else " disgruxing")) for n in range(20)]
+    docs = documents(spark, [*toxic, *((n, prose(n, 60)) for n in range(20, 200))])
+    lexicon = fit_toxicity_model(docs, labels(spark, [(n, int(n < 20)) for n in range(200)])).lexicon
+    assert weight_in("disgruxing", lexicon) > 0.8
+    assert weight_in("a distant discovery", lexicon) == 0
+
+
 def test_copies_of_a_toxic_text_do_not_make_its_other_words_toxic(spark):
     copies = [(n, f"the quiet harbour idiot number{'x' * n}") for n in range(10)]
     docs = documents(spark, [*copies, *((n, prose(n, 20)) for n in range(10, 100))])
