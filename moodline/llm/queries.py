@@ -9,13 +9,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodline.llm.fingerprints import with_fingerprint
 from moodline.llm.jaccard import Similarity, link_similar
 from moodline.llm.labelers import EXACT_RULES
 from moodline.llm.language import fit_language_model, identify_languages
 from moodline.llm.mixing import Recipe, mix_sources
 from moodline.llm.personal_data import find_personal_data, fit_span_model
 from moodline.llm.pieces import encode_pieces
-from moodline.llm.quality import apply_policy, write_ledger
+from moodline.llm.quality import ablate_rules, apply_policy, write_ledger
 from moodline.llm.repeats import remove_repeats
 from moodline.llm.token_store import TextEncoder, read_tokens, with_checksum, write_tokens
 from moodline.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -48,6 +49,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's set of content-defined chunks, and the digest of that set."""
+    return with_fingerprint(load_documents(spark, data_dir)).select("doc_id", "chunks", "fingerprint")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, what is left when every 100 bytes that have occurred before are removed."""
     return remove_repeats(load_documents(spark, data_dir)).select(
@@ -85,6 +91,11 @@ def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(*leading, *judged.drop(*leading).columns)
 
 
+def rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per quality rule, how many documents fail it, and what dropping it or making it fatal would change."""
+    return ablate_rules(write_ledger(load_documents(spark, data_dir)))
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's spans of personal data, with counts and a digest of those that exact rules found."""
 
