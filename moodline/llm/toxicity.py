@@ -5,13 +5,15 @@ score. The lexicon starts from a short list of insults. Labelled documents add t
 are far likelier in toxic texts than in others, and set the curve.
 """
 
+import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from moodline.llm.arrays import Words, owners_of, text_slices
@@ -36,6 +38,8 @@ _SPARE_WORDS = 100
 _STEM_LENGTHS = range(3, 8)
 # A term is learned from so many toxic texts at least, and for each place in the lexicon so many are vetted.
 _MIN_TEXTS, _SHORTLIST = 3, 10
+# Of the learned terms with equal counts, luck is expected to account for this share at most.
+_LUCKY_SHARE = 0.2
 # The curve is fitted to a histogram of so many bins per unit of the root of the density, up to this root.
 _BINS_PER_UNIT, _MAX_ROOT = 100, 10
 
@@ -60,9 +64,9 @@ def fit_toxicity_model(
     """Extend a model's lexicon and refit its curve on the documents that `labels` (`doc_id`, `toxic`) marks.
 
     At most `max_labelled` ids are used, picked by their hash. A term is learned if it is `min_ratio` times
-    as likely in a toxic text as in another, and the `max_terms` with the most evidence are kept. Null ids
-    and labels are ignored, an id that is ever marked toxic is toxic, and without labels of both kinds the
-    result is `start`.
+    as likely in a toxic text as in another and luck does not explain that, and the `max_terms` with the most
+    evidence are kept. Null ids and labels are ignored, an id that is ever marked toxic is toxic, and without
+    labels of both kinds the result is `start`.
     """
     marks = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     sample = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"))
@@ -73,7 +77,7 @@ def fit_toxicity_model(
         sizes = dict(examples.groupBy("toxic").count().collect())
         if len(sizes) < 2:
             return start
-        learned = _telling_terms(examples, sizes[True], sizes[False], max_terms, min_ratio)
+        learned = _telling_terms(examples, _Sample(sizes[True], sizes[False], min_ratio), max_terms, scratch)
         lexicon = Lexicon({**start.lexicon.weights, **learned}, start.lexicon.exceptions)
         return ToxicityModel(lexicon, *_fit_curve(examples, lexicon, start))
 
@@ -122,40 +126,70 @@ def _distinct(numbers: np.ndarray) -> np.ndarray:
     return ordered[np.diff(ordered, prepend=-1) != 0]
 
 
-def _telling_terms(examples: DataFrame, toxic: int, clean: int, max_terms: int, min_ratio: float) -> dict:
-    """Terms with their weights: near 1 for one that is common in toxic texts and absent from others.
+@dataclass(frozen=True)
+class _Sample:
+    """How many `toxic` and `clean` texts terms are counted in. Counts may be numbers or columns."""
 
-    Copies of one toxic text would make all its rare words look telling, so a term counts for no more toxic
-    texts than it has different words before it there. A stem must also be telling by the uses that its best
-    longer term does not find, or "disgusting" would teach "dis*", and "distant" become an insult.
-    """
+    toxic: int
+    clean: int
+    min_ratio: float
 
-    def ratio(in_toxic, in_clean):
-        return (in_toxic / toxic) / ((in_clean + 1) / clean)
+    def ratio(self, in_toxic, in_clean):
+        return (in_toxic / self.toxic) / ((in_clean + 1) / self.clean)
 
-    def tells(in_toxic, in_clean):
-        return (in_toxic >= _MIN_TEXTS) & (ratio(in_toxic, in_clean) >= min_ratio)
+    def tells(self, in_toxic, in_clean):
+        return (in_toxic >= _MIN_TEXTS) & (self.ratio(in_toxic, in_clean) >= self.min_ratio)
 
-    counts = (
+    def chance(self, in_toxic: int, in_clean: int) -> float:
+        """How likely the texts of a harmless term are to split like this."""
+        share = self.toxic / (self.toxic + self.clean)
+        ways = math.lgamma(in_toxic + in_clean + 1) - math.lgamma(in_toxic + 1) - math.lgamma(in_clean + 1)
+        return math.exp(ways + in_toxic * math.log(share) + in_clean * math.log1p(-share))
+
+
+def _telling_terms(examples: DataFrame, sample: _Sample, max_terms: int, scratch: Scratch) -> dict[str, float]:
+    """Terms with their weights: near 1 for one that is common in toxic texts and absent from others.
+
+    Among very many rare words, some occur in toxic texts alone by luck. So the terms with one pair of counts
+    are learned only if they far outnumber those that luck would give it. A term that a stem of at least its
+    weight covers takes no place.
+    """
+    toxic, clean = F.col("toxic"), F.col("clean")
+    counts = scratch.keep(
         examples.mapInArrow(_count_terms, "term string, texts long, toxic long")
         .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum(F.col("texts") - F.col("toxic")).alias("clean"))
+        .agg(F.sum(toxic).alias("toxic"), F.sum(F.col("texts") - toxic).alias("clean"))
+        .where(toxic + clean >= _MIN_TEXTS)
     )
-    apparent = ratio(F.col("toxic"), F.col("clean"))
-    telling = counts.where(tells(F.col("toxic"), F.col("clean")))
-    candidates = telling.orderBy(F.desc(F.col("toxic") * F.log(apparent)), "term").take(_SHORTLIST * max_terms)
+    telling, strongest = counts.where(sample.tells(toxic, clean)), F.desc(toxic * F.log(sample.ratio(toxic, clean)))
+    vetted = _vetted(telling.orderBy(strongest, "term").take(_SHORTLIST * max_terms), examples, sample)
+    terms_by_texts, alike = dict(counts.groupBy(toxic + clean).count().collect()), Counter(vetted.values())
+    weights, evidence = {}, {}
+    for term, split in vetted.items():
+        if terms_by_texts.get(sum(split), 1) * sample.chance(*split) <= _LUCKY_SHARE * alike[split]:
+            odds = sample.ratio(*split)
+            weights[term], evidence[term] = odds / (odds + sample.min_ratio), split[0] * math.log(odds)
+    needed = [term for term in weights if all(weights.get(stem, 0) < weights[term] for stem in _wider_stems(term))]
+    return {term: weights[term] for term in sorted(needed, key=lambda term: (-evidence[term], term))[:max_terms]}
+
+
+def _vetted(candidates: list[Row], examples: DataFrame, sample: _Sample) -> dict[str, tuple[int, int]]:
+    """The candidates that still tell on a closer look, with the toxic and clean texts that they count for.
+
+    Copies of one toxic text would make all its rare words look telling, so a term counts for no more toxic
+    texts than it has different words before it there. A stem must also be telling by the uses that its best
+    longer term does not find, or "disgusting" would teach "dis*", and "distant" become an insult.
+    """
     contexts = _count_contexts(examples.where("toxic"), [row.term for row in candidates])
     weakest_first = sorted(candidates, key=lambda row: (contexts[row.term], row.clean))
     best_longer = {stem: row for row in weakest_first for stem in _wider_stems(row.term)}
-    weights, evidence = {}, {}
+    vetted = {}
     for term, in_toxic, in_clean in candidates:
         texts, longer = min(in_toxic, contexts[term]), best_longer.get(term)
-        adds_enough = not longer or tells(contexts[term] - contexts[longer.term], in_clean - longer.clean)
-        if tells(texts, in_clean) and adds_enough:
-            odds = ratio(texts, in_clean)
-            weights[term], evidence[term] = odds / (odds + min_ratio), texts * np.log(odds)
-    needed = [term for term in weights if all(weights.get(stem, 0) < weights[term] for stem in _wider_stems(term))]
-    return {term: weights[term] for term in sorted(needed, key=lambda term: (-evidence[term], term))[:max_terms]}
+        adds_enough = not longer or sample.tells(contexts[term] - contexts[longer.term], in_clean - longer.clean)
+        if sample.tells(texts, in_clean) and adds_enough:
+            vetted[term] = texts, in_clean
+    return vetted
 
 
 def _wider_stems(term: str) -> set[str]:

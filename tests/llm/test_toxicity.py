@@ -79,6 +79,12 @@ def test_one_insult_does_not_make_all_words_with_its_beginning_toxic(spark):
     assert weight_in("a distant discovery", lexicon) == 0
 
 
+def test_rare_words_that_fall_in_toxic_texts_by_luck_are_not_learned(spark):
+    docs = documents(spark, [(n, prose(n, 100, vocabulary=50_000) + " gruxel" * (n % 10 == 0)) for n in range(1500)])
+    lexicon = fit_toxicity_model(docs, labels(spark, [(n, int(n % 10 == 0)) for n in range(1500)])).lexicon
+    assert lexicon.weights.keys() - INSULTS.weights.keys() == {"gruxel"}
+
+
 def test_copies_of_a_toxic_text_do_not_make_its_other_words_toxic(spark):
     copies = [(n, f"the quiet harbour idiot number{'x' * n}") for n in range(10)]
     docs = documents(spark, [*copies, *((n, prose(n, 20)) for n in range(10, 100))])
