@@ -4,9 +4,9 @@ A partner of a text with n shingles must be on T = ceil(threshold * n) of its n
 divided twice on that ground.
 
 1. Across the cluster, each text sets aside its longest lists, as many as a partner cannot do with alone.
-   Lists of one text lead nowhere, so most texts are left with none and are done. This runs first on a
-   fraction of every set, and then on the whole sets of the texts that remain. Those that still do are
-   packed into cells of bounded size, and two cells whose texts share a remaining list make a tile.
+   Lists of one text lead nowhere, so most texts are left with none and are done. A count over a fraction
+   of every set finds those first, and lists are ranked only for the whole sets of the others. Texts that still
+   remain are packed into cells of bounded size, and two cells whose texts share a remaining list make a tile.
 2. Within a tile, `divide_skip` heap-merges the short lists, probes the long ones and counts whole overlaps.
 
 Each pair of texts meets in one tile at most, and a tile returns link counts and a spanning forest, never
@@ -32,6 +32,7 @@ from moodline.plans.components import connected_components
 from moodline.plans.joins import MAX_HOT_KEYS, hot_keys, lookup_join
 from moodline.plans.ranking import top_per_group
 from moodline.plans.workspace import Scratch, materialize
+from moodline.session import halved_splits
 
 
 @dataclass(frozen=True)
@@ -114,9 +115,8 @@ def _text_key() -> Column:
 def _classify(docs: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """Per distinct text: `key`, `n_shingles`, `n_links`, `component_id`, and whether it `leads` that one."""
     texts = docs.select("doc_id", _text_key().alias("key"), text_or_empty().alias("text"))
-    nodes = scratch.keep(_distinct_heads(texts, similarity))
-    suspects = scratch.keep(_short_lists(nodes, "head", F.col("shares"), scratch).select("node").distinct())
-    sets = scratch.keep(_with_sets(nodes.drop("head", "shares").join(suspects, "node"), texts, similarity))
+    nodes = _distinct_heads(texts, similarity, scratch)
+    sets = scratch.keep(_with_sets(nodes.where("may_link").drop("may_link"), texts, similarity))
     overlap = F.ceil(F.col("n_shingles") * similarity.percent / 100)
     routes = scratch.keep(_short_lists(sets, "set", overlap, scratch))
     placed = scratch.keep(_homes(routes).join(sets, "node"))
@@ -131,7 +131,7 @@ def _classify(docs: DataFrame, similarity: Similarity, scratch: Scratch) -> Data
     found = scratch.keep(searched.union(implied))
     components = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     labelled = scratch.keep(
-        nodes.drop("head")
+        nodes.drop("may_link")
         .join(components, "node", "left")
         .join(found.groupBy("node").agg(F.sum("partners").alias("partners")), "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
@@ -148,11 +148,12 @@ def _classify(docs: DataFrame, similarity: Similarity, scratch: Scratch) -> Data
     )
 
 
-def _distinct_heads(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """One numbered `node` per distinct text, with its `head` and how much of that a partner's head `shares`.
+def _distinct_heads(texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """A stored table of one numbered `node` per distinct text, and whether its head shows that it `may_link`.
 
     The first shingles that two linked sets have in common lie in both heads, as many as the lesser margin.
-    So only heads, a fraction of all shingles, need to be indexed across the cluster.
+    So only heads, a fraction of all shingles, need to be counted across the cluster: a text is done if more
+    of its head is in no other text's head than it can `spare`.
     """
 
     def heads(part: pa.Array) -> tuple:
@@ -160,15 +161,33 @@ def _distinct_heads(texts: DataFrame, similarity: Similarity) -> DataFrame:
         sizes = np.array([len(shingles) for shingles in sets])
         lengths = sizes - similarity.overlap(sizes) + similarity.head_margin(sizes)
         smallest_partner = similarity.overlap(sizes)
-        return sizes, similarity.head_margin(smallest_partner), [s[:n] for s, n in zip(sets, lengths)]
-
-    measures = "n_shingles", "shares", "head"
-    return (
-        with_computed(texts, F.col("text"), heads, "n_shingles long, shares int, head array<long>")
-        .groupBy("key")
-        .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), *(F.first(m).alias(m) for m in measures))
-        .withColumn("node", F.monotonically_increasing_id())
-    )
+        return sizes, lengths - similarity.head_margin(smallest_partner), [s[:n] for s, n in zip(sets, lengths)]
+
+    measured = with_computed(texts, F.col("text"), heads, "n_shingles long, spare int, head array<long>")
+    measures = [F.min(name).alias(name) for name in ("node", "n_shingles", "spare")]
+    # A task that counts lists holds an entry for nearly every shingle that it reads.
+    with halved_splits(texts.sparkSession):
+        rows = scratch.keep(measured.drop("text").withColumn("node", F.monotonically_increasing_id()))
+        nodes = scratch.keep(
+            rows.groupBy("key")
+            .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), *measures)
+            .join(_lists_led(rows), ["node", "copies"], "left")
+            .withColumn("may_link", (F.col("n_shingles") > 0) & (F.zeroifnull("n_lists") <= F.col("spare")))
+            .drop("n_lists", "spare")
+        )
+    scratch.free(rows)
+    return nodes
+
+
+def _lists_led(rows: DataFrame) -> DataFrame:
+    """How many inverted lists of heads, `n_lists`, begin with each `node` and are `copies` rows long.
+
+    Equal texts are on the same lists. So if a list's length is the number of copies of its first text, it
+    holds no other text, and that is known without joining the lists back to their postings.
+    """
+    postings = rows.select("node", F.explode("head").alias("shingle"))
+    lists = postings.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("copies"))
+    return lists.groupBy("node", "copies").agg(F.count("*").alias("n_lists"))
 
 
 def _short_lists(nodes: DataFrame, shingles: str, shares: Column, scratch: Scratch) -> DataFrame:

@@ -58,3 +58,12 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def halved_splits(spark: SparkSession) -> Iterator[None]:
+    """Within a block, tasks read half as much of a file, and Parquet is written so that it can be split that far."""
+    split_bytes = spark._jconf.filesMaxPartitionBytes() // 2
+    settings = {"spark.sql.files.maxPartitionBytes": str(split_bytes), "parquet.block.size": str(split_bytes // 4)}
+    with session_settings(spark, settings):
+        yield

@@ -14,7 +14,7 @@ from moodline.plans.joins import lookup_join
 from moodline.plans.prefix import with_earlier, with_earlier_in_series
 from moodline.plans.ranking import exact_percentiles, greatest_per_group
 from moodline.plans.workspace import Journal, run_folder
-from moodline.session import session_settings
+from moodline.session import halved_splits, session_settings
 from tests.support import MANY_TASKS, assert_same_rows, at, data_files, frame, rows
 
 
@@ -137,3 +137,12 @@ def test_a_cluster_never_falls_back_to_a_local_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         run_folder(spark)
+
+
+def test_a_file_written_under_halved_splits_is_read_by_several_tasks(spark, folder):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        with halved_splits(spark):
+            stored = workspace.materialize(spark.range(100_000, numPartitions=1).select(F.xxhash64("id")), folder)
+            assert stored.select(F.spark_partition_id()).distinct().count() == 2
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1m"
+        assert spark.conf.get("parquet.block.size", None) is None
