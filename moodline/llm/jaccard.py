Drop ruled-out texts before the Jaccard join's shuffles

Symptom: similar_documents, the Jaccard join, wrote and read 2283 MB of shuffle for 0.51 GB of documents.
Evidence: Rows were shuffled first and ruled out afterwards: 559 MB of texts to fetch 13% of them, 735 MB to count and rank postings of which a third could not link, and 392 MB to move whole shingle sets four times.
Fix: Filter texts, postings and sets at the scan with Spark's runtime Bloom filter (8 MB at most), and fetch sets only for crowded groups and tiles. The exact joins stay, so results are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 867 -> 616 s, shuffle 3.61 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 2.99 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 310 -> 302 MB; at 6 GB of input CPU 5812 -> 4114 s, shuffle 40.35 -> 19.27 GB, spill 5.47 -> 0.00 GB, read 34.26 -> 30.60 GB, longest task 27 -> 19 s, peak JVM execution memory of a task 973 -> 503 MB; with hot keys, at 0.6 GB of input CPU 933 -> 818 s, shuffle 1.02 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 0.95 GB, longest task 36 -> 29 s, peak JVM execution memory of a task 118 -> 143 MB.

@@ -29,7 +29,7 @@ from moodline.llm.arrays import flat_lists, scramble, split_words, text_slices
 from moodline.llm.divide_skip import InvertedIndex
 from moodline.llm.frames import WORD, text_or_empty, with_computed
 from moodline.plans.components import connected_components
-from moodline.plans.joins import MAX_HOT_KEYS, hot_keys, lookup_join
+from moodline.plans.joins import MAX_HOT_KEYS, hot_keys, lookup_join, prefiltered_by
 from moodline.plans.ranking import top_per_group
 from moodline.plans.workspace import Scratch, materialize
 from moodline.session import halved_splits
@@ -116,14 +116,16 @@ def _classify(docs: DataFrame, similarity: Similarity, scratch: Scratch) -> Data
     """Per distinct text: `key`, `n_shingles`, `n_links`, `component_id`, and whether it `leads` that one."""
     texts = docs.select("doc_id", _text_key().alias("key"), text_or_empty().alias("text"))
     nodes = _distinct_heads(texts, similarity, scratch)
-    sets = scratch.keep(_with_sets(nodes.where("may_link").drop("may_link"), texts, similarity))
+    candidates = nodes.where(F.col("may_link") & (F.col("n_shingles") > 0)).drop("may_link")
+    with prefiltered_by(candidates), halved_splits(docs.sparkSession):
+        sets = scratch.keep(_with_sets(candidates, texts, similarity))
     overlap = F.ceil(F.col("n_shingles") * similarity.percent / 100)
-    routes = scratch.keep(_short_lists(sets, "set", overlap, scratch))
-    placed = scratch.keep(_homes(routes).join(sets, "node"))
-    grouped = scratch.keep(_in_groups(placed, similarity, scratch))
+    routes = _short_lists(sets, "set", overlap, scratch)
+    placed = scratch.keep(_homes(routes).join(sets.select("node", "copies", "n_shingles"), "node"))
+    grouped = scratch.keep(_in_groups(placed, sets.select("node", "set"), similarity, scratch))
     searched = (
         _tiles(grouped)
-        .join(placed.select("node", "copies", "set"), "node")
+        .join(sets.select("node", "copies", "set"), "node")
         .groupBy("low", "high")
         .applyInArrow(lambda tile: _search_tile(tile, similarity), "node long, root long, partners long")
     )
@@ -172,7 +174,7 @@ def _distinct_heads(texts: DataFrame, similarity: Similarity, scratch: Scratch)
             rows.groupBy("key")
             .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), *measures)
             .join(_lists_led(rows), ["node", "copies"], "left")
-            .withColumn("may_link", (F.col("n_shingles") > 0) & (F.zeroifnull("n_lists") <= F.col("spare")))
+            .withColumn("may_link", F.zeroifnull("n_lists") <= F.col("spare"))
             .drop("n_lists", "spare")
         )
     scratch.free(rows)
@@ -191,17 +193,29 @@ def _lists_led(rows: DataFrame) -> DataFrame:
 
 
 def _short_lists(nodes: DataFrame, shingles: str, shares: Column, scratch: Scratch) -> DataFrame:
-    """The `node` and `shingle` of the postings through which linked texts are sure to meet.
+    """A stored table of the `node` and `shingle` of the postings through which linked texts are sure to meet.
 
     A node `shares` so many of its `shingles` with any partner, and sets aside one list fewer, the longest.
     All nodes rank lists alike, so the shortest list that two partners have in common is set aside by neither.
+    A node that is `alone` on too many lists would set all others aside, so its postings are only counted.
     """
-    postings = nodes.withColumn("shares", shares).select("node", "shares", F.explode(shingles).alias("shingle"))
-    lengths = scratch.keep(postings.groupBy("shingle").count().where(F.col("count") > 1))
+    postings = nodes.select("node", F.explode(shingles).alias("shingle"))
+    # Sets hold little but shingles, and a task that counts them keeps a node and a count for nearly every one.
+    with halved_splits(nodes.sparkSession, times=2):
+        lists = scratch.keep(postings.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("count")))
+    alone = lists.where(F.col("count") == 1).groupBy("node").agg(F.count("*").alias("alone"))
+    counted = scratch.keep(nodes.select("node", "n_shingles", shares.alias("shares")).join(alone, "node", "left"))
+    sharing = counted.where(F.col("n_shingles") - F.zeroifnull("alone") >= F.col("shares")).select("node", "shares")
+    lengths = lists.where(F.col("count") > 1).drop("node")
     longest = [row.shingle for row in lengths.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
     shared = lookup_join(postings, lengths, ["shingle"], "inner", F.col("shingle").isin(longest), F.col("node"))
     rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle"))
-    return shared.withColumn("rank", rank).where(F.col("rank") >= F.col("shares")).select("node", "shingle")
+    # A task hashes two numbers for each node whose postings it sorts, which takes less memory than a second sort.
+    ranked = shared.withColumn("rank", rank).join(sharing.hint("shuffle_hash"), "node")
+    with prefiltered_by(sharing):
+        routes = scratch.keep(ranked.where(F.col("rank") >= F.col("shares")).select("node", "shingle"))
+    scratch.free(lists)
+    return routes
 
 
 def _homes(routes: DataFrame) -> DataFrame:
@@ -221,18 +235,36 @@ def _with_sets(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     return shingled.drop("key", "text")
 
 
-def _in_groups(placed: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+def _in_groups(placed: DataFrame, sets: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """Put each node in a `group`, its home's core or the rest of it, which is dealt into `parts` cells.
 
-    Only a home that fills more than a cell has a core. Its centre is the shingles that most of its nodes
-    hold. Jaccard distance is a metric, so all nodes within half the allowed distance of the centre link.
+    Only a home that fills more than a cell has a core, so only the `sets` of such homes are fetched.
     """
     node, load = F.col("node"), F.sum("n_shingles") / similarity.cell_shingles
     homes = placed.groupBy("home").agg(F.count("*").alias("nodes"), load.alias("load"))
-    crowded, is_hot = scratch.keep(homes.where(F.col("load") > 1).drop("load")), hot_keys(placed, ["home"])
+    is_hot = hot_keys(placed, ["home"])
+    housed = scratch.keep(lookup_join(placed.drop("copies", "lists"), homes, ["home"], "inner", is_hot, node))
+    crowded = housed.where(F.col("load") > 1).drop("load")
+    with prefiltered_by(crowded):
+        crowds = scratch.keep(sets.join(crowded, "node"))
+    members = scratch.keep(
+        placed.join(_cores(crowds, similarity, is_hot), "node", "left")
+        .fillna({"in_core": False})
+        .select("node", "copies", "n_shingles", "lists", "in_core", F.xxhash64("home", "in_core").alias("group"))
+    )
+    scratch.free(crowds)
+    parts = F.least(F.ceil(load), F.count("*"))
+    totals = parts.alias("parts"), F.sum("copies").alias("rows"), F.min(node).alias("root")
+    return lookup_join(members, members.groupBy("group").agg(*totals), ["group"], spread=node)
+
+
+def _cores(crowds: DataFrame, similarity: Similarity, is_hot: Column) -> DataFrame:
+    """Whether each `node` is `in_core`: close to its home's centre, the shingles that most of its `nodes` hold.
+
+    Jaccard distance is a metric, so all nodes within half the allowed distance of the centre link.
+    """
     centres = (
-        lookup_join(placed, crowded, ["home"], "inner", is_hot, node)
-        .select("home", "nodes", F.explode("set").alias("shingle"))
+        crowds.select("home", "nodes", F.explode("set").alias("shingle"))
         .groupBy("home", "nodes", "shingle")
         .count()
         .where(2 * F.col("count") > F.col("nodes"))
@@ -241,14 +273,8 @@ def _in_groups(placed: DataFrame, similarity: Similarity, scratch: Scratch) -> D
     )
     common = F.size(F.array_intersect("set", "centre")).cast("long")
     is_close = 200 * common >= (100 + similarity.percent) * (F.col("n_shingles") + F.size("centre") - common)
-    members = scratch.keep(
-        lookup_join(placed, centres, ["home"], "left", is_hot, node)
-        .withColumn("in_core", F.col("centre").isNotNull() & is_close)
-        .select("node", "copies", "n_shingles", "lists", "in_core", F.xxhash64("home", "in_core").alias("group"))
-    )
-    parts = F.least(F.ceil(load), F.count("*"))
-    totals = parts.alias("parts"), F.sum("copies").alias("rows"), F.min(node).alias("root")
-    return lookup_join(members, members.groupBy("group").agg(*totals), ["group"], spread=node)
+    centred = lookup_join(crowds, centres, ["home"], "inner", is_hot, F.col("node"))
+    return centred.select("node", is_close.alias("in_core"))
 
 
 def _tiles(grouped: DataFrame) -> DataFrame:

@@ -1,16 +1,21 @@
 """Attaching looked-up values and totals to rows, without a hot task or an unchecked broadcast."""
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodline.plans.workspace import materialize
-from moodline.session import shuffle_width
+from moodline.session import session_settings, shuffle_width
 
 # A join salts at most this many keys, which covers every key that holds one row in so many.
 MAX_HOT_KEYS = 100
 
+# With so many bits a key, a Bloom filter lets about one other key in a hundred through.
+_FILTER_BITS_PER_KEY = 10
+
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A test that holds for every key with one row in `MAX_HOT_KEYS` or more, and for a few others.
@@ -47,6 +52,26 @@ def lookup_join(
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+@contextmanager
+def prefiltered_by(wanted: DataFrame) -> Iterator[None]:
+    """Within a block, `rows.join(wanted, key)` drops nearly all rows without a match before their shuffle.
+
+    Spark builds a Bloom filter of the keys, provided that `wanted` is a stored table narrowed by a comparison.
+    The filter never exceeds `spark.sql.optimizer.runtime.bloomFilter.maxNumBits`, 8 MB by default. Beyond
+    some seven million keys it therefore lets more rows through, which the join itself drops.
+    """
+    prefix, keys = "spark.sql.optimizer.runtime.bloomFilter", max(1, wanted.count())
+    settings = {
+        f"{prefix}.applicationSideScanSizeThreshold": "0",
+        f"{prefix}.creationSideThreshold": str(sys.maxsize),
+        f"{prefix}.expectedNumItems": str(keys),
+        f"{prefix}.maxNumItems": str(keys),
+        f"{prefix}.numBits": str(keys * _FILTER_BITS_PER_KEY),
+    }
+    with session_settings(wanted.sparkSession, settings):
+        yield
+
+
 def with_share(rows: DataFrame, amount: str, *keys: str) -> DataFrame:
     """Add each row's `share` of its group's `amount`, where a window would gather the group in one task."""
     stored = materialize(rows)

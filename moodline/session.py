@@ -61,9 +61,9 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 @contextmanager
-def halved_splits(spark: SparkSession) -> Iterator[None]:
-    """Within a block, tasks read half as much of a file, and Parquet is written so that it can be split that far."""
-    split_bytes = spark._jconf.filesMaxPartitionBytes() // 2
+def halved_splits(spark: SparkSession, times: int = 1) -> Iterator[None]:
+    """Within a block, what a task reads is halved so many `times`, and Parquet is written to be split that far."""
+    split_bytes = spark._jconf.filesMaxPartitionBytes() // 2**times
     settings = {"spark.sql.files.maxPartitionBytes": str(split_bytes), "parquet.block.size": str(split_bytes // 4)}
     with session_settings(spark, settings):
         yield

@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from moodline.schemas import ENVELOPE, SCORED
+from moodline.session import session_settings
 from moodline.sources.streams import Stream
 
 ORIGIN = datetime(2024, 1, 1)
@@ -133,6 +134,20 @@ def physical_plan(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_rows(result: DataFrame) -> list[tuple[set[str], int]]:
+    """Run a DataFrame, and give the columns and the number of rows of each shuffle in its plan."""
+    with session_settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        steps = [result.select("*")._jdf.queryExecution().executedPlan()]
+        steps[0].execute().count()
+    for step in steps:
+        steps.extend(step.children().apply(child) for child in range(step.children().size()))
+    return [
+        (set(step.schema().fieldNames()), step.metrics().apply("shuffleRecordsWritten").value())
+        for step in steps
+        if step.nodeName() == "Exchange"
+    ]
+
+
 def stand_in_score(text: str) -> float:
     """What scoring a text with the stand-in model must come to, worked out independently."""
     cues = {"great rally": 8.5, "good start": 4.0, "awful crash": -9.25, "flat day": 0.0, "not bad": 0.0}

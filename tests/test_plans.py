@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from moodline.plans import workspace
 from moodline.plans.components import connected_components
-from moodline.plans.joins import lookup_join
+from moodline.plans.joins import lookup_join, prefiltered_by
 from moodline.plans.prefix import with_earlier, with_earlier_in_series
 from moodline.plans.ranking import exact_percentiles, greatest_per_group
 from moodline.plans.workspace import Journal, run_folder
 from moodline.session import halved_splits, session_settings
-from tests.support import MANY_TASKS, assert_same_rows, at, data_files, frame, rows
+from tests.support import MANY_TASKS, assert_same_rows, at, data_files, frame, rows, shuffled_rows
 
 
 def test_a_running_sum_carries_across_days(spark):
@@ -146,3 +146,14 @@ def test_a_file_written_under_halved_splits_is_read_by_several_tasks(spark, fold
             assert stored.select(F.spark_partition_id()).distinct().count() == 2
         assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1m"
         assert spark.conf.get("parquet.block.size", None) is None
+
+
+@pytest.mark.parametrize("keys", [0, 100])
+def test_a_prefiltered_join_shuffles_few_rows_without_a_match_and_loses_none(spark, keys):
+    wanted = workspace.materialize(spark.range(1000).withColumn("rank", F.col("id"))).where(F.col("rank") < keys)
+    settings = spark.conf.getAll
+    with session_settings(spark, MANY_TASKS), prefiltered_by(wanted):
+        joined = frame(spark, [(key,) for key in [None, 7, *range(10_000)]], "id long").join(wanted, "id")
+        assert max(count for _, count in shuffled_rows(joined)) < 500
+        assert sorted(rows(joined, "id")) == sorted((key,) for key in [7, *range(keys)] if key < keys)
+    assert spark.conf.getAll == settings
