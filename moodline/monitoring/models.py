Keep texts that occur once out of the consistency shuffles

Symptom: score_consistency_by_text wrote and read 86 MB of shuffle for 26 MB of scored posts.
Evidence: Whole rows were shuffled to remove duplicates (58 MB) and their texts again to group them (28 MB), though 72% of the rows hold a text that occurs once and cannot be in the result.
Fix: Count 8-byte text hashes first and drop rows with an unrepeated hash at the scan, through a Bloom filter of 8 MB at most. The others are still compared in full. This takes a second scan and needs spark.checkpoint.dir on a cluster.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 202 -> 220 s, shuffle 0.88 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.45 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 201 -> 69 MB; at 6 GB of input CPU 596 -> 521 s, shuffle 5.30 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 2.69 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 369 -> 226 MB; with hot keys, at 1 GB of input CPU 271 -> 206 s, shuffle 0.88 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.45 GB, longest task 11 -> 3 s, peak JVM execution memory of a task 201 -> 69 MB.

@@ -7,10 +7,11 @@ from moodline.functions.scores import FALLBACK_SCORE, is_finite, varies
 from moodline.functions.times import HOUR, MICROS, MINUTE, micros_between, period_start
 from moodline.operators.replies import latest_scores, with_scores
 from moodline.operators.windows import timed
-from moodline.plans.joins import lookup_join, with_share
+from moodline.plans.joins import lookup_join, prefiltered_by, with_share
 from moodline.plans.prefix import with_earlier
-from moodline.plans.workspace import materialize
+from moodline.plans.workspace import Scratch, materialize
 from moodline.schemas import SCORED
+from moodline.session import session_settings
 
 
 def hourly_usage(replies: DataFrame) -> DataFrame:
@@ -130,11 +131,14 @@ def agreement(replies: DataFrame) -> DataFrame:
 
 
 def consistency_by_text(scored: DataFrame) -> DataFrame:
-    """For each exact text scored at least twice, the spread of its scores. Identical rows are one scoring."""
-    return (
-        scored.where(F.col("text").isNotNull() & is_finite("sentiment"))
-        .select(*SCORED.names)
-        .distinct()
+    """For each exact text scored at least twice, the spread of its scores. Identical rows are one scoring.
+
+    A text whose hash occurs only once cannot qualify, so hashes are counted first and such rows are dropped
+    as they are read. The others are compared in full, so texts with equal hashes stay apart.
+    """
+    scorings = scored.where(F.col("text").isNotNull() & is_finite("sentiment")).select(*SCORED.names)
+    spreads = (
+        scorings.distinct()
         .groupBy("text")
         .agg(
             F.count("*").alias("scoring_count"),
@@ -146,6 +150,16 @@ def consistency_by_text(scored: DataFrame) -> DataFrame:
         .where(F.col("scoring_count") >= 2)
         .withColumn("sign_flips", (F.col("min_sentiment") < 0) & (F.col("max_sentiment") > 0))
     )
+    text_hash = F.xxhash64("text")
+    with Scratch() as scratch:
+        # Hashes are small in a shuffle but not in a task's table, so their partitions are not merged by size.
+        with session_settings(scored.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            counts = scratch.keep(scorings.groupBy(text_hash.alias("text_hash")).count())
+        repeated = counts.where(F.col("count") > 1)
+        # The join's filter reaches the scan. The join itself comes last, where even a hot text is one row.
+        with prefiltered_by(repeated):
+            joined = spreads.join(repeated.hint("shuffle_hash"), text_hash == F.col("text_hash"), "left_semi")
+            return materialize(joined)
 
 
 def revisions(scored: DataFrame) -> DataFrame:

@@ -4,14 +4,18 @@ import json
 import math
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from moodline.learning import calibration
 from moodline.monitoring import completeness, delays, lateness, models, quality, transport
 from moodline.operators.inference import FALLBACK_TEXT
 from moodline.operators.replies import grade_replies
 from moodline.schemas import ENVELOPE, MODEL_REPLIES, RAW, WINDOWS
+from moodline.session import session_settings
 from tests.support import (
     DAY,
     HOUR,
+    MANY_TASKS,
     assert_same_rows,
     at,
     envelope_frame,
@@ -21,6 +25,7 @@ from tests.support import (
     rows,
     scored_frame,
     scoring,
+    shuffled_rows,
 )
 
 
@@ -190,6 +195,34 @@ def test_identical_rows_are_one_scoring_and_zero_flips_no_sign(spark):
     assert_same_rows(rows(found), [("flips", 3, -1.0, 3.0, 1.0, 2.0, True), ("zero", 2, 0.0, 0.0, 0.0, 0.0, False)])
 
 
+def test_texts_that_occur_once_are_not_shuffled_to_measure_consistency(spark, monkeypatch):
+    moved, materialize = [], models.materialize
+
+    def count_and_materialize(result):
+        moved.extend(count for columns, count in shuffled_rows(result) if "text" in columns)
+        return materialize(result)
+
+    monkeypatch.setattr(models, "materialize", count_and_materialize)
+    posts = [scoring(0, 1.0, text=f"text {number}") for number in range(2000)] + [scoring(0, 2.0), scoring(1, 2.0)]
+    with session_settings(spark, MANY_TASKS):
+        found = count_and_materialize(models.consistency_by_text(scored_frame(spark, posts)))
+    assert rows(found) == [("t", 2, 2.0, 2.0, 2.0, 0.0, False)]
+    assert sum(moved) < 200
+
+
+def test_consistency_keeps_odd_rows_and_texts_with_equal_hashes_apart(spark, monkeypatch):
+    nameless = [{"text": "", "sentiment": score} for score in (-1.0, -1.0, 1.0, 3.0)]
+    twice = [scoring(0, 2.0, id, text) for id in ("a", None) for text in ("up", "UP", None)]
+    once = [scoring(0, score, text="Up") for score in (1.0, 1.0, None, math.nan, math.inf)]
+    expected = [("", 3, -1.0, 3.0, 1.0, 2.0, True), *((text, 2, 2.0, 2.0, 2.0, 0.0, False) for text in ("up", "UP"))]
+    with session_settings(spark, MANY_TASKS):
+        for posts in ([], once[:1]):
+            assert rows(models.consistency_by_text(scored_frame(spark, posts))) == []
+        for text_hash in (F.xxhash64, F.length):
+            monkeypatch.setattr(F, "xxhash64", text_hash)
+            assert_same_rows(rows(models.consistency_by_text(scored_frame(spark, nameless + twice + once))), expected)
+
+
 def test_a_revision_is_a_change_from_the_posts_last_finite_score(spark):
     history = [(0, 1.0), (1, 1.0), (2, math.nan), (3, 0.0), (3, 5.0)]
     posts = [scoring(*entry) for entry in history] + [scoring(9, 2.0, "b")]
